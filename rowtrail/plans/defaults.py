@@ -1,0 +1,10 @@
+"""The times that the jobs use unless they are given others."""
+
+from datetime import datetime
+
+# When the tables were exported. It stands in for the present, so that results are repeatable.
+EXPORT_TIME = datetime(2025, 6, 1)
+RESTORE_TIME = datetime(2025, 5, 3, 9, 42, 17)
+REPORT_START = datetime(2025, 5, 3, 9, 46, 30)
+
+MARCH, APRIL, MAY = datetime(2025, 3, 1), datetime(2025, 4, 1), datetime(2025, 5, 1)
