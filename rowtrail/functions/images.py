@@ -33,7 +33,9 @@ def first_field(image: str, field: Field) -> Column:
 
 def last_field(image: str, field: Field) -> Column:
     """The field's last mention, which free text earlier in the image cannot imitate."""
-    return parse_value(F.regexp_extract(image, f"(?s)^.*, {field.name}=([^,]*)", 1), field.type)
+    label = f", {field.name}="
+    text = F.substring_index(F.substring_index(image, label, -1), ",", 1)
+    return F.when(F.contains(image, F.lit(label)), parse_value(text, field.type))
 
 
 def fields_by_name(image: str, spec: TableSpec) -> list[Column]:

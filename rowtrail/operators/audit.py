@@ -17,8 +17,9 @@ from rowtrail.functions.images import fields_by_name, last_field, text_image
 from rowtrail.functions.times import time_literal
 from rowtrail.functions.values import parse_value
 from rowtrail.model import TableSpec
-from rowtrail.operators.frames import derive, last_per_key, union_all
+from rowtrail.operators.frames import aggregate, derive, last_per_key, stack_tables, union_all
 from rowtrail.operators.sequence import first_after, number_rows, scan
+from rowtrail.operators.skew import HotKeys
 
 AUDIT_ORDER = ("change_time", "audit_id")
 ROW_KEY = ("table_name", "row_id")
@@ -63,14 +64,15 @@ def stored_images(tables: Mapping[TableSpec, DataFrame]) -> DataFrame:
 
 def opening_entries(tables: Mapping[TableSpec, DataFrame], now: datetime) -> DataFrame:
     """One insert entry per stored row, so that a new log knows the rows that are older than it."""
-    places = ", ".join(f"'{spec.name}'" for spec in tables)
-    images = derive(stored_images(tables), place=f"array_position(array({places}), table_name)")
-    numbered = number_rows(images, ["place", "row_id"], "audit_id").withColumn("change_time", time_literal(now))
-    return numbered.selectExpr(
+    place = F.array_position(F.lit([spec.name for spec in tables]), F.col("table_name"))
+    image = F.coalesce(*(F.when(F.col("table_name") == spec.name, text_image(spec, f"{spec.name}.")) for spec in tables))
+    packed = {spec: rows.selectExpr(spec.key, f"struct(*) AS {spec.name}") for spec, rows in tables.items()}
+    numbered = number_rows(stack_tables(packed), [place, "row_id"], "audit_id")
+    return numbered.withColumns({"changed_data": image, "change_time": time_literal(now)}).selectExpr(
         "audit_id",
         "table_name",
         "CAST(row_id AS STRING) AS pk_value",
-        "stored_image AS changed_data",
+        "changed_data",
         "'I' AS operation_type",
         "change_time",
     )
@@ -84,6 +86,17 @@ def decode_entries(log: DataFrame, spec: TableSpec) -> DataFrame:
     )
 
 
+def newest_entries(log: DataFrame) -> DataFrame:
+    """The newest entry of every key, compared as text, with the key's ``n_entries``.
+
+    Repeats matter only to the count, so images are never shuffled just to remove them.
+    """
+    key = ["table_name", "pk_value"]
+    entries = log.where("pk_value IS NOT NULL")
+    counts = aggregate(entries, key, n_entries="count(DISTINCT audit_id)")
+    return last_per_key(entries, key, AUDIT_ORDER).join(counts, key)
+
+
 def compact(log: DataFrame, horizon: datetime) -> DataFrame:
     """The log with only what a rollback to ``horizon`` or later needs: older entries shrink to one per live row."""
     old = up_to(log, horizon).withColumn("row_id", row_id()).where("row_id IS NOT NULL")
@@ -100,13 +113,8 @@ def with_both_images(log: DataFrame, tables: Mapping[TableSpec, DataFrame]) -> D
     delivered = derive(keyed_entries(log.where(IS_ROW_CHANGE), tables), is_stored="false")
     stored = stored_images(tables).selectExpr(*ROW_KEY, "stored_image AS changed_data", "true AS is_stored")
     old_image = "if(operation_type = 'I', NULL, changed_data)"
-    ordered = scan(
-        union_all([delivered.distinct(), stored]),
-        ROW_KEY,
-        ["is_stored", *AUDIT_ORDER],
-        {"next": first_after(f"struct({old_image} AS old_image)")},
-        sample_from=delivered,
-    )
+    following = {"next": first_after(f"struct({old_image} AS old_image)")}
+    ordered = scan(union_all([delivered, stored]), ROW_KEY, ["is_stored", *AUDIT_ORDER], following, drop_copies=True)
     return ordered.where("NOT is_stored").selectExpr(
         "audit_id",
         *ROW_KEY,
@@ -167,7 +175,7 @@ def value_as_of(
         ["pk_value"],
         ["is_stored", "change_time", "is_probe", "audit_id"],
         {"answer": first_after(f"if(origin IS NULL, NULL, struct(origin, {column}))")},
-        sample_from=union_all([delivered, asked]),
+        hot=HotKeys.of(union_all([delivered, asked]), ["pk_value"]),
     )
     return derive(answered.where("is_probe"), answer="if(change_time IS NULL, NULL, answer)").selectExpr(
         "probe.*", f"answer.{column}", "nvl(answer.origin, 'none') AS origin"

@@ -106,7 +106,7 @@ def _due_cascades(versions: DataFrame, parent_deletes: DataFrame, key: str, link
         [link],
         [*REQUEST_ORDER, key],
         {"due": first_after("removal")},
-        sample_from=union_all([versions.where(linked), removals]),
+        hot=HotKeys.of(union_all([versions.where(linked), removals]), [link]),
     )
     in_time = "until IS NULL OR until >= struct(due.requested_at, due.request_id)"
     return threatened.where(f"removal IS NULL AND due IS NOT NULL AND ({in_time})").selectExpr(key, "due.*", "stored")

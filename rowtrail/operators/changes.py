@@ -18,7 +18,6 @@ from rowtrail.functions.times import time_literal
 from rowtrail.model import Field, TableSpec
 from rowtrail.operators.frames import derive, last_per_key
 from rowtrail.operators.sequence import number_rows
-from rowtrail.sources.scratch import materialize
 
 CHANGE_ORDER = ("change_time", "change_id")
 ACTIONS = {"I": "INSERT", "U": "UPDATE", "D": "DELETE"}
@@ -75,9 +74,10 @@ def stamp_changes(changes: DataFrame, now: datetime, user_name: str) -> DataFram
     return changes.withColumns({"change_time": time_literal(now), "user_name": F.lit(user_name)})
 
 
-def number_changes(changes: DataFrame, order: Sequence[str], last_id: int = 0, name: str = "change_id") -> DataFrame:
-    """Give the changes consecutive ids after ``last_id``."""
-    return derive(number_rows(materialize(changes), order, name), **{name: f"{name} + {last_id}"})
+def number_changes(changes: DataFrame, spec: TableSpec, last_id: int) -> DataFrame:
+    """Replace provisional change ids by consecutive ones after ``last_id``, in the same order and then by key."""
+    key = F.coalesce(f"before.{spec.key}", f"after.{spec.key}")
+    return number_rows(changes, [*CHANGE_ORDER, key], "change_id", last_id)
 
 
 def from_typed_log(log: DataFrame, spec: TableSpec) -> DataFrame:

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from rowtrail.model import TableSpec
 from rowtrail.operators.constraints import too_long
-from rowtrail.operators.frames import derive, largest
+from rowtrail.operators.frames import largest
 from rowtrail.operators.sequence import number_rows
 from rowtrail.sources.files import Files
 
@@ -38,7 +38,6 @@ class NamedTable:
     def append_numbered(self, rows: DataFrame, order: Sequence[str]) -> DataFrame:
         """Append rows under the next free keys, in ``order``, and return those refused as too long."""
         key = self.spec.key
-        numbered = number_rows(rows.where(f"NOT ({too_long(self.spec)})"), order, key)
-        keyed = derive(numbered, **{key: f"{key} + {largest(self.read().select(key))}"})
+        keyed = number_rows(rows.where(f"NOT ({too_long(self.spec)})"), order, key, largest(self.read().select(key)))
         keyed.selectExpr(*self.spec.columns).write.insertInto(self.name)
         return rows.where(too_long(self.spec))

@@ -12,11 +12,11 @@ from dataclasses import dataclass, replace
 from pyspark.sql import DataFrame
 
 from rowtrail.model import Field, TableSpec
-from rowtrail.operators.changes import ACTION_OF_OP, apply_changes, row_struct
+from rowtrail.operators.changes import ACTION_OF_OP, apply_changes, number_changes, row_struct
 from rowtrail.operators.constraints import too_long
 from rowtrail.operators.frames import derive, union_all
-from rowtrail.operators.requests import REQUEST_ORDER, deliveries_for, with_defaults
-from rowtrail.operators.sequence import last_before, number_matching, scan
+from rowtrail.operators.requests import REQUEST_ORDER, requests_for, with_defaults
+from rowtrail.operators.sequence import fill_keys, last_before, scan
 from rowtrail.operators.skew import HotKeys, skew_join
 from rowtrail.sources.scratch import materialize
 
@@ -39,9 +39,9 @@ class Batch:
     @classmethod
     def of(cls, feed: DataFrame, table: DataFrame, spec: TableSpec) -> Batch:
         """Take the table's requests from the feed and check the rules that concern one row alone."""
-        deliveries = deliveries_for(feed, spec)
-        hot = HotKeys.of(deliveries.where(f"{spec.key} IS NOT NULL"), [spec.key])
-        requests = derive(with_defaults(deliveries.distinct(), spec), invalid=_invalid(spec), conflict="string(NULL)")
+        once = materialize(requests_for(feed, spec))
+        hot = HotKeys.of(once.where(f"{spec.key} IS NOT NULL"), [spec.key])
+        requests = derive(with_defaults(once, spec), invalid=_invalid(spec), conflict="string(NULL)")
         stored = table.selectExpr(spec.key, f"{row_struct(spec)} AS stored")
         keyed = skew_join(requests.where(f"{spec.key} IS NOT NULL"), stored, [spec.key], "left", hot)
         return cls(spec, table, union_all([keyed, requests.where(f"{spec.key} IS NULL")]), hot)
@@ -77,25 +77,15 @@ class Batch:
             f"if({writes}, {self._image(new)}, NULL) AS after",
         )
 
-    def commit(self, replayed: DataFrame, last_key: int, last_change_id: int = 0) -> Applied:
-        """Give new rows their keys and applied requests their change ids, both in request order.
-
-        ``replayed`` is the final result of `replay`, read from files.
-        """
+    def commit(self, replayed: DataFrame, last_key: int) -> Applied:
+        """Give new rows their keys, in request order. ``replayed`` is the final `replay`, read from files."""
         key = self.spec.key
-        counters = {"change_id": APPLIED, "new_key": f"{APPLIED} AND {key} IS NULL"}
-        numbered = derive(
-            number_matching(replayed, [*REQUEST_ORDER, key], counters),
-            change_id=f"change_id + {last_change_id}",
-            change_time="requested_at",
-            **{key: f"nvl({key}, new_key + {last_key})"},
-        )
-        keyed = numbered.withColumn("after", numbered["after"].withField(key, numbered[key]))
-        return Applied(self.spec, self.table, materialize(keyed.drop("new_key", "stored")))
+        keyed = fill_keys(replayed.drop("stored"), key, REQUEST_ORDER, last_key, only=APPLIED)
+        return Applied(self.spec, self.table, keyed.withColumn("after", keyed["after"].withField(key, keyed[key])))
 
-    def apply(self, last_key: int, last_change_id: int = 0) -> Applied:
+    def apply(self, last_key: int) -> Applied:
         """`replay` and `commit`, for a table whose rules involve no other rows."""
-        return self.commit(materialize(self.replay()), last_key, last_change_id)
+        return self.commit(materialize(self.replay()), last_key)
 
     def _image(self, values: dict[str, str]) -> str:
         return f"struct({', '.join(f'{values.get(column, column)} AS {column}' for column in self.spec.columns)})"
@@ -111,9 +101,13 @@ class Applied:
 
     @property
     def changes(self) -> DataFrame:
-        """One logged change per applied request, even if it left the row as it was."""
-        columns = ("change_id", "change_time", "user_name", "request_id", "op", "before", "after")
-        return self.outcomes.where(APPLIED).selectExpr(*columns)
+        """One change per applied request, even if it left the row as it was. The request's id stands in as its id."""
+        stamp = ("request_id AS change_id", "requested_at AS change_time", "user_name")
+        return self.outcomes.where(APPLIED).selectExpr(*stamp, "request_id", "op", "before", "after")
+
+    def numbered_changes(self, last_id: int) -> DataFrame:
+        """The `changes` with the ids under which they continue a log."""
+        return number_changes(self.changes, self.spec, last_id)
 
     @property
     def table(self) -> DataFrame:

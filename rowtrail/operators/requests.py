@@ -16,7 +16,7 @@ from rowtrail.model import TableSpec
 from rowtrail.operators.changes import ACTIONS
 from rowtrail.operators.constraints import relations
 from rowtrail.operators.frames import aggregate, derive, fill_zeros, largest, stack_tables
-from rowtrail.operators.sequence import number_matching
+from rowtrail.operators.sequence import number_rows
 from rowtrail.sources.scratch import materialize
 
 REQUEST_ORDER = ("requested_at", "request_id")
@@ -111,13 +111,17 @@ def preview_hits(feed: DataFrame, tables: Mapping[TableSpec, DataFrame]) -> Data
 def assign_keys(feed: DataFrame, tables: Mapping[TableSpec, DataFrame]) -> DataFrame:
     """The ``row_id`` of every insert: its own, or a ``generated`` one above all stored and given keys."""
     inserts = materialize(_targets(feed, tables, ["INSERT"]))
-    taken = stack_tables(tables).select("table_name", "row_id").union(inserts.select("table_name", "row_id"))
-    last_keys = dict(aggregate(taken, ["table_name"], last_key="nvl(max(row_id), 0)").collect())
-    counters = {f"new_{spec.name}": f"table_name = '{spec.name}' AND row_id IS NULL" for spec in tables}
-    generated = ", ".join(f"new_{spec.name} + {last_keys.get(spec.name, 0)}" for spec in tables)
-    return number_matching(inserts, REQUEST_ORDER, counters).selectExpr(
-        "request_id", "table_name", f"coalesce(row_id, {generated}) AS row_id", "row_id IS NULL AS generated"
-    )
+    keys = stack_tables(tables).select("table_name", "row_id").union(inserts.select("table_name", "row_id"))
+    per_table = aggregate(keys, ["table_name"], last_key="nvl(max(row_id), 0)", n_new="count_if(row_id IS NULL)")
+    # All tables are numbered in one sort; each table's numbers are then moved behind its last key.
+    shifts, n_earlier = [], 0
+    for name, last_key, n_new in sorted(per_table.collect()):
+        shifts.append(f"WHEN '{name}' THEN {last_key - n_earlier}L")
+        n_earlier += n_new
+    shift = f"CASE table_name {' '.join(shifts)} END" if shifts else "0"
+    numbered = number_rows(inserts.where("row_id IS NULL"), ["table_name", *REQUEST_ORDER], "row_id")
+    generated = numbered.selectExpr("request_id", "table_name", f"row_id + {shift} AS row_id", "true AS generated")
+    return generated.union(inserts.where("row_id IS NOT NULL").selectExpr("request_id", "table_name", "row_id", "false"))
 
 
 def _targets(feed: DataFrame, specs: Collection[TableSpec], kinds: Sequence[str]) -> DataFrame:

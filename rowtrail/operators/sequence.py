@@ -1,26 +1,26 @@
 """Windows and gapless numbering that never put a whole table or a hot key into one task.
 
-Long runs of ordered rows are cut into blocks at sampled boundaries. Each block is windowed on its
-own, and a summary with one row per block carries totals and last values across the cuts. The
-boundaries become literals in the plan, so a recomputed partition falls into the same blocks.
+Long runs of ordered rows are cut into blocks by range partitioning. Each block is handled on its
+own, and a summary with one row per block carries totals and last values across the cuts. Rows are
+written with their block before anything counts on it, so a lost executor cannot move a boundary.
 """
 
 from __future__ import annotations
 
 import json
-from collections.abc import Collection, Mapping, Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from itertools import accumulate
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType
 
-from rowtrail.functions.images import LOSSLESS_JSON
 from rowtrail.operators.frames import aggregate, derive
-from rowtrail.operators.skew import HotKeys, key_hash, pieces
+from rowtrail.operators.skew import HotKeys, pieces
+from rowtrail.sources.scratch import materialize
 
-_SAMPLED_PER_BLOCK = 10
+# monotonically_increasing_id() counts a partition's rows in this many low bits.
+_ROW_BITS = 33
 
 
 @dataclass(frozen=True)
@@ -67,32 +67,31 @@ def scan(
     keys: Sequence[str],
     order: Sequence[str],
     *passes: Mapping[str, Running],
-    sample_from: DataFrame | None = None,
     hot: HotKeys | None = None,
+    drop_copies: bool = False,
 ) -> DataFrame:
     """Add running columns per key, in ascending ``order`` with nulls first.
 
     Each pass maps new column names to what they hold and may use the columns of earlier passes; all
-    passes share one shuffle. Hot keys and block boundaries are sampled from ``sample_from``, a
-    cheaper frame with about the same keys and order, or else from ``rows``.
+    passes share one shuffle. With ``drop_copies``, rows that agree in key and order are copies and
+    count once. Pass ``hot`` if it is known already or can be measured on something cheaper than ``rows``.
     """
-    sampled = rows if sample_from is None else sample_from
-    hot = HotKeys.of(sampled, keys) if hot is None else hot
-    if not hot:
-        for measures in passes:
-            rows = _within(rows, keys, order, measures)
-        return rows
-
-    is_hot = hot.condition(keys)
-    rows = _with_blocks(rows, sampled, sum(hot.sizes.values()), [key_hash(keys), *order], only=is_hot)
+    hot = HotKeys.of(rows, keys) if hot is None else hot
+    ordinary = rows.where(f"NOT {hot.condition(keys)}") if hot else rows
+    if drop_copies:
+        place = f"struct({', '.join(order)})"
+        # Looking the same way as the first pass saves a sort.
+        neighbour = Running(place, adds=False, looks_back=any(how.looks_back for how in passes[0].values()))
+        marked = _within(ordinary, keys, order, {"_neighbour": neighbour})
+        ordinary = marked.where(f"_neighbour IS DISTINCT FROM {place}").drop("_neighbour")
     for measures in passes:
-        carried = _carried(rows.where(is_hot), keys, order, measures)
-        rows = derive(_within(rows, [*keys, "_block"], order, measures), _run=f"struct({', '.join(keys)}, _block)")
-        # There are at most 2 * MAX_PIECES cuts and MAX_HOT_KEYS keys, whatever the size of the data.
-        rows = rows.join(F.broadcast(carried), "_run", "left")
-        rows = derive(rows, **{name: how.combine(name, f"_carried.{name}") for name, how in measures.items()})
-        rows = rows.drop("_run", "_carried")
-    return rows.drop("_block")
+        ordinary = _within(ordinary, keys, order, measures)
+    if not hot:
+        return ordinary
+    heavy = rows.where(hot.condition(keys))
+    n_blocks = pieces(rows.sparkSession, sum(hot.sizes.values()))
+    in_blocks = _scan_in_blocks(heavy.distinct() if drop_copies else heavy, n_blocks, keys, order, passes)
+    return ordinary.unionByName(in_blocks)
 
 
 def number_within(rows: DataFrame, keys: Sequence[str], order: Sequence[str], name: str) -> DataFrame:
@@ -100,31 +99,20 @@ def number_within(rows: DataFrame, keys: Sequence[str], order: Sequence[str], na
     return derive(scan(rows, keys, order, {name: total_before("1")}), **{name: f"{name} + 1"})
 
 
-def number_rows(rows: DataFrame, order: Sequence[str], name: str, descending: Collection[str] = ()) -> DataFrame:
-    """Number all rows from 1 without gaps; see `number_matching`."""
-    return number_matching(rows, order, {name: "true"}, descending)
-
-
-def number_matching(
-    rows: DataFrame, order: Sequence[str], conditions: Mapping[str, str], descending: Collection[str] = ()
-) -> DataFrame:
-    """For each named condition, number the rows that meet it from 1; the other rows get null.
-
-    ``order`` lists SQL expressions, in which null is the smallest value. ``rows`` is scanned several
-    times, so it should be read from files.
-    """
-    rows = _with_blocks(rows, rows, rows.count(), order, descending)
-    tallies = {name: f"count_if({condition})" for name, condition in conditions.items()}
-    sizes = {row["_block"]: row for row in aggregate(rows, ["_block"], **tallies).collect()}
-    ordering = ", ".join(f"{column} DESC" if column in descending else column for column in order)
-    window = f"OVER (PARTITION BY _block ORDER BY {ordering} ROWS UNBOUNDED PRECEDING)"
+def number_rows(rows: DataFrame, order: Sequence[str | Column], name: str, after: int = 0) -> DataFrame:
+    """Number all rows ``after`` + 1, ``after`` + 2 and so on, without gaps. The result is read from files."""
+    placed = materialize(derive(rows.orderBy(*order), _place="monotonically_increasing_id()"))
+    block, position = f"int(shiftright(_place, {_ROW_BITS}))", f"_place % {1 << _ROW_BITS}"
+    sizes = dict(placed.groupBy(F.expr(block)).count().collect())
+    firsts = accumulate((sizes.get(earlier, 0) for earlier in range(max(sizes, default=0))), initial=after + 1)
+    first_numbers = f"from_json('{json.dumps(list(firsts))}', 'array<bigint>')"
+    return derive(placed, **{name: f"{first_numbers}[{block}] + {position}"}).drop("_place")
 
-    def number(name: str) -> str:
-        counts = (sizes[block][name] if block in sizes else 0 for block in range(max(sizes, default=0)))
-        offsets = f"from_json('{json.dumps(list(accumulate(counts, initial=0)))}', 'array<bigint>')"
-        return f"if({conditions[name]}, {offsets}[_block] + {tallies[name]} {window}, NULL)"
 
-    return derive(rows, **{name: number(name) for name in conditions}).drop("_block")
+def fill_keys(rows: DataFrame, key: str, order: Sequence[str], last_key: int, only: str = "true") -> DataFrame:
+    """Give consecutive keys after ``last_key`` to the rows that have none and meet the condition ``only``."""
+    needs_key = f"({key} IS NULL AND {only}) IS TRUE"
+    return rows.where(f"NOT ({needs_key})").unionByName(number_rows(rows.where(needs_key), order, key, last_key))
 
 
 def _within(
@@ -133,41 +121,20 @@ def _within(
     return derive(rows, **{name: how.over(how.value, partition, order) for name, how in measures.items()})
 
 
-def _carried(
-    hot_rows: DataFrame, keys: Sequence[str], order: Sequence[str], measures: Mapping[str, Running]
+def _scan_in_blocks(
+    rows: DataFrame, n_blocks: int, keys: Sequence[str], order: Sequence[str], passes: Sequence[Mapping[str, Running]]
 ) -> DataFrame:
-    """For each key and block (``_run``), what the key's other blocks contribute (``_carried``)."""
-    summaries = aggregate(hot_rows, [*keys, "_block"], **{name: how.summary(order) for name, how in measures.items()})
-    carried = ", ".join(f"{how.over(name, keys, ['_block'])} AS {name}" for name, how in measures.items())
-    return summaries.selectExpr(f"struct({', '.join(keys)}, _block) AS _run", f"struct({carried}) AS _carried")
-
-
-def _with_blocks(
-    rows: DataFrame,
-    sampled: DataFrame,
-    n_rows: int,
-    order: Sequence[str],
-    descending: Collection[str] = (),
-    only: str = "true",
-) -> DataFrame:
-    """Add ``_block``, which never falls along ``order`` and cuts the ``only`` rows into even pieces."""
-    wanted = pieces(rows.sparkSession, n_rows) * _SAMPLED_PER_BLOCK
-    names = [f"c{position}" for position in range(len(order))]
-    sample = sampled.where(only).selectExpr(*order).toDF(*names).sample(min(1.0, wanted / max(n_rows, 1)), seed=0)
-    ranked = sample.orderBy(names, ascending=[column not in descending for column in order]).limit(2 * wanted)
-    points = [row[0] for row in ranked.select(F.to_json(F.struct(*names), LOSSLESS_JSON)).collect()]
-    cuts = points[_SAMPLED_PER_BLOCK::_SAMPLED_PER_BLOCK]
-
-    # A struct comparison is ascending in every member, so descending members swap sides.
-    sides = [(f"_cuts[_found + _step - 1].{name}", column) for name, column in zip(names, order)]
-    sides = [pair[::-1] if column in descending else pair for pair, column in zip(sides, order)]
-    lower, upper = (", ".join(f"{value} AS {name}" for value, name in zip(side, names)) for side in zip(*sides))
-    steps = ", ".join(str(1 << power) for power in range(len(cuts).bit_length(), -1, -1))
-    binary_search = f"""
-        aggregate(array({steps}), 0, (_found, _step) -> CASE
-            WHEN _found + _step > {len(cuts)} THEN _found
-            WHEN struct({lower}) <= struct({upper}) THEN _found + _step
-            ELSE _found END)
-    """
-    literal = F.from_json(F.lit(f"[{','.join(cuts)}]"), ArrayType(sample.schema), LOSSLESS_JSON)
-    return derive(rows.withColumn("_cuts", literal), _block=f"if({only}, {binary_search}, 0)").drop("_cuts")
+    run = [*keys, "_block"]
+    run_id = f"struct({', '.join(run)}) AS _run"
+    summarised = materialize(derive(rows.repartitionByRange(n_blocks, *keys, *order), _block="spark_partition_id()"))
+    # An explicit number keeps adaptive execution from merging the blocks again.
+    rows = summarised.repartitionById(n_blocks, "_block")
+    for measures in passes:
+        summaries = aggregate(summarised, run, **{name: how.summary(order) for name, how in measures.items()})
+        from_other_blocks = ", ".join(f"{how.over(name, keys, ['_block'])} AS {name}" for name, how in measures.items())
+        # There are at most MAX_PIECES + MAX_HOT_KEYS runs, whatever the size of the data.
+        carried = F.broadcast(summaries.selectExpr(run_id, f"struct({from_other_blocks}) AS _carried"))
+        joined = _within(rows, run, order, measures).selectExpr("*", run_id).join(carried, "_run", "left")
+        combined = {name: how.combine(name, f"_carried.{name}") for name, how in measures.items()}
+        rows = summarised = derive(joined, **combined).drop("_run", "_carried")
+    return rows.drop("_block")

@@ -18,7 +18,7 @@ from rowtrail.operators.frames import aggregate, derive
 HOT_KEY_SETTING = "spark.rowtrail.hotKeyRows"
 DEFAULT_HOT_KEY_ROWS = 50_000
 MAX_HOT_KEYS = 2_000
-MAX_PIECES = 32_768
+MAX_PIECES = 65_536
 _SAMPLED_PER_HOT_KEY = 100
 
 
@@ -37,7 +37,7 @@ class HotKeys:
         """Sample the key columns of ``rows``, which should be cheap to scan."""
         threshold = hot_key_rows(rows.sparkSession)
         fraction = min(1.0, _SAMPLED_PER_HOT_KEY / threshold)
-        sample = rows.selectExpr(f"{key_hash(keys)} AS key").sample(fraction, seed=0)
+        sample = rows.selectExpr(f"{_key_hash(keys)} AS key").sample(fraction, seed=0)
         counts = aggregate(sample, ["key"], n="count(*)").where(f"n > {threshold * fraction}")
         heaviest = counts.orderBy(F.desc("n")).limit(MAX_HOT_KEYS).collect()
         return cls({key: math.ceil(n / fraction) for key, n in heaviest})
@@ -50,10 +50,11 @@ class HotKeys:
         return _hash_in(keys, list(self.sizes))
 
     def spread(self, spark: SparkSession, keys: Sequence[str]) -> str:
-        """SQL for the number of tasks that should share a row's key: a power of two, 1 unless hot."""
+        """SQL for the number of salts of a row's key: a power of two, 1 unless hot."""
         by_spread: dict[int, list[int]] = {}
         for key, size in self.sizes.items():
-            by_spread.setdefault(1 << (pieces(spark, size) - 1).bit_length(), []).append(key)
+            # Salts land on tasks by hash, so it takes several per task to load them evenly.
+            by_spread.setdefault(1 << (4 * pieces(spark, size) - 1).bit_length(), []).append(key)
         cases = " ".join(f"WHEN {_hash_in(keys, hashes)} THEN {n}" for n, hashes in by_spread.items())
         return f"CASE {cases} ELSE 1 END"
 
@@ -64,14 +65,9 @@ def hot_key_rows(spark: SparkSession) -> int:
 
 
 def pieces(spark: SparkSession, n_rows: int) -> int:
-    """Into how many pieces to cut that many rows: at least two, at most a few per shuffle partition."""
+    """Among how many tasks to share that many hot rows: at least two, at most one per shuffle partition."""
     partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    return max(2, min(math.ceil(4 * n_rows / hot_key_rows(spark)), 8 * partitions, MAX_PIECES))
-
-
-def key_hash(keys: Sequence[str]) -> str:
-    """SQL for the hash by which `HotKeys` knows a key."""
-    return f"xxhash64({', '.join(keys)})"
+    return max(2, min(math.ceil(4 * n_rows / hot_key_rows(spark)), partitions, MAX_PIECES))
 
 
 def skew_join(
@@ -102,5 +98,9 @@ def flag_members(rows: DataFrame, members: DataFrame, flag: str) -> DataFrame:
     return joined.selectExpr(*rows.columns, f"{flag} IS NOT NULL AS {flag}")
 
 
+def _key_hash(keys: Sequence[str]) -> str:
+    return f"xxhash64({', '.join(keys)})"
+
+
 def _hash_in(keys: Sequence[str], hashes: Sequence[int]) -> str:
-    return f"{key_hash(keys)} IN ({', '.join(f'{value}L' for value in hashes)})"
+    return f"{_key_hash(keys)} IN ({', '.join(f'{value}L' for value in hashes)})"

@@ -14,7 +14,7 @@ from rowtrail.model import TableSpec
 from rowtrail.operators.constraints import too_long
 from rowtrail.operators.frames import aggregate, derive, largest
 from rowtrail.operators.requests import REQUEST_ORDER, requests_for, with_defaults
-from rowtrail.operators.sequence import number_matching, scan, total_before
+from rowtrail.operators.sequence import fill_keys, scan, total_before
 from rowtrail.operators.skew import HotKeys, skew_join
 from rowtrail.sources.scratch import iterate, materialize
 
@@ -32,9 +32,8 @@ def insert_unique(feed: DataFrame, table: DataFrame, spec: TableSpec) -> DataFra
     clashes = _first_clashes(inserts.where(f"NOT ({too_long(spec)})"), table, unique)
     outcome = f"if({too_long(spec)}, 'too_long', nvl(concat('duplicate_', clash), 'inserted'))"
     decided = materialize(derive(inserts.join(clashes, "request_id", "left"), outcome=outcome))
-    numbered = number_matching(decided, REQUEST_ORDER, {"new_key": f"outcome = 'inserted' AND {key} IS NULL"})
     last_key = largest(table.select(key), inserts.select(key))
-    keyed = derive(numbered, **{key: f"nvl({key}, new_key + {last_key})"})
+    keyed = fill_keys(decided, key, REQUEST_ORDER, last_key, only="outcome = 'inserted'")
     return keyed.selectExpr(*REQUEST_ORDER, "user_name", "outcome", *spec.columns)
 
 
@@ -48,7 +47,7 @@ def _first_clashes(inserts: DataFrame, table: DataFrame, columns: Sequence[str])
 
     def settle(claims: DataFrame) -> DataFrame:
         ahead = {"n_accepted": total_before("int(state = 'accepted')"), "n_open": total_before("int(state = 'open')")}
-        counted = scan(claims, _SLOT, REQUEST_ORDER, ahead, sample_from=wanted, hot=hot)
+        counted = scan(claims, _SLOT, REQUEST_ORDER, ahead, hot=hot)
         state = """
             CASE WHEN bool_or(taken) OVER (PARTITION BY request_id) THEN 'refused'
                  WHEN bool_or(waits) OVER (PARTITION BY request_id) THEN 'open'

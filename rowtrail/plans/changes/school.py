@@ -26,10 +26,10 @@ def apply_student_changes(spark: SparkSession, data_dir: str, *, output_dir: str
     refused or matched nothing.
     """
     log = read_table(spark, data_dir, STUDENTS_LOG)
-    applied = _apply_to_students(spark, data_dir, log)
+    applied = _apply_to_students(spark, data_dir)
     outputs = {
         STUDENTS.stored_as: applied.table,
-        STUDENTS_LOG.stored_as: log.unionByName(to_typed_log(applied.changes, STUDENTS)),
+        STUDENTS_LOG.stored_as: log.unionByName(_new_entries(applied, log)),
         GROUPS.stored_as: _MEMBERS.adjust(read_table(spark, data_dir, GROUPS), applied.changes),
         "quarantine": applied.rejected,
     }
@@ -42,7 +42,7 @@ def log_student_changes(spark: SparkSession, data_dir: str, *, output_dir: str |
     Writes a copy of the log that ends with these entries.
     """
     log = read_table(spark, data_dir, STUDENTS_LOG)
-    entries = to_typed_log(_apply_to_students(spark, data_dir, log).changes, STUDENTS, "request_id")
+    entries = _new_entries(_apply_to_students(spark, data_dir), log, "request_id")
     OutputFolder(spark, output_dir).replace(STUDENTS_LOG.stored_as, log.unionByName(entries.drop("request_id")))
     return entries
 
@@ -77,15 +77,12 @@ def apply_school_changes(spark: SparkSession, data_dir: str, *, output_dir: str
     # No rule on groups looks at students, so the groups can be settled first.
     groups = group_batch.commit(replay_under_rules([group_batch])[GROUPS], last_mentioned_key(feed, tables, GROUPS))
     deletes = groups.outcomes.where(f"{APPLIED} AND op = 'D'").withColumnRenamed("id", "group_id")
-    students = student_batch.commit(
-        replay_with_cascades(student_batch, "group_id", deletes),
-        last_mentioned_key(feed, tables, STUDENTS),
-        largest(log.select("log_id")),
-    )
+    replayed = replay_with_cascades(student_batch, "group_id", deletes)
+    students = student_batch.commit(replayed, last_mentioned_key(feed, tables, STUDENTS))
     outputs = {
         GROUPS.stored_as: _MEMBERS.adjust_interleaved(groups.table, groups.changes, students.changes),
         STUDENTS.stored_as: students.table,
-        STUDENTS_LOG.stored_as: log.unionByName(to_typed_log(students.changes, STUDENTS)),
+        STUDENTS_LOG.stored_as: log.unionByName(_new_entries(students, log)),
         "quarantine": union_all([groups.rejected, students.rejected]),
     }
     OutputFolder(spark, output_dir).replace_all(outputs)
@@ -93,7 +90,10 @@ def apply_school_changes(spark: SparkSession, data_dir: str, *, output_dir: str
     return derive(receipts, outcome="if(cascaded, 'cascaded', outcome)").drop("cascaded")
 
 
-def _apply_to_students(spark: SparkSession, data_dir: str, log: DataFrame) -> Applied:
+def _apply_to_students(spark: SparkSession, data_dir: str) -> Applied:
     students, feed = read_table(spark, data_dir, STUDENTS), read_table(spark, data_dir, CHANGE_REQUESTS)
-    last_key = largest(students.select("id"), requested_keys(feed, STUDENTS))
-    return Batch.of(feed, students, STUDENTS).apply(last_key, largest(log.select("log_id")))
+    return Batch.of(feed, students, STUDENTS).apply(largest(students.select("id"), requested_keys(feed, STUDENTS)))
+
+
+def _new_entries(applied: Applied, log: DataFrame, *extra: str) -> DataFrame:
+    return to_typed_log(applied.numbered_changes(largest(log.select("log_id"))), STUDENTS, *extra)

@@ -8,11 +8,12 @@ from pyspark.sql import DataFrame, SparkSession
 
 from rowtrail.operators import merge
 from rowtrail.operators.audit import AUDIT_ORDER
-from rowtrail.operators.changes import number_changes, to_audit_log, with_logged_image
-from rowtrail.operators.frames import derive, largest, union_all
+from rowtrail.operators.changes import to_audit_log, with_logged_image
+from rowtrail.operators.frames import largest, union_all
 from rowtrail.operators.replay import APPLIED, Applied, Batch
 from rowtrail.operators.requests import deliveries_for, last_mentioned_key, requests_for, with_defaults
 from rowtrail.operators.rules import replay_under_rules
+from rowtrail.operators.sequence import number_rows
 from rowtrail.operators.skew import skew_join
 from rowtrail.session import concurrently
 from rowtrail.sources.exports import read_table, read_tables
@@ -32,10 +33,10 @@ def apply_order_changes(
     feed, tables = read_table(spark, data_dir, CHANGE_REQUESTS), read_tables(spark, data_dir, SHOP)
     batch = Batch.of(feed, tables[ORDERS], ORDERS)
     last_key = largest(tables[ORDERS].select(ORDERS.key), deliveries_for(feed, ORDERS).select(ORDERS.key))
-    applied = batch.commit(replay_under_rules([batch], tables)[ORDERS], last_key, last_audit_id)
+    applied = batch.commit(replay_under_rules([batch], tables)[ORDERS], last_key)
     outputs = {
         ORDERS.stored_as: applied.table,
-        "new_audit_entries": to_audit_log(applied.changes, ORDERS),
+        "new_audit_entries": to_audit_log(applied.numbered_changes(last_audit_id), ORDERS),
         "quarantine": applied.rejected,
     }
     OutputFolder(spark, output_dir).replace_all(outputs)
@@ -60,8 +61,8 @@ def apply_shop_changes(spark: SparkSession, data_dir: str, *, output_dir: str |
         return batch.commit(replayed[batch.spec], last_mentioned_key(feed, tables, batch.spec))
 
     results = concurrently(spark, *(partial(commit, batch) for batch in batches))
-    in_request_order = (to_audit_log(derive(each.changes, change_id="request_id"), each.spec) for each in results)
-    entries = number_changes(union_all(in_request_order), AUDIT_ORDER, largest(log.select("audit_id")), "audit_id")
+    in_request_order = union_all(to_audit_log(each.changes, each.spec) for each in results)
+    entries = number_rows(in_request_order, AUDIT_ORDER, "audit_id", largest(log.select("audit_id")))
     outputs = {
         **{each.spec.stored_as: each.table for each in results},
         AUDIT_LOG.stored_as: log.unionByName(entries),

@@ -66,10 +66,9 @@ def ordered_listagg(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def sort_multi_key(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give every order its position by amount descending, then date, then id descending; null sorts highest."""
-    order = ["amount IS NULL", "amount", "order_date IS NULL", "order_date", "order_id"]
-    descending = ["amount IS NULL", "amount", "order_id"]
-    numbered = number_rows(read_table(spark, data_dir, ORDERS), order, "position", descending)
-    return numbered.select("order_id", "position", "amount", "order_date")
+    orders = read_table(spark, data_dir, ORDERS).select("order_id", "amount", "order_date")
+    order = [F.desc_nulls_first("amount"), F.asc_nulls_last("order_date"), F.desc("order_id")]
+    return number_rows(orders, order, "position").select("order_id", "position", "amount", "order_date")
 
 
 def limit_rows(spark: SparkSession, data_dir: str, *, n_rows: int = 100) -> DataFrame:

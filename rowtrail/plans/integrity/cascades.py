@@ -6,9 +6,10 @@ from pyspark.sql import DataFrame, SparkSession
 
 from rowtrail.operators.audit import AUDIT_ORDER
 from rowtrail.operators.cascade import delete_cascading
-from rowtrail.operators.changes import CHANGE_ORDER, number_changes, to_audit_log, to_typed_log
+from rowtrail.operators.changes import number_changes, to_audit_log, to_typed_log
 from rowtrail.operators.frames import derive, largest, stack_tables, union_all
 from rowtrail.operators.requests import deliveries_for
+from rowtrail.operators.sequence import number_rows
 from rowtrail.sources.exports import read_table, read_tables
 from rowtrail.sources.output import OutputFolder
 from rowtrail.sources.tables import CHANGE_REQUESTS, GROUPS, SCHOOL, SHOP, STUDENTS, STUDENTS_LOG
@@ -23,7 +24,7 @@ def cascade_delete(spark: SparkSession, data_dir: str, *, output_dir: str | None
     deletes = deliveries_for(read_table(spark, data_dir, CHANGE_REQUESTS), GROUPS, "D")
     done = delete_cascading(read_tables(spark, data_dir, SCHOOL), {GROUPS: deletes})
     log = read_table(spark, data_dir, STUDENTS_LOG)
-    changes = number_changes(done[STUDENTS].changes, [*CHANGE_ORDER, "before.id"], largest(log.select("log_id")))
+    changes = number_changes(done[STUDENTS].changes, STUDENTS, largest(log.select("log_id")))
     outputs = {spec.stored_as: deletion.survivors for spec, deletion in done.items()}
     outputs[STUDENTS_LOG.stored_as] = log.unionByName(to_typed_log(changes, STUDENTS))
     OutputFolder(spark, output_dir).replace_all(outputs)
@@ -45,7 +46,7 @@ def cascade_delete_chain(
     entries = union_all(
         derive(to_audit_log(done[spec].changes, spec), height=str(height)) for height, spec in enumerate(SHOP[::-1])
     )
-    numbered = number_changes(entries, [*AUDIT_ORDER, "height", "pk_value"], last_audit_id, "audit_id")
+    numbered = number_rows(entries, [*AUDIT_ORDER, "height", "pk_value"], "audit_id", last_audit_id)
     outputs = {spec.stored_as: deletion.survivors for spec, deletion in done.items()}
     OutputFolder(spark, output_dir).replace_all({**outputs, "new_audit_entries": numbered.drop("height")})
     deleted = stack_tables({spec: deletion.deleted for spec, deletion in done.items()})

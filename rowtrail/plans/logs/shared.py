@@ -7,7 +7,6 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 
 from rowtrail.operators import audit
-from rowtrail.operators.frames import last_per_key
 from rowtrail.plans.defaults import EXPORT_TIME, MAY
 from rowtrail.sources.exports import read_table, read_tables
 from rowtrail.sources.output import OutputFolder
@@ -29,8 +28,7 @@ def decode_audit_log(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def latest_per_key(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give the newest audit entry of every logged row of any table, with the number of its entries."""
-    entries = read_table(spark, data_dir, AUDIT_LOG).where("pk_value IS NOT NULL").distinct()
-    return last_per_key(entries, ["table_name", "pk_value"], audit.AUDIT_ORDER, n_entries="count(*)")
+    return audit.newest_entries(read_table(spark, data_dir, AUDIT_LOG))
 
 
 def distinct_rows(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -7,6 +7,7 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 
 from rowtrail.operators import changes, history
+from rowtrail.operators.sequence import number_rows
 from rowtrail.plans.defaults import APRIL, EXPORT_TIME, MAY, RESTORE_TIME
 from rowtrail.sources.exports import read_table
 from rowtrail.sources.output import OutputFolder
@@ -34,7 +35,7 @@ def capture_changes(
     """
     snapshot = history.rows_as_of(_changes(spark, data_dir), STUDENTS.key, earlier)
     found = changes.compare_snapshots(snapshot, read_table(spark, data_dir, STUDENTS), STUDENTS)
-    logged = changes.stamp_changes(changes.number_changes(found, [STUDENTS.key]), now, "SNAPSHOT")
+    logged = changes.stamp_changes(number_rows(found, [STUDENTS.key], "change_id"), now, "SNAPSHOT")
     entries = logged.selectExpr("id", "change_id", "op", *_OLD_AND_NEW, "change_time", "user_name")
     return OutputFolder(spark, output_dir).replace("captured_changes", entries)
 

@@ -12,7 +12,6 @@ from rowtrail.operators.changes import (
     ACTION_OF_OP,
     apply_changes,
     from_typed_log,
-    number_changes,
     old_and_new,
     stamp_changes,
     to_typed_log,
@@ -21,6 +20,7 @@ from rowtrail.operators.counters import ChildCounter
 from rowtrail.operators.frames import largest
 from rowtrail.operators.replay import Batch
 from rowtrail.operators.requests import requested_keys
+from rowtrail.operators.sequence import number_rows
 from rowtrail.plans.defaults import EXPORT_TIME, RESTORE_TIME
 from rowtrail.sources.exports import read_table
 from rowtrail.sources.output import OutputFolder
@@ -81,9 +81,8 @@ def apply_then_restore(
     root = OutputFolder(spark, output_dir).root
     students, feed = read_table(spark, data_dir, STUDENTS), read_table(spark, data_dir, CHANGE_REQUESTS)
     applied = Batch.of(feed, students, STUDENTS).apply(largest(students.select("id"), requested_keys(feed, STUDENTS)))
-    log = OutputFolder(spark, f"{root}/applied").replace_all(
-        {STUDENTS.stored_as: applied.table, STUDENTS_LOG.stored_as: to_typed_log(applied.changes, STUDENTS)}
-    )[STUDENTS_LOG.stored_as]
+    log = to_typed_log(applied.numbered_changes(0), STUDENTS)
+    OutputFolder(spark, f"{root}/applied").replace_all({STUDENTS.stored_as: applied.table, STUDENTS_LOG.stored_as: log})
     last_change = log.selectExpr("max(action_time)").collect()[0][0]
     _, tables = _undo(spark, f"{root}/applied", at, now=last_change or at)
     return OutputFolder(spark, f"{root}/restored").replace_all(tables)[STUDENTS.stored_as]
@@ -105,7 +104,8 @@ def _undo(spark: SparkSession, data_dir: str, at: datetime, now: datetime) -> tu
     """The numbered compensating changes, and the restored table and extended log by name."""
     students, log = read_table(spark, data_dir, STUDENTS), read_table(spark, data_dir, STUDENTS_LOG)
     needed = history.compensating_changes(students, from_typed_log(log, STUDENTS), STUDENTS, at)
-    changes = number_changes(stamp_changes(needed, now, RESTORING_USER), ["id"], largest(log.select("log_id")))
+    numbered = number_rows(needed, [STUDENTS.key], "change_id", largest(log.select("log_id")))
+    changes = stamp_changes(numbered, now, RESTORING_USER)
     return changes, {
         STUDENTS.stored_as: apply_changes(students, changes, STUDENTS),
         STUDENTS_LOG.stored_as: log.unionByName(to_typed_log(changes, STUDENTS)),
