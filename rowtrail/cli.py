@@ -37,7 +37,7 @@ def build_parser() -> argparse.ArgumentParser:
         description = inspect.getdoc(job)
         command = commands.add_parser(name, help=description.splitlines()[0], description=description)
         command.set_defaults(job=job)
-        command.add_argument("data_dir", help="folder of exports or of an earlier job's output; commas separate several")
+        command.add_argument("data_dir", help="folders of exports or of earlier output, separated by commas")
         command.add_argument("--result-dir", help="write the returned rows to this new folder as Parquet")
         command.add_argument("--show", type=int, default=20, metavar="N", help="otherwise, show this many of them")
         for parameter in inspect.signature(job, eval_str=True).parameters.values():

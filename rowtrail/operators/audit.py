@@ -65,7 +65,7 @@ def stored_images(tables: Mapping[TableSpec, DataFrame]) -> DataFrame:
 def opening_entries(tables: Mapping[TableSpec, DataFrame], now: datetime) -> DataFrame:
     """One insert entry per stored row, so that a new log knows the rows that are older than it."""
     place = F.array_position(F.lit([spec.name for spec in tables]), F.col("table_name"))
-    image = F.coalesce(*(F.when(F.col("table_name") == spec.name, text_image(spec, f"{spec.name}.")) for spec in tables))
+    image = F.coalesce(*(F.when(F.isnotnull(spec.name), text_image(spec, f"{spec.name}.")) for spec in tables))
     packed = {spec: rows.selectExpr(spec.key, f"struct(*) AS {spec.name}") for spec, rows in tables.items()}
     numbered = number_rows(stack_tables(packed), [place, "row_id"], "audit_id")
     return numbered.withColumns({"changed_data": image, "change_time": time_literal(now)}).selectExpr(

@@ -117,7 +117,7 @@ def components(edges: DataFrame, scope: Sequence[str]) -> DataFrame:
     "Connected Components in MapReduce and Beyond", so long chains take few passes.
     """
 
-    def contract(links: DataFrame) -> DataFrame:
+    def tighten(links: DataFrame) -> DataFrame:
         smallest = aggregate(links, [*scope, "high"], least="min(low)").withColumnRenamed("high", "low")
         hooked = skew_join(links, smallest, [*scope, "low"], "left").selectExpr(
             *scope, "high", "nvl(least, low) AS low", "least IS NOT NULL AS moved"
@@ -131,7 +131,7 @@ def components(edges: DataFrame, scope: Sequence[str]) -> DataFrame:
     links = edges.where("child != parent").selectExpr(
         *scope, "greatest(child, parent) AS high", "least(child, parent) AS low", "true AS moved"
     )
-    return iterate(links.distinct(), contract, pending="moved").selectExpr(*scope, "high AS node", "low AS component")
+    return iterate(links.distinct(), tighten, pending="moved").selectExpr(*scope, "high AS node", "low AS component")
 
 
 def descendants(edges: DataFrame, family: str) -> DataFrame:

@@ -75,7 +75,7 @@ def with_defaults(requests: DataFrame, spec: TableSpec) -> DataFrame:
     return requests.withColumns(completed)
 
 
-def judge_requests(feed: DataFrame, specs: Sequence[TableSpec]) -> DataFrame:
+def screen_requests(feed: DataFrame, specs: Sequence[TableSpec]) -> DataFrame:
     """Each request once, with names upper-cased, its ``n_deliveries`` and a ``verdict`` on its form."""
 
     def settable(spec: TableSpec) -> str:
@@ -121,7 +121,8 @@ def assign_keys(feed: DataFrame, tables: Mapping[TableSpec, DataFrame]) -> DataF
     shift = f"CASE table_name {' '.join(shifts)} END" if shifts else "0"
     numbered = number_rows(inserts.where("row_id IS NULL"), ["table_name", *REQUEST_ORDER], "row_id")
     generated = numbered.selectExpr("request_id", "table_name", f"row_id + {shift} AS row_id", "true AS generated")
-    return generated.union(inserts.where("row_id IS NOT NULL").selectExpr("request_id", "table_name", "row_id", "false"))
+    given = inserts.where("row_id IS NOT NULL").selectExpr("request_id", "table_name", "row_id", "false AS generated")
+    return generated.union(given)
 
 
 def _targets(feed: DataFrame, specs: Collection[TableSpec], kinds: Sequence[str]) -> DataFrame:

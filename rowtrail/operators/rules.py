@@ -1,7 +1,7 @@
 """Replaying requests under rules that span rows: foreign keys and unique columns.
 
 Whether such a rule refuses a request depends only on what earlier requests did. So all requests
-are judged at once against a guess of the outcomes, replayed, and judged again until no verdict
+are checked at once against a guess of the outcomes, replayed, and checked again until no verdict
 changes. The earliest wrong verdict is corrected on every pass, and the only state that no pass
 changes is that of applying the requests one by one. The number of passes is the length of the
 longest chain of requests that hinge on each other, and a pass reads the batch but not the tables.
@@ -89,13 +89,13 @@ def replay_under_rules(batches: Sequence[Batch], others: Mapping[TableSpec, Data
     unchanged = {"outcome": "'open'", "before": "stored", "after": "stored", "refused_by": "array('')"}
     replayed = {batch.spec: derive(batch.requests, **unchanged) for batch in batches}
     stored = materialize(union_all(rule.stored_counts(tables[rule.counted], replayed[rule.subject]) for rule in rules))
-    verdicts = materialize(_judge(rules, replayed, stored))
+    verdicts = materialize(_verdicts(rules, replayed, stored))
     while True:
         replays = (partial(_replay_with, batch, verdicts) for batch in batches)
         replayed = dict(zip(replayed, concurrently(spark, *replays)))
         if not any(rule.counted in written for rule in rules):
             return replayed
-        verdicts, n_flipped = materialize_counting(_judge(rules, replayed, stored), "refused != was_refused")
+        verdicts, n_flipped = materialize_counting(_verdicts(rules, replayed, stored), "refused != was_refused")
         if not n_flipped:
             return replayed
 
@@ -111,15 +111,15 @@ def _rules(specs: Collection[TableSpec]) -> Iterator[_Rule]:
             yield _Rule(f"duplicate_{name}", spec, "op != 'D'", name, spec, name, needs_match=False, own_rows=own)
 
 
-def _judge(rules: Sequence[_Rule], replayed: Tables, stored: DataFrame) -> DataFrame:
+def _verdicts(rules: Sequence[_Rule], replayed: Tables, stored: DataFrame) -> DataFrame:
     """The probes that are or were refused, by a running count of the rows that hold each value."""
     probes = [rule.probes(replayed[rule.subject]) for rule in rules]
     deltas = [rule.deltas(replayed[rule.counted]) for rule in rules if rule.counted in replayed]
     # A null time puts the stored counts first, and a null delta puts a probe before its own effect.
     events = union_all([*probes, *deltas, stored])
     counted = scan(events, ["rule", "value"], [*REQUEST_ORDER, "delta"], {"n_rows": total_before("delta")})
-    judged = derive(counted.where("delta IS NULL"), refused="(n_rows > own_rows) != needs_match")
-    return judged.where("refused OR was_refused").selectExpr(
+    checked = derive(counted.where("delta IS NULL"), refused="(n_rows > own_rows) != needs_match")
+    return checked.where("refused OR was_refused").selectExpr(
         "request_id", "rule", "reason", "needs_match", "refused", "was_refused"
     )
 
@@ -132,6 +132,6 @@ def _replay_with(batch: Batch, verdicts: DataFrame) -> DataFrame:
         unmatched="min(reason) FILTER (WHERE needs_match)",
         conflict="min(reason) FILTER (WHERE NOT needs_match)",
     )
-    judged = batch.requests.drop("conflict").join(refusals, "request_id", "left")
-    requests = derive(judged, invalid="nvl(invalid, unmatched)").drop("unmatched")
+    checked = batch.requests.drop("conflict").join(refusals, "request_id", "left")
+    requests = derive(checked, invalid="nvl(invalid, unmatched)").drop("unmatched")
     return materialize(batch.with_requests(requests).replay())

@@ -86,7 +86,7 @@ def apply_school_changes(spark: SparkSession, data_dir: str, *, output_dir: str
         "quarantine": union_all([groups.rejected, students.rejected]),
     }
     OutputFolder(spark, output_dir).replace_all(outputs)
-    receipts = union_all([groups.receipts(), students.receipts("change_id AS log_id", "cascaded")])
+    receipts = union_all([groups.receipts(), students.receipts("cascaded")])
     return derive(receipts, outcome="if(cascaded, 'cascaded', outcome)").drop("cascaded")
 
 

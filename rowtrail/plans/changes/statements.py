@@ -43,7 +43,9 @@ REPRICING_SCRIPT = (
     },
     {
         "query_type": "SELECT",
-        "select_columns": "c.customer_id, full_name, n_orders, total_amount, double(total_amount) / n_orders avg_amount",
+        "select_columns": """
+            c.customer_id, full_name, n_orders, total_amount, double(total_amount) / n_orders AS avg_amount
+        """,
         # Grouping before the join keeps a customer with very many orders out of it.
         "tables": """
             shop_customers c,

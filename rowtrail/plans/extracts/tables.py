@@ -20,7 +20,9 @@ def table_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, STUDENTS_LOG, verify=True)
 
 
-def filter_compare(spark: SparkSession, data_dir: str, *, shared_accounts: Sequence[int] = (1, 2, 3, 4, 5)) -> DataFrame:
+def filter_compare(
+    spark: SparkSession, data_dir: str, *, shared_accounts: Sequence[int] = (1, 2, 3, 4, 5)
+) -> DataFrame:
     """List the orders of personal accounts that lack a date or have a missing, non-positive or huge amount."""
     implausible = "order_date IS NULL OR amount IS NULL OR NOT (amount > 0 AND amount < 1000000)"
     return read_table(spark, data_dir, ORDERS).where(implausible).where(~F.col("customer_id").isin(*shared_accounts))

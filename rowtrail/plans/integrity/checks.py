@@ -13,11 +13,11 @@ from rowtrail.sources.tables import CHANGE_REQUESTS, GROUPS, SCHOOL, SHOP
 
 
 def validate_requests(spark: SparkSession, data_dir: str, *, output_dir: str | None = None) -> DataFrame:
-    """Take in the raw request feed: remove repeats, normalise names and judge each request's form.
+    """Take in the raw request feed: remove repeats, normalise names and check each request's form.
 
     Writes the good requests in one folder per table and quarantines the others with their verdict.
     """
-    judged = materialize(requests.judge_requests(read_table(spark, data_dir, CHANGE_REQUESTS), SCHOOL + SHOP))
+    judged = materialize(requests.screen_requests(read_table(spark, data_dir, CHANGE_REQUESTS), SCHOOL + SHOP))
     good = judged.where("verdict = 'ok'").drop("verdict", "n_deliveries")
     outputs = {CHANGE_REQUESTS.stored_as: good, "quarantine": judged.where("verdict != 'ok'")}
     OutputFolder(spark, output_dir).replace_all(outputs, partition_by={CHANGE_REQUESTS.stored_as: ["table_name"]})

@@ -1,5 +1,6 @@
 WITH days AS (
-    SELECT group_id, action_time::DATE AS day, count(*) FILTER (joined) AS n_joined, count(*) FILTER (NOT joined) AS n_left
+    SELECT group_id, action_time::DATE AS day,
+           count(*) FILTER (joined) AS n_joined, count(*) FILTER (NOT joined) AS n_left
     FROM ${group_moves}
     WHERE group_id IS NOT NULL
     GROUP BY ALL

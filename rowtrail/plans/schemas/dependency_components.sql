@@ -1,8 +1,10 @@
-WITH RECURSIVE tables AS (SELECT DISTINCT owner, object_name AS table_name FROM catalog_objects WHERE object_type = 'TABLE'),
+WITH RECURSIVE
+tables AS (SELECT DISTINCT owner, object_name AS table_name FROM catalog_objects WHERE object_type = 'TABLE'),
 edges AS (
     FROM ${fk_dependency_edges} WHERE (owner, table_name) IN (FROM tables) AND (owner, depends_on) IN (FROM tables)
 ), links AS (
-    SELECT owner, table_name AS here, depends_on AS there FROM edges UNION SELECT owner, depends_on, table_name FROM edges
+    SELECT owner, table_name AS here, depends_on AS there FROM edges
+    UNION SELECT owner, depends_on, table_name FROM edges
 ), labels (owner, table_name, component) USING KEY (owner, table_name) AS (
     SELECT owner, table_name, table_name FROM tables
     UNION ALL

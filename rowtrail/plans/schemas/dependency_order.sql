@@ -1,12 +1,13 @@
 WITH RECURSIVE ancestors AS ${ancestor_distances},
 cyclic AS (SELECT owner, table_name FROM ancestors WHERE ancestor = table_name),
 stuck AS (
-    SELECT DISTINCT a.owner, a.table_name FROM ancestors a JOIN cyclic c ON c.owner = a.owner AND c.table_name = a.ancestor
+    SELECT DISTINCT owner, table_name FROM ancestors WHERE (owner, ancestor) IN (FROM cyclic)
 ), acyclic AS (FROM ${fk_dependency_edges} ANTI JOIN stuck USING (owner, table_name)),
 paths AS (
     SELECT owner, table_name, 1 AS steps FROM acyclic
     UNION
-    SELECT e.owner, e.table_name, steps + 1 FROM paths p JOIN acyclic e ON e.owner = p.owner AND e.depends_on = p.table_name
+    SELECT e.owner, e.table_name, steps + 1
+    FROM paths p JOIN acyclic e ON e.owner = p.owner AND e.depends_on = p.table_name
 ), placed AS (
     SELECT pair_id, t.table_name,
            CASE WHEN (dev, t.table_name) IN (FROM cyclic) THEN 'cyclic'

@@ -4,7 +4,8 @@ WITH structures AS (
     FROM catalog_columns
     GROUP BY owner, table_name
 ), sides AS (
-    SELECT pair_id, dev, prod, object_type, object_name, bool_or(owner = dev) AS in_dev, bool_or(owner = prod) AS in_prod
+    SELECT pair_id, dev, prod, object_type, object_name,
+           bool_or(owner = dev) AS in_dev, bool_or(owner = prod) AS in_prod
     FROM (SELECT *, unnest([dev, prod]) AS owner FROM ${known_pairs}) JOIN catalog_objects USING (owner)
     WHERE object_type IN ('TABLE', 'PROCEDURE')
     GROUP BY ALL

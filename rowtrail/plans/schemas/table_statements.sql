@@ -23,6 +23,7 @@ items AS (
 )
 SELECT pair_id, table_name,
        concat('CREATE TABLE "', prod, '"."', table_name, '" (',
-              string_agg(chr(10) || '    ' || item, ',' ORDER BY part, column_id NULLS LAST, name), chr(10), ');') AS ddl
+              string_agg(chr(10) || '    ' || item, ',' ORDER BY part, column_id NULLS LAST, name),
+              chr(10), ');') AS ddl
 FROM tables LEFT JOIN items USING (pair_id, table_name)
 GROUP BY pair_id, prod, table_name

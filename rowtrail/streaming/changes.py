@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter
 from pyspark.sql.types import StructType
@@ -60,7 +62,9 @@ class ChildCounts(Consumer):
         return totals.writeStream.outputMode("update").foreachBatch(self.consume)
 
     def consume(self, totals: DataFrame, batch_id: int) -> None:
-        self._counters.add(derive(totals, batch_id=f"{batch_id}L"), batch_id)
+        # Spark saves the running sums only if the batch is computed, so a repeated batch must be
+        # written again. Its totals are the same, which makes that harmless.
+        self._counters.add(derive(totals, batch_id=f"{batch_id}L"), label=uuid.uuid4().hex)
 
     def result(self) -> DataFrame:
         return self._counters.read().drop("batch_id")

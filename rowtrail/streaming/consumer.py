@@ -58,8 +58,9 @@ class MergedTable:
     merge: Callable[[DataFrame], DataFrame]
     max_parts: int = 32
 
-    def add(self, rows: DataFrame, batch_id: int) -> None:
-        self.output.append(self.name, rows, str(batch_id))
+    def add(self, rows: DataFrame, label: object) -> None:
+        """Add a part, unless one with this label, usually the batch id, is there already."""
+        self.output.append(self.name, rows, str(label))
         if len(self.output.current_parts(self.name)) > self.max_parts:
             self.output.replace(self.name, self.read())
 

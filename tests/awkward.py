@@ -14,7 +14,8 @@ from rowtrail.sources import tables as t
 
 IDS = [-3, 0, 1, 2, 3, 4, 5, 6, 7, 8, 9, 10_000, 2**53 + 1]
 TEXTS = [
-    *("Ann", "ann", "Ann ", "", " ", "Иван", "é", "é", "O'Neil \\ \"x\"", "a,b", "two\nlines\n"),
+    *("Ann", "ann", "Ann ", "", " ", "Иван", "\N{LATIN SMALL LETTER E WITH ACUTE}", "e\N{COMBINING ACUTE ACCENT}"),
+    *("O'Neil \\ \"x\"", "a,b", "two\nlines\n"),
     *("amount=5", "x, amount=7", "x, status_code=45", "x, qty=1, created_at=2025-01-01 00:00:00"),
     *("\U0001f600" * 50, "\U0001f600" * 100, "x" * 101, "x" * 200, "x" * 201),
 ]
@@ -33,16 +34,17 @@ FIELD_TEXTS = {
     t.TEXT: TEXTS,
     t.LONG: [*map(str, IDS), "", " 5", "05", "5.0", "-", str(2**63)],
     t.MONEY: ["150", "12.5", ".5", "-.5", "0", "", "1.005", "-1.005", "1e3", "-", "5 ", "9" * 17],
-    t.TIME: ["2025-03-09 02:30:15", "2025-05-01 00:00:00", "", "2025-03", "2025-02-30 00:00:00", "2025-05-01 00:00:00.5"],
+    t.TIME: ["2025-03-09 02:30:15", str(MAY), "", "2025-03", "2025-02-30 00:00:00", f"{MAY}.5"],
 }
 DOCUMENTS = [
     *('{"k": 7}', '{"k": -12, "b": 1, "a": {"k": 2}, "b": 2}', r'{"k": "a\"é\n"}', '{"k": "true"}', '{"k": ""}'),
-    *('{"k": true}', '{"k": 1.5}', '{"k": 1e2}', '{"k": null}', '{"k": [1]}', '{"K": 1, "": 2}', " {} ", r'{"k": 3}'),
+    *('{"k": true}', '{"k": 1.5}', '{"k": 1e2}', '{"k": null}', '{"k": [1]}', '{"K": 1, "": 2}'),
+    *(" {} ", r'{"\u006b": 3}'),
     *("[]", "7", "", "{", "{'k': 1}", '{"k": 1} x', '{"k": 1}]', '{"k": 1}, {}', '{"k": 01}', '{"k": "a\nb"}', None),
 ]
 
 SCHEMAS = ["DEV", "PROD", "PROD2", "ДЕВ", "EMPTY"]
-OBJECTS = [*"ABCDEFGHIJKL", "a", "T $", "Я", "￮", "\U0001f600"]
+OBJECTS = [*"ABCDEFGHIJKL", "a", "T $", "Я", chr(0xFFEE), "\U0001f600"]
 SOURCES = [
     *([], ["BEGIN NULL; END;\n"], ["procedure p(x NUMBER) IS\n", None, "BEGIN NULL; END \t\r\n"], [None]),
     *([' \nPROCEDURE  "My ( proc" AS $1 \\ END;'], ["PROCEDURE p"], ["PROCEDURES x;"], ["-- PROCEDURE p\n", "END"]),
@@ -97,7 +99,8 @@ class _Maker(random.Random):
                 for old, pool in ((old_id, IDS), (old_name, TEXTS), (old_group, IDS))
             )
             stamp = (self.choice(TIMES), self.maybe(["ROSTER_SYNC"] * 6 + ["roster_sync", "CLERK"]))
-            typed.append((log_id, self.choice(actions), old_id, new_id, old_name, new_name, old_group, new_group, *stamp))
+            images = (old_id, new_id, old_name, new_name, old_group, new_group)
+            typed.append((log_id, self.choice(actions), *images, *stamp))
         return {t.AUDIT_LOG: self.delivered(audit), t.STUDENTS_LOG: typed}
 
     def requests(self):
@@ -120,7 +123,8 @@ class _Maker(random.Random):
 
     def column(self, name):
         sizes = (self.choice([1, 22]), self.maybe([5, 10]), self.maybe([0, 2]))
-        return (name, self.maybe([1, 2, 3, 10]), self.maybe(["NUMBER", "VARCHAR2", "CHAR", ""]), *sizes, self.maybe("YN"))
+        data_type = self.maybe(["NUMBER", "VARCHAR2", "CHAR", ""])
+        return (name, self.maybe([1, 2, 3, 10]), data_type, *sizes, self.maybe("YN"))
 
     def source(self):
         texts = self.maybe(SOURCES)

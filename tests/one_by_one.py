@@ -31,7 +31,8 @@ class Database:
         if spec in CHILDREN:
             child, link, _ = CHILDREN[spec]
             keys |= {row[link] for row in self.rows[child].values()}
-            writes = (each for table, action, each in self._requests if table == child and action in ("INSERT", "UPDATE"))
+            writing = ((child, "INSERT"), (child, "UPDATE"))
+            writes = (each for table, action, each in self._requests if (table, action) in writing)
             keys |= {_given(child, each).get(link) for each in writes}
         return keys
 

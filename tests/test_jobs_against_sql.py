@@ -26,7 +26,8 @@ def runs(spark, request):
 
     cases = [item.callspec.params for item in request.session.items if item.module is request.module]
     with ThreadPoolExecutor(4) as pool:
-        yield data_dir, {case["name"]: pool.submit(run, case["name"]) for case in cases if case["runs"] == request.param}
+        names = [case["name"] for case in cases if case["runs"] == request.param]
+        yield data_dir, {name: pool.submit(run, name) for name in names}
         pool.shutdown(cancel_futures=True)
     spark.conf.unset(HOT_KEY_SETTING)
 
