@@ -10,19 +10,31 @@ from pyspark.sql import functions as F
 
 _WHITE_SPACE = " \t\r\n"
 _OWN_HEADER = f'^[{_WHITE_SPACE}]*(?i:PROCEDURE)[{_WHITE_SPACE}]+("[^"]*"|[^{_WHITE_SPACE}(]+)'
+_NAME_AND_TYPE = """
+    concat_ws('', '"', column_name, '" ', data_type,
+        CASE WHEN data_type IN ('VARCHAR2', 'CHAR') THEN concat('(', data_length, ')')
+             WHEN data_type = 'NUMBER' THEN concat('(', data_precision, ',', nvl(data_scale, 0), ')')
+        END)
+"""
 
 
 def column_definition() -> Column:
     """``"NAME" TYPE(size) NOT NULL`` for a catalog column."""
-    return F.expr(
-        """
-        concat_ws('', '"', column_name, '" ', data_type,
-            CASE WHEN data_type IN ('VARCHAR2', 'CHAR') THEN concat('(', data_length, ')')
-                 WHEN data_type = 'NUMBER' THEN concat('(', data_precision, ',', nvl(data_scale, 0), ')')
-            END,
-            CASE WHEN nullable = 'N' THEN ' NOT NULL' END)
-        """
+    return F.expr(f"concat({_NAME_AND_TYPE}, if(nullable = 'N', ' NOT NULL', ''))")
+
+
+def alter_column(difference: str, old_nullable: str) -> Column:
+    """ALTER TABLE for a catalog column. Restating an unchanged nullability is an error, so it is left out."""
+    nullability = f"""
+        CASE WHEN (nullable <=> 'N') = ({old_nullable} <=> 'N') THEN '' WHEN nullable = 'N' THEN ' NOT NULL'
+             ELSE ' NULL' END
+    """
+    action = (
+        F.when(F.col(difference) == "only_in_prod", F.format_string('DROP COLUMN "%s"', "column_name"))
+        .when(F.col(difference) == "only_in_dev", F.format_string("ADD (%s)", column_definition()))
+        .otherwise(F.expr(f"concat('MODIFY (', {_NAME_AND_TYPE}, {nullability}, ')')"))
     )
+    return F.format_string('ALTER TABLE "%s"."%s" %s;', "prod", "table_name", action)
 
 
 def primary_key_definition() -> Column:

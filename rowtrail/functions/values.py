@@ -63,3 +63,20 @@ def insert_statement(table: str, schema: StructType, prefix: str = "") -> Column
     literals = [sql_literal(F.col(prefix + field.name), field.dataType) for field in schema]
     opening = f"INSERT INTO {table} ({', '.join(schema.names)}) VALUES ("
     return F.concat(F.lit(opening), F.concat_ws(", ", *literals), F.lit(");"))
+
+
+def change_statement(table: str, schema: StructType, key: str) -> Column:
+    """The INSERT, UPDATE or DELETE that makes a change row's change. An update sets only what differs."""
+    assignments = [
+        F.when(
+            F.expr(f"before.{field.name} IS DISTINCT FROM after.{field.name}"),
+            F.concat(F.lit(f"{field.name} = "), sql_literal(F.col(f"after.{field.name}"), field.dataType)),
+        )
+        for field in schema
+    ]
+    where = F.concat(F.lit(f" WHERE {key} = "), sql_literal(F.col(f"before.{key}"), schema[key].dataType), F.lit(";"))
+    return (
+        F.when(F.expr("op = 'I'"), insert_statement(table, schema, "after."))
+        .when(F.expr("op = 'D'"), F.concat(F.lit(f"DELETE FROM {table}"), where))
+        .otherwise(F.concat(F.lit(f"UPDATE {table} SET "), F.concat_ws(", ", *assignments), where))
+    )

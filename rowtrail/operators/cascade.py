@@ -11,9 +11,9 @@ from rowtrail.model import TableSpec
 from rowtrail.operators.changes import row_struct
 from rowtrail.operators.constraints import relations
 from rowtrail.operators.frames import aggregate, derive, first_per_key, union_all
-from rowtrail.operators.replay import APPLIED, Batch
+from rowtrail.operators.replay import APPLIED, Applied, Batch
 from rowtrail.operators.requests import REQUEST_MOMENT, REQUEST_ORDER
-from rowtrail.operators.sequence import first_after, scan
+from rowtrail.operators.sequence import fill_keys, first_after, scan
 from rowtrail.operators.skew import HotKeys, skew_join
 from rowtrail.sources.scratch import materialize, materialize_counting
 
@@ -70,8 +70,8 @@ def delete_cascading(
     return done
 
 
-def replay_with_cascades(batch: Batch, link: str, parent_deletes: DataFrame) -> DataFrame:
-    """Replay a child table's requests while its parents are being deleted.
+def apply_with_cascades(batch: Batch, link: str, parent_deletes: DataFrame, last_key: int) -> Applied:
+    """Apply a child table's requests while its parents are being deleted.
 
     ``parent_deletes`` holds the parent's key as ``link`` and the deleting request's time, id and
     user. Each child that points to the parent at that moment is deleted by the same request, in a
@@ -80,7 +80,9 @@ def replay_with_cascades(batch: Batch, link: str, parent_deletes: DataFrame) ->
     """
     key = batch.spec.key
     identity = [key, *_REQUEST, "stored"]
-    requests = derive(materialize(batch.requests), cascaded="false")
+    # A valid insert without a key always succeeds, and a cascade has to be able to name its row.
+    keyed = fill_keys(materialize(batch.requests), key, REQUEST_ORDER, last_key, only="op = 'I' AND invalid IS NULL")
+    requests = derive(keyed, cascaded="false")
     threatened = skew_join(batch.table, parent_deletes.select(link).distinct(), [link], "semi")
     at_start = materialize(threatened.selectExpr(key, link, f"{row_struct(batch.spec)} AS stored"))
     replayed = materialize(batch.with_requests(requests).replay())
@@ -91,7 +93,7 @@ def replay_with_cascades(batch: Batch, link: str, parent_deletes: DataFrame) ->
         compared = aggregate(guesses, identity, is_due="bool_or(is_due)", n_guesses="count(*)")
         cascades, n_flipped = materialize_counting(compared, "n_guesses = 1")
         if not n_flipped:
-            return replayed
+            return Applied(batch.spec, batch.table, replayed)
         deletes = cascades.where("is_due").selectExpr(*identity, "'D' AS op", "true AS cascaded")
         replayed = materialize(batch.with_requests(union_all([requests, deletes])).replay())
 

@@ -2,24 +2,40 @@
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from collections.abc import Callable
 from functools import cached_property
 
 from pyspark.sql import DataFrame
 
+from rowtrail.functions.ddl import source_text
+from rowtrail.model import TableSpec
 from rowtrail.operators import graph
 from rowtrail.operators.frames import aggregate, derive
 from rowtrail.operators.skew import HotKeys, skew_join
 from rowtrail.sources.scratch import materialize
+from rowtrail.sources.tables import CATALOG_COLUMNS, CATALOG_CONSTRAINTS, CATALOG_OBJECTS
 
 
-@dataclass(frozen=True)
 class Catalog:
-    """Objects, columns and constraints. Rows may be repeated; names are case-sensitive."""
+    """Objects, columns and constraints, each fetched by ``read`` when it is first needed.
 
-    objects: DataFrame
-    columns: DataFrame
-    constraints: DataFrame
+    Rows may be repeated, and names are case-sensitive.
+    """
+
+    def __init__(self, read: Callable[[TableSpec], DataFrame]):
+        self._read = read
+
+    @cached_property
+    def objects(self) -> DataFrame:
+        return self._read(CATALOG_OBJECTS)
+
+    @cached_property
+    def columns(self) -> DataFrame:
+        return self._read(CATALOG_COLUMNS)
+
+    @cached_property
+    def constraints(self) -> DataFrame:
+        return self._read(CATALOG_CONSTRAINTS)
 
     @property
     def schemas(self) -> DataFrame:
@@ -31,6 +47,12 @@ class Catalog:
         """The ``owner`` and ``table_name`` of each table; views are not tables."""
         return self.objects.where("object_type = 'TABLE'").selectExpr("owner", "object_name AS table_name").distinct()
 
+    @property
+    def procedures(self) -> DataFrame:
+        """The ``owner``, ``object_name`` and whole ``source`` text of each procedure."""
+        listed = self.objects.where("object_type = 'PROCEDURE'")
+        return listed.select("owner", "object_name", source_text().alias("source")).distinct()
+
     @cached_property
     def foreign_keys(self) -> DataFrame:
         """Each foreign key whose target exists, with the target's ``r_table_name`` and ``r_key_columns``."""

@@ -13,11 +13,14 @@ from pyspark.sql import DataFrame
 from rowtrail.operators.catalog import Catalog
 from rowtrail.operators.frames import aggregate, derive, union_all
 from rowtrail.operators.similarity import similar_sets
-from rowtrail.operators.skew import HotKeys, skew_join
+from rowtrail.operators.skew import HotKeys, fan_join, skew_join
 from rowtrail.sources.scratch import materialize
 
 COMPARISON = ("dev", "prod")
 
+# A comparison is one row but stands for a schema's worth of work.
+_ROWS_PER_SCHEMA = 100
+
 
 def pair_sides(pairs: DataFrame) -> DataFrame:
     """Two rows per requested pair: ``side`` 'dev' or 'prod', and the upper-cased name as ``owner``."""
@@ -43,18 +46,23 @@ class Comparison:
         return self._requested.selectExpr("pair_id", "inline(unknown)", "'unknown_schema' AS error")
 
     def for_pairs(self, rows: DataFrame, *columns: str) -> DataFrame:
-        """``pair_id`` and the given SQL columns of ``rows``, for every pair that asked for their comparison."""
-        return self.pairs.join(rows, list(COMPARISON)).selectExpr("pair_id", *columns)
+        """``pair_id`` and the given SQL columns of ``rows``, for every pair that asked for their comparison.
+
+        ``rows`` should be read from files.
+        """
+        rows = rows.selectExpr(*COMPARISON, *columns)
+        return fan_join(rows, self.pairs, COMPARISON).selectExpr("pair_id", *rows.columns[len(COMPARISON) :])
 
-    def side_by_side(self, rows: DataFrame, keys: Sequence[str]) -> DataFrame:
-        """Per comparison and key, the other columns of catalog ``rows`` as the structs ``in_dev`` and ``in_prod``."""
+    def side_by_side(self, rows: DataFrame, keys: Sequence[str], like: DataFrame | None = None) -> DataFrame:
+        """The keys at which two schemas' catalog ``rows`` differ, their other columns as ``in_dev`` and ``in_prod``."""
         others = f"struct({', '.join(column for column in rows.columns if column not in ('owner', *keys))})"
-        return aggregate(
-            self._per_side(rows, like=rows),
+        paired = aggregate(
+            self._per_side(rows, rows if like is None else like),
             [*COMPARISON, *keys],
             in_dev=f"max({others}) FILTER (WHERE is_dev)",
             in_prod=f"max({others}) FILTER (WHERE NOT is_dev)",
         )
+        return materialize(paired.where("in_dev IS DISTINCT FROM in_prod"))
 
     def objects(self, with_structure: bool = False) -> DataFrame:
         """Each table and procedure of either schema, with the ``reason`` why it differs, or null.
@@ -89,7 +97,7 @@ class Comparison:
         """The rows whose ``table_name`` is a table in both schemas."""
         common = self.objects().where("object_type = 'TABLE' AND reason IS NULL")
         tables = common.withColumnRenamed("object_name", "table_name")
-        return skew_join(materialize(rows), tables, [*COMPARISON, "table_name"], "semi")
+        return materialize(skew_join(rows, tables, [*COMPARISON, "table_name"], "semi"))
 
     def changed_structures(self) -> DataFrame:
         """Each changed table with the number and the ``name:type`` list of its columns on both sides."""
@@ -98,7 +106,7 @@ class Comparison:
         typed = "struct(column_name, concat(column_name, ':', nvl(data_type, '')) AS text)"
         lists = {f"in_{side}": f"sort_array(collect_set({typed}) FILTER (WHERE owner = {side}))" for side in COMPARISON}
         return derive(
-            aggregate(self.columns_of(sides), [*COMPARISON, "table_name"], **lists),
+            materialize(aggregate(self.columns_of(sides), [*COMPARISON, "table_name"], **lists)),
             **{f"{side}_columns": f"bigint(size(in_{side}))" for side in COMPARISON},
             **{f"{side}_structure": f"nullif(array_join(in_{side}.text, ','), '')" for side in COMPARISON},
         )
@@ -115,7 +123,28 @@ class Comparison:
                  ELSE 'nullability' END
         """
         paired = self.side_by_side(columns, ["table_name", "column_name"])
-        return derive(self.in_common_tables(paired.where("in_dev IS DISTINCT FROM in_prod")), difference=difference)
+        return derive(self.in_common_tables(paired), difference=difference)
+
+    def key_differences(self) -> DataFrame:
+        """The primary, unique and foreign keys that a table of both schemas has in one of them only.
+
+        Keys are compared by what they constrain, because generated names differ between databases.
+        ``r_owner`` is null for a foreign key that stays inside its schema.
+        """
+        constraints = self.catalog.constraints
+        own = ["table_name", "constraint_type", "key_columns"]
+        target = ["r_owner", "r_table_name", "r_key_columns"]
+        unique = constraints.where("constraint_type IN ('P', 'U')").select("owner", *own, "constraint_name")
+        foreign = derive(self.catalog.foreign_keys, r_owner="nullif(r_owner, owner)").select(*unique.columns, *target)
+        paired = self.side_by_side(union_all([unique, foreign]), own + target, like=constraints)
+        return self.in_common_tables(paired.where("in_dev IS NULL OR in_prod IS NULL"))
+
+    def changed_procedures(self) -> DataFrame:
+        """The procedures of both schemas whose source differs, with its ``length`` ``in_dev`` and ``in_prod``."""
+        digests = self.catalog.procedures.selectExpr(
+            "owner", "object_name", "sha2(source, 256) AS digest", "bigint(length(source)) AS length"
+        )
+        return self.side_by_side(digests, ["object_name"], like=self.catalog.objects).dropna()
 
     def drift(self) -> DataFrame:
         """Per pair, the number of differences of each kind, and whether it is ``in_sync``."""
@@ -136,17 +165,18 @@ class Comparison:
         members = self.columns_of(tables).selectExpr(
             *COMPARISON, "owner = dev AS is_left", "table_name AS name", "struct(column_name, data_type) AS member"
         )
-        similar = similar_sets(members, COMPARISON, min_similarity)
+        similar = materialize(similar_sets(members, COMPARISON, min_similarity))
         return similar.withColumnsRenamed({"left_name": "dev_table", "right_name": "prod_table"})
 
     def columns_of(self, tables: DataFrame) -> DataFrame:
         """The catalog's column rows, repeats included, for each ``owner`` and ``table_name`` listed."""
-        return skew_join(self.catalog.columns, tables, ["owner", "table_name"])
+        return fan_join(self.catalog.columns, tables, ["owner", "table_name"])
 
     def _per_side(self, rows: DataFrame, like: DataFrame) -> DataFrame:
         """Hand rows to each comparison of their ``owner``; the same owners are large in the plain scan ``like``."""
         sides = self.compared.selectExpr(*COMPARISON, "stack(2, true, dev, false, prod) AS (is_dev, owner)")
-        return skew_join(rows, sides, ["owner"], hot=HotKeys.of(like, ["owner"]))
+        large, often_compared = HotKeys.of(like, ["owner"]), HotKeys.of(sides, ["owner"], weight=_ROWS_PER_SCHEMA)
+        return fan_join(rows, sides, ["owner"], large, often_compared)
 
     def _structures(self) -> DataFrame:
         """A 128-bit digest of each table's typed columns; it ignores order, so tasks can pre-aggregate it."""

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 
 from rowtrail.operators.frames import aggregate, derive, union_all
 from rowtrail.operators.sequence import number_within
-from rowtrail.operators.skew import HotKeys, skew_join
+from rowtrail.operators.skew import HotKeys, fan_join, skew_join
 from rowtrail.sources.scratch import iterate, materialize, materialize_counting
 
 
@@ -34,7 +34,7 @@ def spread_minimum(labels: DataFrame, edges: DataFrame, scope: Sequence[str], pa
     hot = HotKeys.of(arrows, [*scope, "node"])
 
     def step(state: DataFrame) -> DataFrame:
-        reached = skew_join(arrows, state.where("changed"), [*scope, "node"], hot=hot)
+        reached = fan_join(arrows, state.where("changed"), [*scope, "node"], hot)
         offers = reached.selectExpr(*search, "parent AS node", f"{passed_on} AS offer")
         return aggregate(
             union_all([state, offers]),
@@ -53,11 +53,13 @@ def levels(edges: DataFrame, scope: Sequence[str]) -> DataFrame:
     reaches a cycle. Each pass drops the edges whose parent has none left, so passes get cheaper.
     """
     remaining, n_edges = materialize_counting(edges)
-    hot = HotKeys.of(remaining, [*scope, "parent"])
+    hot, hot_children = (HotKeys.of(remaining, [*scope, side]) for side in ("parent", "child"))
     waited = []
     while True:
         waited.append(remaining.selectExpr(*scope, "child AS node", f"{len(waited) + 1} AS level"))
-        waiting = remaining.selectExpr(*scope, "child AS parent").distinct()
+        waiting = remaining.selectExpr(*scope, "child AS parent")
+        if hot_children:
+            waiting = waiting.distinct()
         n_before = n_edges
         remaining, n_edges = materialize_counting(skew_join(remaining, waiting, [*scope, "parent"], "semi", hot))
         if n_edges in (0, n_before):

@@ -12,7 +12,7 @@ from rowtrail.operators import graph
 from rowtrail.operators.comparison import COMPARISON, Comparison
 from rowtrail.operators.frames import aggregate, derive, union_all
 from rowtrail.operators.sequence import number_within
-from rowtrail.operators.skew import HotKeys, skew_join
+from rowtrail.operators.skew import HotKeys, fan_join, skew_join
 from rowtrail.session import concurrently
 from rowtrail.sources.scratch import materialize
 
@@ -36,7 +36,8 @@ class Migration:
         starts = roots.selectExpr(*COMPARISON, "object_name AS node", "0 AS label")
         reached = graph.spread_minimum(starts, self._edges.withColumnRenamed("owner", "dev"), ["dev"], "label + 1")
         tables = reached.selectExpr(*COMPARISON, "node AS object_name", "label AS distance")
-        return derive(tables.join(roots, _TABLE, "left"), object_type="'TABLE'", reason="nvl(reason, 'dependency')")
+        explained = tables.join(roots, _TABLE, "left")
+        return materialize(derive(explained, object_type="'TABLE'", reason="nvl(reason, 'dependency')"))
 
     def tables_to_create(self) -> DataFrame:
         """The `closure` with each table's ``state``, ``level``, ``cycle`` and sort keys.
@@ -50,18 +51,19 @@ class Migration:
             return graph.levels_and_cycles(edges, ["dev"]).withColumnRenamed("node", "object_name")
 
         tables, placed = concurrently(self._spark, self.closure, places)
-        return derive(
-            tables.join(derive(placed, is_unordered="level IS NULL"), ["dev", "object_name"], "left"),
+        described = derive(
+            skew_join(tables, derive(placed, is_unordered="level IS NULL"), ["dev", "object_name"], "left"),
             state="CASE WHEN cycle IS NOT NULL THEN 'cyclic' WHEN is_unordered THEN 'blocked' ELSE 'ordered' END",
             level="if(is_unordered, NULL, nvl(level, 0))",
             is_procedure="false",
             is_unordered="is_unordered IS TRUE",
             is_blocked="is_unordered IS TRUE AND cycle IS NULL",
         )
+        return materialize(described)
 
     def cycles(self) -> DataFrame:
         """The tables to create that reach themselves, with their ``cycle`` and its ``cycle_size``."""
-        members = materialize(self.tables_to_create().where("cycle IS NOT NULL").select(*_TABLE, "cycle"))
+        members = self.tables_to_create().where("cycle IS NOT NULL").select(*_TABLE, "cycle")
         group = [*COMPARISON, "cycle"]
         return skew_join(members, aggregate(members, group, cycle_size="count(*)"), group)
 
@@ -70,8 +72,9 @@ class Migration:
         obsolete = differences.where("reason = 'obsolete'")
         tables = obsolete.where("object_type = 'TABLE'")
         reverse = self._edges.where("child != parent").selectExpr("owner AS prod", "parent AS child", "child AS parent")
-        starting = skew_join(reverse, tables.selectExpr(*COMPARISON, "object_name AS child"), ["prod", "child"])
-        among = starting.join(tables.selectExpr(*COMPARISON, "object_name AS parent"), [*COMPARISON, "parent"], "semi")
+        starting = fan_join(reverse, tables.selectExpr(*COMPARISON, "object_name AS child"), ["prod", "child"])
+        ends = tables.selectExpr(*COMPARISON, "object_name AS parent")
+        among = skew_join(materialize(starting), ends, ends.columns, "semi")
         heights = graph.levels(among, COMPARISON).selectExpr(
             *COMPARISON, "'TABLE' AS object_type", "node AS object_name", "level", "level IS NULL AS is_unordered"
         )
@@ -86,7 +89,7 @@ class Migration:
         differences = self.comparison.differences
         tables, drops = concurrently(
             self._spark,
-            lambda: table_statements(self.comparison, materialize(self.tables_to_create())),
+            lambda: table_statements(self.comparison, self.tables_to_create()),
             lambda: self.objects_to_drop(differences),
         )
         procedures = derive(procedure_statements(self.comparison, differences), is_procedure="true")
@@ -112,7 +115,7 @@ def table_statements(comparison: Comparison, tables: DataFrame) -> DataFrame:
         (catalog.constraints.where("constraint_type = 'P'"), ddl.primary_key_definition()),
         (catalog.foreign_keys, ddl.foreign_key_definition()),
     ):
-        keys = skew_join(constraints, wanted, source, hot=hot).withColumn("text", definition)
+        keys = fan_join(constraints, wanted, source, hot).withColumn("text", definition)
         items.append(keys.selectExpr(*_TABLE, "2 AS part", "constraint_name AS name", "text"))
     # The items of one table make up one output value, so they have to meet in one row.
     in_order = "sort_array(collect_set(struct(part, column_id, name, text))).text"
@@ -121,14 +124,17 @@ def table_statements(comparison: Comparison, tables: DataFrame) -> DataFrame:
     return tables.join(bodies, _TABLE, "left").withColumn("ddl", statement).drop("items")
 
 
+def column_statements(comparison: Comparison) -> DataFrame:
+    """The differing columns of common tables with the ``ddl`` that adds, drops or modifies each in prod."""
+    wanted = comparison.column_differences().selectExpr("*", "in_dev.data_type", "in_dev.size.*", "in_dev.nullable")
+    return wanted.withColumn("ddl", ddl.alter_column("difference", old_nullable="in_prod.nullable"))
+
+
 def procedure_statements(comparison: Comparison, differences: DataFrame) -> DataFrame:
     """The missing procedures with the ``ddl`` that creates each in prod."""
     missing = differences.where("object_type = 'PROCEDURE' AND reason = 'missing'")
-    procedures = comparison.catalog.objects.where("object_type = 'PROCEDURE'")
-    sources = procedures.selectExpr("owner AS dev", "object_name", "source_lines")
-    texts = missing.join(sources, ["dev", "object_name"]).withColumn("source", ddl.source_text())
-    once = texts.drop("source_lines").distinct()
-    return once.withColumn("ddl", ddl.create_procedure("object_name", "source")).drop("source")
+    texts = skew_join(missing, comparison.catalog.procedures.withColumnRenamed("owner", "dev"), ["dev", "object_name"])
+    return texts.withColumn("ddl", ddl.create_procedure("object_name", "source")).drop("source")
 
 
 def blocking_keys(comparison: Comparison) -> DataFrame:
@@ -136,9 +142,9 @@ def blocking_keys(comparison: Comparison) -> DataFrame:
     obsolete = comparison.one_sided.where("object_type = 'TABLE' AND reason = 'obsolete'")
     targets = obsolete.selectExpr(*COMPARISON, "prod AS r_owner", "object_name AS r_table_name")
     keys = comparison.catalog.foreign_keys.select("owner", "constraint_name", "table_name", "r_owner", "r_table_name")
-    pointing = skew_join(materialize(keys), targets, ["r_owner", "r_table_name"])
+    pointing = materialize(fan_join(materialize(keys), targets, ["r_owner", "r_table_name"]))
     dropped = obsolete.selectExpr(*COMPARISON, "prod AS owner", "object_name AS table_name")
-    return pointing.join(dropped, dropped.columns, "anti").withColumnRenamed("r_table_name", "obsolete_table")
+    return skew_join(pointing, dropped, dropped.columns, "anti").withColumnRenamed("r_table_name", "obsolete_table")
 
 
 def script_lines(plan: DataFrame) -> DataFrame:

@@ -20,6 +20,9 @@ DEFAULT_HOT_KEY_ROWS = 50_000
 MAX_HOT_KEYS = 2_000
 MAX_PIECES = 65_536
 _SAMPLED_PER_HOT_KEY = 100
+_BYTES_PER_ROW = 10
+# Salts land on tasks by hash, so it takes several per task to load them evenly.
+_SALTS_PER_PIECE = 4
 
 
 @dataclass(frozen=True)
@@ -33,14 +36,16 @@ class HotKeys:
     sizes: dict[int, int]
 
     @classmethod
-    def of(cls, rows: DataFrame, keys: Sequence[str]) -> HotKeys:
-        """Sample the key columns of ``rows``, which should be cheap to scan."""
-        threshold = hot_key_rows(rows.sparkSession)
+    def of(cls, rows: DataFrame, keys: Sequence[str], weight: int = 1) -> HotKeys:
+        """Sample the key columns of ``rows``, which should be cheap to scan. Each row counts ``weight`` times."""
+        threshold = hot_key_rows(rows.sparkSession) / weight
+        if _estimated_bytes(rows) <= threshold * _BYTES_PER_ROW:
+            return cls({})
         fraction = min(1.0, _SAMPLED_PER_HOT_KEY / threshold)
         sample = rows.selectExpr(f"{_key_hash(keys)} AS key").sample(fraction, seed=0)
         counts = aggregate(sample, ["key"], n="count(*)").where(f"n > {threshold * fraction}")
         heaviest = counts.orderBy(F.desc("n")).limit(MAX_HOT_KEYS).collect()
-        return cls({key: math.ceil(n / fraction) for key, n in heaviest})
+        return cls({key: math.ceil(n * weight / fraction) for key, n in heaviest})
 
     def __bool__(self) -> bool:
         return bool(self.sizes)
@@ -49,13 +54,12 @@ class HotKeys:
         """SQL that is true for the rows of a hot key."""
         return _hash_in(keys, list(self.sizes))
 
-    def spread(self, spark: SparkSession, keys: Sequence[str]) -> str:
-        """SQL for the number of salts of a row's key: a power of two, 1 unless hot."""
-        by_spread: dict[int, list[int]] = {}
+    def salts(self, spark: SparkSession, keys: Sequence[str]) -> str:
+        """SQL for the number of salts of a row's key: a power of two, 1 unless the key is hot."""
+        by_salts: dict[int, list[int]] = {}
         for key, size in self.sizes.items():
-            # Salts land on tasks by hash, so it takes several per task to load them evenly.
-            by_spread.setdefault(1 << (4 * pieces(spark, size) - 1).bit_length(), []).append(key)
-        cases = " ".join(f"WHEN {_hash_in(keys, hashes)} THEN {n}" for n, hashes in by_spread.items())
+            by_salts.setdefault(1 << (_SALTS_PER_PIECE * pieces(spark, size) - 1).bit_length(), []).append(key)
+        cases = " ".join(f"WHEN {_hash_in(keys, hashes)} THEN {n}" for n, hashes in by_salts.items())
         return f"CASE {cases} ELSE 1 END"
 
 
@@ -66,8 +70,7 @@ def hot_key_rows(spark: SparkSession) -> int:
 
 def pieces(spark: SparkSession, n_rows: int) -> int:
     """Among how many tasks to share that many hot rows: at least two, at most one per shuffle partition."""
-    partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    return max(2, min(math.ceil(4 * n_rows / hot_key_rows(spark)), partitions, MAX_PIECES))
+    return max(2, min(math.ceil(4 * n_rows / hot_key_rows(spark)), _shuffle_partitions(spark), MAX_PIECES))
 
 
 def skew_join(
@@ -75,21 +78,28 @@ def skew_join(
 ) -> DataFrame:
     """An inner, left, semi or anti equi-join in which ``rows`` may have hot keys.
 
-    Rows of a hot key are salted by a hash of their contents, so a retried task salts them alike,
-    and only that key's rows in ``other`` are repeated for each salt. Pass ``hot`` if it is known
-    already or can be measured on something cheaper than ``rows``.
+    Only the hot keys are salted, and only their rows in ``other`` are repeated for each salt. Pass
+    ``hot`` if it is known already or can be measured on something cheaper than ``rows``.
     """
     if how not in ("inner", "left", "semi", "anti"):
         raise ValueError(f"A salted {how} join would repeat unmatched rows")
+    rows, other, salt = _salted(rows, other, on, HotKeys.of(rows, on) if hot is None else hot, "_salt")
+    return rows.join(other, [*on, *salt], how).drop(*salt)
+
+
+def fan_join(
+    rows: DataFrame, other: DataFrame, on: Sequence[str], hot: HotKeys | None = None, other_hot: HotKeys | None = None
+) -> DataFrame:
+    """An inner `skew_join` in which both sides may have hot keys."""
     hot = HotKeys.of(rows, on) if hot is None else hot
-    if not hot:
-        return rows.join(other, list(on), how)
-    spread = hot.spread(rows.sparkSession, on)
-    key_types = dict(rows.dtypes)
-    alike = derive(other, **{key: f"CAST({key} AS {key_types[key]})" for key in on})
-    salted = derive(rows, _salt=f"CAST(pmod(xxhash64(*), {spread}) AS INT)")
-    repeated = alike.selectExpr("*", f"explode(sequence(0, {spread} - 1)) AS _salt")
-    return salted.join(repeated, [*on, "_salt"], how).drop("_salt")
+    other_hot = HotKeys.of(other, on) if other_hot is None else other_hot
+    rows, other, salt = _salted(rows, other, on, hot, "_salt")
+    other, rows, other_salt = _salted(other, rows, on, other_hot, "_other_salt")
+    keys = [*on, *salt, *other_salt]
+    if other_salt:
+        # Even if Spark broadcasts ``other``, the few rows that each meet many of it must be spread out.
+        rows = rows.repartition(_shuffle_partitions(rows.sparkSession), *keys)
+    return rows.join(other, keys).drop(*salt, *other_salt)
 
 
 def flag_members(rows: DataFrame, members: DataFrame, flag: str) -> DataFrame:
@@ -98,6 +108,29 @@ def flag_members(rows: DataFrame, members: DataFrame, flag: str) -> DataFrame:
     return joined.selectExpr(*rows.columns, f"{flag} IS NOT NULL AS {flag}")
 
 
+def _salted(
+    rows: DataFrame, other: DataFrame, on: Sequence[str], hot: HotKeys, salt: str
+) -> tuple[DataFrame, DataFrame, list[str]]:
+    """``rows`` with one salt each, ``other`` with all salts of its key, and the added join columns."""
+    if not hot:
+        return rows, other, []
+    n_salts = hot.salts(rows.sparkSession, on)
+    # Unlike a random salt, this is the same when a task is retried. The partition spreads exact copies.
+    salted = derive(rows, **{salt: f"int(pmod(xxhash64(spark_partition_id(), *), {n_salts}))"})
+    key_types = dict(rows.dtypes)
+    hashed_alike = derive(other, **{key: f"CAST({key} AS {key_types[key]})" for key in on})
+    return salted, hashed_alike.selectExpr("*", f"explode(sequence(0, {n_salts} - 1)) AS {salt}"), [salt]
+
+
+def _estimated_bytes(rows: DataFrame) -> int:
+    """The optimizer's size estimate, which takes no job to get."""
+    return int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
+
+
+def _shuffle_partitions(spark: SparkSession) -> int:
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
 def _key_hash(keys: Sequence[str]) -> str:
     return f"xxhash64({', '.join(keys)})"
 

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from rowtrail.operators.cascade import replay_with_cascades
+from rowtrail.operators.cascade import apply_with_cascades
 from rowtrail.operators.changes import to_typed_log
 from rowtrail.operators.counters import ChildCounter
 from rowtrail.operators.frames import derive, largest, union_all
@@ -77,8 +77,7 @@ def apply_school_changes(spark: SparkSession, data_dir: str, *, output_dir: str
     # No rule on groups looks at students, so the groups can be settled first.
     groups = group_batch.commit(replay_under_rules([group_batch])[GROUPS], last_mentioned_key(feed, tables, GROUPS))
     deletes = groups.outcomes.where(f"{APPLIED} AND op = 'D'").withColumnRenamed("id", "group_id")
-    replayed = replay_with_cascades(student_batch, "group_id", deletes)
-    students = student_batch.commit(replayed, last_mentioned_key(feed, tables, STUDENTS))
+    students = apply_with_cascades(student_batch, "group_id", deletes, last_mentioned_key(feed, tables, STUDENTS))
     outputs = {
         GROUPS.stored_as: _MEMBERS.adjust_interleaved(groups.table, groups.changes, students.changes),
         STUDENTS.stored_as: students.table,

@@ -7,6 +7,7 @@ from datetime import datetime, timedelta
 from pyspark.sql import DataFrame, SparkSession
 
 from rowtrail.functions.times import target_time
+from rowtrail.functions.values import change_statement
 from rowtrail.operators import history
 from rowtrail.operators.changes import (
     ACTION_OF_OP,
@@ -24,6 +25,7 @@ from rowtrail.operators.sequence import number_rows
 from rowtrail.plans.defaults import EXPORT_TIME, RESTORE_TIME
 from rowtrail.sources.exports import read_table
 from rowtrail.sources.output import OutputFolder
+from rowtrail.sources.scratch import materialize
 from rowtrail.sources.tables import CHANGE_REQUESTS, GROUPS, STUDENTS, STUDENTS_LOG
 
 RESTORING_USER = "RESTORE"
@@ -66,6 +68,21 @@ def restore_by_offset(
     return changes.selectExpr("id", f"{ACTION_OF_OP} AS action_type", *values, "change_time AS action_time")
 
 
+def undo_script(
+    spark: SparkSession, data_dir: str, *, at: datetime = RESTORE_TIME, output_dir: str | None = None
+) -> DataFrame:
+    """Write the SQL statements that do `undo_to_time` in the live database.
+
+    There is at most one per student, so they can run in any order.
+    """
+    log = from_typed_log(read_table(spark, data_dir, STUDENTS_LOG), STUDENTS)
+    changes = history.compensating_changes(read_table(spark, data_dir, STUDENTS), log, STUDENTS, at)
+    statement = change_statement(STUDENTS.stored_as, STUDENTS.schema, STUDENTS.key)
+    statements = materialize(changes.select("id", statement.alias("statement")))
+    OutputFolder(spark, output_dir).write_lines("undo_script", statements.select("statement"))
+    return statements
+
+
 def apply_then_restore(
     spark: SparkSession,
     data_dir: str,

@@ -58,6 +58,21 @@ def schema_column_diff(spark: SparkSession, data_dir: str) -> DataFrame:
     return comparison.for_pairs(comparison.column_differences(), "table_name", "column_name", "difference", *types)
 
 
+def schema_key_diff(spark: SparkSession, data_dir: str) -> DataFrame:
+    """List the primary, unique and foreign keys that a common table has on one side only; a new name is no change."""
+    comparison = read_comparison(spark, data_dir)
+    name, side = "nvl(in_dev, in_prod).constraint_name AS constraint_name", "if(in_dev IS NULL, 'dev', 'prod')"
+    differences = comparison.key_differences()
+    return comparison.for_pairs(differences, "table_name", "constraint_type", name, f"{side} AS missing_in")
+
+
+def schema_changed_procedures(spark: SparkSession, data_dir: str) -> DataFrame:
+    """List the procedures that both schemas have with different source text, which a comparison of names misses."""
+    comparison = read_comparison(spark, data_dir)
+    lengths = ("in_dev.length AS dev_length", "in_prod.length AS prod_length")
+    return comparison.for_pairs(comparison.changed_procedures(), "object_name", *lengths)
+
+
 def schema_drift_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count each pair's missing, changed and obsolete objects, to see which of a fleet's schemas need work."""
     return read_comparison(spark, data_dir).drift()

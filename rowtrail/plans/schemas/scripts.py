@@ -11,6 +11,7 @@ from rowtrail.operators.frames import aggregate
 from rowtrail.plans.schemas.snapshot import read_comparison
 from rowtrail.session import concurrently
 from rowtrail.sources.output import OutputFolder
+from rowtrail.sources.scratch import materialize
 
 log = logging.getLogger(__name__)
 
@@ -40,13 +41,21 @@ def ddl_create_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write CREATE TABLE, with primary and foreign keys, for each table that production lacks."""
     comparison = read_comparison(spark, data_dir)
     missing = comparison.one_sided.where("object_type = 'TABLE' AND reason = 'missing'")
-    return comparison.for_pairs(migration.table_statements(comparison, missing), "object_name AS table_name", "ddl")
+    statements = materialize(migration.table_statements(comparison, missing))
+    return comparison.for_pairs(statements, "object_name AS table_name", "ddl")
+
+
+def ddl_alter_table(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write ALTER TABLE for each column that differs, which keeps the rows that recreating the table would lose."""
+    comparison = read_comparison(spark, data_dir)
+    return comparison.for_pairs(migration.column_statements(comparison), "table_name", "column_name", "ddl")
 
 
 def ddl_procedure_source(spark: SparkSession, data_dir: str) -> DataFrame:
     """Reassemble the source lines of each procedure that production lacks into one CREATE statement."""
     comparison = read_comparison(spark, data_dir)
-    return comparison.for_pairs(migration.procedure_statements(comparison, comparison.one_sided), "object_name", "ddl")
+    statements = materialize(migration.procedure_statements(comparison, comparison.one_sided))
+    return comparison.for_pairs(statements, "object_name", "ddl")
 
 
 def ddl_drop_objects(spark: SparkSession, data_dir: str) -> DataFrame:

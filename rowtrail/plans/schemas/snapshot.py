@@ -2,17 +2,19 @@
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import SparkSession
 
 from rowtrail.operators.catalog import Catalog
 from rowtrail.operators.comparison import Comparison
-from rowtrail.sources.exports import read_table, read_tables
-from rowtrail.sources.tables import CATALOG_COLUMNS, CATALOG_CONSTRAINTS, CATALOG_OBJECTS, SCHEMA_PAIRS
+from rowtrail.sources.exports import read_table
+from rowtrail.sources.tables import SCHEMA_PAIRS
 
 
 def read_catalog(spark: SparkSession, folder: str) -> Catalog:
-    """The snapshot's objects, columns and constraints."""
-    return Catalog(*read_tables(spark, folder, (CATALOG_OBJECTS, CATALOG_COLUMNS, CATALOG_CONSTRAINTS)).values())
+    """The snapshot in ``folder``, which need hold only the tables that the job uses."""
+    return Catalog(partial(read_table, spark, folder))
 
 
 def read_comparison(spark: SparkSession, folder: str) -> Comparison:

@@ -2,7 +2,9 @@
 
 from datetime import datetime, timedelta, timezone
 from decimal import Decimal
+from pathlib import Path
 
+import duckdb
 import pytest
 
 from rowtrail.plans.changes.shop import apply_shop_changes
@@ -138,6 +140,15 @@ def test_an_undo_can_be_undone(spark, awkward_dir, output_dir):
     assert bag(read_table(spark, output_dir, GROUPS)) == bag(read_rows(awkward_dir, GROUPS))
 
 
+def test_the_undo_script_restores_a_live_database(spark, awkward_dir, output_dir):
+    undo.undo_script(spark, awkward_dir, output_dir=output_dir)
+    with duckdb.connect() as database:
+        database.execute(f"CREATE TABLE students AS FROM '{awkward_dir}/students.parquet'")
+        for path in Path(output_dir).rglob("part-*.txt"):
+            database.execute(path.read_bytes().decode())
+        assert bag(database.sql("FROM students").fetchall()) == bag(undo.undo_to_time(spark, awkward_dir))
+
+
 def test_a_time_wins_over_an_offset(spark, school_dir):
     changes = undo.restore_by_offset(spark, school_dir, at=at(15), offset=timedelta(days=365))
     assert bag(changes.select("id", "action_type")) == bag([(5, "INSERT")])

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from rowtrail.operators.frames import derive
 from rowtrail.operators.sequence import fill_keys, first_after, last_before, number_rows, scan, total_before
-from rowtrail.operators.skew import HotKeys, flag_members, skew_join
+from rowtrail.operators.skew import HotKeys, fan_join, flag_members, skew_join
 from tests.support import bag
 
 N_ROWS = 240_000
@@ -27,7 +27,8 @@ def skewed(spark):
     settings = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.coalescePartitions.enabled": "false"}
     for name, value in settings.items():
         spark.conf.set(name, value)
-    yield spark.range(N_ROWS).selectExpr("id", "if(id % 3 = 0, 1, id + 1) AS key", "if(id % 3 = 0, 0, id) AS time")
+    ids = spark.range(0, N_ROWS, numPartitions=16)
+    yield ids.selectExpr("id", "if(id % 3 = 0, 1, id + 1) AS key", "if(id % 3 = 0, 0, id) AS time")
     for name in settings:
         spark.conf.unset(name)
 
@@ -64,6 +65,11 @@ def test_salted_join_equals_plain_join(small, how):
     assert bag(skew_join(small, other, ["key"], how)) == bag(small.join(other, "key", how))
 
 
+def test_join_with_hot_keys_on_both_sides_equals_plain_join(small):
+    other = small.selectExpr("id % 9 AS key", "id AS payload")
+    assert bag(fan_join(small, other, ["key"])) == bag(small.join(other, "key"))
+
+
 def test_salted_join_refuses_joins_that_keep_the_repeated_side(spark):
     with pytest.raises(ValueError, match="full"):
         skew_join(spark.range(1), spark.range(1), ["id"], "full")
@@ -90,6 +96,14 @@ def test_join_spreads_a_hot_key(skewed):
     assert largest_share(skew_join(skewed, skewed.groupBy("key").count(), ["key"])) < 0.3
 
 
+def test_join_spreads_exact_copies(skewed):
+    assert largest_share(skew_join(skewed.select("key"), skewed.groupBy("key").count(), ["key"])) <= 0.5
+
+
+def test_join_spreads_a_hot_key_of_the_other_side(skewed):
+    assert largest_share(fan_join(skewed.selectExpr("id AS key"), skewed, ["key"])) < 0.3
+
+
 def test_numbers_have_no_gaps_across_partitions(skewed):
     numbered = number_rows(skewed, [F.desc("id")], "position", after=2**40)
     assert len(numbered.inputFiles()) > 4
