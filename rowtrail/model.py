@@ -9,6 +9,7 @@ from __future__ import annotations
 import re
 from dataclasses import dataclass
 
+from pyspark.sql import DataFrame
 from pyspark.sql.types import CharType, DataType, LongType, StringType, StructField, StructType, VarcharType
 
 # Type names common in relational exports, as patterns, and the Spark type that holds their values.
@@ -67,14 +68,19 @@ class TableSpec:
     noun: str = "row"
     composite_key: tuple[str, ...] = ()
 
+    def __post_init__(self) -> None:
+        # Operators put these names into SQL expressions as they are.
+        if odd := [name for name in (self.name, *self.columns) if not (name.isascii() and name.isidentifier())]:
+            raise ValueError(f"Not plain identifiers: {', '.join(map(repr, odd))}")
+        if self.key is not None and self.key not in self.columns:
+            raise ValueError(f"The key {self.key!r} is not among the fields of {self.name}")
+
     @classmethod
     def from_field_list(cls, name: str, fields: str, key: str | None = None) -> TableSpec:
         """Declare a table from text such as ``id BIGINT, name VARCHAR(50) NOT NULL``."""
         for pattern, spark_type in _TYPE_SYNONYMS.items():
             fields = re.sub(pattern, spark_type, fields, flags=re.IGNORECASE)
         schema = StructType.fromDDL(fields)
-        if key is not None and key not in schema.names:
-            raise ValueError(f"The key {key!r} is not among the fields of {name}")
         declared = (Field(key, LongType()) if column.name == key else _field(column) for column in schema)
         return cls(name.upper(), name, tuple(declared), key)
 
@@ -96,9 +102,8 @@ class TableSpec:
         """The columns to which a change request may give a value."""
         return [field for field in self.value_fields if not field.counter]
 
-    @property
-    def foreign_keys(self) -> list[Field]:
-        return [field for field in self.fields if field.parent]
+
+Tables = dict[TableSpec, DataFrame]
 
 
 def _field(column: StructField) -> Field:

@@ -17,7 +17,7 @@ from rowtrail.functions.images import fields_by_name, last_field, text_image
 from rowtrail.functions.times import time_literal
 from rowtrail.functions.values import parse_value
 from rowtrail.model import TableSpec
-from rowtrail.operators.frames import aggregate, derive, last_per_key, stack_tables, union_all
+from rowtrail.operators.frames import aggregate, derive, last_per_key, pack_tables, union_all
 from rowtrail.operators.sequence import first_after, number_rows, scan
 from rowtrail.operators.skew import HotKeys
 
@@ -52,6 +52,13 @@ def later_than(log: DataFrame, at: datetime) -> DataFrame:
     return log.where(F.col("change_time") > time_literal(at))
 
 
+def skip_days_before(log: DataFrame, moment: datetime) -> DataFrame:
+    """Leave the folders of earlier days unread, if the log has a ``change_day``. Filter by time as well."""
+    if "change_day" not in log.columns:
+        return log
+    return log.where(f"change_day IS NULL OR change_day >= DATE '{moment.date()}'").drop("change_day")
+
+
 def stored_images(tables: Mapping[TableSpec, DataFrame]) -> DataFrame:
     """Every stored row as ``table_name``, ``row_id`` and its text image ``stored_image``."""
     return union_all(
@@ -66,8 +73,7 @@ def opening_entries(tables: Mapping[TableSpec, DataFrame], now: datetime) -> Dat
     """One insert entry per stored row, so that a new log knows the rows that are older than it."""
     place = F.array_position(F.lit([spec.name for spec in tables]), F.col("table_name"))
     image = F.coalesce(*(F.when(F.isnotnull(spec.name), text_image(spec, f"{spec.name}.")) for spec in tables))
-    packed = {spec: rows.selectExpr(spec.key, f"struct(*) AS {spec.name}") for spec, rows in tables.items()}
-    numbered = number_rows(stack_tables(packed), [place, "row_id"], "audit_id")
+    numbered = number_rows(pack_tables(tables), [place, "row_id"], "audit_id")
     return numbered.withColumns({"changed_data": image, "change_time": time_literal(now)}).selectExpr(
         "audit_id",
         "table_name",

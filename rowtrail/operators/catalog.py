@@ -53,19 +53,20 @@ class Catalog:
         listed = self.objects.where("object_type = 'PROCEDURE'")
         return listed.select("owner", "object_name", source_text().alias("source")).distinct()
 
-    @cached_property
-    def foreign_keys(self) -> DataFrame:
-        """Each foreign key whose target exists, with the target's ``r_table_name`` and ``r_key_columns``."""
-        target = ["r_owner", "r_constraint_name"]
-        listed = self.constraints.where("constraint_type = 'R'").dropna(subset=target)
-        targets = self.constraints.selectExpr(
-            *(f"{column} AS r_{column}" for column in ("owner", "constraint_name", "table_name", "key_columns"))
-        )
+    def foreign_keys(self, with_columns: bool = False) -> DataFrame:
+        """Each foreign key whose target exists, with the target's ``r_table_name``.
+
+        ``with_columns`` adds the ``key_columns`` and the target's ``r_key_columns``.
+        """
+        target, columns = ["r_owner", "r_constraint_name"], ["key_columns"] if with_columns else []
+        own = ["owner", "constraint_name", "table_name", *columns]
+        listed = self.constraints.where("constraint_type = 'R'").dropna(subset=target).select(*own, *target)
+        targets = self.constraints.selectExpr(*(f"{column} AS r_{column}" for column in own))
         return skew_join(listed.distinct(), targets.distinct(), target, hot=HotKeys.of(listed, target))
 
     def dependencies(self) -> DataFrame:
         """Per ``owner``, each ``child`` table and ``parent`` in the same schema, linked by ``n_keys`` keys."""
-        inside = self.foreign_keys.where("r_owner = owner")
+        inside = self.foreign_keys().where("r_owner = owner")
         edges = inside.selectExpr("owner", "table_name AS child", "r_table_name AS parent")
         return aggregate(edges, edges.columns, n_keys="count(*)")
 
@@ -83,7 +84,7 @@ class Catalog:
 
     def impact(self) -> DataFrame:
         """For each table that others depend on, in any schema: how many, in how many schemas and how far."""
-        edges = self.foreign_keys.selectExpr(
+        edges = self.foreign_keys().selectExpr(
             "struct(owner, table_name) AS child", "struct(r_owner AS owner, r_table_name AS table_name) AS parent"
         )
         pairs = graph.descendants(edges, family="ancestor.owner")

@@ -135,7 +135,11 @@ class Comparison:
         own = ["table_name", "constraint_type", "key_columns"]
         target = ["r_owner", "r_table_name", "r_key_columns"]
         unique = constraints.where("constraint_type IN ('P', 'U')").select("owner", *own, "constraint_name")
-        foreign = derive(self.catalog.foreign_keys, r_owner="nullif(r_owner, owner)").select(*unique.columns, *target)
+        foreign = derive(
+            self.catalog.foreign_keys(with_columns=True).drop("r_constraint_name"),
+            constraint_type="'R'",
+            r_owner="nullif(r_owner, owner)",
+        )
         paired = self.side_by_side(union_all([unique, foreign]), own + target, like=constraints)
         return self.in_common_tables(paired.where("in_dev IS NULL OR in_prod IS NULL"))
 

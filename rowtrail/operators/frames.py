@@ -66,6 +66,24 @@ def stack_tables(tables: Mapping[TableSpec, DataFrame]) -> DataFrame:
     )
 
 
+def pack_tables(tables: Mapping[TableSpec, DataFrame]) -> DataFrame:
+    """Like `stack_tables`, but with each table's other columns in a struct that is named after the table."""
+    return stack_tables(
+        {
+            spec: rows.selectExpr(spec.key, f"struct({', '.join(f.name for f in spec.value_fields)}) AS {spec.name}")
+            for spec, rows in tables.items()
+        }
+    )
+
+
+def unpack_tables(packed: DataFrame, specs: Iterable[TableSpec], *extra: str) -> dict[TableSpec, DataFrame]:
+    """The inverse of `pack_tables`; ``extra`` columns follow the key."""
+    return {
+        spec: packed.where(f"table_name = '{spec.name}'").selectExpr(f"row_id AS {spec.key}", *extra, f"{spec.name}.*")
+        for spec in specs
+    }
+
+
 def _pick_per_key(
     pick: str, rows: DataFrame, keys: Sequence[str], order: Sequence[str], measures: Mapping[str, str]
 ) -> DataFrame:

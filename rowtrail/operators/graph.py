@@ -8,6 +8,7 @@ folder, and no loop has a limit on depth.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from itertools import count
 
 from pyspark.sql import DataFrame
 
@@ -16,6 +17,9 @@ from rowtrail.operators.sequence import number_within
 from rowtrail.operators.skew import HotKeys, fan_join, skew_join
 from rowtrail.sources.scratch import iterate, materialize, materialize_counting
 
+# Results of earlier passes are merged once there are this many, so plans stay small on deep graphs.
+_MAX_SEPARATE_PASSES = 16
+
 
 def both_ways(edges: DataFrame, scope: Sequence[str]) -> DataFrame:
     """Each graph twice, as it is (``upward``) and reversed, so that one loop can walk both."""
@@ -55,15 +59,16 @@ def levels(edges: DataFrame, scope: Sequence[str]) -> DataFrame:
     remaining, n_edges = materialize_counting(edges)
     hot, hot_children = (HotKeys.of(remaining, [*scope, side]) for side in ("parent", "child"))
     waited = []
-    while True:
-        waited.append(remaining.selectExpr(*scope, "child AS node", f"{len(waited) + 1} AS level"))
+    for level in count(1):
+        if len(waited) == _MAX_SEPARATE_PASSES:
+            waited = [materialize(aggregate(union_all(waited), [*scope, "node"], level="max(level)"))]
+        waited.append(remaining.selectExpr(*scope, "child AS node", f"{level} AS level"))
         waiting = remaining.selectExpr(*scope, "child AS parent")
-        if hot_children:
-            waiting = waiting.distinct()
-        n_before = n_edges
-        remaining, n_edges = materialize_counting(skew_join(remaining, waiting, [*scope, "parent"], "semi", hot))
-        if n_edges in (0, n_before):
+        kept = skew_join(remaining, waiting.distinct() if hot_children else waiting, waiting.columns, "semi", hot)
+        remaining, n_kept = materialize_counting(kept)
+        if n_kept in (0, n_edges):
             break
+        n_edges = n_kept
     passes = union_all([*waited, remaining.selectExpr(*scope, "child AS node")])
     return aggregate(passes, [*scope, "node"], level="if(every(level IS NOT NULL), max(level), NULL)")
 
@@ -151,18 +156,20 @@ def descendants(edges: DataFrame, family: str) -> DataFrame:
             "ancestor", "family", "seat DIV 64 AS word", "shiftleft(1L, int(seat % 64)) AS mask"
         )
     )
-    layers = [seats.withColumnRenamed("ancestor", "node")]
-    while True:
-        reached = skew_join(edges, layers[-1].withColumnRenamed("node", "parent"), ["parent"], hot=hot)
+    frontier = seats.selectExpr("ancestor AS node", "family", "word", "mask", "0 AS distance")
+    layers = [frontier]
+    for distance in count(1):
+        reached = fan_join(edges, frontier.withColumnRenamed("node", "parent"), ["parent"], hot)
         offers = reached.selectExpr("child AS node", "family", "word", "mask AS offer")
-        news = aggregate(
-            union_all([offers, *layers]), ["node", "family", "word"], mask="bit_or(offer) & ~nvl(bit_or(mask), 0L)"
-        )
-        layer, n_reached = materialize_counting(news.where("mask != 0"))
-        layers.append(layer)
+        unseen = "bit_or(offer) & ~nvl(bit_or(mask), 0L)"
+        news = aggregate(union_all([offers, *layers]), ["node", "family", "word"], mask=unseen).where("mask != 0")
+        frontier, n_reached = materialize_counting(derive(news, distance=str(distance)))
         if not n_reached:
             break
-    found = union_all(derive(layer, distance=str(distance)) for distance, layer in enumerate(layers[1:], start=1))
+        if len(layers) == _MAX_SEPARATE_PASSES:
+            layers = [materialize(union_all(layers))]
+        layers.append(frontier)
+    found = union_all(layers).where("distance > 0")
     words = aggregate(seats, ["family", "word"], seated="collect_list(struct(ancestor, mask))")
     return skew_join(found, words, ["family", "word"]).selectExpr(
         "explode(filter(seated, seat -> (seat.mask & mask) != 0).ancestor) AS ancestor", "node", "distance"

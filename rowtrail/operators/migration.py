@@ -113,7 +113,7 @@ def table_statements(comparison: Comparison, tables: DataFrame) -> DataFrame:
     items = [columns.selectExpr(*_TABLE, "int(column_id IS NULL) AS part", "column_id", "column_name AS name", "text")]
     for constraints, definition in (
         (catalog.constraints.where("constraint_type = 'P'"), ddl.primary_key_definition()),
-        (catalog.foreign_keys, ddl.foreign_key_definition()),
+        (catalog.foreign_keys(with_columns=True), ddl.foreign_key_definition()),
     ):
         keys = fan_join(constraints, wanted, source, hot).withColumn("text", definition)
         items.append(keys.selectExpr(*_TABLE, "2 AS part", "constraint_name AS name", "text"))
@@ -141,8 +141,8 @@ def blocking_keys(comparison: Comparison) -> DataFrame:
     """The foreign keys, of any schema, that point to an ``obsolete_table`` and will not be dropped with it."""
     obsolete = comparison.one_sided.where("object_type = 'TABLE' AND reason = 'obsolete'")
     targets = obsolete.selectExpr(*COMPARISON, "prod AS r_owner", "object_name AS r_table_name")
-    keys = comparison.catalog.foreign_keys.select("owner", "constraint_name", "table_name", "r_owner", "r_table_name")
-    pointing = materialize(fan_join(materialize(keys), targets, ["r_owner", "r_table_name"]))
+    keys = materialize(comparison.catalog.foreign_keys())
+    pointing = materialize(fan_join(keys, targets, ["r_owner", "r_table_name"]))
     dropped = obsolete.selectExpr(*COMPARISON, "prod AS owner", "object_name AS table_name")
     return skew_join(pointing, dropped, dropped.columns, "anti").withColumnRenamed("r_table_name", "obsolete_table")
 

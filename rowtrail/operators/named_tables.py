@@ -30,6 +30,10 @@ class NamedTable:
         self.spark.catalog.createTable(self.name, location, "parquet", self.spec.schema)
 
     def drop(self, ignore_absent: bool = False) -> None:
+        """Remove the name. A managed table of that name is refused, because its files would go with it."""
+        catalog = self.spark.catalog
+        if catalog.tableExists(self.name) and catalog.getTable(self.name).tableType != "EXTERNAL":
+            raise ValueError(f"{self.name} is not an external table")
         self.spark.sql(f"DROP TABLE {'IF EXISTS' if ignore_absent else ''} IDENTIFIER(:name)", {"name": self.name})
 
     def read(self) -> DataFrame:

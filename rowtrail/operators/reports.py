@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from rowtrail.functions.times import time_literal
-from rowtrail.operators.audit import IS_ROW_CHANGE, of_tables
+from rowtrail.operators.audit import IS_ROW_CHANGE, of_tables, skip_days_before
 from rowtrail.operators.frames import aggregate, derive, fill_zeros, one_row
 from rowtrail.sources.output import OutputFolder
 from rowtrail.sources.scratch import materialize
@@ -40,7 +40,7 @@ def countable_entries(log: DataFrame, tables: Sequence[str]) -> DataFrame:
 
 def change_counts(log: DataFrame, tables: Sequence[str], start: datetime, end: datetime | None = None) -> DataFrame:
     """Inserts, updates and deletes in [``start``, ``end``) for each listed table, zeros included."""
-    entries = countable_entries(log, tables).where(F.col("change_time") >= time_literal(start))
+    entries = countable_entries(skip_days_before(log, start), tables).where(F.col("change_time") >= time_literal(start))
     if end is not None:
         entries = entries.where(F.col("change_time") < time_literal(end))
     counts = aggregate(entries.drop("change_time").distinct(), ["table_name"], **OPERATION_COUNTS)
@@ -108,5 +108,5 @@ class ReportHistory:
             "report_content": page,
         }
         report = one_row(self.output.spark).withColumn("report", F.from_json(F.lit(json.dumps(record)), self.COLUMNS))
-        self.output.append(self.TABLE, report.select("report.*"), label=str(report_id))
+        self.output.append(self.TABLE, report.select("report.*"), label=report_id)
         return page

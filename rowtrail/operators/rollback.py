@@ -2,17 +2,16 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from datetime import datetime
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rowtrail.functions.images import fields_by_layout, fields_by_name, is_intact
-from rowtrail.model import TableSpec
+from rowtrail.model import Tables, TableSpec
 from rowtrail.operators.audit import AUDIT_ORDER, IS_ROW_CHANGE, ROW_KEY, keyed_entries, later_than, up_to
-from rowtrail.operators.frames import aggregate, derive, first_per_key, last_per_key, stack_tables
-from rowtrail.sources.exports import Tables
+from rowtrail.operators.frames import aggregate, first_per_key, last_per_key, pack_tables, stack_tables, unpack_tables
 from rowtrail.sources.scratch import materialize
 
 
@@ -23,8 +22,9 @@ def rebuild_from_log(log: DataFrame, specs: Sequence[TableSpec], at: datetime) -
     avoids that. All tables share one pass over the log, and only surviving entries are decoded.
     """
     newest = last_per_key(keyed_entries(up_to(log, at), specs), ROW_KEY, AUDIT_ORDER)
-    live = materialize(newest.where("operation_type != 'D'").selectExpr(*ROW_KEY, "changed_data"))
-    return {spec: _own_entries(live, spec).select(spec.key, *fields_by_name("changed_data", spec)) for spec in specs}
+    live = newest.where("operation_type != 'D'")
+    decoded = (_decoded(spec, fields_by_name).alias(spec.name) for spec in specs)
+    return unpack_tables(materialize(live.select(*ROW_KEY, *decoded)), specs)
 
 
 def recover_true_rows(log: DataFrame, tables: Mapping[TableSpec, DataFrame], at: datetime) -> Tables:
@@ -34,23 +34,20 @@ def recover_true_rows(log: DataFrame, tables: Mapping[TableSpec, DataFrame], at:
     unreadable). A row without such an entry has not changed since ('table').
     """
     recent = keyed_entries(later_than(log, at).where(IS_ROW_CHANGE), tables)
-    earliest = materialize(first_per_key(recent, ROW_KEY, AUDIT_ORDER).drop(*AUDIT_ORDER))
-
-    def recover(spec: TableSpec, stored: DataFrame) -> DataFrame:
-        entries = _own_entries(earliest, spec)
-        origin = F.when(is_intact("changed_data", spec), "log").otherwise("damaged").alias("origin")
-        logged = entries.where("operation_type != 'I'").select(
-            spec.key, origin, *fields_by_layout("changed_data", spec)
-        )
-        return logged.unionByName(derive(stored.join(entries, spec.key, "anti"), origin="'table'"))
-
-    return {spec: recover(spec, stored) for spec, stored in tables.items()}
+    joined = first_per_key(recent, ROW_KEY, AUDIT_ORDER).join(pack_tables(tables), list(ROW_KEY), "full")
+    present, unchanged = joined.where("operation_type IS DISTINCT FROM 'I'"), F.isnull("operation_type")
+    readable = F.coalesce(*(F.when(_belongs_to(spec), is_intact("changed_data", spec)) for spec in tables))
+    origin = F.when(unchanged, "table").when(readable, "log").otherwise("damaged").alias("origin")
+    rows = {
+        spec.name: F.when(unchanged, F.col(spec.name)).otherwise(_decoded(spec, fields_by_layout)) for spec in tables
+    }
+    return unpack_tables(materialize(present.withColumns(rows).select(*ROW_KEY, origin, *rows)), tables, "origin")
 
 
 def deleted_rows(log: DataFrame, table: DataFrame, spec: TableSpec) -> DataFrame:
     """The rows that the table lacks and whose newest entry is a delete, with the time ``deleted_at``."""
     newest = last_per_key(keyed_entries(log, [spec]), ROW_KEY, AUDIT_ORDER).where("operation_type = 'D'")
-    gone = _own_entries(newest, spec).join(table, spec.key, "anti")
+    gone = newest.withColumnRenamed("row_id", spec.key).join(table, spec.key, "anti")
     return gone.select(spec.key, *fields_by_layout("changed_data", spec), F.expr("change_time AS deleted_at"))
 
 
@@ -68,5 +65,10 @@ def rollback_effects(stored: Mapping[TableSpec, DataFrame], restored: Mapping[Ta
     )
 
 
-def _own_entries(entries: DataFrame, spec: TableSpec) -> DataFrame:
-    return entries.where(f"table_name = '{spec.name}'").withColumnRenamed("row_id", spec.key)
+def _belongs_to(spec: TableSpec) -> Column:
+    return F.expr(f"table_name = '{spec.name}'")
+
+
+def _decoded(spec: TableSpec, fields: Callable[[str, TableSpec], list[Column]]) -> Column:
+    """The entry's image as a struct if it is one of this table's, or else null."""
+    return F.when(_belongs_to(spec), F.struct(*fields("changed_data", spec)))

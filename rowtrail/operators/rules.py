@@ -15,7 +15,7 @@ from functools import partial
 
 from pyspark.sql import DataFrame
 
-from rowtrail.model import TableSpec
+from rowtrail.model import Tables, TableSpec
 from rowtrail.operators.constraints import relations
 from rowtrail.operators.counters import moves
 from rowtrail.operators.frames import aggregate, derive, union_all
@@ -23,7 +23,6 @@ from rowtrail.operators.replay import APPLIED, Batch, missing_reason
 from rowtrail.operators.requests import REQUEST_ORDER
 from rowtrail.operators.sequence import scan, total_before
 from rowtrail.session import concurrently
-from rowtrail.sources.exports import Tables
 from rowtrail.sources.scratch import materialize, materialize_counting
 
 

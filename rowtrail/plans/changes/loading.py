@@ -54,7 +54,7 @@ def table_create_drop(
     than its column allows take no id and are quarantined.
     """
     output = OutputFolder(spark, output_dir)
-    names = NamedTable(spark, TableSpec.from_field_list(table, "id BIGINT, name VARCHAR(50)", key="id"))
+    names = NamedTable(spark, TableSpec.from_field_list("names", "id BIGINT, name VARCHAR(50)", key="id"), table)
     names.create(output.new_part(table))
     try:
         refused = []

@@ -7,15 +7,16 @@ from datetime import datetime, timedelta
 from pyspark.sql import DataFrame, SparkSession
 
 from rowtrail.functions.times import target_time, time_literal
+from rowtrail.model import Tables
 from rowtrail.operators import audit, rollback
 from rowtrail.operators.constraints import flag_orphans, recovery_violations
 from rowtrail.operators.frames import aggregate, fill_zeros, stack_tables
 from rowtrail.operators.skew import flag_members
 from rowtrail.plans.defaults import EXPORT_TIME, RESTORE_TIME
-from rowtrail.sources.exports import Tables, read_table, read_tables
+from rowtrail.sources.exports import read_table, read_tables
 from rowtrail.sources.output import OutputFolder
 from rowtrail.sources.scratch import materialize
-from rowtrail.sources.tables import AUDIT_LOG, CUSTOMERS, ORDERS, SHOP, SHOP_NAMES
+from rowtrail.sources.tables import AUDIT_LOG, CUSTOMERS, DAILY_AUDIT_LOG, ORDERS, SHOP, SHOP_NAMES
 
 
 def rollback_tables(
@@ -62,7 +63,7 @@ def rollback_true_state(
     Unlike `rollback_tables`, this returns no stale versions, keeps commas in texts and keeps rows older
     than the log. Writes the violations, the rows with damaged images and the three tables without them.
     """
-    log = read_table(spark, data_dir, AUDIT_LOG)
+    log = audit.skip_days_before(read_table(spark, data_dir, DAILY_AUDIT_LOG), at)
     recovered = rollback.recover_true_rows(log, read_tables(spark, data_dir, SHOP), at)
     stacked = stack_tables(recovered)
     sound = {spec: rows.where("origin != 'damaged'").drop("origin") for spec, rows in recovered.items()}

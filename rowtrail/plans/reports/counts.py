@@ -11,19 +11,19 @@ from rowtrail.operators.reports import ReportHistory, change_counts, daily_count
 from rowtrail.plans.defaults import APRIL, EXPORT_TIME, MAY, REPORT_START
 from rowtrail.sources.exports import read_table
 from rowtrail.sources.output import OutputFolder
-from rowtrail.sources.tables import AUDIT_LOG, SHOP_NAMES
+from rowtrail.sources.tables import DAILY_AUDIT_LOG, SHOP_NAMES
 
 
 def change_report(
     spark: SparkSession, data_dir: str, *, start: datetime = REPORT_START, tables: Sequence[str] = SHOP_NAMES
 ) -> DataFrame:
     """Count the inserts, updates and deletes of each table since a time. A repeated delivery counts once."""
-    return change_counts(read_table(spark, data_dir, AUDIT_LOG), tables, start)
+    return change_counts(read_table(spark, data_dir, DAILY_AUDIT_LOG), tables, start)
 
 
 def daily_change_report(spark: SparkSession, data_dir: str, *, tables: Sequence[str] = SHOP_NAMES) -> DataFrame:
     """Count each table's changes for every day of the log, quiet days included, with its growth so far."""
-    return daily_counts(read_table(spark, data_dir, AUDIT_LOG), tables)
+    return daily_counts(read_table(spark, data_dir, DAILY_AUDIT_LOG), tables)
 
 
 def report_html(
@@ -38,7 +38,7 @@ def report_html(
     """Write the change counts since a time as ``report.html``, add it to the report history and return that."""
     output = OutputFolder(spark, output_dir)
     history = ReportHistory(output)
-    page = history.report_since(read_table(spark, data_dir, AUDIT_LOG), tables, start, now)
+    page = history.report_since(read_table(spark, data_dir, DAILY_AUDIT_LOG), tables, start, now)
     output.write_document("report.html", page)
     return history.read().select("report_id", "report_date", "report_content")
 
@@ -56,7 +56,8 @@ def incremental_report(
     Periods neither overlap nor leave gaps, and a time that is covered already adds no report. Returns
     the counts of all stored reports.
     """
-    reports = _catch_up(read_table(spark, data_dir, AUDIT_LOG), tables, run_times, OutputFolder(spark, output_dir))
+    log = read_table(spark, data_dir, DAILY_AUDIT_LOG)
+    reports = _catch_up(log, tables, run_times, OutputFolder(spark, output_dir))
     return reports.selectExpr("report_id", "period_start", "period_end", "inline(counts)").select(
         "report_id", "table_name", "period_start", "period_end", "n_insert", "n_update", "n_delete"
     )
@@ -71,7 +72,7 @@ def report_history(
     output_dir: str | None = None,
 ) -> DataFrame:
     """Bring the report history up to date as `incremental_report` does, and list its pages with their periods."""
-    log = read_table(spark, data_dir, AUDIT_LOG)
+    log = read_table(spark, data_dir, DAILY_AUDIT_LOG)
     return _catch_up(log, tables, run_times, OutputFolder(spark, output_dir)).drop("counts")
 
 

@@ -7,12 +7,10 @@ from collections.abc import Iterable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from rowtrail.model import TableSpec
+from rowtrail.model import Tables, TableSpec
 from rowtrail.sources.files import Files
 from rowtrail.sources.output import OutputFolder
 
-Tables = dict[TableSpec, DataFrame]
-
 
 def read_table(spark: SparkSession, data_dir: str, spec: TableSpec, verify: bool = False) -> DataFrame:
     """Read a table with its declared schema.

@@ -47,13 +47,14 @@ class OutputFolder:
         parts = concurrently(self.spark, *writes)
         return {name: self._publish(name, part, tables[name].schema) for name, part in zip(tables, parts)}
 
-    def append(self, name: str, rows: DataFrame, label: str, partition_by: Sequence[str] | None = None) -> DataFrame:
-        """Add ``rows`` unless a part with this label is there already; return that part's rows."""
-        kind = f"add-{label}"
-        for part in self._parts(name):
-            if _kind(part) == kind and self._is_published(part):
-                return self._scan(name, [part], rows.schema)
-        return self._publish(name, self._write(self.new_part(name, kind), rows, partition_by), rows.schema)
+    def append(self, name: str, rows: DataFrame, label: object, partition_by: Sequence[str] | None = None) -> None:
+        """Add ``rows`` to the table, unless a part with this label is there already."""
+        if not self._labelled(name, label):
+            self._mark(self._write(self.new_part(name, f"add-{label}"), rows, partition_by))
+
+    def read_appended(self, name: str, label: object, schema: StructType) -> DataFrame:
+        """The rows that were added under a label."""
+        return self._scan(name, self._labelled(name, label), schema)
 
     def read(self, name: str, schema: StructType | None = None) -> DataFrame:
         """The table's contents. Given a schema, a table that was never written is empty."""
@@ -113,11 +114,15 @@ class OutputFolder:
         folder = f"{self.root}/{name}"
         return [f"{folder}/{part}" for part in self._files.names(folder) if part.startswith("part=")]
 
+    def _labelled(self, name: str, label: object) -> list[str]:
+        return [part for part in self._parts(name) if _kind(part) == f"add-{label}" and self._is_published(part)]
+
     def _is_published(self, part: str) -> bool:
         return self._files.exists(f"{part}/{_MARKER}")
 
     def _mark(self, part: str) -> None:
         self._files.write_text(f"{part}/{_MARKER}", "")
+        log.info("Published %s", part)
 
     def _publish(self, name: str, part: str, schema: StructType) -> DataFrame:
         self._mark(part)

@@ -1,8 +1,11 @@
 """Declarations of the exported tables that the bundled jobs work on."""
 
+from dataclasses import replace
+
 from pyspark.sql.types import (
     ArrayType,
     DataType,
+    DateType,
     DecimalType,
     DoubleType,
     IntegerType,
@@ -100,6 +103,8 @@ AUDIT_LOG = _unconstrained(
     operation_type=TEXT,
     change_time=TIME,
 )
+# The same log where it lies in folders by day. Elsewhere the added column reads as null.
+DAILY_AUDIT_LOG = replace(AUDIT_LOG, fields=(*AUDIT_LOG.fields, Field("change_day", DateType())))
 STUDENTS_LOG = _unconstrained(
     "students_log",
     log_id=LONG,

@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
-from pyspark.sql.types import DateType, LongType, StructType
+from pyspark.sql.types import LongType, StructType
 
 from rowtrail.functions.times import floor_time
 from rowtrail.functions.values import parse_value
@@ -16,8 +16,9 @@ from rowtrail.operators.audit import IS_ROW_CHANGE, keyed_entries, row_id
 from rowtrail.operators.frames import aggregate, derive, fill_zeros
 from rowtrail.operators.reports import OPERATION_COUNTS, countable_entries
 from rowtrail.operators.skew import skew_join
+from rowtrail.session import concurrently
 from rowtrail.sources.output import OutputFolder
-from rowtrail.sources.tables import AUDIT_LOG
+from rowtrail.sources.tables import AUDIT_LOG, DAILY_AUDIT_LOG
 from rowtrail.streaming.consumer import Consumer, MergedTable
 
 _COUNT_COLUMNS = ", ".join(f"{name} BIGINT" for name in OPERATION_COUNTS)
@@ -26,17 +27,19 @@ _COUNT_SUMS = {name: f"sum({name})" for name in OPERATION_COUNTS}
 
 def append_unseen(
     output: OutputFolder, name: str, entries: DataFrame, batch_id: int, partition_by: Sequence[str] | None = None
-) -> DataFrame:
-    """Add the entries that the table does not hold yet, with their ``change_day``, and return them.
+) -> None:
+    """Add the entries that the table does not hold yet, with their ``change_day``.
 
     Copies of an entry share its id and day. So only the stored entries in the batch's range of ids
     and days are read, and folder names and Parquet statistics skip the rest.
     """
     entries = derive(entries, change_day="date(change_time)")
-    bounds = entries.selectExpr("min(audit_id)", "max(audit_id)", "min(change_day)", "max(change_day)").collect()[0]
-    nearby = F.col("audit_id").between(*bounds[:2]) & F.col("change_day").between(*bounds[2:])
-    seen = output.read(name, entries.schema).where(nearby)
-    return output.append(name, entries.distinct().join(seen, "audit_id", "anti"), str(batch_id), partition_by)
+    unseen = entries.dropDuplicates(["audit_id"])
+    if output.current_parts(name):
+        bounds = entries.selectExpr("min(audit_id)", "max(audit_id)", "min(change_day)", "max(change_day)").collect()[0]
+        nearby = F.col("audit_id").between(*bounds[:2]) & F.col("change_day").between(*bounds[2:])
+        unseen = unseen.join(output.read(name, entries.schema).where(nearby), "audit_id", "anti")
+    output.append(name, unseen, batch_id, partition_by)
 
 
 class CleanLog(Consumer):
@@ -57,11 +60,14 @@ class CleanLog(Consumer):
 
     def consume(self, entries: DataFrame, batch_id: int) -> None:
         good = entries.where("reason IS NULL").drop("reason")
-        append_unseen(self.output, AUDIT_LOG.stored_as, good, batch_id, ["table_name", "change_day"])
-        append_unseen(self.output, "quarantine", entries.where("reason IS NOT NULL"), batch_id)
+        concurrently(
+            entries.sparkSession,
+            lambda: append_unseen(self.output, AUDIT_LOG.stored_as, good, batch_id, ["table_name", "change_day"]),
+            lambda: append_unseen(self.output, "quarantine", entries.where("reason IS NOT NULL"), batch_id),
+        )
 
     def result(self) -> DataFrame:
-        return self.output.read(AUDIT_LOG.stored_as, AUDIT_LOG.schema.add("change_day", DateType()))
+        return self.output.read(AUDIT_LOG.stored_as, DAILY_AUDIT_LOG.schema)
 
 
 class ChangeReports(Consumer):
@@ -75,10 +81,11 @@ class ChangeReports(Consumer):
         return countable_entries(feed, self.tables).writeStream.foreachBatch(self.consume)
 
     def consume(self, entries: DataFrame, batch_id: int) -> None:
-        unreported = append_unseen(self.output, "reported_entries", entries, batch_id)
+        append_unseen(self.output, "reported_entries", entries, batch_id)
+        unreported = self.output.read_appended("reported_entries", batch_id, entries.schema)
         counts = fill_zeros(aggregate(unreported, ["table_name"], **OPERATION_COUNTS), table_name=self.tables)
         report = counts.selectExpr(f"{batch_id + 1}L AS report_id", "localtimestamp() AS report_date", "*")
-        self.output.append("batch_reports", report, str(batch_id))
+        self.output.append("batch_reports", report, batch_id)
 
     def history(self) -> DataFrame:
         columns = f"report_id BIGINT, report_date TIMESTAMP_NTZ, table_name STRING, {_COUNT_COLUMNS}"
@@ -106,7 +113,8 @@ class HourlyChanges(Consumer):
         return countable_entries(feed, self.tables).writeStream.foreachBatch(self.consume)
 
     def consume(self, entries: DataFrame, batch_id: int) -> None:
-        uncounted = append_unseen(self.output, "counted_entries", entries, batch_id)
+        append_unseen(self.output, "counted_entries", entries, batch_id)
+        uncounted = self.output.read_appended("counted_entries", batch_id, entries.schema)
         hourly = uncounted.withColumn("hour_start", floor_time("change_time", 3600))
         self._hours.add(aggregate(hourly, ["table_name", "hour_start"], **OPERATION_COUNTS), batch_id)
 
@@ -131,7 +139,7 @@ class OrphanInserts(Consumer):
 
     def consume(self, inserts: DataFrame, batch_id: int) -> None:
         arrived = keyed_entries(inserts, [self.parent]).selectExpr(f"row_id AS {self.link}").distinct()
-        self.output.append("inserted_parents", arrived, str(batch_id))
+        self.output.append("inserted_parents", arrived, batch_id)
         parent_key = parse_value(F.regexp_extract("changed_data", f"^{self.link}=([^,]*),", 1), LongType())
         children = inserts.where(f"table_name = '{self.child.name}'").withColumn(self.link, parent_key)
         still_open = self.result()

@@ -24,7 +24,7 @@ def backfill(consumer: Consumer, export: DataFrame, spec: TableSpec, n_batches:
         output.replace(staged, export, maxRecordsPerFile=math.ceil(export.count() / n_batches))
     folder = output.current_parts(staged)[-1]
     waiting = [name for name in files.names(folder) if name.endswith(".parquet")]
-    files_per_batch = math.ceil(len(waiting) / n_batches)
+    files_per_batch = round(len(waiting) / n_batches)
     files.make_folder(inbox)
     for run in range(n_runs):
         for name in waiting[len(waiting) * run // n_runs : len(waiting) * (run + 1) // n_runs]:

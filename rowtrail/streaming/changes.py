@@ -115,7 +115,8 @@ class Upserts(Consumer):
             opening.schema,
             merge=lambda states: last_per_key(states, [spec.key], ["batch_id"]),
         )
-        self._opening = output.append(self._rows.name, opening, label="opening").select("after.*")
+        output.append(self._rows.name, opening, label="opening")
+        self._opening = output.read_appended(self._rows.name, "opening", opening.schema).select("after.*")
 
     def writer(self, feed: DataFrame) -> DataStreamWriter:
         keyed = deliveries_for(feed, self.spec).where(f"{self.spec.key} IS NOT NULL")

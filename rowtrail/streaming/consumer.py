@@ -60,7 +60,7 @@ class MergedTable:
 
     def add(self, rows: DataFrame, label: object) -> None:
         """Add a part, unless one with this label, usually the batch id, is there already."""
-        self.output.append(self.name, rows, str(label))
+        self.output.append(self.name, rows, label)
         if len(self.output.current_parts(self.name)) > self.max_parts:
             self.output.replace(self.name, self.read())
 

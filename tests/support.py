@@ -12,7 +12,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from rowtrail.model import TableSpec
 from rowtrail.sources import tables
 
-ALL_SPECS = [value for value in vars(tables).values() if isinstance(value, TableSpec)]
+ALL_SPECS = [spec for spec in vars(tables).values() if isinstance(spec, TableSpec) and spec != tables.DAILY_AUDIT_LOG]
 NOON = datetime(2025, 5, 3, 12)
 
 

@@ -68,6 +68,13 @@ def test_breadth_first_search(any_spark):
     assert bag(graph.spread_minimum(starts, edges, ["name"], "label + 1")) == bag(expected)
 
 
+def test_depth_has_no_limit(spark):
+    edges = as_edges(spark, {"chain": path(*range(36))})
+    assert bag(graph.levels(edges, ["name"]).drop("name")) == bag((node, 35 - node) for node in range(35))
+    pairs = graph.descendants(edges.drop("name").where("parent < 20"), family="ancestor % 2")
+    assert bag(pairs) == bag((top, node, top - node) for top in range(20) for node in range(top))
+
+
 def test_components(any_spark):
     graphs = {**GRAPHS, "long chain": path(*random.Random(0).sample(range(150), 150))}
     expected = []

@@ -162,6 +162,19 @@ def test_a_named_table_is_created_and_dropped_once(spark, tmp_path):
         table.drop()
 
 
+def test_a_managed_table_is_never_dropped(spark):
+    spark.range(3).write.saveAsTable("precious")
+    with pytest.raises(ValueError, match="not an external table"):
+        NamedTable(spark, ORDERS, "precious").drop()
+    assert spark.table("precious").count() == 3
+
+
+@pytest.mark.parametrize(("fields", "key"), [("`unit price` INT", None), ("name STRING", "id")])
+def test_an_unusable_declaration_is_refused(spark, fields, key):
+    with pytest.raises(ValueError):
+        TableSpec.from_field_list("prices", fields, key)
+
+
 def test_a_repeated_load_gives_the_same_sound_tables(spark, sample_dir, output_dir):
     for _ in range(2):
         outcomes = loading.load_related_tables(spark, sample_dir, table_prefix="again_", output_dir=output_dir)

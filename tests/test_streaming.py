@@ -8,6 +8,8 @@ from pyspark.sql.types import StructType
 
 from rowtrail.operators.frames import aggregate
 from rowtrail.plans.expected import expected_sql
+from rowtrail.plans.recovery.rollback import rollback_true_state
+from rowtrail.plans.reports.counts import change_report
 from rowtrail.plans.streams import backfills
 from rowtrail.sources.output import OutputFolder
 from rowtrail.sources.tables import AUDIT_LOG, CHANGE_REQUESTS, CUSTOMERS, ORDER_ITEMS, ORDERS, SHOP_NAMES, STUDENTS_LOG
@@ -81,6 +83,17 @@ def test_unusable_entries_are_quarantined_once(spark, tmp_path, output_dir):
     assert "/table_name=ORDERS/change_day=2025-05-03/" in path
 
 
+def test_reports_and_recovery_open_only_the_days_they_need(spark, awkward_dir, output_dir):
+    backfills.stream_ingest_audit_log(spark, awkward_dir, output_dir=output_dir)
+    jobs, landed = (change_report, rollback_true_state), f"{output_dir},{awkward_dir}"
+    expected = [bag(job(spark, landed)) for job in jobs]
+    old_files = list(Path(output_dir).glob("audit_log/*/*/change_day=2025-03-*/*.parquet"))
+    for path in old_files:
+        path.write_text("deliberately not Parquet")
+    assert old_files
+    assert [bag(job(spark, landed)) for job in jobs] == expected
+
+
 def test_a_late_parent_clears_its_orphans_for_good(spark, tmp_path, output_dir):
     orphans = audit.OrphanInserts(OutputFolder(spark, output_dir), ORDER_ITEMS, ORDERS)
     item, order = (1, "ORDER_ITEMS", "9", "order_id=5, qty=1", "I", at(1)), (2, "ORDERS", "5", None, "I", at(99))
