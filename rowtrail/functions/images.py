@@ -28,7 +28,9 @@ def text_image(spec: TableSpec, prefix: str = "") -> Column:
 
 def first_field(image: str, field: Field) -> Column:
     """The field's first mention, up to the next comma. This reads what is left of a cut image."""
-    return parse_value(F.regexp_extract(image, f"(?:^|, ){field.name}=([^,]*)", 1), field.type)
+    mention = f"nullif(instr(concat(', ', {image}), ', {field.name}='), 0)"
+    text = F.expr(f"substring_index(substr({image}, {mention} + {len(field.name) + 1}), ',', 1)")
+    return parse_value(text, field.type)
 
 
 def last_field(image: str, field: Field) -> Column:

@@ -40,10 +40,9 @@ def parse_value(text: Column, data_type: DataType) -> Column:
     """The inverse of `print_value`. Empty or unreadable text gives null and never an error."""
     if isinstance(data_type, StringType):
         return F.nullif(text, F.lit(""))
-    for family, pattern in _READABLE.items():
-        if isinstance(data_type, family):
-            text = F.regexp_extract(text, pattern, 0)
-    return text.try_cast(data_type.simpleString())
+    value = text.try_cast(data_type.simpleString())
+    pattern = next((pattern for family, pattern in _READABLE.items() if isinstance(data_type, family)), None)
+    return F.when(text.rlike(pattern), value) if pattern else value
 
 
 def sql_literal(value: Column, data_type: DataType) -> Column:

@@ -22,7 +22,8 @@ from rowtrail.operators.sequence import first_after, number_rows, scan
 from rowtrail.operators.skew import HotKeys
 
 AUDIT_ORDER = ("change_time", "audit_id")
-ROW_KEY = ("table_name", "row_id")
+# The id comes first because sorts are fastest when their first key tells most rows apart.
+ROW_KEY = ("row_id", "table_name")
 IS_ROW_CHANGE = "operation_type IN ('I', 'U', 'D')"
 
 
@@ -97,10 +98,10 @@ def newest_entries(log: DataFrame) -> DataFrame:
 
     Repeats matter only to the count, so images are never shuffled just to remove them.
     """
-    key = ["table_name", "pk_value"]
+    key = ["pk_value", "table_name"]
     entries = log.where("pk_value IS NOT NULL")
     counts = aggregate(entries, key, n_entries="count(DISTINCT audit_id)")
-    return last_per_key(entries, key, AUDIT_ORDER).join(counts, key)
+    return last_per_key(entries, key, AUDIT_ORDER).join(counts, key).selectExpr("table_name", "* EXCEPT (table_name)")
 
 
 def compact(log: DataFrame, horizon: datetime) -> DataFrame:
@@ -123,7 +124,8 @@ def with_both_images(log: DataFrame, tables: Mapping[TableSpec, DataFrame]) -> D
     ordered = scan(union_all([delivered, stored]), ROW_KEY, ["is_stored", *AUDIT_ORDER], following, drop_copies=True)
     return ordered.where("NOT is_stored").selectExpr(
         "audit_id",
-        *ROW_KEY,
+        "table_name",
+        "row_id",
         "operation_type",
         "change_time",
         f"{old_image} AS before_image",
@@ -142,7 +144,7 @@ def disagreements(log: DataFrame, tables: Mapping[TableSpec, DataFrame]) -> Data
         END
     """
     compared = newest.join(stored_images(tables), list(ROW_KEY), "full")
-    return compared.selectExpr(*ROW_KEY, f"{finding} AS finding", "audit_id").where("finding IS NOT NULL")
+    return compared.selectExpr("table_name", "row_id", f"{finding} AS finding", "audit_id").where("finding IS NOT NULL")
 
 
 def value_as_of(

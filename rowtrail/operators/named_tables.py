@@ -26,8 +26,9 @@ class NamedTable:
 
     def create(self, location: str) -> None:
         """Register the table over the Parquet files at ``location``. It is an error if the name is taken."""
-        Files(self.spark, location).make_folder(location)
-        self.spark.catalog.createTable(self.name, location, "parquet", self.spec.schema)
+        files = Files(self.spark, location)
+        files.make_folder(location)
+        self.spark.catalog.createTable(self.name, files.absolute(location), "parquet", self.spec.schema)
 
     def drop(self, ignore_absent: bool = False) -> None:
         """Remove the name. A managed table of that name is refused, because its files would go with it."""

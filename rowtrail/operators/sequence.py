@@ -32,18 +32,21 @@ class Running:
     looks_back: bool
 
     def over(self, value: str, partition: Sequence[str], order: Sequence[str]) -> str:
+        """SQL for the window that computes it from ``value``, over rows or over block summaries."""
         ordering = ", ".join(column if self.looks_back else f"{column} DESC" for column in order)
         frame = "ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"
         window = f"OVER (PARTITION BY {', '.join(partition)} ORDER BY {ordering} {frame})"
         return f"coalesce(sum({value}) {window}, 0)" if self.adds else f"last({value}, true) {window}"
 
     def summary(self, order: Sequence[str]) -> str:
+        """SQL for the aggregate of what a whole block passes on to its neighbours."""
         if self.adds:
             return f"sum({self.value})"
         nearest = "max_by" if self.looks_back else "min_by"
         return f"{nearest}({self.value}, struct({', '.join(order)})) FILTER (WHERE ({self.value}) IS NOT NULL)"
 
     def combine(self, within: str, carried: str) -> str:
+        """SQL for the final value, from the part within the row's block and the part from other blocks."""
         return f"{within} + coalesce({carried}, 0)" if self.adds else f"coalesce({within}, {carried})"
 
 

@@ -54,7 +54,7 @@ def gap_percentiles(log: DataFrame, percentiles: Sequence[int], accuracy: int =
     """Per table, estimated percentiles of the seconds between a row's consecutive entries."""
     delivered = log.where(_HAS_KEY).select(*_KEY, *AUDIT_ORDER)
     previous = {"previous": last_before("change_time")}
-    ordered = scan(delivered, _KEY, AUDIT_ORDER, previous, drop_copies=True)
+    ordered = scan(delivered, ["pk_value", "table_name"], AUDIT_ORDER, previous, drop_copies=True)
     gaps = derive(ordered.where("previous IS NOT NULL"), gap="double(CAST(change_time - previous AS DECIMAL(20, 6)))")
     fractions = ", ".join(f"{percentile / 100}D" for percentile in percentiles)
     estimate = f"percentile_approx(gap, array({fractions}), {accuracy:d})"

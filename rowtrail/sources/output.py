@@ -1,9 +1,9 @@
 """A job's output folder, in which a stop at any moment leaves every table readable.
 
-Each write goes to a new subfolder, ``<table>/part=<number>-full`` or ``<table>/part=<number>-add-
-<label>``, and counts only once a ``_PUBLISHED`` marker has been put there. A table is its newest full
-part plus the parts added since. Nothing is overwritten or removed, so a job can replace a table
-that it is reading. One job at a time may write to a folder.
+Each write goes to a new folder of the table, ``part=<number>-full`` or ``part=<number>-add-<label>``,
+and counts only once a ``_PUBLISHED`` marker has been put there. A table is its newest full part plus
+the parts added since. Nothing is overwritten or removed, so a job can replace a table that it is
+reading. One job at a time may write to a folder.
 """
 
 from __future__ import annotations
