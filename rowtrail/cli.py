@@ -15,15 +15,23 @@ from typing import Any
 
 from rowtrail.plans import all_jobs
 from rowtrail.session import build_session
+from rowtrail.sources.files import Files
 
 
 def main(arguments: Sequence[str] | None = None) -> None:
     """Run the job that the arguments name, then show its first rows or write all of them."""
-    options = vars(build_parser().parse_args(arguments))
+    parser = build_parser()
+    options = vars(parser.parse_args(arguments))
     job, data_dir, result_dir, n_shown = (options.pop(name) for name in ("job", "data_dir", "result_dir", "show"))
     logging.basicConfig(format="%(levelname)s %(message)s")
     logging.getLogger("rowtrail").setLevel(logging.INFO)
-    result = job(build_session(), data_dir, **options)
+    spark = build_session()
+    if result_dir and Files(spark, result_dir).exists(result_dir):
+        parser.exit(1, f"rowtrail: error: {result_dir} exists already\n")
+    try:
+        result = job(spark, data_dir, **options)
+    except (FileNotFoundError, ValueError) as error:
+        parser.exit(1, f"rowtrail: error: {error}\n")
     if result_dir:
         result.write.parquet(result_dir)
     else:
@@ -35,7 +43,12 @@ def build_parser() -> argparse.ArgumentParser:
     commands = parser.add_subparsers(required=True, metavar="JOB")
     for name, job in sorted(all_jobs().items()):
         description = inspect.getdoc(job)
-        command = commands.add_parser(name, help=description.splitlines()[0], description=description)
+        command = commands.add_parser(
+            name,
+            help=description.splitlines()[0],
+            description=description.replace("`", ""),
+            formatter_class=argparse.RawDescriptionHelpFormatter,
+        )
         command.set_defaults(job=job)
         command.add_argument("data_dir", help="folders of exports or of earlier output, separated by commas")
         command.add_argument("--result-dir", help="write the returned rows to this new folder as Parquet")
@@ -60,7 +73,7 @@ def _option(parameter: inspect.Parameter) -> dict[str, Any]:
 
 def _scalar(kind: Callable[[str], Any], default: object) -> dict[str, Any]:
     parse, shape = {datetime: (_time, "TIME|now"), timedelta: (_seconds, "SECONDS")}.get(kind, (kind, None))
-    return {"type": parse, "metavar": shape, "help": f"default: {default}"}
+    return {"type": parse, "metavar": shape, "help": None if default is None else f"default: {default}"}
 
 
 def _time(text: str) -> datetime:

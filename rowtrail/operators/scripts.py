@@ -58,7 +58,7 @@ def select(
     escape the rest.
     """
     if not (_is_given(select_columns) and _is_given(tables) and sources):
-        raise RequestError("A select needs columns and tables")
+        raise RequestError("A select needs columns and at least one known table")
     condition = all_of(join_conditions, where_conditions, subquery_conditions)
     grouping = f"GROUP BY {group_by}" if _is_given(group_by) else ""
     statement = f"SELECT {select_columns}\nFROM {tables}\nWHERE {condition}\n{grouping}"

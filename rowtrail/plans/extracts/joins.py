@@ -22,25 +22,41 @@ from rowtrail.sources.tables import (
     STUDENTS_LOG,
 )
 
+LARGE_ORDERS = {
+    "select_columns": "o.order_id, o.comment_text, c.full_name AS customer_name, o.amount",
+    "tables": "shop_orders o, shop_customers c",
+    "join_conditions": "o.customer_id = c.customer_id",
+    "where_conditions": "o.amount > 1000 OR o.amount IS NULL",
+    "subquery_conditions": "  ",
+}
+
 
 def spec_select(
     spark: SparkSession,
     data_dir: str,
     *,
-    select_columns: str = "o.order_id, o.comment_text, c.full_name AS customer_name, o.amount",
-    tables: str = "shop_orders o, shop_customers c",
-    join_conditions: str | None = "o.customer_id = c.customer_id",
-    where_conditions: str | None = "o.amount > 1000 OR o.amount IS NULL",
-    subquery_conditions: str | None = "  ",
+    select_columns: str | None = None,
+    tables: str | None = None,
+    join_conditions: str | None = None,
+    where_conditions: str | None = None,
+    subquery_conditions: str | None = None,
     group_by: str | None = None,
 ) -> DataFrame:
     """Run an extract that is configured as SQL fragments over the shop and school tables and their logs.
 
-    By default it lists the large or unpriced orders with their customer's name.
+    Given no fragment at all, it lists the large or unpriced orders with their customer's name.
     """
-    fragments = (select_columns, tables, join_conditions, where_conditions, subquery_conditions, group_by)
-    sources = read_mentioned(spark, data_dir, (*SHOP, *SCHOOL, AUDIT_LOG, STUDENTS_LOG), fragments)
-    return scripts.select(sources, *fragments)
+    given = {
+        "select_columns": select_columns,
+        "tables": tables,
+        "join_conditions": join_conditions,
+        "where_conditions": where_conditions,
+        "subquery_conditions": subquery_conditions,
+        "group_by": group_by,
+    }
+    request = LARGE_ORDERS if all(fragment is None for fragment in given.values()) else given
+    sources = read_mentioned(spark, data_dir, (*SHOP, *SCHOOL, AUDIT_LOG, STUDENTS_LOG), request.values())
+    return scripts.select(sources, **request)
 
 
 def key_lookup(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -6,7 +6,7 @@ from datetime import datetime, timedelta
 import pytest
 
 from rowtrail import cli
-from rowtrail.sources.tables import AUDIT_LOG, LINE_ITEMS
+from rowtrail.sources.tables import AUDIT_LOG, LINE_ITEMS, STUDENTS
 from tests.support import at, bag
 
 
@@ -34,3 +34,16 @@ def test_requests_come_from_a_json_file(spark, exports, tmp_path, capsys):
     changes.write_text(json.dumps([{"query_type": "update", "id": 4, "val": 12.75}]))
     cli.main(["keyed_table_changes", exports({LINE_ITEMS: [(4, 1.0)]}), "--changes", str(changes)])
     assert "12.75" in capsys.readouterr().out
+
+
+def test_an_extract_inherits_nothing_from_the_default_one(spark, exports, output_dir):
+    options = ["--select-columns", "group_id, count(*) n", "--tables", "students", "--group-by", "group_id"]
+    cli.main(["spec_select", exports({STUDENTS: [(1, "a", 7), (2, "b", 7)]}), *options, "--result-dir", output_dir])
+    assert bag(spark.read.parquet(output_dir)) == bag([(7, 2)])
+
+
+def test_mistaken_folders_end_in_one_line_before_any_work(spark, tmp_path, capsys):
+    for options, message in (([], "No table audit_log"), (["--result-dir", str(tmp_path)], "exists already")):
+        with pytest.raises(SystemExit):
+            cli.main(["change_report", str(tmp_path), *options])
+        assert message in capsys.readouterr().err
