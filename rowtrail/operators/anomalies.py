@@ -88,7 +88,8 @@ def unusual_days(log: DataFrame) -> DataFrame:
         """CASE greatest(volume_score, hour_score, mix_score)
                WHEN volume_score THEN 'volume' WHEN hour_score THEN 'hours' ELSE 'mix' END AS reason""",
     )
-    return number_rows(days, [F.desc("score"), "user_name", "day"], "rank")
+    # Sums of doubles may come out differently in a retried task, so they are fixed before the sort.
+    return number_rows(materialize(days), [F.desc("score"), "user_name", "day"], "rank")
 
 
 def _volume_scores(cells: DataFrame) -> DataFrame:

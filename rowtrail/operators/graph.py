@@ -7,8 +7,7 @@ folder, and no loop has a limit on depth.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-from itertools import count
+from collections.abc import Iterator, Sequence
 
 from pyspark.sql import DataFrame
 
@@ -19,11 +18,7 @@ from rowtrail.sources.scratch import iterate, materialize, materialize_counting
 
 # Results of earlier passes are merged once there are this many, so plans stay small on deep graphs.
 _MAX_SEPARATE_PASSES = 16
-
-
-def both_ways(edges: DataFrame, scope: Sequence[str]) -> DataFrame:
-    """Each graph twice, as it is (``upward``) and reversed, so that one loop can walk both."""
-    return edges.selectExpr(*scope, "stack(2, true, child, parent, false, parent, child) AS (upward, child, parent)")
+_OPPOSITE = {"child": "parent", "parent": "child"}
 
 
 def spread_minimum(labels: DataFrame, edges: DataFrame, scope: Sequence[str], passed_on: str = "label") -> DataFrame:
@@ -54,67 +49,38 @@ def levels(edges: DataFrame, scope: Sequence[str]) -> DataFrame:
     """The ``level`` of each ``node`` that has a parent: one more than its highest parent's.
 
     Nodes without parents are at level 0 and are not listed. The level is null for a node that
-    reaches a cycle. Each pass drops the edges whose parent has none left, so passes get cheaper.
+    reaches a cycle. A node's level is the number of peelings that its edges last.
     """
-    remaining, n_edges = materialize_counting(edges)
-    hot, hot_children = (HotKeys.of(remaining, [*scope, side]) for side in ("parent", "child"))
-    waited = []
-    for level in count(1):
-        if len(waited) == _MAX_SEPARATE_PASSES:
-            waited = [materialize(aggregate(union_all(waited), [*scope, "node"], level="max(level)"))]
-        waited.append(remaining.selectExpr(*scope, "child AS node", f"{level} AS level"))
-        waiting = remaining.selectExpr(*scope, "child AS parent")
-        kept = skew_join(remaining, waiting.distinct() if hot_children else waiting, waiting.columns, "semi", hot)
-        remaining, n_kept = materialize_counting(kept)
-        if n_kept in (0, n_edges):
-            break
-        n_edges = n_kept
-    passes = union_all([*waited, remaining.selectExpr(*scope, "child AS node")])
-    return aggregate(passes, [*scope, "node"], level="if(every(level IS NOT NULL), max(level), NULL)")
+    node, lasted = [*scope, "node"], []
+    for level, (remaining, is_final) in enumerate(_peelings(edges, scope, ["parent"]), start=1):
+        if len(lasted) == _MAX_SEPARATE_PASSES:
+            lasted = [materialize(aggregate(union_all(lasted), node, level="max(level)"))]
+        lasted.append(remaining.selectExpr(*scope, "child AS node", f"int({'NULL' if is_final else level}) AS level"))
+    return aggregate(union_all(lasted), node, level="if(every(level IS NOT NULL), max(level), NULL)")
 
 
 def cycle_members(edges: DataFrame, scope: Sequence[str]) -> DataFrame:
     """Each ``node`` that reaches itself, with the smallest node of its strong component as ``cycle``.
 
-    Two nodes can share a component only if they agree on the smallest node above and the smallest
-    node below them, and where those two are the same node, its component is found. Edges between
-    nodes that disagree are dropped, and the rest is searched again.
+    Peeling both ends leaves a small core. In it, two nodes can share a component only if they agree on
+    the smallest node above and the smallest below them, and where those two are the same node, its
+    component is found. Edges between nodes that disagree are dropped, and the rest is searched again.
     """
-    edges, n_edges = materialize_counting(edges, "child != parent")
     found = [edges.where("child = parent").selectExpr(*scope, "child AS node", "child AS cycle")]
-    while n_edges:
-        marked = edges.where("child != parent")
-        arrows = both_ways(marked, scope)
-        own = arrows.selectExpr(*scope, "upward", "explode(array(child, parent)) AS node").distinct()
-        ends = aggregate(
-            spread_minimum(derive(own, label="node"), arrows, [*scope, "upward"]),
-            [*scope, "node"],
-            below="min(label) FILTER (WHERE upward)",
-            above="min(label) FILTER (WHERE NOT upward)",
-        )
+    undecided = edges.where("child != parent")
+    while True:
+        *_, (core, _) = _peelings(undecided, scope, ["parent", "child"])
+        if core.isEmpty():
+            return aggregate(union_all(found), [*scope, "node"], cycle="min(cycle)")
+        ends = _smallest_above_and_below(core, scope)
         members = ends.where("below = above AND node != above")
         found.append(members.selectExpr(*scope, "explode(array(node, above)) AS node", "above AS cycle"))
+        marked = core
         for side in ("child", "parent"):
             marks = ends.selectExpr(*scope, f"node AS {side}", f"struct(below, above) AS {side}_ends")
-            marked = skew_join(marked, marks, [*scope, side], hot=HotKeys.of(edges, [*scope, side]))
-        undecided = marked.where("child_ends = parent_ends AND child_ends.below != child_ends.above")
-        edges, n_edges = materialize_counting(undecided.select(*scope, "child", "parent"))
-    return aggregate(union_all(found), [*scope, "node"], cycle="min(cycle)")
-
-
-def levels_and_cycles(edges: DataFrame, scope: Sequence[str]) -> DataFrame:
-    """`levels` with the ``cycle`` of `cycle_members`; a node with neither merely depends on a cycle.
-
-    Peeling each graph from both ends first leaves only a small core to search for cycles.
-    """
-    arrows = both_ways(edges, scope).where("upward OR child != parent")
-    peeled = materialize(levels(arrows, [*scope, "upward"]))
-    core = edges
-    for side, direction in (("parent", "upward"), ("child", "NOT upward")):
-        stuck = peeled.where(f"{direction} AND level IS NULL").selectExpr(*scope, f"node AS {side}")
-        core = skew_join(core, stuck, [*scope, side], "semi", HotKeys.of(edges, [*scope, side]))
-    cycles = cycle_members(core.unionByName(edges.where("child = parent")), scope)
-    return peeled.where("upward").drop("upward").join(cycles, [*scope, "node"], "left")
+            marked = skew_join(marked, marks, [*scope, side], hot=HotKeys.of(core, [*scope, side]))
+        agreeing = marked.where("child_ends = parent_ends AND child_ends.below != child_ends.above")
+        undecided = agreeing.select(*scope, "child", "parent")
 
 
 def components(edges: DataFrame, scope: Sequence[str]) -> DataFrame:
@@ -156,21 +122,55 @@ def descendants(edges: DataFrame, family: str) -> DataFrame:
             "ancestor", "family", "seat DIV 64 AS word", "shiftleft(1L, int(seat % 64)) AS mask"
         )
     )
-    frontier = seats.selectExpr("ancestor AS node", "family", "word", "mask", "0 AS distance")
-    layers = [frontier]
-    for distance in count(1):
-        reached = fan_join(edges, frontier.withColumnRenamed("node", "parent"), ["parent"], hot)
-        offers = reached.selectExpr("child AS node", "family", "word", "mask AS offer")
-        unseen = "bit_or(offer) & ~nvl(bit_or(mask), 0L)"
-        news = aggregate(union_all([offers, *layers]), ["node", "family", "word"], mask=unseen).where("mask != 0")
-        frontier, n_reached = materialize_counting(derive(news, distance=str(distance)))
-        if not n_reached:
-            break
-        if len(layers) == _MAX_SEPARATE_PASSES:
-            layers = [materialize(union_all(layers))]
-        layers.append(frontier)
-    found = union_all(layers).where("distance > 0")
+
+    def widen(known: DataFrame) -> DataFrame:
+        reached = fan_join(edges, known.where("is_new").withColumnRenamed("node", "parent"), ["parent"], hot)
+        offers = reached.selectExpr("child AS node", "family", "word", "mask AS offer", "distance + 1 AS distance")
+        news = aggregate(
+            union_all([offers, known]),
+            ["node", "family", "word"],
+            mask="bit_or(offer) & ~nvl(bit_or(mask), 0L)",
+            distance="max(distance)",
+        )
+        return derive(known, is_new="false").unionByName(derive(news.where("mask != 0"), is_new="true"))
+
+    selves = seats.selectExpr("ancestor AS node", "family", "word", "mask", "0 AS distance", "true AS is_new")
+    found = iterate(widen(selves), widen, pending="is_new").where("distance > 0")
     words = aggregate(seats, ["family", "word"], seated="collect_list(struct(ancestor, mask))")
     return skew_join(found, words, ["family", "word"]).selectExpr(
         "explode(filter(seated, seat -> (seat.mask & mask) != 0).ancestor) AS ancestor", "node", "distance"
     )
+
+
+def _peelings(edges: DataFrame, scope: Sequence[str], ends: Sequence[str]) -> Iterator[tuple[DataFrame, bool]]:
+    """The edges, and what is left each time those that no edge continues at one of their ``ends`` are dropped.
+
+    Each comes with whether it is the last, which is so once nothing more can be dropped.
+    """
+    remaining, n_edges = materialize_counting(edges)
+    hot = {side: HotKeys.of(remaining, [*scope, side]) for side in _OPPOSITE}
+    while n_edges:
+        kept = remaining
+        for end in ends:
+            onward = remaining.selectExpr(*scope, f"{_OPPOSITE[end]} AS {end}")
+            onward = onward.distinct() if hot[_OPPOSITE[end]] else onward
+            kept = skew_join(kept, onward, [*scope, end], "semi", hot[end])
+        kept, n_kept = materialize_counting(kept)
+        if n_kept == n_edges:
+            break
+        yield remaining, False
+        remaining, n_edges = kept, n_kept
+    yield remaining, True
+
+
+def _smallest_above_and_below(edges: DataFrame, scope: Sequence[str]) -> DataFrame:
+    """Per ``node``, the smallest node that it reaches (``above``) and that reaches it (``below``), itself included."""
+    # The reversed graph is just another graph, so one loop walks both ways.
+    arrows = edges.selectExpr(*scope, "stack(2, true, child, parent, false, parent, child) AS (upward, child, parent)")
+    own = arrows.selectExpr(*scope, "upward", "child AS node", "child AS label").distinct()
+    return aggregate(
+        spread_minimum(own, arrows, [*scope, "upward"]),
+        [*scope, "node"],
+        below="min(label) FILTER (WHERE upward)",
+        above="min(label) FILTER (WHERE NOT upward)",
+    )

@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -17,9 +18,9 @@ from rowtrail.session import concurrently
 from rowtrail.sources.scratch import materialize
 
 # Sort keys of the objects in one script: parents first, then cycles, then what waits for cycles.
-CREATE_ORDER = ("is_procedure", "is_unordered", "is_blocked", "level", "object_name")
-DROP_ORDER = ("is_procedure", "is_unordered", "level", "object_name")
+_SCRIPT_ORDER = ("is_procedure", "is_unordered", "is_blocked", "level", "object_name")
 _TABLE = [*COMPARISON, "object_name"]
+_DEV_TABLE = ["dev", "object_name"]
 
 
 class Migration:
@@ -40,19 +41,13 @@ class Migration:
         return materialize(derive(explained, object_type="'TABLE'", reason="nvl(reason, 'dependency')"))
 
     def tables_to_create(self) -> DataFrame:
-        """The `closure` with each table's ``state``, ``level``, ``cycle`` and sort keys.
-
-        Levels and cycles belong to the development schema, so all its comparisons share them.
-        """
-
-        def places() -> DataFrame:
-            schemas = self.comparison.compared.select("dev").distinct()
-            edges = materialize(skew_join(self._edges.withColumnRenamed("owner", "dev"), schemas, ["dev"], "semi"))
-            return graph.levels_and_cycles(edges, ["dev"]).withColumnRenamed("node", "object_name")
-
-        tables, placed = concurrently(self._spark, self.closure, places)
+        """The `closure` with each table's ``state``, ``level``, ``cycle`` and sort keys."""
+        tables, levels, cycles = concurrently(
+            self._spark, self.closure, partial(self._in_dev, graph.levels), partial(self._in_dev, graph.cycle_members)
+        )
+        placed = derive(levels, is_unordered="level IS NULL").join(cycles, _DEV_TABLE, "left")
         described = derive(
-            skew_join(tables, derive(placed, is_unordered="level IS NULL"), ["dev", "object_name"], "left"),
+            skew_join(tables, placed, _DEV_TABLE, "left"),
             state="CASE WHEN cycle IS NOT NULL THEN 'cyclic' WHEN is_unordered THEN 'blocked' ELSE 'ordered' END",
             level="if(is_unordered, NULL, nvl(level, 0))",
             is_procedure="false",
@@ -63,13 +58,15 @@ class Migration:
 
     def cycles(self) -> DataFrame:
         """The tables to create that reach themselves, with their ``cycle`` and its ``cycle_size``."""
-        members = self.tables_to_create().where("cycle IS NOT NULL").select(*_TABLE, "cycle")
-        group = [*COMPARISON, "cycle"]
-        return skew_join(members, aggregate(members, group, cycle_size="count(*)"), group)
+        tables, members = concurrently(
+            self._spark, self.closure, lambda: materialize(self._in_dev(graph.cycle_members))
+        )
+        sized = skew_join(members, aggregate(members, ["dev", "cycle"], cycle_size="count(*)"), ["dev", "cycle"])
+        return materialize(skew_join(tables, sized, _DEV_TABLE))
 
-    def objects_to_drop(self, differences: DataFrame) -> DataFrame:
+    def objects_to_drop(self) -> DataFrame:
         """The obsolete objects with their ``ddl`` and sort keys that put children before parents."""
-        obsolete = differences.where("reason = 'obsolete'")
+        obsolete = self.comparison.one_sided.where("reason = 'obsolete'")
         tables = obsolete.where("object_type = 'TABLE'")
         reverse = self._edges.where("child != parent").selectExpr("owner AS prod", "parent AS child", "child AS parent")
         starting = fan_join(reverse, tables.selectExpr(*COMPARISON, "object_name AS child"), ["prod", "child"])
@@ -78,29 +75,32 @@ class Migration:
         heights = graph.levels(among, COMPARISON).selectExpr(
             *COMPARISON, "'TABLE' AS object_type", "node AS object_name", "level", "level IS NULL AS is_unordered"
         )
-        return derive(
+        described = derive(
             obsolete.join(heights, [*_TABLE, "object_type"], "left").withColumn("ddl", ddl.drop_object()),
             is_procedure="object_type = 'PROCEDURE'",
             is_unordered="is_unordered IS TRUE",
+            is_blocked="false",
         )
+        return materialize(described)
 
     def steps(self) -> DataFrame:
         """Every statement with its ``step``: tables to create, then procedures, then drops."""
-        differences = self.comparison.differences
-        tables, drops = concurrently(
-            self._spark,
-            lambda: table_statements(self.comparison, self.tables_to_create()),
-            lambda: self.objects_to_drop(differences),
-        )
-        procedures = derive(procedure_statements(self.comparison, differences), is_procedure="true")
-        creates = derive(union_all([tables, procedures]), action="'CREATE'")
+        tables, drops = concurrently(self._spark, self.tables_to_create, self.objects_to_drop)
+        procedures = derive(procedure_statements(self.comparison), is_procedure="true")
+        creates = derive(union_all([table_statements(self.comparison, tables), procedures]), action="'CREATE'")
         statements = derive(union_all([creates, derive(drops, action="'DROP'")]), in_cycle="cycle IS NOT NULL")
-        return in_script_order(statements, ["action", *CREATE_ORDER], "step")
+        return number_within(materialize(statements), COMPARISON, ["action", *_SCRIPT_ORDER], "step")
+
+    def _in_dev(self, algorithm: Callable[[DataFrame, Sequence[str]], DataFrame]) -> DataFrame:
+        """Run a graph algorithm once per development schema, for all its comparisons to share."""
+        schemas = self.comparison.compared.select("dev").distinct()
+        edges = skew_join(self._edges.withColumnRenamed("owner", "dev"), schemas, ["dev"], "semi")
+        return algorithm(edges, ["dev"]).withColumnRenamed("node", "object_name")
 
 
-def in_script_order(objects: DataFrame, order: Sequence[str], name: str) -> DataFrame:
-    """Number each comparison's objects from 1."""
-    return number_within(materialize(objects), COMPARISON, order, name)
+def with_positions(objects: DataFrame) -> DataFrame:
+    """Give each comparison's tables to create, or its objects to drop, their ``position`` from 1."""
+    return number_within(objects, COMPARISON, _SCRIPT_ORDER, "position")
 
 
 def table_statements(comparison: Comparison, tables: DataFrame) -> DataFrame:
@@ -130,10 +130,10 @@ def column_statements(comparison: Comparison) -> DataFrame:
     return wanted.withColumn("ddl", ddl.alter_column("difference", old_nullable="in_prod.nullable"))
 
 
-def procedure_statements(comparison: Comparison, differences: DataFrame) -> DataFrame:
+def procedure_statements(comparison: Comparison) -> DataFrame:
     """The missing procedures with the ``ddl`` that creates each in prod."""
-    missing = differences.where("object_type = 'PROCEDURE' AND reason = 'missing'")
-    texts = skew_join(missing, comparison.catalog.procedures.withColumnRenamed("owner", "dev"), ["dev", "object_name"])
+    missing = comparison.one_sided.where("object_type = 'PROCEDURE' AND reason = 'missing'")
+    texts = skew_join(missing, comparison.catalog.procedures.withColumnRenamed("owner", "dev"), _DEV_TABLE)
     return texts.withColumn("ddl", ddl.create_procedure("object_name", "source")).drop("source")
 
 

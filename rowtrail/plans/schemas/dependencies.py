@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from rowtrail.operators.migration import CREATE_ORDER, Migration, in_script_order
+from rowtrail.operators.migration import Migration, with_positions
 from rowtrail.plans.schemas.snapshot import read_catalog, read_comparison
 
 
@@ -22,7 +22,7 @@ def dependency_closure(spark: SparkSession, data_dir: str) -> DataFrame:
 def dependency_order(spark: SparkSession, data_dir: str) -> DataFrame:
     """Order each pair's tables to create: parents before children, then cycles, then tables blocked by a cycle."""
     comparison = read_comparison(spark, data_dir)
-    ordered = in_script_order(Migration(comparison).tables_to_create(), CREATE_ORDER, "position")
+    ordered = with_positions(Migration(comparison).tables_to_create())
     return comparison.for_pairs(ordered, "object_name AS table_name", "state", "level", "position")
 
 

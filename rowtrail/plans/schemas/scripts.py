@@ -54,15 +54,14 @@ def ddl_alter_table(spark: SparkSession, data_dir: str) -> DataFrame:
 def ddl_procedure_source(spark: SparkSession, data_dir: str) -> DataFrame:
     """Reassemble the source lines of each procedure that production lacks into one CREATE statement."""
     comparison = read_comparison(spark, data_dir)
-    statements = materialize(migration.procedure_statements(comparison, comparison.one_sided))
+    statements = materialize(migration.procedure_statements(comparison))
     return comparison.for_pairs(statements, "object_name", "ddl")
 
 
 def ddl_drop_objects(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write DROP for each object that only production has, with children before the tables they point to."""
     comparison = read_comparison(spark, data_dir)
-    drops = migration.Migration(comparison).objects_to_drop(comparison.one_sided)
-    ordered = migration.in_script_order(drops, migration.DROP_ORDER, "position")
+    ordered = migration.with_positions(migration.Migration(comparison).objects_to_drop())
     return comparison.for_pairs(ordered, "object_type", "object_name", "position", "ddl")
 
 

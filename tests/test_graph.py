@@ -58,7 +58,10 @@ def test_levels_and_cycles(any_spark):
             is_stuck = any(other in reach[other] for other in reach[node])
             cycle = min((other for other in reach[node] if node in reach[other]), default=None)
             expected.append((name, node, None if is_stuck else level(edges, node), cycle))
-    assert bag(graph.levels_and_cycles(as_edges(any_spark, GRAPHS), ["name"])) == bag(expected)
+    edges = as_edges(any_spark, GRAPHS)
+    assert bag(graph.levels(edges, ["name"])) == bag(row[:3] for row in expected)
+    cyclic = [(name, node, cycle) for name, node, _, cycle in expected if cycle is not None]
+    assert bag(graph.cycle_members(edges, ["name"])) == bag(cyclic)
 
 
 def test_breadth_first_search(any_spark):
