@@ -87,13 +87,12 @@ class Catalog:
         edges = self.foreign_keys().selectExpr(
             "struct(owner, table_name) AS child", "struct(r_owner AS owner, r_table_name AS table_name) AS parent"
         )
-        pairs = graph.descendants(edges, family="ancestor.owner")
         return aggregate(
-            pairs.selectExpr("ancestor.*", "node.owner AS dependent_owner", "distance"),
+            graph.descendant_counts(edges, family="owner").selectExpr("ancestor.*", "family", "distance", "n_nodes"),
             ["owner", "table_name"],
-            n_direct="count_if(distance = 1)",
-            n_total="count(*)",
-            n_schemas="count(DISTINCT dependent_owner)",
+            n_direct="sum(n_nodes) FILTER (WHERE distance = 1)",
+            n_total="sum(n_nodes)",
+            n_schemas="count(DISTINCT family)",
             max_distance="max(distance)",
         )
 

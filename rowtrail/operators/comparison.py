@@ -51,7 +51,9 @@ class Comparison:
         ``rows`` should be read from files.
         """
         rows = rows.selectExpr(*COMPARISON, *columns)
-        return fan_join(rows, self.pairs, COMPARISON).selectExpr("pair_id", *rows.columns[len(COMPARISON) :])
+        often_requested = HotKeys.of(self.pairs, COMPARISON, weight=_ROWS_PER_SCHEMA)
+        per_pair = fan_join(rows, self.pairs, COMPARISON, other_hot=often_requested)
+        return per_pair.selectExpr("pair_id", *rows.columns[len(COMPARISON) :])
 
     def side_by_side(self, rows: DataFrame, keys: Sequence[str], like: DataFrame | None = None) -> DataFrame:
         """The keys at which two schemas' catalog ``rows`` differ, their other columns as ``in_dev`` and ``in_prod``."""
@@ -76,6 +78,7 @@ class Comparison:
         changed = ""
         if with_structure:
             rows = union_all([rows, self._structures()])
+            # Equal digests of the two sides cancel out.
             measures["differs"] = "bool_or(is_dev AND NOT listed) AND (bit_xor(hash_a) != 0 OR bit_xor(hash_b) != 0)"
             changed = "WHEN differs THEN 'changed'"
         key = [*COMPARISON, "object_type", "object_name"]

@@ -107,16 +107,16 @@ def components(edges: DataFrame, scope: Sequence[str]) -> DataFrame:
     return iterate(links.distinct(), tighten, pending="moved").selectExpr(*scope, "high AS node", "low AS component")
 
 
-def descendants(edges: DataFrame, family: str) -> DataFrame:
-    """Each ``ancestor`` with every other ``node`` below it and their shortest ``distance``, in one graph.
+def descendant_counts(edges: DataFrame, family: str) -> DataFrame:
+    """Per ``ancestor``, the ``n_nodes`` of each ``family`` below it at each shortest ``distance``.
 
-    All ancestors are searched at once, 64 to a row as the bits of a mask (Then et al., "The More the
-    Merrier"). ``family`` is SQL over ``ancestor`` that groups those likely to share descendants.
-    The pairs exist only in the final projection, so aggregate them and do not store them.
+    There is one graph, whose nodes are structs; their member ``family`` groups those that are likely to
+    share descendants. All ancestors are searched at once, 64 to a row as the bits of a mask (Then et
+    al., "The More the Merrier"), and nodes with equal masks are counted before the masks are unpacked.
     """
     edges = materialize(edges.where("child != parent").distinct())
     hot = HotKeys.of(edges, ["parent"])
-    ancestors = derive(edges.selectExpr("parent AS ancestor").distinct(), family=family)
+    ancestors = derive(edges.selectExpr("parent AS ancestor").distinct(), family=f"ancestor.{family}")
     seats = materialize(
         number_within(ancestors, ["family"], ["ancestor"], "seat").selectExpr(
             "ancestor", "family", "seat DIV 64 AS word", "shiftleft(1L, int(seat % 64)) AS mask"
@@ -136,10 +136,16 @@ def descendants(edges: DataFrame, family: str) -> DataFrame:
 
     selves = seats.selectExpr("ancestor AS node", "family", "word", "mask", "0 AS distance", "true AS is_new")
     found = iterate(widen(selves), widen, pending="is_new").where("distance > 0")
+    alike = ["family", "word", "mask", "node_family", "distance"]
+    counts = aggregate(derive(found, node_family=f"node.{family}"), alike, n_nodes="count(*)")
     words = aggregate(seats, ["family", "word"], seated="collect_list(struct(ancestor, mask))")
-    return skew_join(found, words, ["family", "word"]).selectExpr(
-        "explode(filter(seated, seat -> (seat.mask & mask) != 0).ancestor) AS ancestor", "node", "distance"
+    unpacked = skew_join(counts, words, ["family", "word"], hot=HotKeys.of(found, ["family", "word"])).selectExpr(
+        "explode(filter(seated, seat -> (seat.mask & mask) != 0).ancestor) AS ancestor",
+        "node_family AS family",
+        "distance",
+        "n_nodes",
     )
+    return aggregate(unpacked, ["ancestor", "family", "distance"], n_nodes="sum(n_nodes)")
 
 
 def _peelings(edges: DataFrame, scope: Sequence[str], ends: Sequence[str]) -> Iterator[tuple[DataFrame, bool]]:

@@ -96,8 +96,8 @@ def run_script(
       for a generated key, ``pk_field``.
 
     Tables declared in ``specs`` get generated keys and defaults, and their required columns and
-    lengths are enforced. A failing request raises `RequestError`. Nothing is published here, so it
-    leaves no trace of the earlier ones either.
+    lengths are enforced; foreign keys are not. A failing request raises `RequestError`. Nothing is
+    published here, so it leaves no trace of the earlier ones either.
     """
     script = _Script(spark, tables, specs, now or datetime.now())
     outcomes = []

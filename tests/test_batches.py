@@ -2,12 +2,14 @@
 
 import json
 from datetime import datetime
+from functools import partial
 
 import pytest
 
 from rowtrail.functions.images import fields_by_layout
 from rowtrail.plans.changes import school, shop
 from rowtrail.plans.integrity import cascades, checks, counters
+from rowtrail.session import concurrently
 from rowtrail.sources.exports import read_table
 from rowtrail.sources.output import OutputFolder
 from rowtrail.sources.tables import (
@@ -72,10 +74,10 @@ def check_shop(spark, data_dir, output_dir):
     return receipts
 
 
-@pytest.mark.parametrize("data", ["sample_dir", "awkward_dir", "empty_dir"])
 @pytest.mark.parametrize("check", [check_school, check_shop])
-def test_interleaved_batch_equals_one_by_one(spark, request, check, data, output_dir):
-    check(spark, request.getfixturevalue(data), output_dir)
+def test_interleaved_batch_equals_one_by_one(spark, check, sample_dir, awkward_dir, empty_dir, output_dir):
+    folders = {"sample": sample_dir, "awkward": awkward_dir, "empty": empty_dir}
+    concurrently(spark, *(partial(check, spark, folder, f"{output_dir}/{name}") for name, folder in folders.items()))
 
 
 def test_school_requests_see_each_other(any_spark, exports, output_dir):

@@ -38,6 +38,7 @@ def test_amounts_print_as_plain_decimals(spark):
     assert evaluate(spark, map(Decimal, texts), MONEY, lambda x: print_value(x, MONEY)) == texts
 
 
+# The unreadable spellings are made up for the test.
 @pytest.mark.parametrize(
     ("data_type", "readable", "unreadable"),
     [

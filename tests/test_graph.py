@@ -50,6 +50,20 @@ def as_edges(spark, graphs):
     return materialize(spark.createDataFrame(rows, "name STRING, child INT, parent INT").coalesce(1))
 
 
+def assert_descendants_are_counted(spark, graphs):
+    sides = (f"struct(name, {side} AS id, {side} % 2 AS parity) AS {side}" for side in ("child", "parent"))
+    counts = graph.descendant_counts(as_edges(spark, graphs).selectExpr(*sides), family="parity")
+    expected = bag(
+        (name, ancestor, node % 2, steps)
+        for name, edges in graphs.items()
+        for node in {child for child, _ in edges}
+        for ancestor, steps in distances(edges, node).items()
+        if ancestor != node
+    )
+    found = counts.selectExpr("ancestor.name", "ancestor.id", "family", "distance", "n_nodes")
+    assert bag(found) == bag((*group, n_nodes) for group, n_nodes in expected.items())
+
+
 def test_levels_and_cycles(any_spark):
     expected = []
     for name, edges in GRAPHS.items():
@@ -74,8 +88,7 @@ def test_breadth_first_search(any_spark):
 def test_depth_has_no_limit(spark):
     edges = as_edges(spark, {"chain": path(*range(36))})
     assert bag(graph.levels(edges, ["name"]).drop("name")) == bag((node, 35 - node) for node in range(35))
-    pairs = graph.descendants(edges.drop("name").where("parent < 20"), family="ancestor % 2")
-    assert bag(pairs) == bag((top, node, top - node) for top in range(20) for node in range(top))
+    assert_descendants_are_counted(spark, {"chain": path(*range(20))})
 
 
 def test_components(any_spark):
@@ -88,17 +101,8 @@ def test_components(any_spark):
     assert bag(graph.components(as_edges(any_spark, graphs), ["name"])) == bag(expected)
 
 
-def test_descendants(any_spark):
-    sides = (f"struct(name, {side} AS id) AS {side}" for side in ("child", "parent"))
-    pairs = graph.descendants(as_edges(any_spark, GRAPHS).selectExpr(*sides), family="ancestor.name")
-    expected = [
-        (name, ancestor, node, steps)
-        for name, edges in GRAPHS.items()
-        for node in {child for child, _ in edges}
-        for ancestor, steps in distances(edges, node).items()
-        if ancestor != node
-    ]
-    assert bag(pairs.selectExpr("ancestor.*", "node.id", "distance")) == bag(expected)
+def test_descendant_counts(any_spark):
+    assert_descendants_are_counted(any_spark, GRAPHS)
 
 
 @pytest.mark.parametrize("threshold", [0.5, 0.8, 1.0])

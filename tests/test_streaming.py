@@ -72,6 +72,7 @@ def test_each_run_reports_only_what_is_new(spark, tmp_path, output_dir):
 
 def test_unusable_entries_are_quarantined_once(spark, tmp_path, output_dir):
     output = OutputFolder(spark, output_dir)
+    # These faulty entries are made up for the test.
     entries = [("orders", "1", "", "I"), ("ORDERS", "1", "", "M"), ("ORDERS", "x", "", "I"), ("ORDERS", "1", None, "I")]
     feed = [(n, *entry, at(n)) for n, entry in enumerate([*entries, ("ORDERS", "1", "", "I")])]
     log = audit.CleanLog(output, SHOP_NAMES)
@@ -88,6 +89,7 @@ def test_reports_and_recovery_open_only_the_days_they_need(spark, awkward_dir, o
     jobs, landed = (change_report, rollback_true_state), f"{output_dir},{awkward_dir}"
     expected = [bag(job(spark, landed)) for job in jobs]
     old_files = list(Path(output_dir).glob("audit_log/*/*/change_day=2025-03-*/*.parquet"))
+    # This damage is made up for the test: a job that opened one of these files would fail.
     for path in old_files:
         path.write_text("deliberately not Parquet")
     assert old_files
