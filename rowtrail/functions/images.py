@@ -26,13 +26,6 @@ def text_image(spec: TableSpec, prefix: str = "") -> Column:
     return F.concat_ws("", *pieces)
 
 
-def first_field(image: str, field: Field) -> Column:
-    """The field's first mention, up to the next comma. This reads what is left of a cut image."""
-    mention = f"nullif(instr(concat(', ', {image}), ', {field.name}='), 0)"
-    text = F.expr(f"substring_index(substr({image}, {mention} + {len(field.name) + 1}), ',', 1)")
-    return parse_value(text, field.type)
-
-
 def last_field(image: str, field: Field) -> Column:
     """The field's last mention, which free text earlier in the image cannot imitate."""
     label = f", {field.name}="
@@ -40,17 +33,21 @@ def last_field(image: str, field: Field) -> Column:
     return F.when(F.contains(image, F.lit(label)), parse_value(text, field.type))
 
 
-def fields_by_name(image: str, spec: TableSpec) -> list[Column]:
-    """Every value column by `first_field`: tolerant of damage, but a comma cuts a text short."""
-    return [first_field(image, field).alias(field.name) for field in spec.value_fields]
+def split_by_name(image: str, spec: TableSpec) -> Column:
+    """A struct with each field's first mention, up to the next comma: tolerant of damage, but it cuts texts."""
+    names = (field.name for field in spec.value_fields)
+    return F.struct(*(F.regexp_extract(image, f"(?:^|, ){name}=([^,]*)", 1).alias(name) for name in names))
+
+
+def split_by_layout(image: str, spec: TableSpec) -> Column:
+    """A struct with each field of an intact image, texts whole; all are empty if the image is damaged."""
+    groups = enumerate(spec.value_fields, start=1)
+    return F.struct(*(F.regexp_extract(image, _layout(spec), group).alias(field.name) for group, field in groups))
 
 
-def fields_by_layout(image: str, spec: TableSpec) -> list[Column]:
-    """Every value column of an intact image, with text whole; all null if the image is damaged."""
-    return [
-        parse_value(F.regexp_extract(image, _layout(spec), group), field.type).alias(field.name)
-        for group, field in enumerate(spec.value_fields, start=1)
-    ]
+def typed_fields(texts: str, spec: TableSpec) -> list[Column]:
+    """The value columns from a split image. Splitting in a step of its own searches each image only once."""
+    return [parse_value(F.col(f"{texts}.{field.name}"), field.type).alias(field.name) for field in spec.value_fields]
 
 
 def is_intact(image: str, spec: TableSpec) -> Column:

@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType
 
-from rowtrail.functions.images import fields_by_name, last_field, text_image
+from rowtrail.functions.images import last_field, split_by_name, text_image, typed_fields
 from rowtrail.functions.times import time_literal
 from rowtrail.functions.values import parse_value
 from rowtrail.model import TableSpec
@@ -87,10 +87,9 @@ def opening_entries(tables: Mapping[TableSpec, DataFrame], now: datetime) -> Dat
 
 def decode_entries(log: DataFrame, spec: TableSpec) -> DataFrame:
     """One table's entries, once each, with the key and the image as typed columns."""
-    entries = of_tables(log, [spec.name]).distinct()
-    return entries.select(
-        "audit_id", "operation_type", "change_time", row_id().alias(spec.key), *fields_by_name("changed_data", spec)
-    )
+    entries = of_tables(log, [spec.name]).distinct().withColumn("texts", split_by_name("changed_data", spec))
+    key = row_id().alias(spec.key)
+    return entries.select("audit_id", "operation_type", "change_time", key, *typed_fields("texts", spec))
 
 
 def newest_entries(log: DataFrame) -> DataFrame:

@@ -2,13 +2,13 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Callable, Iterable, Mapping, Sequence
 from datetime import datetime
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from rowtrail.functions.images import fields_by_layout, fields_by_name, is_intact
+from rowtrail.functions.images import is_intact, split_by_layout, split_by_name, typed_fields
 from rowtrail.model import Tables, TableSpec
 from rowtrail.operators.audit import AUDIT_ORDER, IS_ROW_CHANGE, ROW_KEY, keyed_entries, later_than, up_to
 from rowtrail.operators.frames import aggregate, first_per_key, last_per_key, pack_tables, stack_tables, unpack_tables
@@ -22,9 +22,9 @@ def rebuild_from_log(log: DataFrame, specs: Sequence[TableSpec], at: datetime) -
     avoids that. All tables share one pass over the log, and only surviving entries are decoded.
     """
     newest = last_per_key(keyed_entries(up_to(log, at), specs), ROW_KEY, AUDIT_ORDER)
-    live = newest.where("operation_type != 'D'")
-    decoded = (_decoded(spec, fields_by_name).alias(spec.name) for spec in specs)
-    return unpack_tables(materialize(live.select(*ROW_KEY, *decoded)), specs)
+    live = _with_logged_rows(newest.where("operation_type != 'D'"), specs, split_by_name)
+    packed = live.selectExpr(*ROW_KEY, *(f"logged_{spec.name} AS {spec.name}" for spec in specs))
+    return unpack_tables(materialize(packed), specs)
 
 
 def recover_true_rows(log: DataFrame, tables: Mapping[TableSpec, DataFrame], at: datetime) -> Tables:
@@ -34,21 +34,23 @@ def recover_true_rows(log: DataFrame, tables: Mapping[TableSpec, DataFrame], at:
     unreadable). A row without such an entry has not changed since ('table').
     """
     recent = keyed_entries(later_than(log, at).where(IS_ROW_CHANGE), tables)
-    joined = first_per_key(recent, ROW_KEY, AUDIT_ORDER).join(pack_tables(tables), list(ROW_KEY), "full")
-    present, unchanged = joined.where("operation_type IS DISTINCT FROM 'I'"), F.isnull("operation_type")
     readable = F.coalesce(*(F.when(_belongs_to(spec), is_intact("changed_data", spec)) for spec in tables))
-    origin = F.when(unchanged, "table").when(readable, "log").otherwise("damaged").alias("origin")
-    rows = {
-        spec.name: F.when(unchanged, F.col(spec.name)).otherwise(_decoded(spec, fields_by_layout)) for spec in tables
-    }
-    return unpack_tables(materialize(present.withColumns(rows).select(*ROW_KEY, origin, *rows)), tables, "origin")
+    earliest = _with_logged_rows(first_per_key(recent, ROW_KEY, AUDIT_ORDER), tables, split_by_layout)
+    joined = earliest.withColumn("readable", readable).join(pack_tables(tables), list(ROW_KEY), "full")
+    packed = joined.where("operation_type IS DISTINCT FROM 'I'").selectExpr(
+        *ROW_KEY,
+        "CASE WHEN operation_type IS NULL THEN 'table' WHEN readable THEN 'log' ELSE 'damaged' END AS origin",
+        *(f"nvl(logged_{spec.name}, {spec.name}) AS {spec.name}" for spec in tables),
+    )
+    return unpack_tables(materialize(packed), tables, "origin")
 
 
 def deleted_rows(log: DataFrame, table: DataFrame, spec: TableSpec) -> DataFrame:
     """The rows that the table lacks and whose newest entry is a delete, with the time ``deleted_at``."""
     newest = last_per_key(keyed_entries(log, [spec]), ROW_KEY, AUDIT_ORDER).where("operation_type = 'D'")
     gone = newest.withColumnRenamed("row_id", spec.key).join(table, spec.key, "anti")
-    return gone.select(spec.key, *fields_by_layout("changed_data", spec), F.expr("change_time AS deleted_at"))
+    split = gone.withColumn("texts", split_by_layout("changed_data", spec))
+    return split.select(spec.key, *typed_fields("texts", spec), F.expr("change_time AS deleted_at"))
 
 
 def rollback_effects(stored: Mapping[TableSpec, DataFrame], restored: Mapping[TableSpec, DataFrame]) -> DataFrame:
@@ -69,6 +71,13 @@ def _belongs_to(spec: TableSpec) -> Column:
     return F.expr(f"table_name = '{spec.name}'")
 
 
-def _decoded(spec: TableSpec, fields: Callable[[str, TableSpec], list[Column]]) -> Column:
-    """The entry's image as a struct if it is one of this table's, or else null."""
-    return F.when(_belongs_to(spec), F.struct(*fields("changed_data", spec)))
+def _with_logged_rows(
+    entries: DataFrame, specs: Iterable[TableSpec], split: Callable[[str, TableSpec], Column]
+) -> DataFrame:
+    """Add a struct ``logged_<table>`` per table: the decoded image for its entries, and null for the others."""
+    texts, rows = {}, {}
+    for spec in specs:
+        name = f"logged_{spec.name}"
+        texts[name] = F.when(_belongs_to(spec), split("changed_data", spec))
+        rows[name] = F.when(_belongs_to(spec), F.struct(*typed_fields(name, spec)))
+    return entries.withColumns(texts).withColumns(rows)

@@ -6,7 +6,6 @@ from functools import partial
 
 import pytest
 
-from rowtrail.functions.images import fields_by_layout
 from rowtrail.plans.changes import school, shop
 from rowtrail.plans.integrity import cascades, checks, counters
 from rowtrail.session import concurrently
@@ -117,7 +116,7 @@ def test_shop_requests_see_each_other(any_spark, exports, output_dir):
     receipts = check_shop(any_spark, exports({CHANGE_REQUESTS: feed}), output_dir)
     assert outcomes(receipts) == ["no_customer", *["applied"] * 3, "has_items", "has_orders", *["applied"] * 3]
     last_entry = read_table(any_spark, output_dir, AUDIT_LOG).where("audit_id = 6")
-    assert bag(last_entry.select(*fields_by_layout("changed_data", CUSTOMERS))) == bag([("New, Customer", None, at(2))])
+    assert last_entry.first().changed_data == f"full_name=New, Customer, status_code=, created_at={at(2)}"
 
 
 def test_new_students_get_keys_log_entries_and_counters_once(spark, exports, output_dir):

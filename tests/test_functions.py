@@ -63,7 +63,8 @@ def test_times_are_cut_towards_the_past_in_any_zone(spark):
 def test_a_text_image_loses_only_fractions_of_seconds_and_empty_texts(spark, rows):
     encoded = spark.createDataFrame(rows, ORDERS.schema).select("order_id", images.text_image(ORDERS).alias("image"))
     expected = [(*row[:2], row[2] and row[2].replace(microsecond=0), row[3] or None, row[4]) for row in rows]
-    assert bag(encoded.select("order_id", *images.fields_by_layout("image", ORDERS))) == bag(expected)
+    split = encoded.withColumn("texts", images.split_by_layout("image", ORDERS))
+    assert bag(split.select("order_id", *images.typed_fields("texts", ORDERS))) == bag(expected)
 
 
 @settings(max_examples=5, deadline=None, database=None, derandomize=True)
