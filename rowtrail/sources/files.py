@@ -34,14 +34,20 @@ class Files:
         if not self._system.rename(self._path(source), self._path(target)):
             raise OSError(f"Could not move {source} to {target}")
 
-    def write_text(self, path: str, text: str) -> None:
-        """Create a small UTF-8 file that holds exactly ``text``; an existing file is an error."""
+    def write_bytes(self, path: str, content: bytes) -> None:
+        """Create a small file that holds exactly ``content``; an existing file is an error."""
         with closing(self._system.create(self._path(path), False)) as stream:
-            stream.write(bytearray(text.encode()))
+            stream.write(bytearray(content))
 
-    def read_text(self, path: str) -> str:
+    def read_bytes(self, path: str) -> bytes:
         with closing(self._system.open(self._path(path))) as stream:
-            return bytes(stream.readAllBytes()).decode()
+            return bytes(stream.readAllBytes())
+
+    def write_text(self, path: str, text: str) -> None:
+        self.write_bytes(path, text.encode())
+
+    def read_text(self, path: str) -> str:
+        return self.read_bytes(path).decode()
 
     def remove(self, path: str) -> None:
         self._system.delete(self._path(path), True)
