@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Iterable, Mapping, Sequence
 from functools import reduce
 
@@ -16,6 +17,11 @@ def one_row(spark: SparkSession) -> DataFrame:
     return spark.range(0, 1, numPartitions=1).drop("id")
 
 
+def unused_name() -> str:
+    """A name for a working column that no input has."""
+    return f"column_{uuid.uuid4().hex}"
+
+
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:
     """All rows of all frames, matched by column name; a column that a frame lacks is null there."""
     return reduce(lambda left, right: left.unionByName(right, allowMissingColumns=True), frames)

@@ -80,7 +80,7 @@ def scan(
     count once. Pass ``hot`` if it is known already or can be measured on something cheaper than ``rows``.
     """
     hot = HotKeys.of(rows, keys) if hot is None else hot
-    ordinary = rows.where(f"NOT {hot.condition(keys)}") if hot else rows
+    ordinary, heavy = hot.split(rows, keys)
     if drop_copies:
         place = f"struct({', '.join(order)})"
         # Looking the same way as the first pass saves a sort.
@@ -91,8 +91,7 @@ def scan(
         ordinary = _within(ordinary, keys, order, measures)
     if not hot:
         return ordinary
-    heavy = rows.where(hot.condition(keys))
-    n_blocks = pieces(rows.sparkSession, sum(hot.sizes.values()))
+    n_blocks = pieces(rows.sparkSession, hot.n_rows)
     in_blocks = _scan_in_blocks(heavy.distinct() if drop_copies else heavy, n_blocks, keys, order, passes)
     return ordinary.unionByName(in_blocks)
 
@@ -135,8 +134,10 @@ def _scan_in_blocks(
     for measures in passes:
         summaries = aggregate(summarised, run, **{name: how.summary(order) for name, how in measures.items()})
         from_other_blocks = ", ".join(f"{how.over(name, keys, ['_block'])} AS {name}" for name, how in measures.items())
-        # There are at most MAX_PIECES + MAX_HOT_KEYS runs, whatever the size of the data.
-        carried = F.broadcast(summaries.selectExpr(run_id, f"struct({from_other_blocks}) AS _carried"))
+        is_cut = f"count(*) OVER (PARTITION BY {', '.join(keys)}) > 1 AS _is_cut"
+        carries = summaries.selectExpr(run_id, f"struct({from_other_blocks}) AS _carried", is_cut)
+        # Only a block's first and last key can be cut, so this has at most 2 * MAX_PIECES rows.
+        carried = F.broadcast(carries.where("_is_cut").drop("_is_cut"))
         joined = _within(rows, run, order, measures).selectExpr("*", run_id).join(carried, "_run", "left")
         combined = {name: how.combine(name, f"_carried.{name}") for name, how in measures.items()}
         rows = summarised = derive(joined, **combined).drop("_run", "_carried")

@@ -14,53 +14,71 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rowtrail.operators.frames import aggregate, derive
+from rowtrail.sources.scratch import Intermediate
 
 HOT_KEY_SETTING = "spark.rowtrail.hotKeyRows"
 DEFAULT_HOT_KEY_ROWS = 50_000
-MAX_HOT_KEYS = 2_000
+MAX_BROADCAST_KEYS = 1_000_000
 MAX_PIECES = 65_536
 _SAMPLED_PER_HOT_KEY = 100
 _BYTES_PER_ROW = 10
 # Salts land on tasks by hash, so it takes several per task to load them evenly.
 _SALTS_PER_PIECE = 4
+_PIECES_PER_THRESHOLD = 4
+# Unlike a random number, this is the same when a task is retried. The partition spreads exact copies.
+_ROW_HASH = "xxhash64(spark_partition_id(), *)"
 
 
 @dataclass(frozen=True)
 class HotKeys:
-    """Estimated row counts of the heaviest keys, by the 64-bit hash of the key.
+    """All keys above the hot-key threshold: ``sizes`` has the 64-bit ``hash`` and estimated ``n_rows`` of each.
 
-    Any key that is not listed is below the hot-key threshold or holds less than one row in
-    `MAX_HOT_KEYS`. The estimates only steer how work is spread and never change a result.
+    The estimates only steer how work is spread and never change a result.
     """
 
-    sizes: dict[int, int]
+    sizes: DataFrame | None = None
+    n_keys: int = 0
+    n_rows: int = 0
 
     @classmethod
     def of(cls, rows: DataFrame, keys: Sequence[str], weight: int = 1) -> HotKeys:
         """Sample the key columns of ``rows``, which should be cheap to scan. Each row counts ``weight`` times."""
         threshold = hot_key_rows(rows.sparkSession) / weight
-        if _estimated_bytes(rows) <= threshold * _BYTES_PER_ROW:
-            return cls({})
+        if estimated_bytes(rows) <= threshold * _BYTES_PER_ROW:
+            return cls()
         fraction = min(1.0, _SAMPLED_PER_HOT_KEY / threshold)
-        sample = rows.selectExpr(f"{_key_hash(keys)} AS key").sample(fraction, seed=0)
-        counts = aggregate(sample, ["key"], n="count(*)").where(f"n > {threshold * fraction}")
-        heaviest = counts.orderBy(F.desc("n")).limit(MAX_HOT_KEYS).collect()
-        return cls({key: math.ceil(n * weight / fraction) for key, n in heaviest})
+        sample = rows.selectExpr(f"{_key_hash(keys)} AS hash").sample(fraction, seed=0)
+        counts = aggregate(sample, ["hash"], n="count(*)").where(f"n > {threshold * fraction}")
+        sizes = counts.selectExpr("hash", f"ceil(n * {weight / fraction}D) AS n_rows")
+        written = Intermediate(sizes, n_keys="count(*)", n_rows="sum(n_rows)")
+        if written.totals["n_keys"]:
+            return cls(written.rows, **written.totals)
+        written.discard()
+        return cls()
 
     def __bool__(self) -> bool:
-        return bool(self.sizes)
-
-    def condition(self, keys: Sequence[str]) -> str:
-        """SQL that is true for the rows of a hot key."""
-        return _hash_in(keys, list(self.sizes))
-
-    def salts(self, spark: SparkSession, keys: Sequence[str]) -> str:
-        """SQL for the number of salts of a row's key: a power of two, 1 unless the key is hot."""
-        by_salts: dict[int, list[int]] = {}
-        for key, size in self.sizes.items():
-            by_salts.setdefault(1 << (_SALTS_PER_PIECE * pieces(spark, size) - 1).bit_length(), []).append(key)
-        cases = " ".join(f"WHEN {_hash_in(keys, hashes)} THEN {n}" for n, hashes in by_salts.items())
-        return f"CASE {cases} ELSE 1 END"
+        return self.n_keys > 0
+
+    def split(self, rows: DataFrame, keys: Sequence[str]) -> tuple[DataFrame, DataFrame]:
+        """The rows of ordinary keys, and those of hot ones."""
+        if not self:
+            return rows, rows.limit(0)
+        sized = self.with_sizes(rows, keys)
+        return tuple(sized.where(f"_hot_rows IS {state}").drop("_hot_rows") for state in ("NULL", "NOT NULL"))
+
+    def with_sizes(self, rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+        """Add ``_hot_rows``: the size of the row's key if it is hot, else null.
+
+        At most `MAX_BROADCAST_KEYS` sizes, the largest, are broadcast. Any further key holds too small
+        a share of the rows to overload a task, so those are looked up by a plain join.
+        """
+        if self.n_keys <= MAX_BROADCAST_KEYS:
+            return _look_up(rows, _key_hash(keys), F.broadcast(self.sizes), "_hot_rows")
+        is_large = f"n_rows > {self.n_rows / MAX_BROADCAST_KEYS}"
+        rows = _look_up(rows, _key_hash(keys), F.broadcast(self.sizes.where(is_large)), "_large")
+        scattered_if_known = f"if(_large IS NULL, {_key_hash(keys)}, {_ROW_HASH})"
+        rows = _look_up(rows, scattered_if_known, self.sizes.where(f"NOT {is_large}"), "_hot_rows")
+        return derive(rows, _hot_rows="nvl(_large, _hot_rows)").drop("_large")
 
 
 def hot_key_rows(spark: SparkSession) -> int:
@@ -70,7 +88,17 @@ def hot_key_rows(spark: SparkSession) -> int:
 
 def pieces(spark: SparkSession, n_rows: int) -> int:
     """Among how many tasks to share that many hot rows: at least two, at most one per shuffle partition."""
-    return max(2, min(math.ceil(4 * n_rows / hot_key_rows(spark)), _shuffle_partitions(spark), MAX_PIECES))
+    wanted = math.ceil(_PIECES_PER_THRESHOLD * n_rows / hot_key_rows(spark))
+    return max(2, min(wanted, shuffle_partitions(spark), MAX_PIECES))
+
+
+def shuffle_partitions(spark: SparkSession) -> int:
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
+def estimated_bytes(rows: DataFrame) -> int:
+    """The optimizer's size estimate, which takes no job to get."""
+    return int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
 
 
 def skew_join(
@@ -98,7 +126,7 @@ def fan_join(
     keys = [*on, *salt, *other_salt]
     if other_salt:
         # Even if Spark broadcasts ``other``, the few rows that each meet many of it must be spread out.
-        rows = rows.repartition(_shuffle_partitions(rows.sparkSession), *keys)
+        rows = rows.repartition(shuffle_partitions(rows.sparkSession), *keys)
     return rows.join(other, keys).drop(*salt, *other_salt)
 
 
@@ -114,26 +142,19 @@ def _salted(
     """``rows`` with one salt each, ``other`` with all salts of its key, and the added join columns."""
     if not hot:
         return rows, other, []
-    n_salts = hot.salts(rows.sparkSession, on)
-    # Unlike a random salt, this is the same when a task is retried. The partition spreads exact copies.
-    salted = derive(rows, **{salt: f"int(pmod(xxhash64(spark_partition_id(), *), {n_salts}))"})
+    spark = rows.sparkSession
+    wanted = f"ceil({_PIECES_PER_THRESHOLD} * _hot_rows / {hot_key_rows(spark)})"
+    n_salts = f"nvl2(_hot_rows, {_SALTS_PER_PIECE} * int(least({wanted}, {pieces(spark, hot.n_rows)})), 1)"
+    salted = derive(hot.with_sizes(rows, on), **{salt: f"int(pmod({_ROW_HASH}, {n_salts}))"})
     key_types = dict(rows.dtypes)
     hashed_alike = derive(other, **{key: f"CAST({key} AS {key_types[key]})" for key in on})
-    return salted, hashed_alike.selectExpr("*", f"explode(sequence(0, {n_salts} - 1)) AS {salt}"), [salt]
-
-
-def _estimated_bytes(rows: DataFrame) -> int:
-    """The optimizer's size estimate, which takes no job to get."""
-    return int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
+    repeated = hot.with_sizes(hashed_alike, on).selectExpr("*", f"explode(sequence(0, {n_salts} - 1)) AS {salt}")
+    return salted.drop("_hot_rows"), repeated.drop("_hot_rows"), [salt]
 
 
-def _shuffle_partitions(spark: SparkSession) -> int:
-    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+def _look_up(rows: DataFrame, key_hash: str, sizes: DataFrame, name: str) -> DataFrame:
+    return derive(rows, _hash=key_hash).join(sizes.toDF("_hash", name), "_hash", "left").drop("_hash")
 
 
 def _key_hash(keys: Sequence[str]) -> str:
     return f"xxhash64({', '.join(keys)})"
-
-
-def _hash_in(keys: Sequence[str], hashes: Sequence[int]) -> str:
-    return f"{_key_hash(keys)} IN ({', '.join(f'{value}L' for value in hashes)})"

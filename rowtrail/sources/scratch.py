@@ -38,13 +38,13 @@ def fresh_path(spark: SparkSession, purpose: str) -> str:
 
 def materialize(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` once and return them as a scan of files that last until Spark exits."""
-    return _Intermediate(rows).rows
+    return Intermediate(rows).rows
 
 
 def materialize_counting(rows: DataFrame, condition: str = "true") -> tuple[DataFrame, int]:
     """Like `materialize`, and count the rows that meet ``condition`` while they are written."""
-    written = _Intermediate(rows, condition)
-    return written.rows, written.count
+    written = Intermediate(rows, n=f"count_if({condition})")
+    return written.rows, written.totals["n"]
 
 
 def iterate(state: DataFrame, step: Callable[[DataFrame], DataFrame], pending: str) -> DataFrame:
@@ -52,30 +52,32 @@ def iterate(state: DataFrame, step: Callable[[DataFrame], DataFrame], pending: s
 
     There is no limit on the number of passes. Each state is removed once the next is written.
     """
-    current = _Intermediate(state, pending)
-    while current.count:
-        previous, current = current, _Intermediate(step(current.rows), pending)
-        previous.discard()
+    current = Intermediate(state, n=f"count_if({pending})")
+    while current.totals["n"]:
+        current = Intermediate(step(current.rows), replaces=current, n=f"count_if({pending})")
     return current.rows
 
 
-class _Intermediate:
-    """Rows written to a folder that this object made, and that it alone may remove."""
+class Intermediate:
+    """Rows written to a folder that this object made, and that it alone may remove.
 
-    def __init__(self, rows: DataFrame, counted: str | None = None):
+    ``totals`` holds the named SQL aggregates, computed during the write. The table that this one
+    ``replaces`` is discarded afterwards, so nothing may read it any more.
+    """
+
+    def __init__(self, rows: DataFrame, replaces: Intermediate | None = None, **totals: str):
         spark = rows.sparkSession
         self._path = fresh_path(spark, "scratch")
         self._files = Files(spark, self._path)
-        self._observation = Observation()
-        if counted:
-            rows = rows.observe(self._observation, F.expr(f"count_if({counted}) AS n"))
+        observation = Observation()
+        if totals:
+            rows = rows.observe(observation, *(F.expr(f"{total} AS {name}") for name, total in totals.items()))
         rows.write.parquet(self._path)
         self._files.remove_on_exit(self._path)
         self.rows = spark.read.schema(rows.schema).parquet(self._path)
-
-    @property
-    def count(self) -> int:
-        return self._observation.get["n"]
+        self.totals = observation.get if totals else {}
+        if replaces:
+            replaces.discard()
 
     def discard(self) -> None:
         self._files.remove(self._path)

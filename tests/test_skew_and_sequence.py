@@ -3,7 +3,8 @@
 import pytest
 from pyspark.sql import functions as F
 
-from rowtrail.operators.frames import derive
+from rowtrail.operators import skew
+from rowtrail.operators.frames import aggregate, derive
 from rowtrail.operators.sequence import fill_keys, first_after, last_before, number_rows, scan, total_before
 from rowtrail.operators.skew import HotKeys, fan_join, flag_members, skew_join
 from tests.support import bag
@@ -81,11 +82,23 @@ def test_membership_flag_is_never_null(small):
 
 
 def test_only_the_hot_key_is_found(skewed):
-    (size,) = HotKeys.of(skewed, ["key"]).sizes.values()
-    assert size == pytest.approx(N_ROWS / 3, rel=0.3)
+    hot = HotKeys.of(skewed, ["key"])
+    assert (hot.n_keys, hot.n_rows) == (1, pytest.approx(N_ROWS / 3, rel=0.3))
     assert not HotKeys.of(skewed, ["id"])
 
 
+@pytest.mark.parametrize("broadcast_keys", [skew.MAX_BROADCAST_KEYS, 100])
+@pytest.mark.parametrize("any_spark", ["split keys"], indirect=True)
+def test_thousands_of_hot_keys_are_all_split(any_spark, skewed, monkeypatch, broadcast_keys):
+    monkeypatch.setattr(skew, "MAX_BROADCAST_KEYS", broadcast_keys)
+    rows = derive(skewed, key="key % 2500")
+    joined = derive(skew_join(rows, rows.groupBy("key").count(), ["key"]), task="spark_partition_id()")
+    spread = aggregate(joined, ["key"], n_tasks="count(DISTINCT task)", is_whole="count(*) = max(count)")
+    assert spread.where("n_tasks > 1 AND is_whole").count() == 2500
+    numbered = scan(rows, ["key"], ["id"], {"n": total_before("1")})
+    assert derive(numbered, m="row_number() OVER (PARTITION BY key ORDER BY id)").where("m != n + 1").isEmpty()
+
+
 def test_scan_spreads_a_hot_key(skewed):
     scanned = scan(skewed, ["key"], ["time", "id"], {"n": total_before("1")})
     assert largest_share(scanned.where("n >= 0")) < 0.3
