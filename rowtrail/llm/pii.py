@@ -14,6 +14,8 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from rowtrail.operators.frames import unused_name
+
 SPANS_TYPE = "array<struct<kind:string,start:int,end:int,score:double>>"
 CONTEXT_CHARS = 40
 CUE_BONUS = 0.35
@@ -165,19 +167,23 @@ def find_personal_data(
 
 
 def mask_personal_data(
-    docs: DataFrame, recognizers: Sequence[Recognizer] = RECOGNIZERS, min_score: float = MIN_SCORE
+    docs: DataFrame,
+    recognizers: Sequence[Recognizer] = RECOGNIZERS,
+    min_score: float = MIN_SCORE,
+    length_column: str | None = None,
 ) -> DataFrame:
     """Replace each span of `find_personal_data` in ``text`` by its kind, as in ``[EMAIL]``.
 
-    Overlapping spans become one mark, that of the first. Every row stays, a null text stays null,
-    and no column is added.
+    Overlapping spans become one mark, that of the first. Every row stays, a null text stays null, and no
+    column is added. In the rows that change, ``length_column`` is set to the new number of code points.
     """
-    text = F.col("text").cast("string")
+    text, masked = F.col("text").cast("string"), unused_name()
     marks = F.create_map(*(F.lit(side) for each in recognizers for side in (each.kind, f"[{each.kind.upper()}]")))
-    spans = _spans(recognizers, min_score)
-    return docs.withColumn(
-        "text", _let(spans, lambda found: F.when(F.size(found) > 0, _masked(text, found, marks)).otherwise(text))
-    )
+    if_any = _let(_spans(recognizers, min_score), lambda spans: F.when(F.size(spans) > 0, _masked(text, spans, marks)))
+    updates = {"text": F.coalesce(masked, text)}
+    if length_column:
+        updates[length_column] = F.coalesce(F.length(masked), length_column)
+    return docs.withColumn(masked, if_any).withColumns(updates).drop(masked)
 
 
 def _spans(recognizers: Sequence[Recognizer], min_score: float) -> Column:

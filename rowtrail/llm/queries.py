@@ -10,12 +10,23 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rowtrail.llm.bpe import BytePairCodec, parse_ranks
+from rowtrail.llm.chat import digest_conversations, format_conversations
+from rowtrail.llm.decontamination import LeakRule, find_leaks
+from rowtrail.llm.licences import train_licence_scanner
+from rowtrail.llm.minhash import MinHash
+from rowtrail.llm.near_duplicates import near_duplicate_groups
 from rowtrail.llm.pii import BASE_RECOGNIZERS, find_personal_data
 from rowtrail.llm.quality import compression_verdicts, text_statistics
 from rowtrail.llm.sources import read_corpus_table, read_vocabulary_file
 from rowtrail.llm.substrings import remove_repeated_passages
+from rowtrail.llm.token_files import read_token_files, write_token_files
+from rowtrail.llm.toxicity import TOXIC_SCORE, train_toxicity
+from rowtrail.sources.scratch import fresh_path
 
 RANKS_FILE = "byte_bpe_50k.tiktoken"
+TOKENIZER_FILE = "byte_bpe_50k.json"
+# The third of the documents whose labels no model may learn from.
+IS_HELD_OUT = "(crc32(string(doc_id)) % 3 = 1) IS TRUE"
 
 
 def compression_quality(
@@ -54,6 +65,64 @@ def bpe_round_trip(
     )
 
 
+def toxicity_scores(spark: SparkSession, data_dir: str, *, threshold: float = TOXIC_SCORE) -> DataFrame:
+    """Score each document for toxicity, with a third of the labels held out to measure the scores against."""
+    docs, labels = (read_corpus_table(spark, data_dir, name) for name in ("documents", "labels"))
+    scored = train_toxicity(docs, labels.where(f"NOT {IS_HELD_OUT}")).score(docs)
+    predicted = (F.col("score") >= threshold).cast("int")
+    return scored.select("doc_id", F.expr(IS_HELD_OUT).alias("held_out"), "score", predicted.alias("predicted"))
+
+
+def chat_digests(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Format each conversation for training, and give the digests of its turns and masked text as read back."""
+    return digest_conversations(format_conversations(read_corpus_table(spark, data_dir, "conversations")))
+
+
+def licence_scan(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Name the licence families that each document states, with the paragraphs that say so."""
+    docs = read_corpus_table(spark, data_dir, "documents")
+    return train_licence_scanner(docs).scan(docs).select(
+        "doc_id",
+        F.size("licences").cast("long").alias("n_licences"),
+        F.array_join("licences", ",").alias("licences"),
+        F.to_json("notices").alias("notices"),
+    )
+
+
+def token_files(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    output_dir: str | None = None,
+    end_id: int = 2,
+    tokenizer_file: str = TOKENIZER_FILE,
+    tokenizer_dir: str | None = None,
+) -> DataFrame:
+    """Write the corpus as seekable token files, and give each document's place and checksum as read back."""
+    folder = output_dir or fresh_path(spark, "tokens")
+    tokenizer = read_vocabulary_file(spark, tokenizer_file, tokenizer_dir).decode()
+    write_token_files(read_corpus_table(spark, data_dir, "documents"), folder, tokenizer, end_id)
+    return read_token_files(spark, folder).select("doc_id", "start", "n_tokens", F.crc32("ids").alias("ids_crc32"))
+
+
+def benchmark_leaks(spark: SparkSession, data_dir: str, *, shingle_words: int = 5, threshold: float = 0.8) -> DataFrame:
+    """Tell for each document which benchmark items it contains, verbatim or lightly edited."""
+    docs, benchmark = (read_corpus_table(spark, data_dir, name) for name in ("documents", "benchmark"))
+    return find_leaks(docs.select("doc_id", "text"), benchmark, LeakRule(shingle_words, threshold)).selectExpr(
+        "doc_id",
+        "size(leaks) > 0 AS contaminated",
+        "bigint(size(leaks)) AS n_items",
+        "array_join(CAST(leaks.item_id AS array<string>), ',') AS item_ids",
+        "nvl(array_max(leaks.similarity), 0) AS similarity",
+    )
+
+
+def near_duplicates(spark: SparkSession, data_dir: str, *, shingle_words: int = 2, threshold: float = 0.8) -> DataFrame:
+    """Group the documents whose word shingles are nearly the same, and keep the smallest id of each group."""
+    groups = near_duplicate_groups(read_corpus_table(spark, data_dir, "documents"), MinHash(shingle_words, threshold))
+    return groups.withColumn("kept", F.expr("doc_id <=> component_id"))
+
+
 def personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
     """List each document's spans of personal data, and count its emails, IP addresses, cards and phone numbers."""
 

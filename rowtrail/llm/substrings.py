@@ -24,8 +24,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rowtrail.llm.arrays import covered, offsets_of, packed, ranges, run_starts, sums, unpacked, value_offsets
-from rowtrail.llm.tasks import map_groups, parts_for, slices, text_bytes, whole_text
+from rowtrail.llm.tasks import map_groups, slices, whole_text
 from rowtrail.llm.words import Words, constants, hash_windows
+from rowtrail.operators.skew import shuffle_partitions
 
 SKETCH_DEPTH = 3
 _BLOCKS_PER_SHARD = 4
@@ -48,10 +49,10 @@ def remove_repeated_passages(
     """
     if window_words < 1:
         raise ValueError("A window needs at least one word")
-    spark, total = docs.sparkSession, text_bytes(docs)
-    n_blocks = parts_for(spark, total, block_bytes)
-    layout = _Layout(window_words, parts_for(spark, total, block_bytes * _BLOCKS_PER_SHARD))
-    n_tasks = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    n_cores, n_tasks = docs.sparkSession.sparkContext.defaultParallelism, shuffle_partitions(docs.sparkSession)
+    n_bytes = docs.agg(F.sum(F.octet_length(F.col("text").cast("string")))).first()[0] or 0
+    n_blocks = max(n_cores, n_bytes // block_bytes + 1)
+    layout = _Layout(window_words, n_shards=max(n_cores, n_blocks // _BLOCKS_PER_SHARD))
     # A row's block follows from its content, so a retried task rebuilds the very same block.
     blocks = (
         docs.select(F.col("doc_id").cast("long"), whole_text().alias("text"))

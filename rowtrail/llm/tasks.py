@@ -5,7 +5,6 @@ from __future__ import annotations
 import io
 import math
 import threading
-import uuid
 import zipfile
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from itertools import pairwise
@@ -19,6 +18,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from rowtrail.llm.arrays import run_starts, value_offsets
+from rowtrail.operators.frames import unused_name
 from rowtrail.sources.files import Files
 from rowtrail.sources.scratch import fresh_path
 
@@ -55,14 +55,9 @@ def annotate(
                 yield _record_batch(measure(batch[part]), layout).to_struct_array()
 
     # Otherwise the optimizer copies the call into each filter on its result, and it runs twice.
-    once = measured.asNondeterministic()
-    return with_fields(rows, once(whole_text() if source is None else source), result.names)
-
-
-def with_fields(rows: DataFrame, struct: Column, names: Sequence[str]) -> DataFrame:
-    """Add the named fields of a struct as columns."""
-    holder = f"struct_{uuid.uuid4().hex}"
-    return rows.withColumn(holder, struct).withColumns({name: F.col(holder)[name] for name in names}).drop(holder)
+    once, holder = measured.asNondeterministic(), unused_name()
+    extended = rows.withColumn(holder, once(whole_text() if source is None else source))
+    return extended.withColumns({name: F.col(holder)[name] for name in result.names}).drop(holder)
 
 
 def map_batches(
@@ -107,13 +102,10 @@ def whole_runs(batches: Iterable[pa.RecordBatch], keys: Sequence[str]) -> Iterat
         yield unfinished, np.array([0, len(unfinished)])
 
 
-def parts_for(spark: SparkSession, total: int, part_size: int) -> int:
-    """Into how many parts to cut so that none exceeds ``part_size`` on average and no core is idle."""
-    return max(math.ceil(total / part_size), spark.sparkContext.defaultParallelism)
-
-
-def text_bytes(docs: DataFrame) -> int:
-    return docs.agg(F.sum(F.octet_length(F.col("text").cast("string")))).first()[0] or 0
+def bounded_sample(rows: DataFrame, key: str, bound: int) -> DataFrame:
+    """At most ``bound`` distinct rows, chosen by the hash of ``key`` and so the same in every run, for fitting a model."""
+    ticket = F.pmod(F.xxhash64(key), F.lit(max(1, rows.count())))
+    return rows.where(ticket < bound).distinct().orderBy(F.xxhash64(key), *rows.columns).limit(bound)
 
 
 def ship_library(spark: SparkSession) -> None:
