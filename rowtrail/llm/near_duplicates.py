@@ -27,7 +27,7 @@ from rowtrail.llm.tasks import annotate, map_batches, whole_runs, whole_text
 from rowtrail.operators.frames import aggregate, derive, unused_name
 from rowtrail.operators.graph import components
 from rowtrail.operators.skew import HotKeys, fan_join, shuffle_partitions, skew_join
-from rowtrail.sources.scratch import materialize, materialize_counting
+from rowtrail.sources.scratch import freeing_shuffle_files, materialize, materialize_counting
 
 BLOCK_SHINGLES = 1_000_000
 # Counting each node as this many shingles more also bounds the number of nodes in a block.
@@ -79,7 +79,8 @@ def _group_sets(docs: DataFrame, method: MinHash, block_shingles: int) -> tuple[
     sketches = materialize(
         derive(sketched.drop("text"), digest="nvl(digest, row_key)", node="monotonically_increasing_id()")
     )
-    groups = _connect(texts, sketches, method, block_shingles)
+    with freeing_shuffle_files(docs.sparkSession):
+        groups = _connect(texts, sketches, method, block_shingles)
     first = "min(struct(doc_id IS NULL AS has_no_id, doc_id, row_key))"
     sets = aggregate(sketches, ["digest"], node="min(node)", first=first).join(groups, "node", "left")
     return sketches, materialize(sets.selectExpr("digest", "first", "nvl(group, node) AS group"))
