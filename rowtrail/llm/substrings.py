@@ -88,16 +88,18 @@ class _Block:
 
     def __init__(self, rows: pa.Table, layout: _Layout):
         self.texts = rows["text"].combine_chunks()
-        halves = [[], []]
+        is_copied, halves, in_copied_row = rows["copies"].to_numpy() > 1, [[], []], []
         for part in slices(value_offsets(self.texts)):
             words = Words.between_spaces(self.texts[part])
             starts = words.window_starts(layout.window_words)
+            in_copied_row.append(is_copied[part][words.text_of[starts]])
             for seed, half in enumerate(halves):
                 half.append(hash_windows(words.hashes(seed), layout.window_words)[starts])
         high, low = map(np.concatenate, halves)
         self.order, first = _sort_fingerprints(high, low)
         self.high, self.low = high[self.order[first]], low[self.order[first]]
         self.times = np.diff(first, append=len(high))
+        self.twice = (self.times > 1) | np.concatenate(in_copied_row)[self.order[first]]
         shard = (self.high >> np.uint64(32)) * np.uint64(layout.n_shards) >> np.uint64(32)
         self.offsets = np.append(np.flatnonzero(run_starts(shard)), len(shard))
         self.shards = shard[self.offsets[:-1]].astype(np.int32)
@@ -121,14 +123,14 @@ class _Layout:
         """The block's sketch in sparse form: per shard, the 32-bit keys of its cells and their counts up to two."""
         block = _Block(rows, self)
         address = np.full(len(block.shards), rows["block"][0].as_py()), block.shards, np.diff(block.offsets)
-        return *address, packed(block.low.astype(np.uint32), block.offsets), _pack_flags(block.times > 1, block.offsets)
+        return *address, packed(block.low.astype(np.uint32), block.offsets), _pack_flags(block.twice, block.offsets)
 
     def suspects(self, rows: pa.Table, answers: pa.Table) -> tuple:
         block = _Block(rows, self)
         windows, offsets = block.flagged(answers)
         prints = np.stack([block.high[windows], block.low[windows]], axis=1).ravel()
         echoed = (column.combine_chunks() for column in answers.columns)
-        return *echoed, packed(prints, 2 * offsets), _pack_flags(block.times[windows] > 1, offsets)
+        return *echoed, packed(prints, 2 * offsets), _pack_flags(block.twice[windows], offsets)
 
     def cut(self, rows: pa.Table, answers: pa.Table) -> tuple:
         block = _Block(rows, self)
