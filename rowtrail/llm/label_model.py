@@ -14,8 +14,11 @@ import numpy as np
 from rowtrail.llm.logistic import log_softmax
 
 _MAX_STEPS = 100
-# Before any estimate: the chance of the positive class given no vote, one vote, and several.
-_FIRST_GUESS = np.array([0.01, 0.5, 0.95])
+# Before any estimate: the chance of the positive class given no vote, one vote, two, and more.
+_FIRST_GUESS = np.array([0.01, 0.5, 0.9, 0.999])
+_MIN_CORRELATION = 0.1
+# A dependent voter's rates are drawn towards its overall rate as if by this many rows.
+_IMAGINED_ROWS = 10
 
 
 @dataclass(frozen=True)
@@ -42,7 +45,7 @@ class LabelModel:
         is_known, weights = ~np.isnan(known), counts.astype(float)
         if len(np.unique(known[is_known])) == 2 and not is_known.all():
             weights[~is_known] *= min(1.0, weights[is_known].sum() / weights[~is_known].sum())
-        beliefs = np.where(is_known, known, _FIRST_GUESS[votes.sum(axis=1).clip(max=2)])
+        beliefs = np.where(is_known, known, _FIRST_GUESS[votes.sum(axis=1).clip(max=len(_FIRST_GUESS) - 1)])
         for _ in range(_MAX_STEPS):
             model = cls._maximize(votes, np.stack([1 - beliefs, beliefs]) * weights)
             earlier, beliefs = beliefs, np.where(is_known, known, model.posterior(votes))
@@ -68,21 +71,16 @@ class LabelModel:
         joint = np.einsum("cn,nva,nwb->cvwab", weights, outcomes, outcomes) + independent / 2
         chances = joint / joint.sum(axis=(3, 4), keepdims=True)
         apart = chances.sum(axis=4, keepdims=True) * chances.sum(axis=3, keepdims=True)
-        information = (joint * np.log(chances / apart)).sum(axis=(0, 3, 4))
-        parents = _spanning_forest(information - np.log(totals.sum() + 2))
-
-        with_parent = joint[:, np.arange(len(parents)), parents]
-        conditional = with_parent[:, :, 1] / with_parent.sum(axis=2)
         priors = (totals + [1, 0.01]) / (totals.sum() + 1.01)
-        covariances = np.einsum("c,cvw->vw", priors, (chances - apart)[..., 1, 1])
         spreads = np.sqrt(np.einsum("c,cvv->v", priors, apart[..., 0, 1]))
-        return cls(
-            priors=priors,
-            parents=parents,
-            rates=np.where(parents[:, None] < 0, marginal[:, :, 1:], conditional),
-            accuracies=(single[1, :, 1] + 0.5) / (single[:, :, 1].sum(axis=0) + 1),
-            correlations=covariances / np.outer(spreads, spreads),
-        )
+        correlations = np.einsum("c,cvw->vw", priors, (chances - apart)[..., 1, 1]) / np.outer(spreads, spreads)
+        gains = (joint * np.log(chances / apart)).sum(axis=(0, 3, 4)) - np.log(totals.sum() + 2)
+        parents = _spanning_forest(np.where(abs(correlations) < _MIN_CORRELATION, 0, gains))
+
+        with_parent, overall = joint[:, np.arange(len(parents)), parents], marginal[:, :, 1:]
+        conditional = (with_parent[:, :, 1] + _IMAGINED_ROWS * overall) / (with_parent.sum(axis=2) + _IMAGINED_ROWS)
+        accuracies = (single[1, :, 1] + 0.5) / (single[:, :, 1].sum(axis=0) + 1)
+        return cls(priors, parents, np.where(parents[:, None] < 0, overall, conditional), accuracies, correlations)
 
 
 def _spanning_forest(gains: np.ndarray) -> np.ndarray:
