@@ -18,6 +18,7 @@ from rowtrail.sources.scratch import Intermediate
 
 HOT_KEY_SETTING = "spark.rowtrail.hotKeyRows"
 DEFAULT_HOT_KEY_ROWS = 50_000
+MAX_INLINE_KEYS = 1_000
 MAX_BROADCAST_KEYS = 1_000_000
 MAX_PIECES = 65_536
 _SAMPLED_PER_HOT_KEY = 100
@@ -31,12 +32,13 @@ _ROW_HASH = "xxhash64(spark_partition_id(), *)"
 
 @dataclass(frozen=True)
 class HotKeys:
-    """All keys above the hot-key threshold: ``sizes`` has the 64-bit ``hash`` and estimated ``n_rows`` of each.
+    """All keys above the hot-key threshold: their estimated ``sizes`` by 64-bit hash, and the total ``n_rows``.
 
+    A few are held in a dict and written into expressions; any more are a table that is joined.
     The estimates only steer how work is spread and never change a result.
     """
 
-    sizes: DataFrame | None = None
+    sizes: dict[int, int] | DataFrame | None = None
     n_keys: int = 0
     n_rows: int = 0
 
@@ -50,11 +52,11 @@ class HotKeys:
         sample = rows.selectExpr(f"{_key_hash(keys)} AS hash").sample(fraction, seed=0)
         counts = aggregate(sample, ["hash"], n="count(*)").where(f"n > {threshold * fraction}")
         sizes = counts.selectExpr("hash", f"ceil(n * {weight / fraction}D) AS n_rows")
+        heaviest = dict(sizes.orderBy(F.desc("n_rows")).limit(MAX_INLINE_KEYS + 1).collect())
+        if len(heaviest) <= MAX_INLINE_KEYS:
+            return cls(heaviest, len(heaviest), sum(heaviest.values()))
         written = Intermediate(sizes, n_keys="count(*)", n_rows="sum(n_rows)")
-        if written.totals["n_keys"]:
-            return cls(written.rows, **written.totals)
-        written.discard()
-        return cls()
+        return cls(written.rows, **written.totals)
 
     def __bool__(self) -> bool:
         return self.n_keys > 0
@@ -67,11 +69,17 @@ class HotKeys:
         return tuple(sized.where(f"_hot_rows IS {state}").drop("_hot_rows") for state in ("NULL", "NOT NULL"))
 
     def with_sizes(self, rows: DataFrame, keys: Sequence[str]) -> DataFrame:
-        """Add ``_hot_rows``: the size of the row's key if it is hot, else null.
+        """Add ``_hot_rows``: about the size of the row's key if it is hot, else null.
 
-        At most `MAX_BROADCAST_KEYS` sizes, the largest, are broadcast. Any further key holds too small
+        Of a table, at most `MAX_BROADCAST_KEYS` sizes, the largest, are broadcast. Any further key holds too small
         a share of the rows to overload a task, so those are looked up by a plain join.
         """
+        if isinstance(self.sizes, dict):
+            by_magnitude: dict[int, list[str]] = {}
+            for key_hash, size in self.sizes.items():
+                by_magnitude.setdefault(1 << size.bit_length(), []).append(f"{key_hash}L")
+            cases = (f"WHEN {_key_hash(keys)} IN ({', '.join(own)}) THEN {size}L" for size, own in by_magnitude.items())
+            return derive(rows, _hot_rows=f"CASE {' '.join(cases)} END")
         if self.n_keys <= MAX_BROADCAST_KEYS:
             return _look_up(rows, _key_hash(keys), F.broadcast(self.sizes), "_hot_rows")
         is_large = f"n_rows > {self.n_rows / MAX_BROADCAST_KEYS}"
