@@ -18,9 +18,9 @@ from rowtrail.session import build_session
 from rowtrail.sources.files import Files
 
 
-def main(arguments: Sequence[str] | None = None) -> None:
+def main(arguments: Sequence[str] | None = None, jobs: Mapping[str, Callable] | None = None) -> None:
     """Run the job that the arguments name, then show its first rows or write all of them."""
-    parser = build_parser()
+    parser = build_parser(jobs)
     options = vars(parser.parse_args(arguments))
     job, data_dir, result_dir, n_shown = (options.pop(name) for name in ("job", "data_dir", "result_dir", "show"))
     logging.basicConfig(format="%(levelname)s %(message)s")
@@ -38,10 +38,10 @@ def main(arguments: Sequence[str] | None = None) -> None:
         result.show(n_shown, truncate=60)
 
 
-def build_parser() -> argparse.ArgumentParser:
+def build_parser(jobs: Mapping[str, Callable] | None = None) -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="rowtrail", description="Table changes, audit history and recovery on Spark.")
     commands = parser.add_subparsers(required=True, metavar="JOB")
-    for name, job in sorted(all_jobs().items()):
+    for name, job in sorted((jobs or all_jobs()).items()):
         description = inspect.getdoc(job)
         command = commands.add_parser(
             name,
@@ -56,18 +56,22 @@ def build_parser() -> argparse.ArgumentParser:
         for parameter in inspect.signature(job, eval_str=True).parameters.values():
             if parameter.kind is parameter.KEYWORD_ONLY:
                 flag = f"--{parameter.name.replace('_', '-')}"
-                command.add_argument(flag, default=argparse.SUPPRESS, **_option(parameter))
+                # Without an output folder, a job would publish its tables among temporary files.
+                required = parameter.default is parameter.empty or parameter.name == "output_dir"
+                command.add_argument(flag, default=argparse.SUPPRESS, required=required, **_option(parameter))
     return parser
 
 
 def _option(parameter: inspect.Parameter) -> dict[str, Any]:
-    kind, default = parameter.annotation, parameter.default
+    kind, default = parameter.annotation, None if parameter.default is parameter.empty else parameter.default
+    if kind is bool:
+        return {"action": "store_true"}
     if isinstance(kind, UnionType):
         kind = next(member for member in typing.get_args(kind) if member is not NoneType)
     if kind == Sequence[Mapping]:
         return {"type": _json_file, "metavar": "JSON_FILE", "help": "a file that holds a list of JSON objects"}
     if typing.get_origin(kind) is Sequence:
-        return {**_scalar(typing.get_args(kind)[0], ", ".join(map(str, default))), "nargs": "+"}
+        return {**_scalar(typing.get_args(kind)[0], ", ".join(map(str, default)) or None), "nargs": "+"}
     return _scalar(kind, default)
 
 

@@ -10,6 +10,8 @@ from pyspark.sql import functions as F
 
 _WHITE_SPACE = " \t\r\n"
 _OWN_HEADER = f'^[{_WHITE_SPACE}]*(?i:PROCEDURE)[{_WHITE_SPACE}]+("[^"]*"|[^{_WHITE_SPACE}(]+)'
+_TABLE_USE = '(?<![A-Za-z0-9_$#])(?i:FROM|JOIN|INTO|UPDATE)[ \t]+(?=("[^"]*"|[A-Za-z0-9_$#]+))'
+_SIZE_PARTS = ("length", "precision", "scale")
 _NAME_AND_TYPE = """
     concat_ws('', '"', column_name, '" ', data_type,
         CASE WHEN data_type IN ('VARCHAR2', 'CHAR') THEN concat('(', data_length, ')')
@@ -23,18 +25,37 @@ def column_definition() -> Column:
     return F.expr(f"concat({_NAME_AND_TYPE}, if(nullable = 'N', ' NOT NULL', ''))")
 
 
-def alter_column(difference: str, old_nullable: str) -> Column:
-    """ALTER TABLE for a catalog column. Restating an unchanged nullability is an error, so it is left out."""
-    nullability = f"""
-        CASE WHEN (nullable <=> 'N') = ({old_nullable} <=> 'N') THEN '' WHEN nullable = 'N' THEN ' NOT NULL'
-             ELSE ' NULL' END
+def alter_column(old: str, new: str) -> dict[str, Column]:
+    """How to turn the column ``old`` into ``new`` in a table that has rows; either struct may be null.
+
+    - ``ddl`` adds, drops or modifies the column and never demands NOT NULL. It is null if there is no such step.
+    - ``after_backfill`` is the statement that does, to run once every row has a value.
+    - ``needs`` says what a person must see to: 'known_type' if the catalog lacks the type, 'conversion' of the
+      stored values to another type, 'fitting_values' for a smaller size, or else a 'backfill'.
     """
-    action = (
-        F.when(F.col(difference) == "only_in_prod", F.format_string('DROP COLUMN "%s"', "column_name"))
-        .when(F.col(difference) == "only_in_dev", F.format_string("ADD (%s)", column_definition()))
-        .otherwise(F.expr(f"concat('MODIFY (', {_NAME_AND_TYPE}, {nullability}, ')')"))
-    )
-    return F.format_string('ALTER TABLE "%s"."%s" %s;', "prod", "table_name", action)
+    old_type, new_type = _sized_type(old), _sized_type(new)
+    was_required, is_required = (f"({side}.nullable <=> 'N')" for side in (old, new))
+    retyping = f"if({old_type} <=> {new_type}, NULL, {new_type})"
+    changes = f"nullif(concat_ws(' ', {retyping}, if({was_required} AND NOT {is_required}, 'NULL', NULL)), '')"
+    table, column = """'ALTER TABLE "', prod, '"."', table_name, '" '""", """'"', column_name, '"'"""
+    tightens = f"{is_required} AND NOT {was_required}"
+    shrinks = " OR ".join(f"{after} < {before}" for before, after in zip(_capacities(old), _capacities(new)))
+    expressions = {
+        "ddl": f"""
+            CASE WHEN {new} IS NULL THEN concat({table}, 'DROP COLUMN ', {column}, ';')
+                 WHEN {old} IS NULL THEN concat({table}, 'ADD (', {column}, ' ', {new_type}, ');')
+                 ELSE concat({table}, 'MODIFY (', {column}, ' ', {changes}, ');') END
+        """,
+        "needs": f"""
+            CASE WHEN {new} IS NULL THEN NULL
+                 WHEN {new}.data_type IS NULL AND ({old} IS NULL OR {old}.data_type IS NOT NULL) THEN 'known_type'
+                 WHEN {old} IS NOT NULL AND {old}.data_type IS DISTINCT FROM {new}.data_type THEN 'conversion'
+                 WHEN {old_type} != {new_type} AND ({shrinks}) THEN 'fitting_values'
+                 WHEN {tightens} THEN 'backfill' END
+        """,
+        "after_backfill": f"if({tightens}, concat({table}, 'MODIFY (', {column}, ' NOT NULL);'), NULL)",
+    }
+    return {name: F.expr(expression) for name, expression in expressions.items()}
 
 
 def primary_key_definition() -> Column:
@@ -86,5 +107,37 @@ def drop_object() -> Column:
     return F.format_string('DROP %s "%s"."%s";', "object_type", "prod", "object_name")
 
 
+def used_tables(line: str) -> Column:
+    """The names that follow FROM, JOIN, INTO or UPDATE in a source line, before any comment.
+
+    A quoted name is taken as it is, and any other in upper case.
+    """
+
+    def plain(name: Column) -> Column:
+        return F.when(name.startswith('"'), F.btrim(name, F.lit('"'))).otherwise(F.upper(name))
+
+    return F.transform(F.regexp_extract_all(F.substring_index(line, "--", 1), F.lit(_TABLE_USE), 1), plain)
+
+
+def _sized_type(column: str) -> str:
+    """SQL for a type with all the sizes that it takes. The catalog counts two bytes for a national character."""
+    kind, length, precision, scale = f"{column}.data_type", *(f"{column}.size.data_{part}" for part in _SIZE_PARTS)
+    return f"""
+        concat({kind}, nvl(concat('(',
+            CASE WHEN {kind} IN ('VARCHAR2', 'VARCHAR', 'CHAR', 'RAW', 'UROWID') THEN string({length})
+                 WHEN {kind} IN ('NVARCHAR2', 'NCHAR') THEN string(({length} + 1) DIV 2)
+                 WHEN {kind} = 'FLOAT' THEN string({precision})
+                 WHEN {kind} = 'NUMBER' AND nvl({precision}, {scale}) IS NOT NULL
+                     THEN concat(nvl(string({precision}), '*'), ',', nvl({scale}, 0))
+            END, ')'), ''))
+    """
+
+
+def _capacities(column: str) -> list[str]:
+    """SQL for the bytes, the digits before the point and the digits after it that a column holds."""
+    length, precision, scale = (f"{column}.size.data_{part}" for part in _SIZE_PARTS)
+    return [length, f"nvl({precision} - nvl({scale}, 0), 999)", f"nvl({scale}, nvl2({precision}, 0, 999))"]
+
+
 def _quoted_list(names: str) -> Column:
     return F.expr(f"""concat_ws(',', transform({names}, name -> concat('"', nvl(name, ''), '"')))""")

@@ -7,6 +7,7 @@ into checks, defaults, cascades and log layouts.
 from __future__ import annotations
 
 import re
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
@@ -54,7 +55,8 @@ class TableSpec:
     Attributes:
         name: what logs and change requests call the table.
         stored_as: what its files and folders are called.
-        key: the integer primary key, generated for rows that are inserted without one.
+        key: the primary key. One integer column is generated for rows that are inserted without it. A
+            tuple of columns of any type must be given; such tables can be compared, changed and undone.
         request_key: the column of the request feed that holds the key, if it has another name.
         noun: what one row is called in rejection reasons such as ``no_customer``.
         composite_key: columns whose combination should identify a row as well.
@@ -63,7 +65,7 @@ class TableSpec:
     name: str
     stored_as: str
     fields: tuple[Field, ...]
-    key: str | None = None
+    key: str | tuple[str, ...] | None = None
     request_key: str | None = None
     noun: str = "row"
     composite_key: tuple[str, ...] = ()
@@ -72,11 +74,11 @@ class TableSpec:
         # Operators put these names into SQL expressions as they are.
         if odd := [name for name in (self.name, *self.columns) if not (name.isascii() and name.isidentifier())]:
             raise ValueError(f"Not plain identifiers: {', '.join(map(repr, odd))}")
-        if self.key is not None and self.key not in self.columns:
+        if not set(self.key_columns) <= set(self.columns):
             raise ValueError(f"The key {self.key!r} is not among the fields of {self.name}")
 
     @classmethod
-    def from_field_list(cls, name: str, fields: str, key: str | None = None) -> TableSpec:
+    def from_field_list(cls, name: str, fields: str, key: str | tuple[str, ...] | None = None) -> TableSpec:
         """Declare a table from text such as ``id BIGINT, name VARCHAR(50) NOT NULL``."""
         for pattern, spark_type in _TYPE_SYNONYMS.items():
             fields = re.sub(pattern, spark_type, fields, flags=re.IGNORECASE)
@@ -84,6 +86,19 @@ class TableSpec:
         declared = (Field(key, LongType()) if column.name == key else _field(column) for column in schema)
         return cls(name.upper(), name, tuple(declared), key)
 
+    @classmethod
+    def from_schema(cls, name: str, schema: StructType, key: Sequence[str] = ()) -> TableSpec:
+        """Declare a table that has no rule but its key."""
+        return cls(name.upper(), name, tuple(Field(column.name, column.dataType) for column in schema), tuple(key))
+
+    @property
+    def key_columns(self) -> list[str]:
+        return [self.key] if self.generates_keys else list(self.key or ())
+
+    @property
+    def generates_keys(self) -> bool:
+        return isinstance(self.key, str)
+
     @property
     def schema(self) -> StructType:
         return StructType([StructField(field.name, field.type) for field in self.fields])
@@ -95,7 +110,7 @@ class TableSpec:
     @property
     def value_fields(self) -> list[Field]:
         """Every column but the key, in table order."""
-        return [field for field in self.fields if field.name != self.key]
+        return [field for field in self.fields if field.name not in self.key_columns]
 
     @property
     def settable_fields(self) -> list[Field]:

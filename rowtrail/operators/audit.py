@@ -55,9 +55,18 @@ def later_than(log: DataFrame, at: datetime) -> DataFrame:
 
 def skip_days_before(log: DataFrame, moment: datetime) -> DataFrame:
     """Leave the folders of earlier days unread, if the log has a ``change_day``. Filter by time as well."""
+    return _keep_days(log, f">= DATE '{moment.date()}'")
+
+
+def skip_days_after(log: DataFrame, moment: datetime) -> DataFrame:
+    """Like `skip_days_before`, for the later days."""
+    return _keep_days(log, f"<= DATE '{moment.date()}'")
+
+
+def _keep_days(log: DataFrame, comparison: str) -> DataFrame:
     if "change_day" not in log.columns:
         return log
-    return log.where(f"change_day IS NULL OR change_day >= DATE '{moment.date()}'").drop("change_day")
+    return log.where(f"change_day IS NULL OR change_day {comparison}").drop("change_day")
 
 
 def stored_images(tables: Mapping[TableSpec, DataFrame]) -> DataFrame:

@@ -15,7 +15,7 @@ from rowtrail.operators.replay import APPLIED, Applied, Batch
 from rowtrail.operators.requests import REQUEST_MOMENT, REQUEST_ORDER
 from rowtrail.operators.sequence import fill_keys, first_after, scan
 from rowtrail.operators.skew import HotKeys, skew_join
-from rowtrail.sources.scratch import materialize, materialize_counting
+from rowtrail.sources.scratch import Intermediate, Pile, materialize
 
 _REQUEST = (*REQUEST_ORDER, "user_name")
 
@@ -76,7 +76,7 @@ def apply_with_cascades(batch: Batch, link: str, parent_deletes: DataFrame, last
     ``parent_deletes`` holds the parent's key as ``link`` and the deleting request's time, id and
     user. Each child that points to the parent at that moment is deleted by the same request, in a
     row marked ``cascaded``. Its later requests see it gone, which may change who is hit by later
-    cascades, so the replay is repeated until the cascades stay the same.
+    cascades, so a child is replayed until its cascades stay the same. Then it is set aside.
     """
     key = batch.spec.key
     identity = [key, *_REQUEST, "stored"]
@@ -85,17 +85,24 @@ def apply_with_cascades(batch: Batch, link: str, parent_deletes: DataFrame, last
     requests = derive(keyed, cascaded="false")
     threatened = skew_join(batch.table, parent_deletes.select(link).distinct(), [link], "semi")
     at_start = materialize(threatened.selectExpr(key, link, f"{row_struct(batch.spec)} AS stored"))
-    replayed = materialize(batch.with_requests(requests).replay())
+    replayed, settled = Intermediate(batch.with_requests(requests).replay()), Pile()
+    open_at_start = at_start
     while True:
-        written = replayed.where(APPLIED).selectExpr(key, f"after.{link}", "stored", *REQUEST_ORDER)
-        due = _due_cascades(union_all([at_start, written]), parent_deletes, key, link)
-        guesses = union_all([derive(due, is_due="true"), replayed.where("cascaded").select(*identity)])
-        compared = aggregate(guesses, identity, is_due="bool_or(is_due)", n_guesses="count(*)")
-        cascades, n_flipped = materialize_counting(compared, "n_guesses = 1")
-        if not n_flipped:
-            return Applied(batch.spec, batch.table, replayed)
-        deletes = cascades.where("is_due").selectExpr(*identity, "'D' AS op", "true AS cascaded")
-        replayed = materialize(batch.with_requests(union_all([requests, deletes])).replay())
+        written = replayed.rows.where(APPLIED).selectExpr(key, f"after.{link}", "stored", *REQUEST_ORDER)
+        due = _due_cascades(union_all([open_at_start, written]), parent_deletes, key, link)
+        guesses = union_all([derive(due, is_due="true"), replayed.rows.where("cascaded").select(*identity)])
+        compared = aggregate(guesses, identity, is_due="bool_or(is_due)", flipped="count(*) = 1")
+        cascades = Intermediate(compared, n_flipped="count_if(flipped)")
+        if not cascades.totals["n_flipped"]:
+            cascades.discard()
+            settled.add(replayed.rows, replayed)
+            return Applied(batch.spec, batch.table, settled.finish(settled.rows))
+        unsettled = cascades.rows.where("flipped").select(key).distinct()
+        settled.add(skew_join(replayed.rows, unsettled, [key], "anti"), replayed, cascades)
+        deletes = cascades.rows.where("is_due").selectExpr(*identity, "'D' AS op", "true AS cascaded")
+        again = union_all([replayed.rows.where("NOT cascaded").select(*requests.columns), deletes])
+        replayed = Intermediate(batch.with_requests(skew_join(again, unsettled, [key], "semi", batch.hot)).replay())
+        open_at_start = replayed.rows.where("stored IS NOT NULL").selectExpr(key, f"stored.{link}", "stored").distinct()
 
 
 def _due_cascades(versions: DataFrame, parent_deletes: DataFrame, key: str, link: str) -> DataFrame:

@@ -6,8 +6,9 @@ from collections.abc import Callable
 from functools import cached_property
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from rowtrail.functions.ddl import source_text
+from rowtrail.functions.ddl import source_text, used_tables
 from rowtrail.model import TableSpec
 from rowtrail.operators import graph
 from rowtrail.operators.frames import aggregate, derive
@@ -53,6 +54,14 @@ class Catalog:
         listed = self.objects.where("object_type = 'PROCEDURE'")
         return listed.select("owner", "object_name", source_text().alias("source")).distinct()
 
+    def table_uses(self) -> DataFrame:
+        """Each routine and ``table_name`` that its source uses, with the ``n_lines`` that do and the ``first_line``."""
+        routine = ["owner", "object_type", "object_name"]
+        routines = self.objects.where("object_type IN ('PROCEDURE', 'FUNCTION', 'PACKAGE', 'TRIGGER')")
+        lines = routines.selectExpr(*routine, "posexplode(source_lines) AS (place, source)")
+        uses = lines.select(*routine, "place", "source.line", F.explode(used_tables("source.text")).alias("table_name"))
+        return aggregate(uses, [*routine, "table_name"], n_lines="count(DISTINCT place)", first_line="min(line)")
+
     def foreign_keys(self, with_columns: bool = False) -> DataFrame:
         """Each foreign key whose target exists, with the target's ``r_table_name``.
 
@@ -64,9 +73,12 @@ class Catalog:
         targets = self.constraints.selectExpr(*(f"{column} AS r_{column}" for column in own))
         return skew_join(listed.distinct(), targets.distinct(), target, hot=HotKeys.of(listed, target))
 
-    def dependencies(self) -> DataFrame:
-        """Per ``owner``, each ``child`` table and ``parent`` in the same schema, linked by ``n_keys`` keys."""
-        inside = self.foreign_keys().where("r_owner = owner")
+    def dependencies(self, foreign_keys: DataFrame | None = None) -> DataFrame:
+        """Per ``owner``, each ``child`` table and ``parent`` in the same schema, linked by ``n_keys`` keys.
+
+        Pass the ``foreign_keys`` if they have been resolved already.
+        """
+        inside = (foreign_keys or self.foreign_keys()).where("r_owner = owner")
         edges = inside.selectExpr("owner", "table_name AS child", "r_table_name AS parent")
         return aggregate(edges, edges.columns, n_keys="count(*)")
 

@@ -22,6 +22,7 @@ from rowtrail.operators.sequence import number_rows
 CHANGE_ORDER = ("change_time", "change_id")
 ACTIONS = {"I": "INSERT", "U": "UPDATE", "D": "DELETE"}
 ACTION_OF_OP = "CASE op WHEN 'I' THEN 'INSERT' WHEN 'U' THEN 'UPDATE' WHEN 'D' THEN 'DELETE' END"
+_SIDES = ("before", "after")
 
 
 def row_struct(spec: TableSpec, prefix: str = "") -> str:
@@ -35,18 +36,25 @@ def old_and_new(fields: Iterable[Field]) -> list[str]:
     return [f"{image}.{field.name} AS {side}_{field.name}" for field in fields for image, side in sides]
 
 
-def touches(changes: DataFrame, key: str) -> DataFrame:
+def touches(changes: DataFrame, *key: str) -> DataFrame:
     """One row per change and key that it touches, with only the images that belong to that key.
 
     A change of key thus becomes a removal under the old key and an arrival under the new one.
     """
-    touched = f"explode(array(before.{key}, nullif(after.{key}, before.{key}))) AS {key}"
-    keyed = changes.drop(key, "op").selectExpr("*", touched)
-    return derive(
-        keyed.where(f"{key} IS NOT NULL"),
-        before=f"if(before.{key} = {key}, before, NULL)",
-        after=f"if(after.{key} = {key}, after, NULL)",
-    )
+    old, new = (f"struct({', '.join(f'{side}.{column}' for column in key)})" for side in _SIDES)
+    keyed = changes.drop(*key, "op").selectExpr("*", f"inline(array({old}, nullif({new}, {old})))")
+    has_key = {side: " AND ".join(f"{side}.{column} = {column}" for column in key) for side in _SIDES}
+    return derive(keyed.where(is_complete(key)), **{side: f"if({has_key[side]}, {side}, NULL)" for side in _SIDES})
+
+
+def is_complete(key: Iterable[str]) -> str:
+    """SQL that is true if no column of the key is null."""
+    return f"({' AND '.join(f'{column} IS NOT NULL' for column in key)})"
+
+
+def changed_key(spec: TableSpec) -> list[str]:
+    """SQL for each column of the key that a changed row had, or that an inserted one got."""
+    return [f"nvl(before.{column}, after.{column})" for column in spec.key_columns]
 
 
 def differences(states: DataFrame) -> DataFrame:
@@ -57,27 +65,28 @@ def differences(states: DataFrame) -> DataFrame:
 
 def compare_snapshots(earlier: DataFrame, later: DataFrame, spec: TableSpec) -> DataFrame:
     """The changes, one per key, that turn ``earlier`` into ``later``."""
-    before = earlier.selectExpr(spec.key, f"{row_struct(spec)} AS before")
-    after = later.selectExpr(spec.key, f"{row_struct(spec)} AS after")
-    return differences(before.join(after, spec.key, "full"))
+    before = earlier.selectExpr(*spec.key_columns, f"{row_struct(spec)} AS before")
+    after = later.selectExpr(*spec.key_columns, f"{row_struct(spec)} AS after")
+    return differences(before.join(after, spec.key_columns, "full"))
 
 
 def apply_changes(table: DataFrame, changes: DataFrame, spec: TableSpec) -> DataFrame:
     """The table after the logged ``changes``: each touched key takes its last image."""
-    touched = touches(changes, spec.key).selectExpr(spec.key, *CHANGE_ORDER, "after")
-    final = last_per_key(touched, [spec.key], CHANGE_ORDER).where("after IS NOT NULL").select("after.*")
-    return table.join(touched.select(spec.key).distinct(), spec.key, "anti").unionByName(final)
+    key = spec.key_columns
+    touched = touches(changes, *key).selectExpr(*key, *CHANGE_ORDER, "after")
+    final = last_per_key(touched, key, CHANGE_ORDER).where("after IS NOT NULL").select("after.*")
+    return table.join(touched.select(*key).distinct(), key, "anti").unionByName(final).select(*spec.columns)
 
 
-def stamp_changes(changes: DataFrame, now: datetime, user_name: str) -> DataFrame:
-    """Record who made the changes and when."""
-    return changes.withColumns({"change_time": time_literal(now), "user_name": F.lit(user_name)})
+def stamp_changes(changes: DataFrame, now: datetime | None = None, user_name: str | None = None) -> DataFrame:
+    """Record when the changes were made and by whom: by default now, and by the user who runs Spark."""
+    user_name = user_name or changes.sparkSession.sparkContext.sparkUser()
+    return changes.withColumns({"change_time": time_literal(now or datetime.now()), "user_name": F.lit(user_name)})
 
 
 def number_changes(changes: DataFrame, spec: TableSpec, last_id: int) -> DataFrame:
     """Replace provisional change ids by consecutive ones after ``last_id``, in the same order and then by key."""
-    key = F.coalesce(f"before.{spec.key}", f"after.{spec.key}")
-    return number_rows(changes, [*CHANGE_ORDER, key], "change_id", last_id)
+    return number_rows(changes, [*CHANGE_ORDER, *map(F.expr, changed_key(spec))], "change_id", last_id)
 
 
 def from_typed_log(log: DataFrame, spec: TableSpec) -> DataFrame:
@@ -127,7 +136,7 @@ def to_audit_log(changes: DataFrame, spec: TableSpec) -> DataFrame:
 
 def to_json_log(changes: DataFrame, spec: TableSpec) -> DataFrame:
     """Records of a shared log whose key and images are JSON, so that tables mix without loss."""
-    key = F.expr(f"struct(if(op = 'I', after.{spec.key}, before.{spec.key}) AS {spec.key})")
+    key = F.struct(*(F.expr(f"if(op = 'I', after.{name}, before.{name}) AS {name}") for name in spec.key_columns))
     return changes.select(
         "change_id",
         F.lit(spec.name).alias("table_name"),

@@ -88,7 +88,9 @@ class Comparison:
 
     @cached_property
     def one_sided(self) -> DataFrame:
-        """The missing and obsolete `objects`, read from files."""
+        """The missing and obsolete `objects`, read from files: those of `differences`, if they are there already."""
+        if "differences" in vars(self):
+            return self.differences.where("reason != 'changed'")
         return materialize(self.objects().where("reason IS NOT NULL"))
 
     @cached_property

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 
 from rowtrail.model import Field, TableSpec
 from rowtrail.operators.frames import aggregate, derive, union_all
-from rowtrail.operators.skew import flag_members
+from rowtrail.operators.skew import flag_members, skew_join
 
 
 class Relation(NamedTuple):
@@ -117,3 +117,54 @@ def screen_rows(rows: DataFrame, spec: TableSpec, parents: Mapping[TableSpec, Da
              ELSE 'loaded' END
     """
     return derive(flag_orphans(rows, spec, parents), outcome=outcome).drop("orphan")
+
+
+def missing_reason(field: Field) -> str:
+    """Why a change is refused if the column is null or names no parent, such as 'no_customer'."""
+    return f"no_{field.name.removesuffix('_id')}"
+
+
+def broken_rule(changes: DataFrame, spec: TableSpec, tables: Mapping[TableSpec, DataFrame]) -> str | None:
+    """Why one statement's ``changes`` to one of the ``tables`` must be refused, or None.
+
+    Only values that change are checked, so a fault that the tables have already blocks nothing, and no
+    table is read for a rule whose columns stay as they are.
+    """
+
+    def differs(*columns: str) -> str:
+        return f"({' OR '.join(f'before.{column} IS DISTINCT FROM after.{column}' for column in columns)})"
+
+    def values(side: str, *columns: str) -> DataFrame:
+        return changes.where(differs(*columns)).select(*(f"{side}.{column}" for column in columns)).dropna()
+
+    faults = ["string(NULL)"]
+    for field in spec.fields:
+        is_written = f"(op = 'I' OR op = 'U' AND {differs(field.name)})"
+        if field.max_length:
+            faults.append(f"if({is_written} AND length(after.{field.name}) > {field.max_length}, 'too_long', NULL)")
+        if field.required or field.name in spec.key_columns:
+            faults.append(f"if({is_written} AND after.{field.name} IS NULL, '{missing_reason(field)}', NULL)")
+    any_differs = (f"bool_or({differs(column)})" for column in spec.columns)
+    fault, *flags = changes.selectExpr(f"min(coalesce({', '.join(faults)}))", *any_differs).collect()[0]
+    if fault:
+        return fault
+
+    changed = {column for column, flag in zip(spec.columns, flags) if flag}
+    unique = {"key": spec.key_columns} | {field.name: [field.name] for field in spec.fields if field.unique}
+    for name, columns in unique.items():
+        if changed.intersection(columns):
+            written = values("after", *columns)
+            holders = skew_join(tables[spec].select(*columns), written.distinct(), columns, "semi")
+            signed = [derive(written, n="1"), derive(holders, n="1"), derive(values("before", *columns), n="-1")]
+            if not aggregate(union_all(signed), columns, n="sum(n)").where("n > 1").isEmpty():
+                return f"duplicate_{name}"
+    for child, link, parent in (relation for relation in relations(tables) if not relation.link.cascade):
+        if child == spec and link.name in changed:
+            named = values("after", link.name).toDF(parent.key).distinct()
+            if not named.join(tables[parent], parent.key, "anti").isEmpty():
+                return missing_reason(link)
+        if parent == spec and spec.key in changed:
+            gone = values("before", spec.key).subtract(values("after", spec.key)).toDF(link.name)
+            if not skew_join(tables[child], gone, [link.name], "semi").isEmpty():
+                return f"has_{child.noun}s"
+    return None

@@ -15,6 +15,9 @@ from pyspark.sql import functions as F
 from rowtrail.functions.measures import uniform_draw
 from rowtrail.operators.frames import one_row
 
+# Turns a row into the change that deletes it.
+DELETION = ("'D' AS op", "struct(*) AS before", "if(false, struct(*), NULL) AS after")
+
 
 class Edit(NamedTuple):
     """The ``table`` afterwards, and one change row per row that was hit, even if it stayed the same."""
@@ -55,7 +58,7 @@ def update(table: DataFrame, assignments: Mapping[str, Column], where: Column) -
 
 def delete(table: DataFrame, where: Column) -> Edit:
     """Remove the rows for which ``where`` is true; a row for which it is null stays."""
-    changes = table.where(where).selectExpr("'D' AS op", "struct(*) AS before", "if(false, struct(*), NULL) AS after")
+    changes = table.where(where).selectExpr(*DELETION)
     return Edit(table.where(~where.eqNullSafe(True)), changes)
 
 

@@ -1,23 +1,23 @@
 """Graph algorithms as repeated joins, over many graphs at once.
 
 An edge has a ``child``, a ``parent`` and the ``scope`` columns that say which graph it belongs to.
-All graphs advance together and none has to fit into a task. Every pass is written to the shared
-folder, and no loop has a limit on depth.
+All graphs advance together and none has to fit into a task. A pass writes only what is still
+changing, its files are discarded when the loop ends, and no loop has a limit on depth.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
 
 from pyspark.sql import DataFrame
 
 from rowtrail.operators.frames import aggregate, derive, union_all
 from rowtrail.operators.sequence import number_within
 from rowtrail.operators.skew import HotKeys, fan_join, skew_join
-from rowtrail.sources.scratch import iterate, materialize, materialize_counting
+from rowtrail.sources.scratch import Intermediate, Pile, iterate
 
-# Results of earlier passes are merged once there are this many, so plans stay small on deep graphs.
-_MAX_SEPARATE_PASSES = 16
+# So many ancestors of each family are searched at a time.
+ANCESTORS_AT_ONCE = 4096
 _OPPOSITE = {"child": "parent", "parent": "child"}
 
 
@@ -32,31 +32,30 @@ def spread_minimum(labels: DataFrame, edges: DataFrame, scope: Sequence[str], pa
     arrows = edges.withColumnRenamed("child", "node")
     hot = HotKeys.of(arrows, [*scope, "node"])
 
-    def step(state: DataFrame) -> DataFrame:
-        reached = fan_join(arrows, state.where("changed"), [*scope, "node"], hot)
+    def improved(frontier: DataFrame, known: DataFrame) -> DataFrame:
+        reached = fan_join(arrows, frontier, [*scope, "node"], hot)
         offers = reached.selectExpr(*search, "parent AS node", f"{passed_on} AS offer")
-        return aggregate(
-            union_all([state, offers]),
-            place,
-            label="least(min(label), min(offer))",
-            changed="min(label) IS NULL OR (min(offer) < min(label)) IS TRUE",
-        )
+        compared = aggregate(union_all([known, offers]), place, held="min(label)", label="min(offer)")
+        return compared.where("held IS NULL OR label < held").drop("held")
 
-    return iterate(step(derive(labels, changed="true")), step, pending="changed").drop("changed")
+    found = _frontiers(labels, improved)
+    return found.finish(aggregate(found.rows, place, label="min(label)"))
 
 
 def levels(edges: DataFrame, scope: Sequence[str]) -> DataFrame:
     """The ``level`` of each ``node`` that has a parent: one more than its highest parent's.
 
-    Nodes without parents are at level 0 and are not listed. The level is null for a node that
-    reaches a cycle. A node's level is the number of peelings that its edges last.
+    Nodes without parents are at level 0 and are not listed. The level is null for a node that reaches a cycle.
     """
-    node, lasted = [*scope, "node"], []
-    for level, (remaining, is_final) in enumerate(_peelings(edges, scope, ["parent"]), start=1):
-        if len(lasted) == _MAX_SEPARATE_PASSES:
-            lasted = [materialize(aggregate(union_all(lasted), node, level="max(level)"))]
-        lasted.append(remaining.selectExpr(*scope, "child AS node", f"int({'NULL' if is_final else level}) AS level"))
-    return aggregate(union_all(lasted), node, level="if(every(level IS NOT NULL), max(level), NULL)")
+    return _levels_and_rest(edges, scope)[0]
+
+
+def levels_and_cycles(edges: DataFrame, scope: Sequence[str]) -> DataFrame:
+    """`levels`, each with its ``cycle`` as in `cycle_members` or null. Only nodes without a level are searched."""
+    placed, rest = _levels_and_rest(edges, scope)
+    members = _cycle_members(rest.rows, scope, first_ends=["child"])
+    rest.discard()
+    return placed.join(members, [*scope, "node"], "left")
 
 
 def cycle_members(edges: DataFrame, scope: Sequence[str]) -> DataFrame:
@@ -66,21 +65,7 @@ def cycle_members(edges: DataFrame, scope: Sequence[str]) -> DataFrame:
     the smallest node above and the smallest below them, and where those two are the same node, its
     component is found. Edges between nodes that disagree are dropped, and the rest is searched again.
     """
-    found = [edges.where("child = parent").selectExpr(*scope, "child AS node", "child AS cycle")]
-    undecided = edges.where("child != parent")
-    while True:
-        *_, (core, _) = _peelings(undecided, scope, ["parent", "child"])
-        if core.isEmpty():
-            return aggregate(union_all(found), [*scope, "node"], cycle="min(cycle)")
-        ends = _smallest_above_and_below(core, scope)
-        members = ends.where("below = above AND node != above")
-        found.append(members.selectExpr(*scope, "explode(array(node, above)) AS node", "above AS cycle"))
-        marked = core
-        for side in ("child", "parent"):
-            marks = ends.selectExpr(*scope, f"node AS {side}", f"struct(below, above) AS {side}_ends")
-            marked = skew_join(marked, marks, [*scope, side], hot=HotKeys.of(core, [*scope, side]))
-        agreeing = marked.where("child_ends = parent_ends AND child_ends.below != child_ends.above")
-        undecided = agreeing.select(*scope, "child", "parent")
+    return _cycle_members(edges, scope, first_ends=list(_OPPOSITE))
 
 
 def components(edges: DataFrame, scope: Sequence[str]) -> DataFrame:
@@ -111,31 +96,34 @@ def descendant_counts(edges: DataFrame, family: str) -> DataFrame:
     """Per ``ancestor``, the ``n_nodes`` of each ``family`` below it at each shortest ``distance``.
 
     There is one graph, whose nodes are structs; their member ``family`` groups those that are likely to
-    share descendants. All ancestors are searched at once, 64 to a row as the bits of a mask (Then et
-    al., "The More the Merrier"), and nodes with equal masks are counted before the masks are unpacked.
+    share descendants. Ancestors are searched 64 to a row, as the bits of a mask (Then et al., "The More the
+    Merrier"). Each group of `ANCESTORS_AT_ONCE` is counted and forgotten before the next, so the transitive
+    closure is never held whole.
     """
-    edges = materialize(edges.where("child != parent").distinct())
+    arrows = Intermediate(edges.where("child != parent").distinct())
+    ancestors = derive(arrows.rows.selectExpr("parent AS ancestor").distinct(), family=f"ancestor.{family}")
+    seats = Intermediate(number_within(ancestors, ["family"], ["ancestor"], "seat"), last="nvl(max(seat), 0)")
+    counts = Pile()
+    for group in range(seats.totals["last"] // ANCESTORS_AT_ONCE + 1):
+        counts.add(_count_descendants(arrows.rows, seats.rows.where(f"seat DIV {ANCESTORS_AT_ONCE} = {group}"), family))
+    arrows.discard()
+    seats.discard()
+    return counts.rows
+
+
+def _count_descendants(edges: DataFrame, ancestors: DataFrame, family: str) -> DataFrame:
     hot = HotKeys.of(edges, ["parent"])
-    ancestors = derive(edges.selectExpr("parent AS ancestor").distinct(), family=f"ancestor.{family}")
-    seats = materialize(
-        number_within(ancestors, ["family"], ["ancestor"], "seat").selectExpr(
-            "ancestor", "family", "seat DIV 64 AS word", "shiftleft(1L, int(seat % 64)) AS mask"
-        )
-    )
+    seats = ancestors.selectExpr("ancestor", "family", "seat DIV 64 AS word", "shiftleft(1L, int(seat % 64)) AS mask")
 
-    def widen(known: DataFrame) -> DataFrame:
-        reached = fan_join(edges, known.where("is_new").withColumnRenamed("node", "parent"), ["parent"], hot)
+    def newly_reached(frontier: DataFrame, known: DataFrame) -> DataFrame:
+        reached = fan_join(edges, frontier.withColumnRenamed("node", "parent"), ["parent"], hot)
         offers = reached.selectExpr("child AS node", "family", "word", "mask AS offer", "distance + 1 AS distance")
-        news = aggregate(
-            union_all([offers, known]),
-            ["node", "family", "word"],
-            mask="bit_or(offer) & ~nvl(bit_or(mask), 0L)",
-            distance="max(distance)",
-        )
-        return derive(known, is_new="false").unionByName(derive(news.where("mask != 0"), is_new="true"))
+        news = {"mask": "bit_or(offer) & ~nvl(bit_or(mask), 0L)", "distance": "max(distance)"}
+        return aggregate(union_all([offers, known]), ["node", "family", "word"], **news).where("mask != 0")
 
-    selves = seats.selectExpr("ancestor AS node", "family", "word", "mask", "0 AS distance", "true AS is_new")
-    found = iterate(widen(selves), widen, pending="is_new").where("distance > 0")
+    passes = _frontiers(seats.selectExpr("ancestor AS node", "family", "word", "mask", "0 AS distance"), newly_reached)
+    found = passes.rows.where("distance > 0")
+    # Nodes with equal masks are counted before the masks are unpacked.
     alike = ["family", "word", "mask", "node_family", "distance"]
     counts = aggregate(derive(found, node_family=f"node.{family}"), alike, n_nodes="count(*)")
     words = aggregate(seats, ["family", "word"], seated="collect_list(struct(ancestor, mask))")
@@ -145,27 +133,69 @@ def descendant_counts(edges: DataFrame, family: str) -> DataFrame:
         "distance",
         "n_nodes",
     )
-    return aggregate(unpacked, ["ancestor", "family", "distance"], n_nodes="sum(n_nodes)")
+    return passes.finish(aggregate(unpacked, ["ancestor", "family", "distance"], n_nodes="sum(n_nodes)"))
+
+
+def _frontiers(start: DataFrame, advance: Callable[[DataFrame, DataFrame], DataFrame]) -> Pile:
+    """``start`` and each frontier that ``advance`` finds from the last one and all so far, until one is empty."""
+    known, frontier = Pile(), start
+    known.add(start)
+    while (written := Intermediate(advance(frontier, known.rows), n="count(*)")).totals["n"]:
+        known.add(frontier := written.rows, written)
+    written.discard()
+    return known
+
+
+def _levels_and_rest(edges: DataFrame, scope: Sequence[str]) -> tuple[DataFrame, Intermediate]:
+    """A node's level is the number of peelings that its edges last. The edges that outlast all lead to cycles."""
+    lasted = Pile()
+    for level, (remaining, is_final) in enumerate(_peelings(edges, scope, ["parent"]), start=1):
+        nodes = remaining.rows.selectExpr(*scope, "child AS node", f"int({'NULL' if is_final else level}) AS level")
+        lasted.add(nodes, *([] if is_final else [remaining]))
+    placed = aggregate(lasted.rows, [*scope, "node"], level="if(every(level IS NOT NULL), max(level), NULL)")
+    return lasted.finish(placed), remaining
+
+
+def _cycle_members(edges: DataFrame, scope: Sequence[str], first_ends: Sequence[str]) -> DataFrame:
+    found, undecided, peeled_ends = Pile(), edges.where("child != parent"), first_ends
+    found.add(edges.where("child = parent").selectExpr(*scope, "child AS node", "child AS cycle"))
+    while True:
+        *earlier, core = (remaining for remaining, _ in _peelings(undecided, scope, peeled_ends))
+        for remaining in earlier:
+            remaining.discard()
+        if not core.totals["n"]:
+            core.discard()
+            return found.finish(aggregate(found.rows, [*scope, "node"], cycle="min(cycle)"))
+        ends = _smallest_above_and_below(core.rows, scope)
+        members = ends.where("below = above AND node != above")
+        found.add(members.selectExpr(*scope, "explode(array(node, above)) AS node", "above AS cycle"), core)
+        marked = core.rows
+        for side in _OPPOSITE:
+            marks = ends.selectExpr(*scope, f"node AS {side}", f"struct(below, above) AS {side}_ends")
+            marked = skew_join(marked, marks, [*scope, side], hot=HotKeys.of(core.rows, [*scope, side]))
+        agreeing = marked.where("child_ends = parent_ends AND child_ends.below != child_ends.above")
+        undecided, peeled_ends = agreeing.select(*scope, "child", "parent"), list(_OPPOSITE)
 
 
-def _peelings(edges: DataFrame, scope: Sequence[str], ends: Sequence[str]) -> Iterator[tuple[DataFrame, bool]]:
+def _peelings(edges: DataFrame, scope: Sequence[str], ends: Sequence[str]) -> Iterator[tuple[Intermediate, bool]]:
     """The edges, and what is left each time those that no edge continues at one of their ``ends`` are dropped.
 
     Each comes with whether it is the last, which is so once nothing more can be dropped.
     """
-    remaining, n_edges = materialize_counting(edges)
-    hot = {side: HotKeys.of(remaining, [*scope, side]) for side in _OPPOSITE}
-    while n_edges:
-        kept = remaining
+    remaining = Intermediate(edges, n="count(*)")
+    hot = {side: HotKeys.of(remaining.rows, [*scope, side]) for side in _OPPOSITE}
+    while remaining.totals["n"]:
+        continued = remaining.rows
         for end in ends:
-            onward = remaining.selectExpr(*scope, f"{_OPPOSITE[end]} AS {end}")
+            onward = remaining.rows.selectExpr(*scope, f"{_OPPOSITE[end]} AS {end}")
             onward = onward.distinct() if hot[_OPPOSITE[end]] else onward
-            kept = skew_join(kept, onward, [*scope, end], "semi", hot[end])
-        kept, n_kept = materialize_counting(kept)
-        if n_kept == n_edges:
+            continued = skew_join(continued, onward, [*scope, end], "semi", hot[end])
+        kept = Intermediate(continued, n="count(*)")
+        if kept.totals == remaining.totals:
+            kept.discard()
             break
         yield remaining, False
-        remaining, n_edges = kept, n_kept
+        remaining = kept
     yield remaining, True
 
 

@@ -37,10 +37,11 @@ def compensating_changes(table: DataFrame, changes: DataFrame, spec: TableSpec,
 
     Reversing a key's changes one by one ends at the old image of the earliest, so only that is read.
     """
-    undone = touches(changes.where(F.col("change_time") >= time_literal(since)), spec.key)
-    wanted = first_per_key(undone.selectExpr(spec.key, *CHANGE_ORDER, "before AS after"), [spec.key], CHANGE_ORDER)
-    stored = table.selectExpr(spec.key, f"{row_struct(spec)} AS before")
-    return differences(wanted.drop(*CHANGE_ORDER).join(stored, spec.key, "left"))
+    key = spec.key_columns
+    undone = touches(changes.where(F.col("change_time") >= time_literal(since)), *key)
+    wanted = first_per_key(undone.selectExpr(*key, *CHANGE_ORDER, "before AS after"), key, CHANGE_ORDER)
+    stored = table.selectExpr(*key, f"{row_struct(spec)} AS before")
+    return differences(wanted.drop(*CHANGE_ORDER).join(stored, key, "left"))
 
 
 def net_changes(changes: DataFrame, key: str, start: datetime, end: datetime) -> DataFrame:

@@ -2,9 +2,6 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
-from functools import partial
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -29,7 +26,8 @@ class Migration:
     def __init__(self, comparison: Comparison):
         self.comparison = comparison
         self._spark = comparison.pairs.sparkSession
-        self._edges = materialize(comparison.catalog.dependencies().drop("n_keys"))
+        self._keys = materialize(comparison.catalog.foreign_keys(with_columns=True))
+        self._edges = materialize(comparison.catalog.dependencies(self._keys).drop("n_keys"))
 
     def closure(self) -> DataFrame:
         """The missing and changed tables and, as 'dependency', all that they reach, with the ``distance``."""
@@ -42,10 +40,9 @@ class Migration:
 
     def tables_to_create(self) -> DataFrame:
         """The `closure` with each table's ``state``, ``level``, ``cycle`` and sort keys."""
-        tables, levels, cycles = concurrently(
-            self._spark, self.closure, partial(self._in_dev, graph.levels), partial(self._in_dev, graph.cycle_members)
-        )
-        placed = derive(levels, is_unordered="level IS NULL").join(cycles, _DEV_TABLE, "left")
+        tables = self.closure()
+        levels = graph.levels_and_cycles(self._edges_from(tables), ["dev"]).withColumnRenamed("node", "object_name")
+        placed = derive(levels, is_unordered="level IS NULL")
         described = derive(
             skew_join(tables, placed, _DEV_TABLE, "left"),
             state="CASE WHEN cycle IS NOT NULL THEN 'cyclic' WHEN is_unordered THEN 'blocked' ELSE 'ordered' END",
@@ -58,9 +55,8 @@ class Migration:
 
     def cycles(self) -> DataFrame:
         """The tables to create that reach themselves, with their ``cycle`` and its ``cycle_size``."""
-        tables, members = concurrently(
-            self._spark, self.closure, lambda: materialize(self._in_dev(graph.cycle_members))
-        )
+        tables = self.closure()
+        members = graph.cycle_members(self._edges_from(tables), ["dev"]).withColumnRenamed("node", "object_name")
         sized = skew_join(members, aggregate(members, ["dev", "cycle"], cycle_size="count(*)"), ["dev", "cycle"])
         return materialize(skew_join(tables, sized, _DEV_TABLE))
 
@@ -85,17 +81,17 @@ class Migration:
 
     def steps(self) -> DataFrame:
         """Every statement with its ``step``: tables to create, then procedures, then drops."""
+        procedures = derive(procedure_statements(self.comparison, self.comparison.differences), is_procedure="true")
         tables, drops = concurrently(self._spark, self.tables_to_create, self.objects_to_drop)
-        procedures = derive(procedure_statements(self.comparison), is_procedure="true")
-        creates = derive(union_all([table_statements(self.comparison, tables), procedures]), action="'CREATE'")
+        tables = table_statements(self.comparison, tables, self._keys)
+        creates = derive(union_all([tables, procedures]), action="'CREATE'")
         statements = derive(union_all([creates, derive(drops, action="'DROP'")]), in_cycle="cycle IS NOT NULL")
         return number_within(materialize(statements), COMPARISON, ["action", *_SCRIPT_ORDER], "step")
 
-    def _in_dev(self, algorithm: Callable[[DataFrame, Sequence[str]], DataFrame]) -> DataFrame:
-        """Run a graph algorithm once per development schema, for all its comparisons to share."""
-        schemas = self.comparison.compared.select("dev").distinct()
-        edges = skew_join(self._edges.withColumnRenamed("owner", "dev"), schemas, ["dev"], "semi")
-        return algorithm(edges, ["dev"]).withColumnRenamed("node", "object_name")
+    def _edges_from(self, tables: DataFrame) -> DataFrame:
+        """The edges within a `closure`, once per development schema for all its comparisons to share."""
+        children = tables.selectExpr("dev", "object_name AS child").distinct()
+        return skew_join(self._edges.withColumnRenamed("owner", "dev"), children, children.columns, "semi")
 
 
 def with_positions(objects: DataFrame) -> DataFrame:
@@ -103,7 +99,7 @@ def with_positions(objects: DataFrame) -> DataFrame:
     return number_within(objects, COMPARISON, _SCRIPT_ORDER, "position")
 
 
-def table_statements(comparison: Comparison, tables: DataFrame) -> DataFrame:
+def table_statements(comparison: Comparison, tables: DataFrame, foreign_keys: DataFrame) -> DataFrame:
     """Add the ``ddl`` that creates each listed dev table in prod: its columns, then its keys by name."""
     catalog = comparison.catalog
     source = ["owner", "table_name"]
@@ -113,7 +109,7 @@ def table_statements(comparison: Comparison, tables: DataFrame) -> DataFrame:
     items = [columns.selectExpr(*_TABLE, "int(column_id IS NULL) AS part", "column_id", "column_name AS name", "text")]
     for constraints, definition in (
         (catalog.constraints.where("constraint_type = 'P'"), ddl.primary_key_definition()),
-        (catalog.foreign_keys(with_columns=True), ddl.foreign_key_definition()),
+        (foreign_keys, ddl.foreign_key_definition()),
     ):
         keys = fan_join(constraints, wanted, source, hot).withColumn("text", definition)
         items.append(keys.selectExpr(*_TABLE, "2 AS part", "constraint_name AS name", "text"))
@@ -125,14 +121,14 @@ def table_statements(comparison: Comparison, tables: DataFrame) -> DataFrame:
 
 
 def column_statements(comparison: Comparison) -> DataFrame:
-    """The differing columns of common tables with the ``ddl`` that adds, drops or modifies each in prod."""
-    wanted = comparison.column_differences().selectExpr("*", "in_dev.data_type", "in_dev.size.*", "in_dev.nullable")
-    return wanted.withColumn("ddl", ddl.alter_column("difference", old_nullable="in_prod.nullable"))
+    """The differing columns of common tables that need a statement or a decision; see `ddl.alter_column`."""
+    described = comparison.column_differences().withColumns(ddl.alter_column("in_prod", "in_dev"))
+    return described.where("ddl IS NOT NULL OR needs IS NOT NULL")
 
 
-def procedure_statements(comparison: Comparison) -> DataFrame:
-    """The missing procedures with the ``ddl`` that creates each in prod."""
-    missing = comparison.one_sided.where("object_type = 'PROCEDURE' AND reason = 'missing'")
+def procedure_statements(comparison: Comparison, differences: DataFrame) -> DataFrame:
+    """The missing procedures among ``differences``, with the ``ddl`` that creates each in prod."""
+    missing = differences.where("object_type = 'PROCEDURE' AND reason = 'missing'")
     texts = skew_join(missing, comparison.catalog.procedures.withColumnRenamed("owner", "dev"), _DEV_TABLE)
     return texts.withColumn("ddl", ddl.create_procedure("object_name", "source")).drop("source")
 
@@ -147,6 +143,15 @@ def blocking_keys(comparison: Comparison) -> DataFrame:
     return skew_join(pointing, dropped, dropped.columns, "anti").withColumnRenamed("r_table_name", "obsolete_table")
 
 
+def broken_routines(comparison: Comparison) -> DataFrame:
+    """Each use of an obsolete table by a routine of prod that will not be dropped itself."""
+    obsolete = comparison.one_sided.where("reason = 'obsolete'")
+    tables = obsolete.where("object_type = 'TABLE'").selectExpr(*COMPARISON, "object_name AS table_name")
+    uses = materialize(comparison.catalog.table_uses().withColumnRenamed("owner", "prod"))
+    affected = materialize(fan_join(uses, tables, ["prod", "table_name"]))
+    return materialize(skew_join(affected, obsolete, [*_TABLE, "object_type"], "anti"))
+
+
 def script_lines(plan: DataFrame) -> DataFrame:
     """The statements of all pairs as commented text, sorted so that the files concatenate in step order."""
     text = """

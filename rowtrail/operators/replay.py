@@ -11,9 +11,9 @@ from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame
 
-from rowtrail.model import Field, TableSpec
-from rowtrail.operators.changes import ACTION_OF_OP, apply_changes, number_changes, row_struct
-from rowtrail.operators.constraints import too_long
+from rowtrail.model import TableSpec
+from rowtrail.operators.changes import ACTION_OF_OP, apply_changes, is_complete, number_changes, row_struct
+from rowtrail.operators.constraints import missing_reason, too_long
 from rowtrail.operators.frames import derive, union_all
 from rowtrail.operators.requests import REQUEST_ORDER, requests_for, with_defaults
 from rowtrail.operators.sequence import fill_keys, last_before, scan
@@ -38,13 +38,19 @@ class Batch:
 
     @classmethod
     def of(cls, feed: DataFrame, table: DataFrame, spec: TableSpec) -> Batch:
-        """Take the table's requests from the feed and check the rules that concern one row alone."""
-        once = materialize(requests_for(feed, spec))
-        hot = HotKeys.of(once.where(f"{spec.key} IS NOT NULL"), [spec.key])
-        requests = derive(with_defaults(once, spec), invalid=_invalid(spec), conflict="string(NULL)")
-        stored = table.selectExpr(spec.key, f"{row_struct(spec)} AS stored")
-        keyed = skew_join(requests.where(f"{spec.key} IS NOT NULL"), stored, [spec.key], "left", hot)
-        return cls(spec, table, union_all([keyed, requests.where(f"{spec.key} IS NULL")]), hot)
+        """The table's requests from the feed."""
+        return cls.of_requests(requests_for(feed, spec), table, spec)
+
+    @classmethod
+    def of_requests(cls, requests: DataFrame, table: DataFrame, spec: TableSpec) -> Batch:
+        """Take requests in the shape of `requests_for` and check the rules that concern one row alone."""
+        key, has_key = spec.key_columns, is_complete(spec.key_columns)
+        once = materialize(requests)
+        hot = HotKeys.of(once.where(has_key), key)
+        checked = derive(with_defaults(once, spec), invalid=invalid_reason(spec), conflict="string(NULL)")
+        stored = table.selectExpr(*key, f"{row_struct(spec)} AS stored")
+        keyed = skew_join(checked.where(has_key), stored, key, "left", hot)
+        return cls(spec, table, union_all([keyed, checked.where(f"NOT {has_key}")]), hot)
 
     def with_requests(self, requests: DataFrame) -> Batch:
         return replace(self, requests=requests)
@@ -55,12 +61,12 @@ class Batch:
         ``after`` is the row that an applied insert or update leaves. New rows have no key yet if
         the request gave none.
         """
-        key, names = self.spec.key, [field.name for field in self.spec.value_fields]
+        key, names = self.spec.key_columns, [field.name for field in self.spec.value_fields]
         presence = {"was_inserted": last_before("if(op != 'U' AND nvl(invalid, conflict) IS NULL, op = 'I', NULL)")}
         present = "nvl(was_inserted, stored IS NOT NULL)"
         writes = f"nvl(invalid, conflict) IS NULL AND op = if({present}, 'U', 'I')"
         values = {f"last_{name}": last_before(f"if({writes} AND gives_{name}, struct({name}), NULL)") for name in names}
-        keyed = scan(self.requests.where(f"{key} IS NOT NULL"), [key], REQUEST_ORDER, presence, values, hot=self.hot)
+        keyed = scan(self.requests.where(is_complete(key)), key, REQUEST_ORDER, presence, values, hot=self.hot)
 
         old = {name: f"if(last_{name} IS NULL, stored.{name}, last_{name}.{name})" for name in names}
         new = {name: f"if(gives_{name}, {name}, {old[name]})" for name in names}
@@ -70,7 +76,7 @@ class Batch:
                  WHEN op = 'I' AND {present} THEN 'duplicate_key'
                  ELSE nvl(conflict, 'applied') END
         """
-        return union_all([keyed, self.requests.where(f"{key} IS NULL")]).selectExpr(
+        return union_all([keyed, self.requests.where(f"NOT {is_complete(key)}")]).selectExpr(
             *self.requests.columns,
             f"{outcome} AS outcome",
             f"if({present}, {self._image(old)}, NULL) AS before",
@@ -79,11 +85,13 @@ class Batch:
 
     def commit(self, replayed: DataFrame, last_key: int) -> Applied:
         """Give new rows their keys, in request order. ``replayed`` is the final `replay`, read from files."""
+        if not self.spec.generates_keys:
+            return Applied(self.spec, self.table, replayed)
         key = self.spec.key
         keyed = fill_keys(replayed.drop("stored"), key, REQUEST_ORDER, last_key, only=APPLIED)
         return Applied(self.spec, self.table, keyed.withColumn("after", keyed["after"].withField(key, keyed[key])))
 
-    def apply(self, last_key: int) -> Applied:
+    def apply(self, last_key: int = 0) -> Applied:
         """`replay` and `commit`, for a table whose rules involve no other rows."""
         return self.commit(materialize(self.replay()), last_key)
 
@@ -120,26 +128,24 @@ class Applied:
         return given.where(f"NOT {APPLIED}").withColumnRenamed("outcome", "reason")
 
     def receipts(self, *extra: str) -> DataFrame:
-        """What became of each request, in a shape that all tables share, plus ``extra`` SQL columns."""
+        """What became of each request, in a shape that tables with one key share, plus ``extra`` SQL columns."""
         return self.outcomes.selectExpr(
             "request_id",
             f"'{self.spec.name}' AS table_name",
             f"{ACTION_OF_OP} AS query_type",
-            f"{self.spec.key} AS row_id",
+            *([f"{self.spec.key} AS row_id"] if self.spec.generates_keys else self.spec.key_columns),
             "outcome",
             *extra,
         )
 
 
-def missing_reason(field: Field) -> str:
-    """Why a request is refused if the column is null or names no parent, such as 'no_customer'."""
-    return f"no_{field.name.removesuffix('_id')}"
-
-
-def _invalid(spec: TableSpec) -> str:
+def invalid_reason(spec: TableSpec) -> str:
+    """SQL for why a request's own values are unacceptable, or null."""
     nulls = " ".join(
         f"WHEN gives_{field.name} AND {field.name} IS NULL THEN '{missing_reason(field)}'"
         for field in spec.settable_fields
         if field.required
     )
+    if not spec.generates_keys:
+        nulls += f" WHEN NOT {is_complete(spec.key_columns)} THEN 'incomplete_key'"
     return f"CASE WHEN op = 'D' THEN NULL WHEN {too_long(spec)} THEN 'too_long' {nulls} END"

@@ -82,31 +82,36 @@ class ReportHistory:
         return self.output.read(self.TABLE, StructType.fromDDL(self.COLUMNS))
 
     def report_since(self, log: DataFrame, tables: Sequence[str], start: datetime, now: datetime) -> str:
-        """Store a report of everything from ``start`` on, and return its page."""
-        return self._store(change_counts(log, tables, start), tables, self._position()[0] + 1, start, now)
+        """Store a report of everything from ``start`` on, and return its page.
+
+        It has no ``period_end``, and so it is no link in the chain of periods that `report_next` continues.
+        """
+        return self._store(log, tables, self._position()[0] + 1, now, start, None)
 
     def report_next(self, log: DataFrame, tables: Sequence[str], now: datetime) -> str | None:
         """Store a report from the end of the last one up to ``now``; none if that period is empty."""
         last_id, start = self._position()
         if start >= now:
             return None
-        return self._store(change_counts(log, tables, start, now), tables, last_id + 1, start, now)
+        return self._store(log, tables, last_id + 1, now, start, now)
 
     def _position(self) -> tuple[int, datetime]:
         last_id, last_end = self.read().selectExpr("max(report_id)", "max(period_end)").collect()[0]
         return last_id or 0, last_end or FIRST_REPORT_START
 
-    def _store(self, counts: DataFrame, tables: Sequence[str], report_id: int, start: datetime, now: datetime) -> str:
-        found = {row["table_name"]: row for row in counts.collect()}
+    def _store(
+        self, log: DataFrame, tables: Sequence[str], number: int, now: datetime, start: datetime, end: datetime | None
+    ) -> str:
+        found = {row["table_name"]: row for row in change_counts(log, tables, start, end).collect()}
         page = render_html({table: found[table][1:] for table in tables}, start)
         record = {
-            "report_id": report_id,
+            "report_id": number,
             "report_date": now.isoformat(),
             "period_start": start.isoformat(),
-            "period_end": now.isoformat(),
+            "period_end": end and end.isoformat(),
             "counts": [found[table].asDict() for table in tables],
             "report_content": page,
         }
         report = one_row(self.output.spark).withColumn("report", F.from_json(F.lit(json.dumps(record)), self.COLUMNS))
-        self.output.append(self.TABLE, report.select("report.*"), label=report_id)
+        self.output.append(self.TABLE, report.select("report.*"), label=number)
         return page

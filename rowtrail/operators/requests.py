@@ -49,16 +49,21 @@ def requested_keys(feed: DataFrame, spec: TableSpec) -> DataFrame:
     return feed.where(f"upper(table_name) = '{spec.name}'").selectExpr(f"{_key_column(spec)} AS {spec.key}")
 
 
-def last_mentioned_key(feed: DataFrame, tables: Mapping[TableSpec, DataFrame], spec: TableSpec) -> int:
-    """The largest key of ``spec`` that a row, a child or a request mentions.
+def key_mentions(feed: DataFrame, tables: Mapping[TableSpec, DataFrame], spec: TableSpec) -> list[DataFrame]:
+    """The keys of ``spec`` that its rows, their children and the requests mention.
 
-    Keys generated above it can neither clash nor adopt an orphan by accident.
+    Keys generated above these can neither clash nor adopt an orphan by accident.
     """
     mentions = [tables[spec].select(spec.key), requested_keys(feed, spec)]
     for child, link, parent in relations(tables):
         if parent == spec:
             mentions += [tables[child].select(link.name), deliveries_for(feed, child, "IU").select(link.name)]
-    return largest(*mentions)
+    return mentions
+
+
+def last_used_key(*mentions: DataFrame, first_key: int | None = None) -> int:
+    """The key after which generated ones begin: the largest mentioned, or higher if they must reach ``first_key``."""
+    return largest(*mentions) if first_key is None else max(largest(*mentions), first_key - 1)
 
 
 def with_defaults(requests: DataFrame, spec: TableSpec) -> DataFrame:
@@ -108,15 +113,16 @@ def preview_hits(feed: DataFrame, tables: Mapping[TableSpec, DataFrame]) -> Data
     return fill_zeros(counts, table_name=[spec.name for spec in tables], query_type=kinds)
 
 
-def assign_keys(feed: DataFrame, tables: Mapping[TableSpec, DataFrame]) -> DataFrame:
-    """The ``row_id`` of every insert: its own, or a ``generated`` one above all stored and given keys."""
+def assign_keys(feed: DataFrame, tables: Mapping[TableSpec, DataFrame], first_key: int | None = None) -> DataFrame:
+    """The ``row_id`` of every insert: its own, or a ``generated`` one above all known keys, from ``first_key`` on."""
     inserts = materialize(_targets(feed, tables, ["INSERT"]))
     keys = stack_tables(tables).select("table_name", "row_id").union(inserts.select("table_name", "row_id"))
     per_table = aggregate(keys, ["table_name"], last_key="nvl(max(row_id), 0)", n_new="count_if(row_id IS NULL)")
     # All tables are numbered in one sort; each table's numbers are then moved behind its last key.
     shifts, n_earlier = [], 0
     for name, last_key, n_new in sorted(per_table.collect()):
-        shifts.append(f"WHEN '{name}' THEN {last_key - n_earlier}L")
+        start = last_key if first_key is None else max(last_key, first_key - 1)
+        shifts.append(f"WHEN '{name}' THEN {start - n_earlier}L")
         n_earlier += n_new
     shift = f"CASE table_name {' '.join(shifts)} END" if shifts else "0"
     numbered = number_rows(inserts.where("row_id IS NULL"), ["table_name", *REQUEST_ORDER], "row_id")

@@ -4,26 +4,31 @@ Whether such a rule refuses a request depends only on what earlier requests did.
 are checked at once against a guess of the outcomes, replayed, and checked again until no verdict
 changes. The earliest wrong verdict is corrected on every pass, and the only state that no pass
 changes is that of applying the requests one by one. The number of passes is the length of the
-longest chain of requests that hinge on each other, and a pass reads the batch but not the tables.
+longest chain of requests that hinge on each other. Only the first replays the whole batch: a later one
+replays the rows with a flipped verdict, and checks again the values whose history that changed.
 """
 
 from __future__ import annotations
 
-from collections.abc import Collection, Iterator, Mapping, Sequence
+from collections.abc import Callable, Collection, Iterator, Mapping, Sequence
 from dataclasses import dataclass
 from functools import partial
+from typing import Any
 
 from pyspark.sql import DataFrame
 
 from rowtrail.model import Tables, TableSpec
-from rowtrail.operators.constraints import relations
+from rowtrail.operators.constraints import missing_reason, relations
 from rowtrail.operators.counters import moves
 from rowtrail.operators.frames import aggregate, derive, union_all
-from rowtrail.operators.replay import APPLIED, Batch, missing_reason
+from rowtrail.operators.replay import APPLIED, Batch, invalid_reason
 from rowtrail.operators.requests import REQUEST_ORDER
 from rowtrail.operators.sequence import scan, total_before
+from rowtrail.operators.skew import HotKeys, skew_join
 from rowtrail.session import concurrently
-from rowtrail.sources.scratch import materialize, materialize_counting
+from rowtrail.sources.scratch import Intermediate
+
+_SLOT = ["rule", "value"]
 
 
 @dataclass(frozen=True)
@@ -46,14 +51,20 @@ class _Rule:
     def label(self) -> str:
         return f"'{self.subject.name}.{self.column}.{self.reason}'"
 
+    @property
+    def refuses(self) -> str:
+        """SQL for whether a request counts as refused by this rule so far."""
+        return f"array_contains(refused_by, {self.label}) IS TRUE"
+
     def probes(self, replayed: DataFrame) -> DataFrame:
         return replayed.where(f"{self.applies} AND {self.value} IS NOT NULL").selectExpr(
             *self._slot(self.value),
             *REQUEST_ORDER,
-            f"'{self.reason}' AS reason",
+            f"'{self.subject.name}' AS table_name",
+            "row_hash",
             f"{self.needs_match} AS needs_match",
             f"{self.own_rows} AS own_rows",
-            f"array_contains(refused_by, {self.label}) IS TRUE AS was_refused",
+            f"{self.refuses} AS was_refused",
         )
 
     def stored_counts(self, table: DataFrame, requests: DataFrame) -> DataFrame:
@@ -69,6 +80,50 @@ class _Rule:
         return [f"{self.label} AS rule", f"CAST({value} AS STRING) AS value"]
 
 
+class _Replay:
+    """A batch replayed under the verdicts so far: once as a whole, and again for the rows whose verdicts flipped."""
+
+    def __init__(self, batch: Batch, rules: Sequence[_Rule], flips: DataFrame):
+        self._batch, self._rules = batch, [rule for rule in rules if rule.subject == batch.spec]
+        self._hot_rows = HotKeys.of(batch.requests, ["row_hash"]) if batch.hot else HotKeys()
+        self._whole = Intermediate(self._replay(batch.requests, flips))
+        self._patch: Intermediate | None = None
+
+    @property
+    def rows(self) -> DataFrame:
+        if self._patch is None:
+            return self._whole.rows
+        patch = self._patch.rows.where("age != 'outdated'").drop("age")
+        return self._whole.rows.join(patch.select("request_id"), "request_id", "anti").unionByName(patch)
+
+    def correct(self, flips: DataFrame) -> DataFrame:
+        """Replay the rows that have one of the ``flips``, and return their requests as they were and as they are."""
+        flipped_rows = self._own(flips).select("row_hash").distinct()
+        outdated = skew_join(self.rows, flipped_rows, ["row_hash"], "semi", self._hot_rows)
+        versions = [derive(outdated, age="'outdated'"), derive(self._replay(outdated, flips), age="'new'")]
+        if self._patch:
+            earlier = derive(self._patch.rows.where("age != 'outdated'"), age="'earlier'")
+            versions.append(skew_join(earlier, flipped_rows, ["row_hash"], "anti", self._hot_rows))
+        self._patch = Intermediate(union_all(versions), replaces=self._patch)
+        return self._patch.rows.where("age != 'earlier'")
+
+    def _replay(self, requests: DataFrame, flips: DataFrame) -> DataFrame:
+        changed = aggregate(self._own(flips), ["request_id"], flipped="collect_list(rule)")
+        joined = requests.select(*self._batch.requests.columns).join(changed, "request_id", "left")
+        toggled = "array_union(array_except(refused_by, flipped), array_except(flipped, refused_by))"
+        judged = derive(joined, refused_by=f"nvl({toggled}, refused_by)").drop("flipped")
+        invalid = f"nvl({invalid_reason(self._batch.spec)}, {self._reason(needs_match=True)})"
+        checked = derive(judged, invalid=invalid, conflict=self._reason(needs_match=False))
+        return self._batch.with_requests(checked).replay()
+
+    def _reason(self, needs_match: bool) -> str:
+        reasons = [f"if({r.refuses}, '{r.reason}', NULL)" for r in self._rules if r.needs_match == needs_match]
+        return f"array_min(array({', '.join([*reasons, 'string(NULL)'])}))"
+
+    def _own(self, flips: DataFrame) -> DataFrame:
+        return flips.where(f"table_name = '{self._batch.spec.name}'")
+
+
 def replay_under_rules(batches: Sequence[Batch], others: Mapping[TableSpec, DataFrame] | None = None) -> Tables:
     """Replay the interleaved requests of several tables under their unique columns and foreign keys.
 
@@ -77,26 +132,39 @@ def replay_under_rules(batches: Sequence[Batch], others: Mapping[TableSpec, Data
     """
     spark = batches[0].table.sparkSession
     tables = {**(others or {}), **{batch.spec: batch.table for batch in batches}}
-    written = {batch.spec for batch in batches}
-    rules = [rule for rule in _rules(tables) if rule.subject in written]
+    by_spec = {batch.spec: batch for batch in batches}
+
+    def for_each(specs: Collection[TableSpec], work: Callable[[TableSpec], Any]) -> dict[TableSpec, Any]:
+        return dict(zip(specs, concurrently(spark, *(partial(work, spec) for spec in specs))))
+
+    rules = [rule for rule in _rules(tables) if rule.subject in by_spec]
     if not rules:
-        return {batch.spec: materialize(batch.replay()) for batch in batches}
-    staged = concurrently(spark, *(partial(materialize, batch.requests) for batch in batches))
-    batches = [batch.with_requests(requests) for batch, requests in zip(batches, staged)]
+        return for_each(by_spec, lambda spec: Intermediate(by_spec[spec].replay()).rows)
+    staged = for_each(by_spec, lambda spec: Intermediate(_unjudged(by_spec[spec])))
 
     # The first guess is that no request changes anything.
-    unchanged = {"outcome": "'open'", "before": "stored", "after": "stored", "refused_by": "array('')"}
-    replayed = {batch.spec: derive(batch.requests, **unchanged) for batch in batches}
-    stored = materialize(union_all(rule.stored_counts(tables[rule.counted], replayed[rule.subject]) for rule in rules))
-    verdicts = materialize(_verdicts(rules, replayed, stored))
-    while True:
-        replays = (partial(_replay_with, batch, verdicts) for batch in batches)
-        replayed = dict(zip(replayed, concurrently(spark, *replays)))
-        if not any(rule.counted in written for rule in rules):
-            return replayed
-        verdicts, n_flipped = materialize_counting(_verdicts(rules, replayed, stored), "refused != was_refused")
-        if not n_flipped:
-            return replayed
+    unchanged = {"outcome": "'open'", "before": "stored", "after": "stored"}
+    guess = {spec: derive(requests.rows, **unchanged) for spec, requests in staged.items()}
+    stored = Intermediate(union_all(rule.stored_counts(tables[rule.counted], guess[rule.subject]) for rule in rules))
+    events = _events(rules, guess, stored.rows)
+    flips = Intermediate(_flips(events, HotKeys.of(events, _SLOT)))
+    replays = for_each(by_spec, lambda spec: _Replay(by_spec[spec].with_requests(staged[spec].rows), rules, flips.rows))
+
+    def current_events() -> DataFrame:
+        return _events(rules, {spec: replay.rows for spec, replay in replays.items()}, stored.rows)
+
+    if any(rule.counted in by_spec for rule in rules):
+        events = current_events()
+        hot, per_table = HotKeys.of(events, _SLOT), {s.name: f"count_if(table_name = '{s.name}')" for s in by_spec}
+        while any((flips := Intermediate(_flips(events, hot), replaces=flips, **per_table)).totals.values()):
+            unsettled = [spec for spec in by_spec if flips.totals[spec.name]]
+            old_and_new = _events(rules, for_each(unsettled, lambda spec: replays[spec].correct(flips.rows)))
+            alike = aggregate(old_and_new, old_and_new.drop("was_refused").columns, n_versions="count(*)")
+            doubtful = alike.where("n_versions = 1").select(*_SLOT).distinct()
+            events = skew_join(current_events(), doubtful, _SLOT, "semi", hot)
+    for finished in (flips, stored, *staged.values()):
+        finished.discard()
+    return {spec: replay.rows for spec, replay in replays.items()}
 
 
 def _rules(specs: Collection[TableSpec]) -> Iterator[_Rule]:
@@ -110,27 +178,23 @@ def _rules(specs: Collection[TableSpec]) -> Iterator[_Rule]:
             yield _Rule(f"duplicate_{name}", spec, "op != 'D'", name, spec, name, needs_match=False, own_rows=own)
 
 
-def _verdicts(rules: Sequence[_Rule], replayed: Tables, stored: DataFrame) -> DataFrame:
-    """The probes that are or were refused, by a running count of the rows that hold each value."""
-    probes = [rule.probes(replayed[rule.subject]) for rule in rules]
+def _unjudged(batch: Batch) -> DataFrame:
+    """The requests with no refusal yet. Those of one row share a ``row_hash``; a collision only replays more."""
+    key = batch.spec.key
+    row_hash = f"xxhash64({key} IS NULL, nvl({key}, request_id))"
+    return derive(batch.requests, row_hash=row_hash, refused_by="CAST(array() AS array<string>)")
+
+
+def _events(rules: Sequence[_Rule], replayed: Tables, *stored: DataFrame) -> DataFrame:
+    """The probes of the requests, and the ``delta`` by which they and the ``stored`` rows change each value's count."""
+    probes = [rule.probes(replayed[rule.subject]) for rule in rules if rule.subject in replayed]
     deltas = [rule.deltas(replayed[rule.counted]) for rule in rules if rule.counted in replayed]
+    return union_all([*probes, *deltas, *stored])
+
+
+def _flips(events: DataFrame, hot: HotKeys) -> DataFrame:
+    """The probes whose verdict, by a running count of the rows that hold each value, is not what it was."""
     # A null time puts the stored counts first, and a null delta puts a probe before its own effect.
-    events = union_all([*probes, *deltas, stored])
-    counted = scan(events, ["rule", "value"], [*REQUEST_ORDER, "delta"], {"n_rows": total_before("delta")})
-    checked = derive(counted.where("delta IS NULL"), refused="(n_rows > own_rows) != needs_match")
-    return checked.where("refused OR was_refused").selectExpr(
-        "request_id", "rule", "reason", "needs_match", "refused", "was_refused"
-    )
-
-
-def _replay_with(batch: Batch, verdicts: DataFrame) -> DataFrame:
-    refusals = aggregate(
-        verdicts.where(f"refused AND startswith(rule, '{batch.spec.name}.')"),
-        ["request_id"],
-        refused_by="collect_list(rule)",
-        unmatched="min(reason) FILTER (WHERE needs_match)",
-        conflict="min(reason) FILTER (WHERE NOT needs_match)",
-    )
-    checked = batch.requests.drop("conflict").join(refusals, "request_id", "left")
-    requests = derive(checked, invalid="nvl(invalid, unmatched)").drop("unmatched")
-    return materialize(batch.with_requests(requests).replay())
+    counted = scan(events, _SLOT, [*REQUEST_ORDER, "delta"], {"n_rows": total_before("delta")}, hot=hot)
+    flipped = counted.where("delta IS NULL AND ((n_rows > own_rows) != needs_match) != was_refused")
+    return flipped.select("table_name", "row_hash", "request_id", "rule")

@@ -1,90 +1,56 @@
 """Selects and table changes described as data, for extracts and fixes that live in configuration.
 
-A request's fragments are Spark SQL and are trusted like code. Spark parses and plans them.
+A statement stores only the rows that it hits. The changed table is the old one less their keys, plus
+their new images, and it is written once, after the last statement.
 """
 
 from __future__ import annotations
 
 import re
 from collections.abc import Iterable, Mapping
+from dataclasses import dataclass, field
 from datetime import datetime
-from typing import Any, NamedTuple
+from typing import Any
 
 from pyspark.errors import PySparkException
-from pyspark.sql import Column, DataFrame, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession
 
 from rowtrail.functions.times import time_literal
-from rowtrail.model import TableSpec
+from rowtrail.model import Tables, TableSpec
 from rowtrail.operators import edits
-from rowtrail.operators.constraints import lacks_required, too_long
-from rowtrail.operators.frames import derive, largest
-from rowtrail.sources.scratch import materialize_counting
+from rowtrail.operators.constraints import broken_rule, relations
+from rowtrail.operators.counters import ChildCounter
+from rowtrail.operators.fragments import RequestError, select
+from rowtrail.operators.frames import derive
+from rowtrail.operators.requests import last_used_key
+from rowtrail.operators.skew import skew_join
+from rowtrail.sources.scratch import materialize, materialize_counting
 
 _QUOTED_OR_PUNCTUATION = re.compile(r"""'(?:[^'\\]|\\.)*'|"(?:[^"\\]|\\.)*"|[(),]""")
+_SELECT_OPTIONS = ("join_conditions", "where_conditions", "subquery_conditions", "group_by", "allow_all_pairs")
 
 
-class RequestError(ValueError):
-    """A request is of an unsupported kind, is malformed, or failed while it ran."""
+class RuleViolation(RequestError):
+    """A well-formed statement would break a declared rule, which ``reason`` names."""
 
+    def __init__(self, table: str, reason: str):
+        super().__init__(f"A change of {table} is refused for {reason}")
+        self.reason = reason
 
-class Outcome(NamedTuple):
-    """What one request did. Only a select has ``rows``; it affects none."""
+
+@dataclass(frozen=True)
+class Outcome:
+    """What one request did: the ``rows`` of a select, the ``changes`` by declared table, or why it was ``rejected``."""
 
     query_type: str
     n_affected: int = 0
     rows: DataFrame | None = None
+    changes: Tables = field(default_factory=dict)
+    rejected: str | None = None
 
 
-class ScriptResult(NamedTuple):
-    """The tables after the last request, by lower-cased name, and one outcome per request."""
-
-    tables: dict[str, DataFrame]
-    outcomes: list[Outcome]
-
-
-def select(
-    sources: Mapping[str, DataFrame],
-    select_columns: str,
-    tables: str,
-    join_conditions: str | None = None,
-    where_conditions: str | None = None,
-    subquery_conditions: str | None = None,
-    group_by: str | None = None,
-) -> DataFrame:
-    """Join, filter, group and project the named ``sources``.
-
-    Blank conditions are skipped. Each of the others must hold as a whole, so an OR in one cannot
-    escape the rest.
-    """
-    if not (_is_given(select_columns) and _is_given(tables) and sources):
-        raise RequestError("A select needs columns and at least one known table")
-    condition = all_of(join_conditions, where_conditions, subquery_conditions)
-    grouping = f"GROUP BY {group_by}" if _is_given(group_by) else ""
-    statement = f"SELECT {select_columns}\nFROM {tables}\nWHERE {condition}\n{grouping}"
-    escaped = statement.replace("{", "{{").replace("}", "}}")
-    # Naming the sources in a WITH clause keeps them out of the session's catalog.
-    frames = {f"source_{position}": rows for position, rows in enumerate(sources.values())}
-    named = ", ".join(f"`{name}` AS (SELECT * FROM {{{frame}}})" for name, frame in zip(sources, frames))
-    try:
-        return frames["source_0"].sparkSession.sql(f"WITH {named}\n{escaped}", **frames)
-    except PySparkException as error:
-        raise RequestError(f"Invalid select: {error}") from error
-
-
-def all_of(*conditions: str | None) -> str:
-    """SQL for the conjunction of the conditions that are not blank; true if there are none."""
-    return " AND ".join(f"({condition}\n)" for condition in conditions if _is_given(condition)) or "true"
-
-
-def run_script(
-    spark: SparkSession,
-    tables: Mapping[str, DataFrame],
-    requests: Iterable[Mapping[str, Any]],
-    specs: Iterable[TableSpec] = (),
-    now: datetime | None = None,
-) -> ScriptResult:
-    """Run requests in order, each on the tables as the earlier ones left them.
+class Script:
+    """Runs requests in order, each on the ``tables`` as the earlier ones left them. Names may have any case.
 
     ``query_type``, in any case, decides which other members a request has:
 
@@ -95,106 +61,128 @@ def run_script(
     - DDL: ``ddl_command`` (CREATE TABLE or DROP TABLE) and ``table``; to create also ``fields`` and,
       for a generated key, ``pk_field``.
 
-    Tables declared in ``specs`` get generated keys and defaults, and their required columns and
-    lengths are enforced; foreign keys are not. A failing request raises `RequestError`. Nothing is
-    published here, so it leaves no trace of the earlier ones either.
+    Tables declared in ``specs`` get defaults and generated keys, from ``first_key`` on, and their keys, required
+    columns and lengths are enforced. With ``keep_relations``, so are foreign keys, cascades and child counters.
+    Nothing is published here.
     """
-    script = _Script(spark, tables, specs, now or datetime.now())
-    outcomes = []
-    for position, request in enumerate(requests, start=1):
-        try:
-            outcomes.append(script.run(request))
-        except (PySparkException, KeyError, ValueError) as error:
-            raise RequestError(f"Request {position} failed with {type(error).__name__}: {error}") from error
-    return ScriptResult(script.tables, outcomes)
 
-
-class _Script:
-    """The tables of a running script. Names are not case-sensitive."""
-
-    def __init__(self, spark: SparkSession, tables: Mapping[str, DataFrame], specs: Iterable[TableSpec], now: datetime):
-        self.spark = spark
+    def __init__(
+        self,
+        spark: SparkSession,
+        tables: Mapping[str, DataFrame],
+        specs: Iterable[TableSpec] = (),
+        now: datetime | None = None,
+        first_key: int | None = None,
+        keep_relations: bool = False,
+    ):
         self.tables = {name.lower(): rows for name, rows in tables.items()}
-        self.specs = {spec.stored_as.lower(): spec for spec in specs}
-        self.now = now.replace(microsecond=0)
-
-    def run(self, request: Mapping[str, Any]) -> Outcome:
-        query_type = str(request["query_type"]).upper()
+        self._spark, self._first_key, self._keep_relations = spark, first_key, keep_relations
+        self._specs = {spec.stored_as.lower(): spec for spec in specs}
+        self._now = (now or datetime.now()).replace(microsecond=0)
+        self._removed: dict[TableSpec, list[DataFrame]] = {}
+
+    def run(self, requests: Iterable[Mapping[str, Any]], skip_violations: bool = False) -> list[Outcome]:
+        """A failing request raises `RequestError`, unless it only breaks a rule and ``skip_violations`` is set."""
+        outcomes = []
+        for position, request in enumerate(requests, start=1):
+            query_type = str(request.get("query_type")).upper()
+            try:
+                outcomes.append(self._run(query_type, request))
+            except (PySparkException, KeyError, ValueError) as error:
+                if not (skip_violations and isinstance(error, RuleViolation)):
+                    raise RequestError(f"Request {position} failed with {type(error).__name__}: {error}") from error
+                outcomes.append(Outcome(query_type, rejected=error.reason))
+        return outcomes
+
+    def _run(self, query_type: str, request: Mapping[str, Any]) -> Outcome:
         if query_type == "SELECT":
-            optional = ("join_conditions", "where_conditions", "subquery_conditions", "group_by")
-            rows = select(self.tables, request["select_columns"], request["tables"], *map(request.get, optional))
+            rows = select(self.tables, request["select_columns"], request["tables"], *map(request.get, _SELECT_OPTIONS))
             return Outcome(query_type, rows=rows)
-        changes = {"INSERT": self._insert, "UPDATE": self._update, "DELETE": self._delete, "DDL": self._define}
-        if query_type not in changes:
+        if query_type == "DDL":
+            self._define(request["table"].lower(), request)
+            return Outcome(query_type)
+        statements = {"INSERT": self._inserted, "UPDATE": self._updated, "DELETE": self._deleted}
+        if query_type not in statements:
             raise RequestError(f"Unsupported query type {query_type}")
-        return Outcome(query_type, changes[query_type](request["table"].lower(), request))
+        name = request["table"].lower()
+        changes, n_rows = materialize_counting(statements[query_type](name, request))
+        return Outcome(query_type, n_rows, changes=self._apply(name, changes) if n_rows else {})
 
-    def _insert(self, name: str, request: Mapping[str, Any]) -> int:
-        table = self.tables[name]
+    def _inserted(self, name: str, request: Mapping[str, Any]) -> DataFrame:
+        table, spec = self.tables[name], self._specs.get(name)
         columns = [self._column(name, column) for column in request["columns"].split(",")]
-        row = self.spark.sql(f"SELECT {request['values']}").toDF(*columns)
-        if spec := self.specs.get(name):
-            omitted = (field.name for field in spec.fields if field.stamped and field.name not in columns)
-            row = row.withColumns({column: time_literal(self.now) for column in omitted})
-        row = edits.insert(table, row).changes.select("after.*")
+        row = select(self.tables, request["values"], "range(1) AS single(`single row`)").toDF(*columns)
+        if spec:
+            omitted = (each.name for each in spec.fields if each.stamped and each.name not in columns)
+            row = row.withColumns({column: time_literal(self._now) for column in omitted})
+            row = derive(row, **{each.name: "0" for each in spec.fields if each.counter and each.name not in columns})
+        if spec and spec.generates_keys:
+            used = [rows.select(spec.key) for rows in (table, *self._removed.get(spec, []))]
+            generated = f"{last_used_key(*used, first_key=self._first_key) + 1}L"
+            row = derive(row, **{spec.key: f"nvl({spec.key}, {generated})" if spec.key in columns else generated})
+        return edits.insert(table, row).changes
+
+    def _updated(self, name: str, request: Mapping[str, Any]) -> DataFrame:
+        values = {self._column(name, column): value for column, value in _assignments(request["set_clause"])}
+        new = (f"CAST({values.get(c, f'`{c}`')}\n AS {kind}) AS `{c}`" for c, kind in self.tables[name].dtypes)
+        return self._hits(name, request, f"'U' AS op, struct(*) AS before, struct({', '.join(new)}) AS after")
+
+    def _deleted(self, name: str, request: Mapping[str, Any]) -> DataFrame:
+        return self._hits(name, request, ", ".join(edits.DELETION))
+
+    def _hits(self, name: str, request: Mapping[str, Any], columns: str) -> DataFrame:
+        conditions = {member: request.get(member) for member in ("where_conditions", "subquery_conditions")}
+        return select(self.tables, columns, name, **conditions)
+
+    def _apply(self, name: str, changes: DataFrame) -> Tables:
+        """Check and apply one statement's changes, and return them with those that they entail."""
+        spec, entailed = self._specs.get(name), {}
+        if spec:
+            related = {each: self.tables[n] for n, each in self._specs.items() if self._keep_relations or each == spec}
+            if reason := broken_rule(changes, spec, related):
+                raise RuleViolation(name, reason)
+            entailed = {spec: changes} | self._follow_relations(spec, changes, related)
+        removed, added = (changes.where(f"{side} IS NOT NULL").select(f"{side}.*") for side in ("before", "after"))
         if spec and spec.key:
-            row = derive(row, **{spec.key: f"nvl({spec.key}, {largest(table.select(spec.key)) + 1}L)"})
-            if spec.key in columns and not table.join(row, spec.key, "semi").isEmpty():
-                raise RequestError(f"{name} already has a row with this {spec.key}")
-        row, n_rows = self._evaluate(name, derive(row, _hit="true"))
-        self.tables[name] = table.unionByName(row.drop("_hit"))
-        return n_rows
-
-    def _update(self, name: str, request: Mapping[str, Any]) -> int:
-        assignments = {self._column(name, column): value for column, value in _assignments(request["set_clause"])}
-        updated = edits.update(self._mark_hits(name, request), assignments, F.col("_hit")).table
-        marked, n_rows = self._evaluate(name, updated)
-        self.tables[name] = marked.drop("_hit")
-        return n_rows
-
-    def _delete(self, name: str, request: Mapping[str, Any]) -> int:
-        marked, n_rows = materialize_counting(self._mark_hits(name, request), "_hit")
-        self.tables[name] = marked.where("NOT _hit").drop("_hit")
-        return n_rows
-
-    def _define(self, name: str, request: Mapping[str, Any]) -> int:
+            self._removed.setdefault(spec, []).append(removed)
+            spared = self.tables[name].join(removed, spec.key_columns, "anti")
+        else:
+            # Without a key, the whole row stands for itself. A condition hits all copies of a row or none.
+            rows, hit = (each.selectExpr("struct(*) AS whole") for each in (self.tables[name], removed.distinct()))
+            spared = skew_join(rows, hit, ["whole"], "anti").select("whole.*")
+        self.tables[name] = added.unionByName(spared)
+        return entailed
+
+    def _follow_relations(self, spec: TableSpec, changes: DataFrame, related: Tables) -> Tables:
+        cascades = {}
+        for child, link, parent in relations(related):
+            parent_name = parent.stored_as.lower()
+            if child == spec and any(each.counter for each in parent.fields):
+                self.tables[parent_name] = ChildCounter(parent, child).adjust(self.tables[parent_name], changes)
+            if parent == spec and link.cascade:
+                deleted = changes.where("op = 'D'").selectExpr(f"before.{spec.key} AS {link.name}")
+                children = skew_join(related[child], deleted, [link.name], "semi").select(*child.columns)
+                cascades |= self._apply(child.stored_as.lower(), materialize(children.selectExpr(*edits.DELETION)))
+        return cascades
+
+    def _define(self, name: str, request: Mapping[str, Any]) -> None:
         command = request["ddl_command"].upper()
         if command == "CREATE TABLE":
             if name in self.tables:
                 raise RequestError(f"The table {name} exists already")
-            self.specs[name] = TableSpec.from_field_list(name, request["fields"], request.get("pk_field"))
-            self.tables[name] = self.spark.createDataFrame([], self.specs[name].schema)
+            self._specs[name] = TableSpec.from_field_list(name, request["fields"], request.get("pk_field"))
+            self.tables[name] = self._spark.read.schema(self._specs[name].schema).parquet()
         elif command == "DROP TABLE":
             del self.tables[name]
-            self.specs.pop(name, None)
+            self._specs.pop(name, None)
         else:
             raise RequestError(f"Unsupported DDL command {command}")
-        return 0
-
-    def _mark_hits(self, name: str, request: Mapping[str, Any]) -> DataFrame:
-        """The table with a flag ``_hit`` on the rows that meet the request's conditions."""
-        marked = select(self.tables, f"*, ({all_of(request.get('where_conditions'))}) IS TRUE AS _hit", name)
-        if not _is_given(subquery := request.get("subquery_conditions")):
-            return marked
-        # As a filter the subquery becomes a semi or anti join, which Spark splits at hot keys. As a
-        # column it would become a kind of join that Spark cannot split.
-        hits = select(self.tables, "*", name, None, request.get("where_conditions"), subquery)
-        spared = marked.where("_hit").drop("_hit").exceptAll(hits)
-        return marked.where("NOT _hit").union(derive(spared, _hit="false")).union(derive(hits, _hit="true"))
-
-    def _evaluate(self, name: str, marked: DataFrame) -> tuple[DataFrame, int]:
-        """Compute the rows now, so that a failure belongs to this request, and check the written ones."""
-        marked, n_rows = materialize_counting(marked, "_hit")
-        spec = self.specs.get(name)
-        if spec and not marked.where(f"_hit AND ({too_long(spec)} OR {lacks_required(spec)})").isEmpty():
-            raise RequestError(f"A row of {name} would lack a required value or hold too long a text")
-        return marked, n_rows
 
     def _column(self, table: str, typed: str) -> str:
         return {column.lower(): column for column in self.tables[table].columns}[typed.strip().lower()]
 
 
-def _assignments(set_clause: str) -> list[tuple[str, Column]]:
+def _assignments(set_clause: str) -> list[tuple[str, str]]:
     """Split ``a = x, b = y`` at the commas that are neither quoted nor in brackets."""
     starts, depth = [0], 0
     for token in _QUOTED_OR_PUNCTUATION.finditer(set_clause):
@@ -203,8 +191,4 @@ def _assignments(set_clause: str) -> list[tuple[str, Column]]:
             starts.append(token.end())
     ends = [start - 1 for start in starts[1:]] + [len(set_clause)]
     parts = (set_clause[start:end].partition("=") for start, end in zip(starts, ends))
-    return [(column, F.expr(value)) for column, _, value in parts]
-
-
-def _is_given(fragment: str | None) -> bool:
-    return bool(fragment and fragment.strip())
+    return [(column, value) for column, _, value in parts]

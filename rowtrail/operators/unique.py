@@ -1,7 +1,7 @@
 """Inserting rows one after another into a table with a key and further unique columns.
 
 With inserts alone no value is ever freed, so a verdict is final as soon as the earlier claims to
-its values are. That is cheaper than the general replay under rules.
+its values are. Each pass takes only the requests that still wait for such a claim.
 """
 
 from __future__ import annotations
@@ -12,19 +12,20 @@ from pyspark.sql import DataFrame
 
 from rowtrail.model import TableSpec
 from rowtrail.operators.constraints import too_long
-from rowtrail.operators.frames import aggregate, derive, largest
-from rowtrail.operators.requests import REQUEST_ORDER, requests_for, with_defaults
+from rowtrail.operators.frames import aggregate, derive
+from rowtrail.operators.requests import REQUEST_ORDER, last_used_key, requests_for, with_defaults
 from rowtrail.operators.sequence import fill_keys, scan, total_before
 from rowtrail.operators.skew import HotKeys, skew_join
-from rowtrail.sources.scratch import iterate, materialize
+from rowtrail.sources.scratch import materialize, settle
 
 _SLOT = ("place", "value")
 
 
-def insert_unique(feed: DataFrame, table: DataFrame, spec: TableSpec) -> DataFrame:
+def insert_unique(feed: DataFrame, table: DataFrame, spec: TableSpec, first_key: int | None = None) -> DataFrame:
     """The table's insert requests with their ``outcome``: 'too_long', 'duplicate_<column>' or 'inserted'.
 
-    A refused request takes none of its values. Inserted rows without a key get the next free ones.
+    A refused request takes none of its values. Inserted rows without a key get the next free ones,
+    at least ``first_key``.
     """
     key = spec.key
     inserts = materialize(with_defaults(requests_for(feed, spec, "I"), spec))
@@ -32,7 +33,7 @@ def insert_unique(feed: DataFrame, table: DataFrame, spec: TableSpec) -> DataFra
     clashes = _first_clashes(inserts.where(f"NOT ({too_long(spec)})"), table, unique)
     outcome = f"if({too_long(spec)}, 'too_long', nvl(concat('duplicate_', clash), 'inserted'))"
     decided = materialize(derive(inserts.join(clashes, "request_id", "left"), outcome=outcome))
-    last_key = largest(table.select(key), inserts.select(key))
+    last_key = last_used_key(table.select(key), inserts.select(key), first_key=first_key)
     keyed = fill_keys(decided, key, REQUEST_ORDER, last_key, only="outcome = 'inserted'")
     return keyed.selectExpr(*REQUEST_ORDER, "user_name", "outcome", *spec.columns)
 
@@ -45,17 +46,18 @@ def _first_clashes(inserts: DataFrame, table: DataFrame, columns: Sequence[str])
     held = table.selectExpr(claim, "true AS is_stored").distinct()
     hot = HotKeys.of(wanted, _SLOT)
 
-    def settle(claims: DataFrame) -> DataFrame:
-        ahead = {"n_accepted": total_before("int(state = 'accepted')"), "n_open": total_before("int(state = 'open')")}
-        counted = scan(claims, _SLOT, REQUEST_ORDER, ahead, hot=hot)
-        state = """
-            CASE WHEN bool_or(taken) OVER (PARTITION BY request_id) THEN 'refused'
-                 WHEN bool_or(waits) OVER (PARTITION BY request_id) THEN 'open'
-                 ELSE 'accepted' END
-        """
-        seen = derive(counted, taken="is_stored IS TRUE OR n_accepted > 0", waits="n_open > 0")
-        return derive(seen, state=state).drop(*ahead)
-
-    claims = derive(skew_join(wanted, held, _SLOT, "left", hot), state="'open'")
-    refused = iterate(settle(claims), settle, pending="waits AND NOT taken").where("taken")
+    def any_claim(condition: str) -> str:
+        return f"bool_or({condition}) OVER (PARTITION BY request_id)"
+
+    def decide(claims: DataFrame) -> DataFrame:
+        """Accept the requests that no live one precedes, and mark the values that they take from later ones."""
+        live = derive(claims, is_live=f"NOT {any_claim('taken')}")
+        queued = scan(live, _SLOT, REQUEST_ORDER, {"n_live": total_before("int(is_live)")}, hot=hot)
+        judged = derive(queued, is_accepted=f"is_live AND NOT {any_claim('n_live > 0')}")
+        counted = scan(judged, _SLOT, REQUEST_ORDER, {"n_accepted": total_before("int(is_accepted)")}, hot=hot)
+        marked = derive(counted, taken="taken OR n_accepted > 0")
+        return marked.selectExpr(*_SLOT, *REQUEST_ORDER, "taken", f"{any_claim('n_live > 0 AND NOT taken')} AS waits")
+
+    claims = derive(skew_join(wanted, held, _SLOT, "left", hot), taken="is_stored IS TRUE")
+    refused = settle(decide(claims), decide, pending="waits").where("taken")
     return aggregate(refused, ["request_id"], clash=f"array({', '.join(map(repr, columns))})[min(place)]")

@@ -10,16 +10,22 @@ import importlib
 import inspect
 import pkgutil
 from collections.abc import Callable
+from types import ModuleType
 
 from pyspark.sql import DataFrame
 
 
 def all_jobs() -> dict[str, Callable[..., DataFrame]]:
-    """Every job by name: the public functions of this package that start with ``spark, data_dir``."""
-    jobs = {}
-    for found in pkgutil.walk_packages(__path__, f"{__name__}."):
-        for name, function in vars(importlib.import_module(found.name)).items():
-            is_own = inspect.isfunction(function) and function.__module__ == found.name and not name.startswith("_")
-            if is_own and list(inspect.signature(function).parameters)[:2] == ["spark", "data_dir"]:
-                jobs[name] = function
-    return jobs
+    """Every job of this package by name."""
+    modules = (importlib.import_module(found.name) for found in pkgutil.walk_packages(__path__, f"{__name__}."))
+    return {name: job for module in modules for name, job in jobs_in(module).items()}
+
+
+def jobs_in(module: ModuleType) -> dict[str, Callable[..., DataFrame]]:
+    """The public functions of a module that start with ``spark, data_dir``."""
+    return {
+        name: function
+        for name, function in inspect.getmembers(module, inspect.isfunction)
+        if function.__module__ == module.__name__ and not name.startswith("_")
+        if list(inspect.signature(function).parameters)[:2] == ["spark", "data_dir"]
+    }

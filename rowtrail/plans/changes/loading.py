@@ -14,7 +14,7 @@ from rowtrail.operators.skew import skew_join
 from rowtrail.sources.exports import by_stored_name, read_table, read_tables
 from rowtrail.sources.output import OutputFolder
 from rowtrail.sources.scratch import materialize
-from rowtrail.sources.tables import GROUPS, LINE_ITEMS, ORDER_ITEMS, ORDERS, SHOP, STUDENTS
+from rowtrail.sources.tables import GROUPS, LINE_ITEMS, ORDER_ITEMS, ORDERS, SHOP, STUDENTS, table_named
 
 MIN_GENERATED_ROWS = 10_000
 
@@ -96,9 +96,12 @@ def generate_rows(
     return OutputFolder(spark, output_dir).replace("random_values", random_rows(spark, n_rows, low, high, seed))
 
 
-def export_insert_statements(spark: SparkSession, data_dir: str, *, output_dir: str | None = None) -> DataFrame:
-    """Export the orders as INSERT statements, in UTF-8 text files that a database client can run."""
-    statement = insert_statement(ORDERS.stored_as, ORDERS.schema).alias("statement")
-    statements = read_table(spark, data_dir, ORDERS).select(ORDERS.key, statement)
+def export_insert_statements(
+    spark: SparkSession, data_dir: str, *, table: str = ORDERS.stored_as, output_dir: str | None = None
+) -> DataFrame:
+    """Export a table as INSERT statements, in UTF-8 text files that a database client can run."""
+    spec = table_named(table)
+    statement = insert_statement(spec.stored_as, spec.schema).alias("statement")
+    statements = read_table(spark, data_dir, spec).select(spec.key, statement)
     OutputFolder(spark, output_dir).write_lines("insert_statements", statements.select("statement"))
     return statements

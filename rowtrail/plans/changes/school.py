@@ -1,97 +1,116 @@
-"""Applying request batches to groups and students."""
+"""Applying request batches to groups and students.
+
+Rows inserted without a key get consecutive ones above those in use, and at least ``first_key``.
+"""
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 
+from rowtrail.model import TableSpec
 from rowtrail.operators.cascade import apply_with_cascades
 from rowtrail.operators.changes import to_typed_log
 from rowtrail.operators.counters import ChildCounter
 from rowtrail.operators.frames import derive, largest, union_all
 from rowtrail.operators.replay import APPLIED, Applied, Batch
-from rowtrail.operators.requests import last_mentioned_key, requested_keys
+from rowtrail.operators.requests import key_mentions, last_used_key, requested_keys
 from rowtrail.operators.rules import replay_under_rules
 from rowtrail.operators.unique import insert_unique
-from rowtrail.sources.exports import read_table, read_tables
-from rowtrail.sources.output import OutputFolder
-from rowtrail.sources.tables import CHANGE_REQUESTS, GROUPS, SCHOOL, STUDENTS, STUDENTS_LOG
+from rowtrail.session import concurrently
+from rowtrail.sources.runs import RequestRun
+from rowtrail.sources.tables import GROUPS, SCHOOL, STUDENTS, STUDENTS_LOG
 
 _MEMBERS = ChildCounter(GROUPS, STUDENTS)
 
 
-def apply_student_changes(spark: SparkSession, data_dir: str, *, output_dir: str | None = None) -> DataFrame:
+def apply_student_changes(
+    spark: SparkSession, data_dir: str, *, first_key: int | None = None, output_dir: str | None = None
+) -> DataFrame:
     """Apply the pending requests to students in order, with generated keys, an audit trail and group counters.
 
     Writes the students, which it returns, the extended log, the groups, and the requests that were
     refused or matched nothing.
     """
-    log = read_table(spark, data_dir, STUDENTS_LOG)
-    applied = _apply_to_students(spark, data_dir)
+    run = RequestRun(spark, data_dir, output_dir, [STUDENTS], "apply_student_changes", first_key)
+    applied = _apply_to_students(run, first_key)
     outputs = {
         STUDENTS.stored_as: applied.table,
-        STUDENTS_LOG.stored_as: log.unionByName(_new_entries(applied, log)),
-        GROUPS.stored_as: _MEMBERS.adjust(read_table(spark, data_dir, GROUPS), applied.changes),
+        GROUPS.stored_as: _MEMBERS.adjust(run.read(GROUPS), applied.changes),
         "quarantine": applied.rejected,
     }
-    return OutputFolder(spark, output_dir).replace_all(outputs)[STUDENTS.stored_as]
+    return run.publish(outputs, {STUDENTS_LOG: _new_entries(applied, run.read(STUDENTS_LOG))})[STUDENTS.stored_as]
 
 
-def log_student_changes(spark: SparkSession, data_dir: str, *, output_dir: str | None = None) -> DataFrame:
+def log_student_changes(
+    spark: SparkSession, data_dir: str, *, first_key: int | None = None, output_dir: str | None = None
+) -> DataFrame:
     """Return the log entry, with old and new values, of every change that the requests make to students.
 
-    Writes a copy of the log that ends with these entries.
+    Adds these entries to the log and leaves the students as they are.
     """
-    log = read_table(spark, data_dir, STUDENTS_LOG)
-    entries = _new_entries(_apply_to_students(spark, data_dir), log, "request_id")
-    OutputFolder(spark, output_dir).replace(STUDENTS_LOG.stored_as, log.unionByName(entries.drop("request_id")))
+    run = RequestRun(spark, data_dir, output_dir, [STUDENTS], "log_student_changes", first_key)
+    entries = _new_entries(_apply_to_students(run, first_key), run.read(STUDENTS_LOG), "request_id")
+    run.publish({}, {STUDENTS_LOG: entries})
     return entries
 
 
-def insert_groups(spark: SparkSession, data_dir: str, *, output_dir: str | None = None) -> DataFrame:
+def insert_groups(
+    spark: SparkSession, data_dir: str, *, first_key: int | None = None, output_dir: str | None = None
+) -> DataFrame:
     """Insert the requested groups while keeping ids and names unique; the earlier request wins.
 
     Writes the groups and the refused requests. Returns each request's outcome and the id it got.
     """
-    groups = read_table(spark, data_dir, GROUPS)
-    tried = insert_unique(read_table(spark, data_dir, CHANGE_REQUESTS), groups, GROUPS)
+    run = RequestRun(spark, data_dir, output_dir, [GROUPS], "insert_groups", first_key, kinds=["INSERT"])
+    groups = run.read(GROUPS)
+    tried = insert_unique(run.feed, groups, GROUPS, first_key)
     outputs = {
         GROUPS.stored_as: groups.union(tried.where("outcome = 'inserted'").selectExpr(*GROUPS.columns)),
         "quarantine": tried.where("outcome != 'inserted'").withColumnRenamed("outcome", "reason"),
     }
-    OutputFolder(spark, output_dir).replace_all(outputs)
+    run.publish(outputs)
     return tried.selectExpr("request_id", "outcome", "if(outcome = 'inserted', id, NULL) AS id", "name")
 
 
-def apply_school_changes(spark: SparkSession, data_dir: str, *, output_dir: str | None = None) -> DataFrame:
+def apply_school_changes(
+    spark: SparkSession, data_dir: str, *, first_key: int | None = None, output_dir: str | None = None
+) -> DataFrame:
     """Apply the interleaved requests for groups and students exactly as if one ran after another.
 
     Group names stay unique, deleting a group deletes the students who are in it at that moment, every
     change to a student is logged, and the member counters follow. Writes both tables, the extended log
     and the refused requests. Returns a row per request and one, with the outcome 'cascaded', per
-    student deleted with a group.
+    student deleted with a group. No key that the log mentions is given out again.
     """
-    feed, log = read_table(spark, data_dir, CHANGE_REQUESTS), read_table(spark, data_dir, STUDENTS_LOG)
-    tables = read_tables(spark, data_dir, SCHOOL)
-    group_batch, student_batch = (Batch.of(feed, rows, spec) for spec, rows in tables.items())
+    run = RequestRun(spark, data_dir, output_dir, SCHOOL, "apply_school_changes", first_key)
+    log, tables = run.read(STUDENTS_LOG), run.read_all(SCHOOL)
+    batches = (partial(Batch.of, run.feed, rows, spec) for spec, rows in tables.items())
+    group_batch, student_batch = concurrently(spark, *batches)
+
+    def last_key(spec: TableSpec, logged: str) -> int:
+        in_log = log.selectExpr(f"greatest(old_{logged}, new_{logged})")
+        return last_used_key(*key_mentions(run.feed, tables, spec), in_log, first_key=first_key)
 
     # No rule on groups looks at students, so the groups can be settled first.
-    groups = group_batch.commit(replay_under_rules([group_batch])[GROUPS], last_mentioned_key(feed, tables, GROUPS))
+    groups = group_batch.commit(replay_under_rules([group_batch])[GROUPS], last_key(GROUPS, "group_id"))
     deletes = groups.outcomes.where(f"{APPLIED} AND op = 'D'").withColumnRenamed("id", "group_id")
-    students = apply_with_cascades(student_batch, "group_id", deletes, last_mentioned_key(feed, tables, STUDENTS))
+    students = apply_with_cascades(student_batch, "group_id", deletes, last_key(STUDENTS, "id"))
     outputs = {
         GROUPS.stored_as: _MEMBERS.adjust_interleaved(groups.table, groups.changes, students.changes),
         STUDENTS.stored_as: students.table,
-        STUDENTS_LOG.stored_as: log.unionByName(_new_entries(students, log)),
         "quarantine": union_all([groups.rejected, students.rejected]),
     }
-    OutputFolder(spark, output_dir).replace_all(outputs)
+    run.publish(outputs, {STUDENTS_LOG: _new_entries(students, log)})
     receipts = union_all([groups.receipts(), students.receipts("cascaded")])
     return derive(receipts, outcome="if(cascaded, 'cascaded', outcome)").drop("cascaded")
 
 
-def _apply_to_students(spark: SparkSession, data_dir: str) -> Applied:
-    students, feed = read_table(spark, data_dir, STUDENTS), read_table(spark, data_dir, CHANGE_REQUESTS)
-    return Batch.of(feed, students, STUDENTS).apply(largest(students.select("id"), requested_keys(feed, STUDENTS)))
+def _apply_to_students(run: RequestRun, first_key: int | None) -> Applied:
+    students = run.read(STUDENTS)
+    last_key = last_used_key(students.select("id"), requested_keys(run.feed, STUDENTS), first_key=first_key)
+    return Batch.of(run.feed, students, STUDENTS).apply(last_key)
 
 
 def _new_entries(applied: Applied, log: DataFrame, *extra: str) -> DataFrame:

@@ -1,4 +1,7 @@
-"""Applying request batches to customers, orders and items."""
+"""Applying request batches to customers, orders and items.
+
+Rows inserted without a key get consecutive ones above those in use, and at least ``first_key``.
+"""
 
 from __future__ import annotations
 
@@ -7,22 +10,28 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 
 from rowtrail.operators import merge
-from rowtrail.operators.audit import AUDIT_ORDER
+from rowtrail.operators.audit import AUDIT_ORDER, keyed_entries
 from rowtrail.operators.changes import to_audit_log, with_logged_image
 from rowtrail.operators.frames import largest, union_all
 from rowtrail.operators.replay import APPLIED, Applied, Batch
-from rowtrail.operators.requests import deliveries_for, last_mentioned_key, requests_for, with_defaults
+from rowtrail.operators.requests import deliveries_for, key_mentions, last_used_key, requests_for, with_defaults
 from rowtrail.operators.rules import replay_under_rules
 from rowtrail.operators.sequence import number_rows
 from rowtrail.operators.skew import skew_join
 from rowtrail.session import concurrently
-from rowtrail.sources.exports import read_table, read_tables
+from rowtrail.sources.exports import read_table
 from rowtrail.sources.output import OutputFolder
+from rowtrail.sources.runs import RequestRun
 from rowtrail.sources.tables import AUDIT_LOG, CHANGE_REQUESTS, CUSTOMERS, ORDER_ITEMS, ORDERS, SHOP
 
 
 def apply_order_changes(
-    spark: SparkSession, data_dir: str, *, last_audit_id: int = 0, output_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    last_audit_id: int,
+    first_key: int | None = None,
+    output_dir: str | None = None,
 ) -> DataFrame:
     """Apply the pending requests to orders in order, while customers and items stay as they are.
 
@@ -30,45 +39,49 @@ def apply_order_changes(
     new audit entries (numbered after ``last_audit_id``) and the refused requests. Returns each
     request's outcome with the image that was logged for it.
     """
-    feed, tables = read_table(spark, data_dir, CHANGE_REQUESTS), read_tables(spark, data_dir, SHOP)
-    batch = Batch.of(feed, tables[ORDERS], ORDERS)
-    last_key = largest(tables[ORDERS].select(ORDERS.key), deliveries_for(feed, ORDERS).select(ORDERS.key))
-    applied = batch.commit(replay_under_rules([batch], tables)[ORDERS], last_key)
+    run = RequestRun(spark, data_dir, output_dir, [ORDERS], "apply_order_changes", last_audit_id, first_key)
+    tables = run.read_all(SHOP)
+    batch = Batch.of(run.feed, tables[ORDERS], ORDERS)
+    keys = (rows.select(ORDERS.key) for rows in (tables[ORDERS], deliveries_for(run.feed, ORDERS)))
+    applied = batch.commit(replay_under_rules([batch], tables)[ORDERS], last_used_key(*keys, first_key=first_key))
     outputs = {
         ORDERS.stored_as: applied.table,
         "new_audit_entries": to_audit_log(applied.numbered_changes(last_audit_id), ORDERS),
         "quarantine": applied.rejected,
     }
-    OutputFolder(spark, output_dir).replace_all(outputs)
+    run.publish(outputs)
     return with_logged_image(applied.outcomes, ORDERS).selectExpr(
         "request_id", "outcome", "order_id", f"if({APPLIED}, changed_data, NULL) AS changed_data"
     )
 
 
-def apply_shop_changes(spark: SparkSession, data_dir: str, *, output_dir: str | None = None) -> DataFrame:
+def apply_shop_changes(
+    spark: SparkSession, data_dir: str, *, first_key: int | None = None, output_dir: str | None = None
+) -> DataFrame:
     """Apply the interleaved requests for customers, orders and items exactly as if one ran after another.
 
     Keys, lengths, required columns and both foreign keys hold at every moment: a child may name a
     parent inserted earlier in the batch, and a parent can go once its last child has. Writes the three
-    tables, the extended audit log and the refused requests. Returns each request's outcome.
+    tables, the extended audit log and the refused requests. Returns each request's outcome. No key that
+    the log mentions is given out again.
     """
-    feed, log = read_table(spark, data_dir, CHANGE_REQUESTS), read_table(spark, data_dir, AUDIT_LOG)
-    tables = read_tables(spark, data_dir, SHOP)
-    batches = concurrently(spark, *(partial(Batch.of, feed, rows, spec) for spec, rows in tables.items()))
+    run = RequestRun(spark, data_dir, output_dir, SHOP, "apply_shop_changes", first_key)
+    log, tables = run.read(AUDIT_LOG), run.read_all(SHOP)
+    batches = concurrently(spark, *(partial(Batch.of, run.feed, rows, spec) for spec, rows in tables.items()))
     replayed = replay_under_rules(batches)
 
     def commit(batch: Batch) -> Applied:
-        return batch.commit(replayed[batch.spec], last_mentioned_key(feed, tables, batch.spec))
+        keys = *key_mentions(run.feed, tables, batch.spec), keyed_entries(log, [batch.spec]).select("row_id")
+        return batch.commit(replayed[batch.spec], last_used_key(*keys, first_key=first_key))
 
     results = concurrently(spark, *(partial(commit, batch) for batch in batches))
     in_request_order = union_all(to_audit_log(each.changes, each.spec) for each in results)
     entries = number_rows(in_request_order, AUDIT_ORDER, "audit_id", largest(log.select("audit_id")))
     outputs = {
         **{each.spec.stored_as: each.table for each in results},
-        AUDIT_LOG.stored_as: log.unionByName(entries),
         "quarantine": union_all(each.rejected for each in results),
     }
-    OutputFolder(spark, output_dir).replace_all(outputs)
+    run.publish(outputs, {AUDIT_LOG: entries})
     return union_all(each.receipts() for each in results)
 
 
@@ -77,11 +90,11 @@ def insert_rows(spark: SparkSession, data_dir: str, *, output_dir: str | None =
 
     Writes and returns the items, the new ones with their ``request_id``, and reports their number.
     """
-    inserts = with_defaults(requests_for(read_table(spark, data_dir, CHANGE_REQUESTS), ORDER_ITEMS, "I"), ORDER_ITEMS)
-    new_rows = inserts.selectExpr(*ORDER_ITEMS.columns, "request_id")
-    output = OutputFolder(spark, output_dir)
-    items = output.replace(ORDER_ITEMS.stored_as, union_all([read_table(spark, data_dir, ORDER_ITEMS), new_rows]))
-    output.report(inserted_rows=items.where("request_id IS NOT NULL").count())
+    run = RequestRun(spark, data_dir, output_dir, [ORDER_ITEMS], "insert_rows", kinds=["INSERT"])
+    inserts = with_defaults(requests_for(run.feed, ORDER_ITEMS, "I"), ORDER_ITEMS)
+    extended = union_all([run.read(ORDER_ITEMS), inserts.selectExpr(*ORDER_ITEMS.columns, "request_id")])
+    (items,) = run.publish({ORDER_ITEMS.stored_as: extended}).values()
+    run.output.report(inserted_rows=items.where("request_id IS NOT NULL").count())
     return items
 
 

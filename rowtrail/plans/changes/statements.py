@@ -9,94 +9,57 @@ from decimal import Decimal
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from rowtrail.model import Tables
 from rowtrail.operators import edits
-from rowtrail.operators.scripts import run_script
+from rowtrail.operators.changes import changed_key, stamp_changes, to_audit_log, to_typed_log
+from rowtrail.operators.frames import derive, largest, union_all
+from rowtrail.operators.scripts import Outcome, Script
+from rowtrail.operators.sequence import number_rows
 from rowtrail.operators.skew import flag_members
-from rowtrail.plans.defaults import EXPORT_TIME
 from rowtrail.session import concurrently
-from rowtrail.sources.exports import by_stored_name, read_table, read_tables
-from rowtrail.sources.output import OutputFolder
+from rowtrail.sources.exports import by_stored_name, mentioned
+from rowtrail.sources.runs import Run
 from rowtrail.sources.scratch import materialize_counting
-from rowtrail.sources.tables import CUSTOMERS, LINE_ITEMS, ORDERS
-
-ID_CHANGES = (
-    {"query_type": "INSERT", "id": 1, "val": 100},
-    {"query_type": "INSERT", "id": 2, "val": 200},
-    {"query_type": "UPDATE", "id": 1, "val": 150},
-    {"query_type": "DELETE", "id": 10_000},
-)
-
-REPRICING_SCRIPT = (
-    {"query_type": "INSERT", "table": "shop_orders", "columns": "customer_id, amount", "values": "1, 1300"},
-    {
-        "query_type": "UPDATE",
-        "table": "shop_orders",
-        "set_clause": "amount = amount * 1.05",
-        "where_conditions": "amount < 1500",
-        "subquery_conditions": "customer_id IN (SELECT customer_id FROM shop_customers WHERE status_code = 10)",
-    },
-    {
-        "query_type": "DELETE",
-        "table": "shop_orders",
-        "where_conditions": "amount < 1000",
-        "subquery_conditions": "customer_id IN (SELECT customer_id FROM shop_customers WHERE status_code = 20)",
-    },
-    {
-        "query_type": "SELECT",
-        "select_columns": """
-            c.customer_id, full_name, n_orders, total_amount, double(total_amount) / n_orders AS avg_amount
-        """,
-        # Grouping before the join keeps a customer with very many orders out of it.
-        "tables": """
-            shop_customers c,
-            (SELECT customer_id, count(*) n_orders, CAST(sum(amount) AS DECIMAL(38, 2)) total_amount
-             FROM shop_orders WHERE amount > 1000 GROUP BY customer_id) o
-        """,
-        "join_conditions": "o.customer_id = c.customer_id",
-    },
-)
+from rowtrail.sources.tables import AUDIT_LOG, CUSTOMERS, LINE_ITEMS, ORDERS, SCHOOL, SHOP, STUDENTS, STUDENTS_LOG
 
 
 def update_where(
-    spark: SparkSession,
-    data_dir: str,
-    *,
-    factor: Decimal = Decimal("1.05"),
-    below: int = 1500,
-    status_code: int = 10,
-    output_dir: str | None = None,
+    spark: SparkSession, data_dir: str, *, factor: Decimal, below: int, status_code: int, output_dir: str | None = None
 ) -> DataFrame:
     """Multiply the amounts below a limit for the customers of one status, to the cent.
 
     Writes the orders and both images of each matched one, and reports their number. Returns the orders
     with a flag ``matched``.
     """
-    orders, n_matched = _match_orders(spark, data_dir, below, status_code)
+    run = Run(spark, data_dir, output_dir, "update_where", factor, below, status_code)
+    orders, n_matched = _match_orders(run, below, status_code)
     edit = edits.update(orders, {"amount": F.col("amount") * factor}, F.col("matched"))
-    _publish(edit.without("matched"), OutputFolder(spark, output_dir), matched_rows=n_matched)
+    _publish(edit.without("matched"), run, matched_rows=n_matched)
     return edit.table
 
 
 def delete_where(
-    spark: SparkSession, data_dir: str, *, below: int = 1000, status_code: int = 20, output_dir: str | None = None
+    spark: SparkSession, data_dir: str, *, below: int, status_code: int, output_dir: str | None = None
 ) -> DataFrame:
     """Delete the orders below a limit for the customers of one status. An unknown amount or status deletes nothing.
 
     Writes the remaining orders, which it returns, and the deleted ones' images, and reports their number.
     """
-    orders, n_matched = _match_orders(spark, data_dir, below, status_code)
+    run = Run(spark, data_dir, output_dir, "delete_where", below, status_code)
+    orders, n_matched = _match_orders(run, below, status_code)
     edit = edits.delete(orders, F.col("matched")).without("matched")
-    return _publish(edit, OutputFolder(spark, output_dir), deleted_rows=n_matched)
+    return _publish(edit, run, deleted_rows=n_matched)
 
 
 def keyed_table_changes(
-    spark: SparkSession, data_dir: str, *, changes: Sequence[Mapping] = ID_CHANGES, output_dir: str | None = None
+    spark: SparkSession, data_dir: str, *, changes: Sequence[Mapping], output_dir: str | None = None
 ) -> DataFrame:
     """Insert, update and delete by id in a table of (id, val) in which an id may occur many times.
 
     Writes and returns the table. The report gives the rows that each change hit and whether its id was found.
     """
-    table = read_table(spark, data_dir, LINE_ITEMS).selectExpr("l_orderkey AS id", "l_extendedprice AS val")
+    run = Run(spark, data_dir, output_dir, "keyed_table_changes", changes)
+    table = run.read(LINE_ITEMS).selectExpr("l_orderkey AS id", "l_extendedprice AS val")
     counters = []
     for change in changes:
         match change["query_type"].upper():
@@ -109,9 +72,8 @@ def keyed_table_changes(
             case other:
                 raise ValueError(f"Unsupported query type {other}")
         counters.append(hit.count)
-    output = OutputFolder(spark, output_dir)
-    written, *counts = concurrently(spark, lambda: output.replace("id_values", table), *counters)
-    output.report(changes=[{**change, "affected_rows": n, "found": n > 0} for change, n in zip(changes, counts)])
+    written, *counts = concurrently(spark, lambda: run.publish({"id_values": table})["id_values"], *counters)
+    run.output.report(changes=[{**change, "affected_rows": n, "found": n > 0} for change, n in zip(changes, counts)])
     return written
 
 
@@ -119,34 +81,85 @@ def run_request_script(
     spark: SparkSession,
     data_dir: str,
     *,
-    requests: Sequence[Mapping] = REPRICING_SCRIPT,
-    now: datetime = EXPORT_TIME,
+    requests: Sequence[Mapping],
+    first_key: int | None = None,
+    now: datetime | None = None,
     output_dir: str | None = None,
 ) -> DataFrame:
-    """Run a list of declarative requests on orders and customers, each seeing the effects of the earlier ones.
+    """Run a list of declarative requests on any shop or school tables, each seeing the effects of the earlier ones.
 
-    Only if all succeed are the changed tables written and the affected rows reported. Returns the last
+    Keys, required columns and lengths are enforced, but not the relations between tables. Only if all requests
+    succeed are the changed tables written, their logs extended and the affected rows reported. Returns the last
     select's result, or the report if there is no select.
     """
-    specs = (CUSTOMERS, ORDERS)
-    tables = by_stored_name(read_tables(spark, data_dir, specs))
-    result = run_script(spark, tables, requests, specs, now)
-    output = OutputFolder(spark, output_dir)
-    output.replace_all({name: rows for name, rows in result.tables.items() if rows is not tables.get(name)})
-    report = [{"query_type": outcome.query_type, "affected_rows": outcome.n_affected} for outcome in result.outcomes]
-    output.report(requests=report)
-    selected = [outcome.rows for outcome in result.outcomes if outcome.rows is not None]
+    run = Run(spark, data_dir, output_dir, "run_request_script", requests, first_key, now=now)
+    tables = run.read_all(mentioned(SHOP + SCHOOL, _fragments(requests)))
+    script = Script(spark, by_stored_name(tables), tables, run.now, first_key)
+    outcomes = script.run(requests)
+    _publish_script(run, script, tables, outcomes)
+    selected = [outcome.rows for outcome in outcomes if outcome.rows is not None]
+    report = [(outcome.query_type, outcome.n_affected) for outcome in outcomes]
     return selected[-1] if selected else spark.createDataFrame(report, "query_type STRING, affected_rows BIGINT")
 
 
-def _match_orders(spark: SparkSession, data_dir: str, below: int, status_code: int) -> tuple[DataFrame, int]:
-    customers = read_table(spark, data_dir, CUSTOMERS).where(F.col("status_code") == status_code)
-    flagged = flag_members(read_table(spark, data_dir, ORDERS), customers.select(CUSTOMERS.key), "matched")
+def audited_bulk_changes(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    statements: Sequence[Mapping],
+    first_key: int | None = None,
+    now: datetime | None = None,
+    output_dir: str | None = None,
+) -> DataFrame:
+    """Run bulk statements with all keys and foreign keys enforced, and log every row that they hit.
+
+    A statement that would break a rule changes and logs nothing, and the later ones still run. Writes the
+    tables, extends their logs, and reports each statement's rows or the reason for refusing it. Returns the
+    new entries of the shared log, each with the ``step`` of its statement.
+    """
+    run = Run(spark, data_dir, output_dir, "audited_bulk_changes", statements, first_key, now=now)
+    families = (family for family in (SHOP, SCHOOL) if mentioned(family, _fragments(statements)))
+    tables = run.read_all(spec for family in families for spec in family)
+    script = Script(spark, by_stored_name(tables), tables, run.now, first_key, keep_relations=True)
+    entries = _publish_script(run, script, {}, script.run(statements, skip_violations=True))
+    return entries.select("audit_id", "step", *AUDIT_LOG.columns[1:])
+
+
+def _fragments(requests: Sequence[Mapping]) -> list[object]:
+    return [fragment for request in requests for fragment in request.values()]
+
+
+def _publish_script(run: Run, script: Script, unless_changed: Tables, outcomes: Sequence[Outcome]) -> DataFrame:
+    """Write the script's tables and log entries, numbered by step and key, and return those of the shared log."""
+    spark, pending = run.output.spark, {}
+    for step, outcome in enumerate(outcomes, start=1):
+        for spec, changes in outcome.changes.items():
+            stamped = derive(stamp_changes(changes, run.now), change_id=changed_key(spec)[0])
+            if spec in SHOP:
+                pending.setdefault(AUDIT_LOG, []).append(derive(to_audit_log(stamped, spec), step=str(step)))
+            elif spec == STUDENTS:
+                pending.setdefault(STUDENTS_LOG, []).append(derive(to_typed_log(stamped, spec), step=str(step)))
+    entries = {}
+    for log, unnumbered in pending.items():
+        entry_id = log.columns[0]
+        last_id = largest(run.read(log).select(entry_id)) if run.has(log) else 0
+        entries[log] = number_rows(union_all(unnumbered), ["step", entry_id], entry_id, last_id)
+    originals = by_stored_name(unless_changed)
+    run.publish({name: rows for name, rows in script.tables.items() if rows is not originals.get(name)}, entries)
+    run.output.report(
+        requests=[{"query_type": o.query_type, "affected_rows": o.n_affected, "rejected": o.rejected} for o in outcomes]
+    )
+    return entries.get(AUDIT_LOG) or spark.read.schema(AUDIT_LOG.schema.add("step", "integer")).parquet()
+
+
+def _match_orders(run: Run, below: int, status_code: int) -> tuple[DataFrame, int]:
+    customers = run.read(CUSTOMERS).where(F.col("status_code") == status_code)
+    flagged = flag_members(run.read(ORDERS), customers.select(CUSTOMERS.key), "matched")
     matched = (F.col("matched") & (F.col("amount") < below)).eqNullSafe(True)
     return materialize_counting(flagged.withColumn("matched", matched), "matched")
 
 
-def _publish(edit: edits.Edit, output: OutputFolder, **figures: int) -> DataFrame:
-    written = output.replace_all({ORDERS.stored_as: edit.table, "changed_rows": edit.changes})
-    output.report(**figures)
+def _publish(edit: edits.Edit, run: Run, **figures: int) -> DataFrame:
+    written = run.publish({ORDERS.stored_as: edit.table, "changed_rows": edit.changes})
+    run.output.report(**figures)
     return written[ORDERS.stored_as]

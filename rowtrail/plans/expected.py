@@ -1,6 +1,6 @@
 """Plain DuckDB SQL for what the jobs return, kept beside them as an independent check.
 
-``<job>.sql`` states a job's result with its default options, over views named like the exports.
+``<job>.sql`` states a job's result with its example's settings, over views named like the exports.
 ``${name}`` in such a file stands for the query or expression in ``<name>.sql``.
 """
 

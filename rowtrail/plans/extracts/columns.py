@@ -11,7 +11,6 @@ from rowtrail.functions.documents import is_json_object, string_or_integer_membe
 from rowtrail.functions.measures import yearly_reward
 from rowtrail.functions.times import floor_time, time_literal
 from rowtrail.functions.values import print_value
-from rowtrail.plans.defaults import EXPORT_TIME
 from rowtrail.sources.exports import read_table
 from rowtrail.sources.tables import ACCOUNTS, CUSTOMERS, EVENTS, MONEY, ORDER_ITEMS, ORDERS, STUDENTS_LOG, TIME
 
@@ -25,10 +24,10 @@ def annual_reward(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, ACCOUNTS).select(F.col("c_custkey").alias("emp_id"), reward.alias("reward"))
 
 
-def project_alias(spark: SparkSession, data_dir: str, *, now: datetime = EXPORT_TIME) -> DataFrame:
+def project_alias(spark: SparkSession, data_dir: str, *, now: datetime | None = None) -> DataFrame:
     """Give the customers with their source and export time, the shape in which a warehouse keeps snapshots."""
     return read_table(spark, data_dir, CUSTOMERS).select(
-        F.lit(CUSTOMERS.name).alias("source_table"), "*", time_literal(now).alias("exported_at")
+        F.lit(CUSTOMERS.name).alias("source_table"), "*", time_literal(now or datetime.now()).alias("exported_at")
     )
 
 
@@ -65,9 +64,10 @@ def scalar_conditional(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def scalar_datetime(spark: SparkSession, data_dir: str, *, now: datetime = EXPORT_TIME) -> DataFrame:
+def scalar_datetime(spark: SparkSession, data_dir: str, *, now: datetime | None = None) -> DataFrame:
     """Give for each entry of the students log its printed time, its hour and the offset that would undo it."""
-    entries = read_table(spark, data_dir, STUDENTS_LOG).withColumn("age", time_literal(now) - F.col("action_time"))
+    age = time_literal(now or datetime.now()) - F.col("action_time")
+    entries = read_table(spark, data_dir, STUDENTS_LOG).withColumn("age", age)
     return entries.select(
         "log_id",
         print_value(F.col("action_time"), TIME).alias("time_text"),

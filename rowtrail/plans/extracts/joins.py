@@ -5,10 +5,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rowtrail.operators import scripts
+from rowtrail.operators.fragments import select
 from rowtrail.operators.frames import aggregate, derive, union_all
 from rowtrail.operators.skew import HotKeys, skew_join
-from rowtrail.sources.exports import read_mentioned, read_table
+from rowtrail.sources.exports import by_stored_name, mentioned, read_table, read_tables
 from rowtrail.sources.tables import (
     AUDIT_LOG,
     CHANGE_REQUESTS,
@@ -22,41 +22,26 @@ from rowtrail.sources.tables import (
     STUDENTS_LOG,
 )
 
-LARGE_ORDERS = {
-    "select_columns": "o.order_id, o.comment_text, c.full_name AS customer_name, o.amount",
-    "tables": "shop_orders o, shop_customers c",
-    "join_conditions": "o.customer_id = c.customer_id",
-    "where_conditions": "o.amount > 1000 OR o.amount IS NULL",
-    "subquery_conditions": "  ",
-}
-
 
 def spec_select(
     spark: SparkSession,
     data_dir: str,
     *,
-    select_columns: str | None = None,
-    tables: str | None = None,
+    select_columns: str,
+    tables: str,
     join_conditions: str | None = None,
     where_conditions: str | None = None,
     subquery_conditions: str | None = None,
     group_by: str | None = None,
+    allow_all_pairs: bool = False,
 ) -> DataFrame:
     """Run an extract that is configured as SQL fragments over the shop and school tables and their logs.
 
-    Given no fragment at all, it lists the large or unpriced orders with their customer's name.
+    A join that would compare all pairs of rows is refused unless that is allowed.
     """
-    given = {
-        "select_columns": select_columns,
-        "tables": tables,
-        "join_conditions": join_conditions,
-        "where_conditions": where_conditions,
-        "subquery_conditions": subquery_conditions,
-        "group_by": group_by,
-    }
-    request = LARGE_ORDERS if all(fragment is None for fragment in given.values()) else given
-    sources = read_mentioned(spark, data_dir, (*SHOP, *SCHOOL, AUDIT_LOG, STUDENTS_LOG), request.values())
-    return scripts.select(sources, **request)
+    given = select_columns, tables, join_conditions, where_conditions, subquery_conditions, group_by
+    sources = read_tables(spark, data_dir, mentioned((*SHOP, *SCHOOL, AUDIT_LOG, STUDENTS_LOG), given))
+    return select(by_stored_name(sources), *given, allow_all_pairs)
 
 
 def key_lookup(spark: SparkSession, data_dir: str) -> DataFrame:

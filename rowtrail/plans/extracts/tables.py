@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from rowtrail.functions.measures import parity_counts
 from rowtrail.operators.frames import aggregate, union_all
-from rowtrail.operators.scripts import all_of
+from rowtrail.operators.fragments import all_of
 from rowtrail.operators.sequence import number_rows
 from rowtrail.sources.exports import read_table
 from rowtrail.sources.tables import AUDIT_LOG, CATALOG_COLUMNS, CUSTOMERS, ORDER_ITEMS, ORDERS, STUDENTS_LOG

@@ -10,9 +10,8 @@ from rowtrail.operators.changes import number_changes, to_audit_log, to_typed_lo
 from rowtrail.operators.frames import derive, largest, stack_tables, union_all
 from rowtrail.operators.requests import deliveries_for
 from rowtrail.operators.sequence import number_rows
-from rowtrail.sources.exports import read_table, read_tables
-from rowtrail.sources.output import OutputFolder
-from rowtrail.sources.tables import CHANGE_REQUESTS, GROUPS, SCHOOL, SHOP, STUDENTS, STUDENTS_LOG
+from rowtrail.sources.runs import RequestRun
+from rowtrail.sources.tables import GROUPS, SCHOOL, SHOP, STUDENTS, STUDENTS_LOG
 
 
 def cascade_delete(spark: SparkSession, data_dir: str, *, output_dir: str | None = None) -> DataFrame:
@@ -21,33 +20,30 @@ def cascade_delete(spark: SparkSession, data_dir: str, *, output_dir: str | None
     Writes the surviving groups and students and the extended log. Returns the deleted rows, each with
     the earliest request for its group.
     """
-    deletes = deliveries_for(read_table(spark, data_dir, CHANGE_REQUESTS), GROUPS, "D")
-    done = delete_cascading(read_tables(spark, data_dir, SCHOOL), {GROUPS: deletes})
-    log = read_table(spark, data_dir, STUDENTS_LOG)
-    changes = number_changes(done[STUDENTS].changes, STUDENTS, largest(log.select("log_id")))
+    run = RequestRun(spark, data_dir, output_dir, [GROUPS], "cascade_delete", kinds=["DELETE"])
+    done = delete_cascading(run.read_all(SCHOOL), {GROUPS: deliveries_for(run.feed, GROUPS, "D")})
+    changes = number_changes(done[STUDENTS].changes, STUDENTS, largest(run.read(STUDENTS_LOG).select("log_id")))
     outputs = {spec.stored_as: deletion.survivors for spec, deletion in done.items()}
-    outputs[STUDENTS_LOG.stored_as] = log.unionByName(to_typed_log(changes, STUDENTS))
-    OutputFolder(spark, output_dir).replace_all(outputs)
+    run.publish(outputs, {STUDENTS_LOG: to_typed_log(changes, STUDENTS)})
     deleted = stack_tables({spec: deletion.deleted for spec, deletion in done.items()})
     return deleted.selectExpr("table_name", "row_id AS id", "name", "nvl(group_id, row_id) AS group_id", "request_id")
 
 
 def cascade_delete_chain(
-    spark: SparkSession, data_dir: str, *, last_audit_id: int = 0, output_dir: str | None = None
+    spark: SparkSession, data_dir: str, *, last_audit_id: int, output_dir: str | None = None
 ) -> DataFrame:
     """Delete the requested customers, orders and items, with orders following their customer and items their order.
 
     Writes the three surviving tables and one audit entry per deleted row, numbered after
     ``last_audit_id`` with children before their parents. Returns the deleted rows and their cause.
     """
-    feed = read_table(spark, data_dir, CHANGE_REQUESTS)
-    deletes = {spec: deliveries_for(feed, spec, "D") for spec in SHOP}
-    done = delete_cascading(read_tables(spark, data_dir, SHOP), deletes)
+    run = RequestRun(spark, data_dir, output_dir, SHOP, "cascade_delete_chain", last_audit_id, kinds=["DELETE"])
+    done = delete_cascading(run.read_all(SHOP), {spec: deliveries_for(run.feed, spec, "D") for spec in SHOP})
     entries = union_all(
         derive(to_audit_log(done[spec].changes, spec), height=str(height)) for height, spec in enumerate(SHOP[::-1])
     )
     numbered = number_rows(entries, [*AUDIT_ORDER, "height", "pk_value"], "audit_id", last_audit_id)
     outputs = {spec.stored_as: deletion.survivors for spec, deletion in done.items()}
-    OutputFolder(spark, output_dir).replace_all({**outputs, "new_audit_entries": numbered.drop("height")})
+    run.publish({**outputs, "new_audit_entries": numbered.drop("height")})
     deleted = stack_tables({spec: deletion.deleted for spec, deletion in done.items()})
     return deleted.selectExpr("table_name", "row_id", "nvl(customer_id, order_id) AS parent_id", "cause")

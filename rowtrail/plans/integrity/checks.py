@@ -30,9 +30,10 @@ def affected_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     return requests.preview_hits(feed, read_tables(spark, data_dir, SCHOOL + SHOP))
 
 
-def assign_surrogate_keys(spark: SparkSession, data_dir: str) -> DataFrame:
+def assign_surrogate_keys(spark: SparkSession, data_dir: str, *, first_key: int | None = None) -> DataFrame:
     """Give consecutive new ids, in request order, to the pending shop inserts that bring none."""
-    return requests.assign_keys(read_table(spark, data_dir, CHANGE_REQUESTS), read_tables(spark, data_dir, SHOP))
+    feed = read_table(spark, data_dir, CHANGE_REQUESTS)
+    return requests.assign_keys(feed, read_tables(spark, data_dir, SHOP), first_key)
 
 
 def check_unique(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -10,9 +10,9 @@ from pyspark.sql import functions as F
 from rowtrail.functions.times import time_literal
 from rowtrail.operators.changes import from_typed_log
 from rowtrail.operators.counters import ChildCounter, moves
-from rowtrail.plans.defaults import RESTORE_TIME
 from rowtrail.sources.exports import read_table
 from rowtrail.sources.output import OutputFolder
+from rowtrail.sources.runs import Run
 from rowtrail.sources.scratch import materialize
 from rowtrail.sources.tables import GROUPS, STUDENTS, STUDENTS_LOG
 
@@ -20,16 +20,17 @@ _MEMBERS = ChildCounter(GROUPS, STUDENTS)
 
 
 def maintain_child_counts(
-    spark: SparkSession, data_dir: str, *, since: datetime = RESTORE_TIME, output_dir: str | None = None
+    spark: SparkSession, data_dir: str, *, since: datetime, output_dir: str | None = None
 ) -> DataFrame:
     """Take the member counters back to a past time from the log alone, without reading the students.
 
     Writes the groups. Returns each group's joins and leaves since then and its counter without them.
     """
-    changes = from_typed_log(read_table(spark, data_dir, STUDENTS_LOG), STUDENTS)
+    run = Run(spark, data_dir, output_dir, "maintain_child_counts", since)
+    changes = from_typed_log(run.read(STUDENTS_LOG), STUDENTS)
     recent = moves(changes.where(F.col("change_time") >= time_literal(since)), _MEMBERS.link)
-    groups = materialize(_MEMBERS.tally(read_table(spark, data_dir, GROUPS), recent, undo=True))
-    OutputFolder(spark, output_dir).replace(GROUPS.stored_as, groups.select(*GROUPS.columns))
+    groups = materialize(_MEMBERS.tally(run.read(GROUPS), recent, undo=True))
+    run.publish({GROUPS.stored_as: groups.select(*GROUPS.columns)})
     return groups.select("id", "n_joined", "n_left", "c_val")
 
 

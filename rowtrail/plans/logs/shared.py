@@ -7,23 +7,22 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 
 from rowtrail.operators import audit
-from rowtrail.plans.defaults import EXPORT_TIME, MAY
 from rowtrail.sources.exports import read_table, read_tables
 from rowtrail.sources.output import OutputFolder
-from rowtrail.sources.tables import AUDIT_LOG, CUSTOMERS, ORDERS, SHOP
+from rowtrail.sources.tables import AUDIT_LOG, CUSTOMERS, ORDERS, SHOP, table_named
 
 
 def shared_audit_log(
-    spark: SparkSession, data_dir: str, *, now: datetime = EXPORT_TIME, output_dir: str | None = None
+    spark: SparkSession, data_dir: str, *, now: datetime | None = None, output_dir: str | None = None
 ) -> DataFrame:
     """Start an audit log with an insert entry for every stored row, so that a later rollback loses none of them."""
-    entries = audit.opening_entries(read_tables(spark, data_dir, SHOP), now)
+    entries = audit.opening_entries(read_tables(spark, data_dir, SHOP), now or datetime.now())
     return OutputFolder(spark, output_dir).replace(AUDIT_LOG.stored_as, entries)
 
 
-def decode_audit_log(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Turn the text entries of orders into typed columns; whatever cannot be read becomes null."""
-    return audit.decode_entries(read_table(spark, data_dir, AUDIT_LOG), ORDERS)
+def decode_audit_log(spark: SparkSession, data_dir: str, *, table: str = ORDERS.name) -> DataFrame:
+    """Turn the text entries of one table into typed columns; whatever cannot be read becomes null."""
+    return audit.decode_entries(read_table(spark, data_dir, AUDIT_LOG), table_named(table))
 
 
 def latest_per_key(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -37,7 +36,7 @@ def distinct_rows(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def compact_audit_log(
-    spark: SparkSession, data_dir: str, *, horizon: datetime = MAY, output_dir: str | None = None
+    spark: SparkSession, data_dir: str, *, horizon: datetime, output_dir: str | None = None
 ) -> DataFrame:
     """Write a smaller audit log from which every rollback to the horizon or later gives the same tables."""
     compacted = audit.compact(read_table(spark, data_dir, AUDIT_LOG), horizon)

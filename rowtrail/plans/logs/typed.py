@@ -8,7 +8,6 @@ from pyspark.sql import DataFrame, SparkSession
 
 from rowtrail.operators import changes, history
 from rowtrail.operators.sequence import number_rows
-from rowtrail.plans.defaults import APRIL, EXPORT_TIME, MAY, RESTORE_TIME
 from rowtrail.sources.exports import read_table
 from rowtrail.sources.output import OutputFolder
 from rowtrail.sources.tables import JSON_LOG, STUDENTS, STUDENTS_LOG
@@ -16,7 +15,7 @@ from rowtrail.sources.tables import JSON_LOG, STUDENTS, STUDENTS_LOG
 _OLD_AND_NEW = changes.old_and_new(STUDENTS.value_fields)
 
 
-def snapshot_as_of(spark: SparkSession, data_dir: str, *, at: datetime = RESTORE_TIME) -> DataFrame:
+def snapshot_as_of(spark: SparkSession, data_dir: str, *, at: datetime) -> DataFrame:
     """Rebuild students as of a time from the log alone, each with the entry that wrote the row."""
     return history.rows_as_of(_changes(spark, data_dir), STUDENTS.key, at).withColumnRenamed("change_id", "log_id")
 
@@ -25,8 +24,8 @@ def capture_changes(
     spark: SparkSession,
     data_dir: str,
     *,
-    earlier: datetime = MAY,
-    now: datetime = EXPORT_TIME,
+    earlier: datetime,
+    now: datetime | None = None,
     output_dir: str | None = None,
 ) -> DataFrame:
     """Compare the students as logged at an earlier time with today's, and write the differences as a change log.
@@ -41,7 +40,7 @@ def capture_changes(
 
 
 def net_changes_between(
-    spark: SparkSession, data_dir: str, *, start: datetime = APRIL, end: datetime = MAY
+    spark: SparkSession, data_dir: str, *, start: datetime, end: datetime
 ) -> DataFrame:
     """Collapse a period of the log into at most one change per student, ready to merge into a copy."""
     net = history.net_changes(_changes(spark, data_dir), STUDENTS.key, start, end)

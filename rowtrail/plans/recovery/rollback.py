@@ -2,17 +2,17 @@
 
 from __future__ import annotations
 
+import json
 from datetime import datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 
-from rowtrail.functions.times import target_time, time_literal
+from rowtrail.functions.times import time_literal
 from rowtrail.model import Tables
 from rowtrail.operators import audit, rollback
 from rowtrail.operators.constraints import flag_orphans, recovery_violations
 from rowtrail.operators.frames import aggregate, fill_zeros, stack_tables
 from rowtrail.operators.skew import flag_members
-from rowtrail.plans.defaults import EXPORT_TIME, RESTORE_TIME
 from rowtrail.sources.exports import read_table, read_tables
 from rowtrail.sources.output import OutputFolder
 from rowtrail.sources.scratch import materialize
@@ -20,14 +20,14 @@ from rowtrail.sources.tables import AUDIT_LOG, CUSTOMERS, DAILY_AUDIT_LOG, ORDER
 
 
 def rollback_tables(
-    spark: SparkSession, data_dir: str, *, at: datetime = RESTORE_TIME, output_dir: str | None = None
+    spark: SparkSession, data_dir: str, *, at: datetime, output_dir: str | None = None
 ) -> DataFrame:
     """Rebuild the shop tables as of a time from the audit log alone, for when the tables are lost.
 
     Writes the violations, the entries with unusable keys, the three tables and the log up to ``at``.
     Returns the rebuilt rows of all tables; ``orphan`` marks those whose parent was not rebuilt.
     """
-    rebuilt = _roll_back(read_table(spark, data_dir, AUDIT_LOG), at, OutputFolder(spark, output_dir))
+    rebuilt = _roll_back(read_table(spark, data_dir, DAILY_AUDIT_LOG), at, OutputFolder(spark, output_dir))
     stacked = stack_tables({spec: flag_orphans(rows, spec, rebuilt) for spec, rows in rebuilt.items()})
     return stacked.selectExpr("* EXCEPT (orphan)", "orphan")
 
@@ -36,27 +36,31 @@ def rollback_by_offset(
     spark: SparkSession,
     data_dir: str,
     *,
-    offset_ms: int = 10_000,
-    now: datetime | None = EXPORT_TIME,
+    offset_ms: int,
+    now: datetime | None = None,
     output_dir: str | None = None,
 ) -> DataFrame:
     """Roll the shop tables back by some milliseconds, and report what that does to each and to the log.
 
-    Writes what `rollback_tables` writes. With ``now=None`` the clock is read. The target time is kept
-    in the output folder, so a rerun there finishes the same rollback and does not start a later one.
+    Writes what `rollback_tables` writes. The target time is kept in the output folder, so a rerun there finishes
+    the same rollback and does not start a later one. Asking there for another offset or ``now`` is an error.
     """
-    output = OutputFolder(spark, output_dir)
-    proposed = target_time(None, timedelta(milliseconds=offset_ms), now)
-    at = datetime.fromisoformat(output.pin("target_time.txt", proposed.isoformat()))
-    log = read_table(spark, data_dir, AUDIT_LOG)
+    output, offset = OutputFolder(spark, output_dir), timedelta(milliseconds=offset_ms)
+    proposed = {"offset_ms": offset_ms, "now": (now or datetime.now()).isoformat()}
+    pinned = json.loads(output.pin("rollback.json", json.dumps(proposed)))
+    if pinned["offset_ms"] != offset_ms or (now and pinned != proposed):
+        raise ValueError(f"{output.root} holds the rollback {pinned}; use a new folder for another")
+    at = datetime.fromisoformat(pinned["now"]) - offset
+    log = read_table(spark, data_dir, DAILY_AUDIT_LOG)
     effects = rollback.rollback_effects(read_tables(spark, data_dir, SHOP), _roll_back(log, at, output))
-    trimmed = aggregate(audit.later_than(log, at), ["table_name"], entries_trimmed="count(DISTINCT audit_id)")
+    later = audit.later_than(audit.skip_days_before(log, at), at)
+    trimmed = aggregate(later, ["table_name"], entries_trimmed="count(DISTINCT audit_id)")
     counts = fill_zeros(effects.join(trimmed, "table_name", "full"), table_name=SHOP_NAMES)
     return counts.select("table_name", time_literal(at).alias("target_time"), *counts.columns[1:])
 
 
 def rollback_true_state(
-    spark: SparkSession, data_dir: str, *, at: datetime = RESTORE_TIME, output_dir: str | None = None
+    spark: SparkSession, data_dir: str, *, at: datetime, output_dir: str | None = None
 ) -> DataFrame:
     """Recover the shop tables as they really were at a time, from today's rows and the logged old images.
 
@@ -86,7 +90,7 @@ def recover_deleted_orders(spark: SparkSession, data_dir: str, *, output_dir: st
 
 
 def trim_log(
-    spark: SparkSession, data_dir: str, *, at: datetime = RESTORE_TIME, output_dir: str | None = None
+    spark: SparkSession, data_dir: str, *, at: datetime, output_dir: str | None = None
 ) -> DataFrame:
     """Cut the audit log at a time, to match tables restored from a backup of that time.
 
@@ -98,14 +102,13 @@ def trim_log(
 
 
 def _roll_back(log: DataFrame, at: datetime, output: OutputFolder) -> Tables:
-    kept = audit.up_to(log, at)
+    kept = audit.up_to(audit.skip_days_after(log, at), at)
     unusable = audit.of_tables(kept, SHOP_NAMES).where(audit.row_id().isNull())
     quarantine = unusable.selectExpr("*", "'unusable_key' AS reason")
-    return _publish(rollback.rebuild_from_log(log, SHOP, at), quarantine, output, **{AUDIT_LOG.stored_as: kept})
+    return _publish(rollback.rebuild_from_log(kept, SHOP, at), quarantine, output, **{AUDIT_LOG.stored_as: kept})
 
 
-def _publish(tables: Tables, quarantine: DataFrame, output: OutputFolder, **last: DataFrame) -> Tables:
-    """Publish the findings first, then the tables with parents before children, then whatever is ``last``."""
+def _publish(tables: Tables, quarantine: DataFrame, output: OutputFolder, **others: DataFrame) -> Tables:
     findings = {"violations": recovery_violations(tables), "quarantine": quarantine}
-    written = output.replace_all({**findings, **{spec.stored_as: rows for spec, rows in tables.items()}, **last})
+    written = output.replace_all({**findings, **{spec.stored_as: rows for spec, rows in tables.items()}, **others})
     return {spec: written[spec.stored_as] for spec in tables}

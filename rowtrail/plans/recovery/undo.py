@@ -22,31 +22,29 @@ from rowtrail.operators.frames import largest
 from rowtrail.operators.replay import Batch
 from rowtrail.operators.requests import requested_keys
 from rowtrail.operators.sequence import number_rows
-from rowtrail.plans.defaults import EXPORT_TIME, RESTORE_TIME
 from rowtrail.sources.exports import read_table
 from rowtrail.sources.output import OutputFolder
+from rowtrail.sources.runs import Run
 from rowtrail.sources.scratch import materialize
 from rowtrail.sources.tables import CHANGE_REQUESTS, GROUPS, STUDENTS, STUDENTS_LOG
 
-RESTORING_USER = "RESTORE"
-
 
 def undo_to_time(
     spark: SparkSession,
     data_dir: str,
     *,
-    at: datetime = RESTORE_TIME,
-    now: datetime = EXPORT_TIME,
+    at: datetime,
+    now: datetime | None = None,
+    user_name: str | None = None,
     output_dir: str | None = None,
 ) -> DataFrame:
     """Restore students to a past time by reversing every change logged at or after it.
 
-    History is kept: the log is written with the compensating changes added, and the groups with their
-    counters adjusted. Returns the restored table.
+    History is kept: the compensating changes are added to the log, by default with the present time and
+    user, and the groups' counters are adjusted. Returns the restored table.
     """
-    changes, tables = _undo(spark, data_dir, at, now)
-    tables[GROUPS.stored_as] = ChildCounter(GROUPS, STUDENTS).adjust(read_table(spark, data_dir, GROUPS), changes)
-    return OutputFolder(spark, output_dir).replace_all(tables)[STUDENTS.stored_as]
+    _, students = _undo(Run(spark, data_dir, output_dir, "undo", at, now=now), at, user_name)
+    return students
 
 
 def restore_by_offset(
@@ -54,22 +52,23 @@ def restore_by_offset(
     data_dir: str,
     *,
     at: datetime | None = None,
-    offset: timedelta | None = timedelta(seconds=30),
-    now: datetime = EXPORT_TIME,
+    offset: timedelta | None = None,
+    now: datetime | None = None,
+    user_name: str | None = None,
     output_dir: str | None = None,
 ) -> DataFrame:
     """Undo the latest changes to students, and return the compensating changes that do it.
 
-    ``at`` wins over ``offset``, and giving neither is an error. Writes the table and the extended log.
+    ``at`` wins over ``offset``, and giving neither is an error. Writes what `undo_to_time` writes.
     """
-    changes, tables = _undo(spark, data_dir, target_time(at, offset, now), now)
-    OutputFolder(spark, output_dir).replace_all(tables)
+    run = Run(spark, data_dir, output_dir, "undo", at or offset, now=now)
+    changes, _ = _undo(run, target_time(at, offset, run.now), user_name)
     values = old_and_new(STUDENTS.value_fields)
     return changes.selectExpr("id", f"{ACTION_OF_OP} AS action_type", *values, "change_time AS action_time")
 
 
 def undo_script(
-    spark: SparkSession, data_dir: str, *, at: datetime = RESTORE_TIME, output_dir: str | None = None
+    spark: SparkSession, data_dir: str, *, at: datetime, output_dir: str | None = None
 ) -> DataFrame:
     """Write the SQL statements that do `undo_to_time` in the live database.
 
@@ -87,7 +86,7 @@ def apply_then_restore(
     spark: SparkSession,
     data_dir: str,
     *,
-    at: datetime = datetime(2025, 6, 4),
+    at: datetime,
     output_dir: str | None = None,
 ) -> DataFrame:
     """Rehearse a recovery: apply the student requests, then undo those from ``at`` on.
@@ -101,12 +100,12 @@ def apply_then_restore(
     log = to_typed_log(applied.numbered_changes(0), STUDENTS)
     OutputFolder(spark, f"{root}/applied").replace_all({STUDENTS.stored_as: applied.table, STUDENTS_LOG.stored_as: log})
     last_change = log.selectExpr("max(action_time)").collect()[0][0]
-    _, tables = _undo(spark, f"{root}/applied", at, now=last_change or at)
-    return OutputFolder(spark, f"{root}/restored").replace_all(tables)[STUDENTS.stored_as]
+    _, restored = _undo(Run(spark, f"{root}/applied", f"{root}/restored", now=last_change or at), at, None)
+    return restored
 
 
 def undo_user_changes(
-    spark: SparkSession, data_dir: str, *, user_name: str = "ROSTER_SYNC", since: datetime = RESTORE_TIME
+    spark: SparkSession, data_dir: str, *, user_name: str, since: datetime
 ) -> DataFrame:
     """Plan the reversal of one account's changes to students, such as those of a faulty import.
 
@@ -117,13 +116,13 @@ def undo_user_changes(
     return plan.selectExpr("id", "first_id AS first_log_id", "action", "wanted.name", "wanted.group_id")
 
 
-def _undo(spark: SparkSession, data_dir: str, at: datetime, now: datetime) -> tuple[DataFrame, dict[str, DataFrame]]:
-    """The numbered compensating changes, and the restored table and extended log by name."""
-    students, log = read_table(spark, data_dir, STUDENTS), read_table(spark, data_dir, STUDENTS_LOG)
+def _undo(run: Run, at: datetime, user_name: str | None) -> tuple[DataFrame, DataFrame]:
+    """Publish the restored students, the new log entries and any groups; return the changes and the students."""
+    students, log = run.read(STUDENTS), run.read(STUDENTS_LOG)
     needed = history.compensating_changes(students, from_typed_log(log, STUDENTS), STUDENTS, at)
     numbered = number_rows(needed, [STUDENTS.key], "change_id", largest(log.select("log_id")))
-    changes = stamp_changes(numbered, now, RESTORING_USER)
-    return changes, {
-        STUDENTS.stored_as: apply_changes(students, changes, STUDENTS),
-        STUDENTS_LOG.stored_as: log.unionByName(to_typed_log(changes, STUDENTS)),
-    }
+    changes = stamp_changes(numbered, run.now, user_name)
+    tables = {STUDENTS.stored_as: apply_changes(students, changes, STUDENTS)}
+    if run.has(GROUPS):
+        tables[GROUPS.stored_as] = ChildCounter(GROUPS, STUDENTS).adjust(run.read(GROUPS), changes)
+    return changes, run.publish(tables, {STUDENTS_LOG: to_typed_log(changes, STUDENTS)})[STUDENTS.stored_as]

@@ -8,7 +8,6 @@ from datetime import datetime, timedelta
 from pyspark.sql import DataFrame, SparkSession
 
 from rowtrail.operators import activity, anomalies
-from rowtrail.plans.defaults import EXPORT_TIME, MARCH, MAY
 from rowtrail.sources.exports import read_table
 from rowtrail.sources.tables import AUDIT_LOG, SHOP_NAMES, STUDENTS, STUDENTS_LOG
 
@@ -29,9 +28,9 @@ def change_volume_forecast(
     spark: SparkSession,
     data_dir: str,
     *,
-    train_from: datetime = MARCH,
-    start: datetime = MAY,
-    end: datetime = EXPORT_TIME,
+    train_from: datetime,
+    start: datetime,
+    end: datetime,
     tables: Sequence[str] = SHOP_NAMES,
 ) -> DataFrame:
     """Compare each table's hourly changes with what earlier weeks predict, so that accidental bulk changes show."""

@@ -8,14 +8,13 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 
 from rowtrail.operators.reports import ReportHistory, change_counts, daily_counts
-from rowtrail.plans.defaults import APRIL, EXPORT_TIME, MAY, REPORT_START
 from rowtrail.sources.exports import read_table
 from rowtrail.sources.output import OutputFolder
 from rowtrail.sources.tables import DAILY_AUDIT_LOG, SHOP_NAMES
 
 
 def change_report(
-    spark: SparkSession, data_dir: str, *, start: datetime = REPORT_START, tables: Sequence[str] = SHOP_NAMES
+    spark: SparkSession, data_dir: str, *, start: datetime, tables: Sequence[str] = SHOP_NAMES
 ) -> DataFrame:
     """Count the inserts, updates and deletes of each table since a time. A repeated delivery counts once."""
     return change_counts(read_table(spark, data_dir, DAILY_AUDIT_LOG), tables, start)
@@ -30,15 +29,15 @@ def report_html(
     spark: SparkSession,
     data_dir: str,
     *,
-    start: datetime = REPORT_START,
-    now: datetime = EXPORT_TIME,
+    start: datetime,
+    now: datetime | None = None,
     tables: Sequence[str] = SHOP_NAMES,
     output_dir: str | None = None,
 ) -> DataFrame:
     """Write the change counts since a time as ``report.html``, add it to the report history and return that."""
     output = OutputFolder(spark, output_dir)
     history = ReportHistory(output)
-    page = history.report_since(read_table(spark, data_dir, DAILY_AUDIT_LOG), tables, start, now)
+    page = history.report_since(read_table(spark, data_dir, DAILY_AUDIT_LOG), tables, start, now or datetime.now())
     output.write_document("report.html", page)
     return history.read().select("report_id", "report_date", "report_content")
 
@@ -47,11 +46,11 @@ def incremental_report(
     spark: SparkSession,
     data_dir: str,
     *,
-    run_times: Sequence[datetime] = (APRIL, MAY, EXPORT_TIME),
+    run_times: Sequence[datetime] = (),
     tables: Sequence[str] = SHOP_NAMES,
     output_dir: str | None = None,
 ) -> DataFrame:
-    """Report, at each of the given times, the changes since the previous report in the output folder.
+    """Report, now or at each of the given times, the changes since the previous report in the output folder.
 
     Periods neither overlap nor leave gaps, and a time that is covered already adds no report. Returns
     the counts of all stored reports.
@@ -67,7 +66,7 @@ def report_history(
     spark: SparkSession,
     data_dir: str,
     *,
-    run_times: Sequence[datetime] = (REPORT_START, EXPORT_TIME),
+    run_times: Sequence[datetime] = (),
     tables: Sequence[str] = SHOP_NAMES,
     output_dir: str | None = None,
 ) -> DataFrame:
@@ -78,6 +77,6 @@ def report_history(
 
 def _catch_up(log: DataFrame, tables: Sequence[str], run_times: Sequence[datetime], output: OutputFolder) -> DataFrame:
     history = ReportHistory(output)
-    for now in run_times:
+    for now in run_times or [datetime.now()]:
         history.report_next(log, tables, now)
     return history.read()

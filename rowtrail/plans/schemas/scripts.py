@@ -41,20 +41,26 @@ def ddl_create_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write CREATE TABLE, with primary and foreign keys, for each table that production lacks."""
     comparison = read_comparison(spark, data_dir)
     missing = comparison.one_sided.where("object_type = 'TABLE' AND reason = 'missing'")
-    statements = materialize(migration.table_statements(comparison, missing))
+    keys = comparison.catalog.foreign_keys(with_columns=True)
+    statements = materialize(migration.table_statements(comparison, missing, keys))
     return comparison.for_pairs(statements, "object_name AS table_name", "ddl")
 
 
 def ddl_alter_table(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Write ALTER TABLE for each column that differs, which keeps the rows that recreating the table would lose."""
+    """Write ALTER TABLE for each column that differs, which keeps the rows that recreating the table would lose.
+
+    A table with rows refuses a new required column, so ``ddl`` leaves it nullable and ``after_backfill`` makes
+    it required. ``needs`` names what a person must see to first.
+    """
     comparison = read_comparison(spark, data_dir)
-    return comparison.for_pairs(migration.column_statements(comparison), "table_name", "column_name", "ddl")
+    statements = migration.column_statements(comparison)
+    return comparison.for_pairs(statements, "table_name", "column_name", "ddl", "needs", "after_backfill")
 
 
 def ddl_procedure_source(spark: SparkSession, data_dir: str) -> DataFrame:
     """Reassemble the source lines of each procedure that production lacks into one CREATE statement."""
     comparison = read_comparison(spark, data_dir)
-    statements = materialize(migration.procedure_statements(comparison))
+    statements = materialize(migration.procedure_statements(comparison, comparison.one_sided))
     return comparison.for_pairs(statements, "object_name", "ddl")
 
 
@@ -70,3 +76,10 @@ def drop_blockers(spark: SparkSession, data_dir: str) -> DataFrame:
     comparison = read_comparison(spark, data_dir)
     blockers = migration.blocking_keys(comparison)
     return comparison.for_pairs(blockers, "owner", "constraint_name", "table_name", "obsolete_table")
+
+
+def routines_broken_by_drops(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Find the production routines whose source uses a table that the migration drops, and the lines that do."""
+    comparison = read_comparison(spark, data_dir)
+    broken = migration.broken_routines(comparison)
+    return comparison.for_pairs(broken, "object_type", "object_name", "table_name", "n_lines", "first_line")

@@ -1,14 +1,14 @@
 """Each job streams an export through a consumer in several batches and returns the consumer's table.
 
 The consumer's checkpoint and inbox stay in the output folder. Running the job there again picks up
-whatever files have been put into the inbox since, and nothing else.
+the files that have been added to the inbox or to the export's folder since. An export whose earlier
+files have changed is refused.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from rowtrail.model import TableSpec
 from rowtrail.sources.exports import read_table
 from rowtrail.sources.output import OutputFolder
 from rowtrail.sources.tables import (
@@ -24,51 +24,45 @@ from rowtrail.sources.tables import (
 from rowtrail.streaming.audit import ChangeReports, CleanLog, HourlyChanges, OrphanInserts
 from rowtrail.streaming.backfill import backfill
 from rowtrail.streaming.changes import ChildCounts, Replica, TextLog, Upserts
-from rowtrail.streaming.consumer import Consumer
 
 
 def stream_audit_log(spark: SparkSession, data_dir: str, *, output_dir: str | None = None) -> DataFrame:
     """Append the changes to students, as they arrive, to an audit log in the shared text format."""
-    return _feed(TextLog(OutputFolder(spark, output_dir), STUDENTS), data_dir, STUDENTS_LOG)
+    return backfill(TextLog(OutputFolder(spark, output_dir), STUDENTS), data_dir, STUDENTS_LOG)
 
 
 def stream_child_counts(spark: SparkSession, data_dir: str, *, output_dir: str | None = None) -> DataFrame:
     """Keep a running member count per group, starting from zero, as changes to students arrive."""
-    return _feed(ChildCounts(OutputFolder(spark, output_dir), STUDENTS, "group_id"), data_dir, STUDENTS_LOG)
+    return backfill(ChildCounts(OutputFolder(spark, output_dir), STUDENTS, "group_id"), data_dir, STUDENTS_LOG)
 
 
 def stream_students_replica(spark: SparkSession, data_dir: str, *, output_dir: str | None = None) -> DataFrame:
     """Keep a replica of students from its change stream; a late entry never overwrites a newer one."""
-    replica = _feed(Replica(OutputFolder(spark, output_dir), STUDENTS), data_dir, STUDENTS_LOG)
+    replica = backfill(Replica(OutputFolder(spark, output_dir), STUDENTS), data_dir, STUDENTS_LOG)
     return replica.withColumnRenamed("change_id", "log_id")
 
 
 def stream_upsert_customers(spark: SparkSession, data_dir: str, *, output_dir: str | None = None) -> DataFrame:
     """Keep a copy of customers current from the request feed, as if the requests had arrived in order."""
     consumer = Upserts(OutputFolder(spark, output_dir), read_table(spark, data_dir, CUSTOMERS), CUSTOMERS)
-    return _feed(consumer, data_dir, CHANGE_REQUESTS)
+    return backfill(consumer, data_dir, CHANGE_REQUESTS)
 
 
 def stream_change_report(spark: SparkSession, data_dir: str, *, output_dir: str | None = None) -> DataFrame:
     """Report on each run only the audit entries not reported before, late ones included; return the sum of all."""
-    consumer = ChangeReports(OutputFolder(spark, output_dir), SHOP_NAMES)
-    return backfill(consumer, read_table(spark, data_dir, AUDIT_LOG), AUDIT_LOG, n_runs=2)
+    return backfill(ChangeReports(OutputFolder(spark, output_dir), SHOP_NAMES), data_dir, AUDIT_LOG)
 
 
 def stream_hourly_changes(spark: SparkSession, data_dir: str, *, output_dir: str | None = None) -> DataFrame:
     """Keep the number of changes per shop table and hour current, correcting past hours for late entries."""
-    return _feed(HourlyChanges(OutputFolder(spark, output_dir), SHOP_NAMES), data_dir, AUDIT_LOG)
+    return backfill(HourlyChanges(OutputFolder(spark, output_dir), SHOP_NAMES), data_dir, AUDIT_LOG)
 
 
 def stream_ingest_audit_log(spark: SparkSession, data_dir: str, *, output_dir: str | None = None) -> DataFrame:
     """Land the audit feed without repeats, in folders by table and day, and quarantine unusable entries."""
-    return _feed(CleanLog(OutputFolder(spark, output_dir), SHOP_NAMES), data_dir, AUDIT_LOG)
+    return backfill(CleanLog(OutputFolder(spark, output_dir), SHOP_NAMES), data_dir, AUDIT_LOG)
 
 
 def stream_orphan_inserts(spark: SparkSession, data_dir: str, *, output_dir: str | None = None) -> DataFrame:
     """Keep the inserted items whose order's insert has not been logged; a late order clears its items."""
-    return _feed(OrphanInserts(OutputFolder(spark, output_dir), ORDER_ITEMS, ORDERS), data_dir, AUDIT_LOG)
-
-
-def _feed(consumer: Consumer, data_dir: str, source: TableSpec) -> DataFrame:
-    return backfill(consumer, read_table(consumer.output.spark, data_dir, source), source)
+    return backfill(OrphanInserts(OutputFolder(spark, output_dir), ORDER_ITEMS, ORDERS), data_dir, AUDIT_LOG)

@@ -3,9 +3,10 @@
 from __future__ import annotations
 
 import re
-from collections.abc import Iterable
+from collections.abc import Iterable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 from rowtrail.model import Tables, TableSpec
 from rowtrail.sources.files import Files
@@ -21,17 +22,33 @@ def read_table(spark: SparkSession, data_dir: str, spec: TableSpec, verify: bool
     Parquet reads a column that the files lack as nulls. ``verify`` looks at the files first and
     raises ValueError for a missing or mistyped column.
     """
-    schema = None if verify else spec.schema
-    for folder in str(data_dir).split(","):
-        export = f"{folder}/{spec.stored_as}.parquet"
-        if Files(spark, folder).exists(export):
-            rows = spark.read.load(export, "parquet", schema)
-        elif (output := OutputFolder(spark, folder)).current_parts(spec.stored_as):
-            rows = output.read(spec.stored_as, schema)
-        else:
-            continue
-        return _verified(rows, spec) if verify else rows
-    raise FileNotFoundError(f"No table {spec.stored_as} in {data_dir}")
+    rows = read_from(data_folders(spark, data_dir), spec.stored_as, None if verify else spec.schema)
+    return _verified(rows, spec) if verify else rows
+
+
+def data_folders(spark: SparkSession, data_dir: str) -> list[OutputFolder]:
+    return [OutputFolder(spark, folder) for folder in str(data_dir).split(",")]
+
+
+def locate(folders: Iterable[OutputFolder], name: str) -> str | OutputFolder | None:
+    """Where a table is found first: the path of its export, or the folder that published it."""
+    for folder in folders:
+        export = f"{folder.root}/{name}.parquet"
+        if Files(folder.spark, export).exists(export):
+            return export
+        if folder.holds(name):
+            return folder
+    return None
+
+
+def read_from(folders: Sequence[OutputFolder], name: str, schema: StructType | None = None) -> DataFrame:
+    """A table from the first folder that has it; without a schema, with the one that its files have."""
+    source = locate(folders, name)
+    if source is None:
+        raise FileNotFoundError(f"No table {name} in {','.join(folder.root for folder in folders)}")
+    if isinstance(source, OutputFolder):
+        return source.read(name, schema)
+    return folders[0].spark.read.load(source, "parquet", schema)
 
 
 def read_tables(spark: SparkSession, data_dir: str, specs: Iterable[TableSpec], verify: bool = False) -> Tables:
@@ -39,12 +56,10 @@ def read_tables(spark: SparkSession, data_dir: str, specs: Iterable[TableSpec],
     return {spec: read_table(spark, data_dir, spec, verify) for spec in specs}
 
 
-def read_mentioned(
-    spark: SparkSession, data_dir: str, specs: Iterable[TableSpec], fragments: Iterable[str | None]
-) -> dict[str, DataFrame]:
-    """By stored name, those of the tables that one of the SQL ``fragments`` mentions."""
-    words = set(re.findall(r"\w+", " ".join(filter(None, fragments)).lower()))
-    return {spec.stored_as: read_table(spark, data_dir, spec) for spec in specs if spec.stored_as in words}
+def mentioned(specs: Iterable[TableSpec], fragments: Iterable[object]) -> list[TableSpec]:
+    """Those of the tables whose stored name occurs in one of the SQL ``fragments``."""
+    words = set(re.findall(r"\w+", " ".join(map(str, fragments)).lower()))
+    return [spec for spec in specs if spec.stored_as in words]
 
 
 def by_stored_name(tables: Tables) -> dict[str, DataFrame]:

@@ -20,6 +20,9 @@ class Files:
     def exists(self, path: str) -> bool:
         return self._system.exists(self._path(path))
 
+    def is_folder(self, path: str) -> bool:
+        return self._system.getFileStatus(self._path(path)).isDirectory()
+
     def names(self, folder: str) -> list[str]:
         """What lies directly in ``folder``, sorted; nothing if there is no such folder."""
         if not self.exists(folder):

@@ -1,17 +1,19 @@
-"""A job's output folder, in which a stop at any moment leaves every table readable.
+"""A job's output folder, in which a stop at any moment leaves all old tables or all new ones.
 
-Each write goes to a new folder of the table, ``part=<number>-full`` or ``part=<number>-add-<label>``,
-and counts only once a ``_PUBLISHED`` marker has been put there. A table is its newest full part plus
-the parts added since. Nothing is overwritten or removed, so a job can replace a table that it is
-reading. One job at a time may write to a folder.
+Each write goes to a new folder ``<table>/part=...``. It counts only once a numbered file in ``_versions``
+lists it, and one such file publishes any number of tables together. Nothing is overwritten or removed,
+so a job can replace a table that it is reading. One job at a time may write to a folder.
 """
 
 from __future__ import annotations
 
 import json
 import logging
-from collections.abc import Mapping, Sequence
+import threading
+import uuid
+from collections.abc import Callable, Mapping, Sequence
 from functools import partial
+from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
@@ -22,74 +24,132 @@ from rowtrail.sources.scratch import fresh_path
 
 log = logging.getLogger(__name__)
 
-_FULL = "full"
-_MARKER = "_PUBLISHED"
+SUMMARY = "summary.json"
 
 
 class OutputFolder:
-    """Tables and small documents under ``root``; by default a new folder in the shared folder."""
+    """Tables and small documents under ``root``, by default a new folder in the shared folder.
 
-    def __init__(self, spark: SparkSession, root: str | None = None):
+    With ``as_of``, it shows what the folder held at that version.
+    """
+
+    def __init__(self, spark: SparkSession, root: str | None = None, as_of: int | None = None):
         self.spark = spark
         self.root = str(root).rstrip("/") if root else fresh_path(spark, "output")
         self._files = Files(spark, self.root)
+        self._as_of = as_of
+        self._lock = threading.RLock()
+        self._seen: dict[str, Any] = {"version": 0, "tables": {}, "note": None}
 
     def replace(self, name: str, rows: DataFrame, **options: object) -> DataFrame:
-        """Make ``rows`` the table's contents and return them as read back. ``options`` go to Spark's writer."""
-        return self._publish(name, self._write(self.new_part(name), rows, **options), rows.schema)
+        """Make ``rows`` the table's contents and return them as read back. ``options`` go to `write_part`."""
+        self.publish({name: [self.write_part(name, rows, **options)]})
+        return self.read(name, rows.schema)
 
     def replace_all(
         self, tables: Mapping[str, DataFrame], partition_by: Mapping[str, Sequence[str]] | None = None
     ) -> dict[str, DataFrame]:
-        """`replace` several tables: write them side by side, and only then publish them in the order given."""
-        layouts = partition_by or {}
-        writes = (partial(self._write, self.new_part(name), rows, layouts.get(name)) for name, rows in tables.items())
-        parts = concurrently(self.spark, *writes)
-        return {name: self._publish(name, part, tables[name].schema) for name, part in zip(tables, parts)}
-
-    def append(self, name: str, rows: DataFrame, label: object, partition_by: Sequence[str] | None = None) -> None:
-        """Add ``rows`` to the table, unless a part with this label is there already."""
-        if not self._labelled(name, label):
-            self._mark(self._write(self.new_part(name, f"add-{label}"), rows, partition_by))
-
-    def read_appended(self, name: str, label: object, schema: StructType) -> DataFrame:
-        """The rows that were added under a label."""
-        return self._scan(name, self._labelled(name, label), schema)
+        """`replace` several tables: write them side by side, and publish them together."""
+        writes = (partial(self.write_part, name, rows, (partition_by or {}).get(name)) for name, rows in tables.items())
+        self.publish({name: [part] for name, part in zip(tables, concurrently(self.spark, *writes))})
+        return {name: self.read(name, rows.schema) for name, rows in tables.items()}
+
+    def append(self, name: str, rows: DataFrame, label: object, partition_by: Sequence[str] | None = None) -> DataFrame:
+        """Add ``rows`` to the table, unless that was done under this label before. Returns what was added under it."""
+        claims = f"{self.root}/_labels/{name}/{label}"
+        # Each attempt leaves the version that it aims at, so a label is found without reading the history.
+        for claim in self._files.names(claims):
+            version, _, part = claim.partition("_")
+            if int(version) <= self.version and part in self._load(int(version))["tables"].get(name, []):
+                return self.scan(name, [f"{self.root}/{name}/{part}"], rows.schema)
+        part = self.write_part(name, rows, partition_by)
+        with self._lock:
+            self._files.write_text(f"{claims}/{self.version + 1}_{self._relative(name, part)}", "")
+            self.publish({name: [*self.current_parts(name), part]})
+        return self.scan(name, [part], rows.schema)
+
+    def compact(
+        self, name: str, schema: StructType, partition_by: Sequence[str], merge: Callable[[DataFrame], DataFrame]
+    ) -> None:
+        """Fold the table's `loose_parts` into the rest with ``merge``, rewriting only the partitions they touch."""
+        loose, depth = self.loose_parts(name), len(partition_by)
+        touched = tuple({partition for part in loose for partition in self._partitions(part, depth)})
+        untouched = [part for part in self.current_parts(name) if part not in loose and not part.endswith(touched)]
+        rewritten = sorted(set(self.current_parts(name)) - set(untouched))
+        part = self.write_part(name, merge(self.scan(name, rewritten, schema)), partition_by)
+        self.publish({name: untouched + [part + partition for partition in self._partitions(part, depth)]})
 
     def read(self, name: str, schema: StructType | None = None) -> DataFrame:
         """The table's contents. Given a schema, a table that was never written is empty."""
-        parts = self.current_parts(name)
-        if not parts and schema is None:
+        if not self.holds(name) and schema is None:
             raise FileNotFoundError(f"{self.root} holds no table {name}")
-        return self._scan(name, parts, schema)
+        return self.scan(name, self.current_parts(name), schema)
+
+    def scan(self, name: str, parts: Sequence[str], schema: StructType | None) -> DataFrame:
+        """The rows in some of the table's parts."""
+        reader = self.spark.read
+        if parts:
+            reader = reader.option("basePath", f"{self.root}/{name}")
+        if schema is None:
+            return reader.parquet(*parts).drop("part")
+        return reader.schema(schema).parquet(*parts).selectExpr(*(f"`{column}`" for column in schema.names))
+
+    def holds(self, name: str) -> bool:
+        return name in self._current()["tables"]
 
     def current_parts(self, name: str) -> list[str]:
         """The folders that make up the table now, oldest first."""
-        current = []
-        for part in reversed(self._parts(name)):
-            if self._is_published(part):
-                current.append(part)
-                if _kind(part) == _FULL:
-                    break
-        return current[::-1]
-
-    def new_part(self, name: str, kind: str = _FULL) -> str:
-        """The path for the table's next part, past any that a stopped run left incomplete."""
-        number = max(map(_number, self._parts(name)), default=0) + 1
-        return f"{self.root}/{name}/part={number:09d}-{kind}"
+        return [f"{self.root}/{name}/{part}" for part in self._current()["tables"].get(name, [])]
+
+    def loose_parts(self, name: str) -> list[str]:
+        """Those of the `current_parts` that are a whole write, and not one partition of a compaction."""
+        return [part for part in self.current_parts(name) if "/" not in self._relative(name, part)]
+
+    @property
+    def version(self) -> int:
+        """How many times something has been published here."""
+        return self._current()["version"]
+
+    @property
+    def note(self) -> Any:
+        """What the last call of `publish` left."""
+        return self._current()["note"]
+
+    def new_part(self, name: str) -> str:
+        """An unused path for a part of the table."""
+        return f"{self.root}/{name}/part={self.version + 1:09d}-{uuid.uuid4().hex[:12]}"
+
+    def write_part(self, name: str, rows: DataFrame, partition_by: Sequence[str] | None = None, **options: Any) -> str:
+        """Write a part that does not count yet, and return its path. ``options`` go to Spark's writer."""
+        part = self.new_part(name)
+        # Rebalancing gives each folder few files and still spreads a huge folder over many tasks.
+        arranged = rows.hint("rebalance", *partition_by) if partition_by else rows
+        arranged.write.options(**options).parquet(part, partitionBy=partition_by or None)
+        return part
+
+    def publish(self, parts: Mapping[str, Sequence[str]], note: Any = None) -> None:
+        """Make each named table consist of the given parts, all in one step."""
+        with self._lock:
+            changed = {name: [self._relative(name, part) for part in own] for name, own in parts.items()}
+            state = {"version": self.version + 1, "tables": self._current()["tables"] | changed, "note": note}
+            draft = f"{self.root}/_versions/draft-{uuid.uuid4().hex}"
+            self._files.write_text(draft, json.dumps(state))
+            self._files.move(draft, self._version_file(state["version"]))
+            self._seen = state
+        log.info("Published %s in %s", ", ".join(parts), self.root)
 
     def write_lines(self, name: str, lines: DataFrame) -> str:
         """Write a one-column DataFrame as UTF-8 text files and return their folder."""
         part = self.new_part(name)
         lines.write.text(part)
-        self._mark(part)
+        self.publish({name: [part]})
         return part
 
     def write_document(self, file_name: str, text: str) -> str:
-        """Store a new version of a small file, byte for byte, and return its path."""
+        """Store a new version of a small file, byte for byte, and return its path. The `note` stays."""
         part = self.new_part(file_name)
         self._files.write_text(f"{part}/{file_name}", text)
-        self._mark(part)
+        self.publish({file_name: [part]}, self.note)
         return f"{part}/{file_name}"
 
     def read_document(self, file_name: str) -> str | None:
@@ -108,45 +168,33 @@ class OutputFolder:
     def report(self, **figures: object) -> None:
         """Log a job's figures and store them as ``summary.json``."""
         log.info("%s: %s", self.root, figures)
-        self.write_document("summary.json", json.dumps(figures, default=str))
-
-    def _parts(self, name: str) -> list[str]:
-        folder = f"{self.root}/{name}"
-        return [f"{folder}/{part}" for part in self._files.names(folder) if part.startswith("part=")]
-
-    def _labelled(self, name: str, label: object) -> list[str]:
-        return [part for part in self._parts(name) if _kind(part) == f"add-{label}" and self._is_published(part)]
-
-    def _is_published(self, part: str) -> bool:
-        return self._files.exists(f"{part}/{_MARKER}")
-
-    def _mark(self, part: str) -> None:
-        self._files.write_text(f"{part}/{_MARKER}", "")
-        log.info("Published %s", part)
-
-    def _publish(self, name: str, part: str, schema: StructType) -> DataFrame:
-        self._mark(part)
-        return self._scan(name, [part], schema)
-
-    @staticmethod
-    def _write(part: str, rows: DataFrame, partition_by: Sequence[str] | None = None, **options: object) -> str:
-        # Rebalancing gives each folder few files and still spreads a huge folder over many tasks.
-        arranged = rows.hint("rebalance", *partition_by) if partition_by else rows
-        arranged.write.options(**options).parquet(part, partitionBy=partition_by)
-        return part
-
-    def _scan(self, name: str, parts: Sequence[str], schema: StructType | None) -> DataFrame:
-        reader = self.spark.read
-        if parts:
-            reader = reader.option("basePath", f"{self.root}/{name}")
-        if schema is None:
-            return reader.parquet(*parts).drop("part")
-        return reader.schema(schema).parquet(*parts).selectExpr(*(f"`{column}`" for column in schema.names))
-
-
-def _number(part: str) -> int:
-    return int(part.rpartition("/part=")[2].partition("-")[0])
-
-
-def _kind(part: str) -> str:
-    return part.rpartition("/part=")[2].partition("-")[2]
+        self.write_document(SUMMARY, json.dumps(figures, default=str))
+
+    def _current(self) -> dict[str, Any]:
+        """The newest version. Only the first call lists them all; later ones look for successors."""
+        with self._lock:
+            version = self._as_of
+            if version is None:
+                listed = () if self._seen["version"] else self._files.names(f"{self.root}/_versions")
+                version = max(map(int, filter(str.isdigit, listed)), default=self._seen["version"])
+                while self._files.exists(self._version_file(version + 1)):
+                    version += 1
+            if version != self._seen["version"]:
+                self._seen = self._load(version)
+            return self._seen
+
+    def _load(self, version: int) -> dict[str, Any]:
+        return json.loads(self._files.read_text(self._version_file(version)))
+
+    def _version_file(self, version: int) -> str:
+        return f"{self.root}/_versions/{version:09d}"
+
+    def _relative(self, name: str, part: str) -> str:
+        return part.removeprefix(f"{self.root}/{name}/")
+
+    def _partitions(self, folder: str, depth: int) -> list[str]:
+        """The paths, each with a leading slash, of the partitions that lie ``depth`` levels below ``folder``."""
+        if not depth:
+            return [""]
+        names = (name for name in self._files.names(folder) if "=" in name)
+        return [f"/{name}{rest}" for name in names for rest in self._partitions(f"{folder}/{name}", depth - 1)]

@@ -11,6 +11,7 @@ import tempfile
 import uuid
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
+from functools import reduce
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -19,6 +20,7 @@ from rowtrail.sources.files import Files
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 _CLEANUP_SETTING = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+_MAX_PIECES = 16
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -74,6 +76,46 @@ def iterate(state: DataFrame, step: Callable[[DataFrame], DataFrame], pending: s
     return current.rows
 
 
+def settle(state: DataFrame, step: Callable[[DataFrame], DataFrame], pending: str) -> DataFrame:
+    """Like `iterate`, but a row that is not ``pending`` is final: later passes neither read nor write it."""
+    settled = Pile()
+    while True:
+        current = Intermediate(state, n=f"count_if({pending})")
+        settled.add(current.rows.where(f"({pending}) IS NOT TRUE"), current)
+        if not current.totals["n"]:
+            return settled.rows
+        state = step(current.rows.where(pending))
+
+
+class Pile:
+    """The results of a loop's passes, which stay few in number however many passes there are."""
+
+    def __init__(self) -> None:
+        self._pieces: list[tuple[DataFrame, tuple[Intermediate, ...]]] = []
+
+    def add(self, rows: DataFrame, *sources: Intermediate) -> None:
+        """Add ``rows``, which are read from ``sources``. Those may be discarded from the next call on."""
+        if len(self._pieces) == _MAX_PIECES:
+            # The first pass usually settles most rows, so its result is never copied.
+            first, *later = self._pieces
+            merged = Intermediate(reduce(DataFrame.unionByName, (piece for piece, _ in later)))
+            for source in (source for _, own in later for source in own):
+                source.discard()
+            self._pieces = [first, (merged.rows, (merged,))]
+        self._pieces.append((rows, sources))
+
+    @property
+    def rows(self) -> DataFrame:
+        return reduce(DataFrame.unionByName, (piece for piece, _ in self._pieces))
+
+    def finish(self, result: DataFrame) -> DataFrame:
+        """Write what was computed from the pile, and discard the pile."""
+        written = materialize(result)
+        for source in (source for _, own in self._pieces for source in own):
+            source.discard()
+        return written
+
+
 class Intermediate:
     """Rows written to a folder that this object made, and that it alone may remove.
 

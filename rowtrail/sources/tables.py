@@ -94,6 +94,15 @@ SHOP = (CUSTOMERS, ORDERS, ORDER_ITEMS)
 SCHOOL = (GROUPS, STUDENTS)
 SHOP_NAMES = tuple(spec.name for spec in SHOP)
 
+
+def table_named(name: str, among: tuple[TableSpec, ...] = SHOP + SCHOOL) -> TableSpec:
+    """The declaration with this logged or stored name, in any case."""
+    for spec in among:
+        if name.upper() in (spec.name, spec.stored_as.upper()):
+            return spec
+    raise ValueError(f"{name} is not one of {', '.join(spec.stored_as for spec in among)}")
+
+
 AUDIT_LOG = _unconstrained(
     "audit_log",
     audit_id=LONG,
@@ -152,6 +161,7 @@ CHANGE_REQUESTS = _unconstrained(
     product_name=TEXT,
     qty=LONG,
 )
+HANDLED_REQUESTS = _unconstrained("handled_requests", request_id=LONG)
 
 SCHEMA_PAIRS = _unconstrained("schema_pairs", pair_id=LONG, dev_schema=TEXT, prod_schema=TEXT)
 CATALOG_OBJECTS = _unconstrained(

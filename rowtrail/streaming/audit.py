@@ -19,27 +19,19 @@ from rowtrail.operators.skew import skew_join
 from rowtrail.session import concurrently
 from rowtrail.sources.output import OutputFolder
 from rowtrail.sources.tables import AUDIT_LOG, DAILY_AUDIT_LOG
-from rowtrail.streaming.consumer import Consumer, MergedTable
+from rowtrail.streaming.consumer import Consumer, MergedTable, key_buckets
 
 _COUNT_COLUMNS = ", ".join(f"{name} BIGINT" for name in OPERATION_COUNTS)
 _COUNT_SUMS = {name: f"sum({name})" for name in OPERATION_COUNTS}
+_COUNTED_FIELDS = StructType([field for field in AUDIT_LOG.schema if field.name not in ("pk_value", "changed_data")])
 
 
-def append_unseen(
-    output: OutputFolder, name: str, entries: DataFrame, batch_id: int, partition_by: Sequence[str] | None = None
-) -> None:
-    """Add the entries that the table does not hold yet, with their ``change_day``.
-
-    Copies of an entry share its id and day. So only the stored entries in the batch's range of ids
-    and days are read, and folder names and Parquet statistics skip the rest.
-    """
-    entries = derive(entries, change_day="date(change_time)")
+def add_unseen(table: MergedTable, entries: DataFrame, batch_id: int) -> DataFrame:
+    """Add and return the entries that the table does not hold yet. A copy lies in the same folder as its original."""
     unseen = entries.dropDuplicates(["audit_id"])
-    if output.current_parts(name):
-        bounds = entries.selectExpr("min(audit_id)", "max(audit_id)", "min(change_day)", "max(change_day)").collect()[0]
-        nearby = F.col("audit_id").between(*bounds[:2]) & F.col("change_day").between(*bounds[2:])
-        unseen = unseen.join(output.read(name, entries.schema).where(nearby), "audit_id", "anti")
-    output.append(name, unseen, batch_id, partition_by)
+    if table.output.holds(table.name):
+        unseen = unseen.join(table.near(entries), "audit_id", "anti")
+    return table.add(unseen, batch_id)
 
 
 class CleanLog(Consumer):
@@ -48,6 +40,10 @@ class CleanLog(Consumer):
     def __init__(self, output: OutputFolder, tables: Sequence[str]):
         super().__init__(output)
         self.tables = tables
+        by_day = {"table_name": "table_name", "change_day": "date(change_time)"}
+        self._log = MergedTable(output, AUDIT_LOG.stored_as, DAILY_AUDIT_LOG.schema, layout=by_day)
+        with_reason = AUDIT_LOG.schema.add("reason", "string")
+        self._quarantine = MergedTable(output, "quarantine", with_reason, layout=key_buckets("audit_id"))
 
     def writer(self, feed: DataFrame) -> DataStreamWriter:
         reason = (
@@ -62,12 +58,12 @@ class CleanLog(Consumer):
         good = entries.where("reason IS NULL").drop("reason")
         concurrently(
             entries.sparkSession,
-            lambda: append_unseen(self.output, AUDIT_LOG.stored_as, good, batch_id, ["table_name", "change_day"]),
-            lambda: append_unseen(self.output, "quarantine", entries.where("reason IS NOT NULL"), batch_id),
+            lambda: add_unseen(self._log, good, batch_id),
+            lambda: add_unseen(self._quarantine, entries.where("reason IS NOT NULL"), batch_id),
         )
 
     def result(self) -> DataFrame:
-        return self.output.read(AUDIT_LOG.stored_as, DAILY_AUDIT_LOG.schema)
+        return self._log.read()
 
 
 class ChangeReports(Consumer):
@@ -76,20 +72,21 @@ class ChangeReports(Consumer):
     def __init__(self, output: OutputFolder, tables: Sequence[str]):
         super().__init__(output)
         self.tables = tables
+        self._reported = MergedTable(output, "reported_entries", _COUNTED_FIELDS, layout=key_buckets("audit_id"))
+        columns = f"report_id BIGINT, report_date TIMESTAMP_NTZ, table_name STRING, {_COUNT_COLUMNS}"
+        self._reports = MergedTable(output, "batch_reports", StructType.fromDDL(columns))
 
     def writer(self, feed: DataFrame) -> DataStreamWriter:
         return countable_entries(feed, self.tables).writeStream.foreachBatch(self.consume)
 
     def consume(self, entries: DataFrame, batch_id: int) -> None:
-        append_unseen(self.output, "reported_entries", entries, batch_id)
-        unreported = self.output.read_appended("reported_entries", batch_id, entries.schema)
+        unreported = add_unseen(self._reported, entries, batch_id)
         counts = fill_zeros(aggregate(unreported, ["table_name"], **OPERATION_COUNTS), table_name=self.tables)
         report = counts.selectExpr(f"{batch_id + 1}L AS report_id", "localtimestamp() AS report_date", "*")
-        self.output.append("batch_reports", report, batch_id)
+        self._reports.add(report, batch_id)
 
     def history(self) -> DataFrame:
-        columns = f"report_id BIGINT, report_date TIMESTAMP_NTZ, table_name STRING, {_COUNT_COLUMNS}"
-        return self.output.read("batch_reports", StructType.fromDDL(columns))
+        return self._reports.read()
 
     def result(self) -> DataFrame:
         """The sum of all reports."""
@@ -102,6 +99,7 @@ class HourlyChanges(Consumer):
     def __init__(self, output: OutputFolder, tables: Sequence[str]):
         super().__init__(output)
         self.tables = tables
+        self._counted = MergedTable(output, "counted_entries", _COUNTED_FIELDS, layout=key_buckets("audit_id"))
         self._hours = MergedTable(
             output,
             "hourly_changes",
@@ -113,8 +111,7 @@ class HourlyChanges(Consumer):
         return countable_entries(feed, self.tables).writeStream.foreachBatch(self.consume)
 
     def consume(self, entries: DataFrame, batch_id: int) -> None:
-        append_unseen(self.output, "counted_entries", entries, batch_id)
-        uncounted = self.output.read_appended("counted_entries", batch_id, entries.schema)
+        uncounted = add_unseen(self._counted, entries, batch_id)
         hourly = uncounted.withColumn("hour_start", floor_time("change_time", 3600))
         self._hours.add(aggregate(hourly, ["table_name", "hour_start"], **OPERATION_COUNTS), batch_id)
 
@@ -133,19 +130,22 @@ class OrphanInserts(Consumer):
         self.child, self.parent, self.link = child, parent, child.value_fields[0].name
         if child.value_fields[0].parent != parent.name:
             raise ValueError(f"The images of {child.name} do not open with a key of {parent.name}")
+        keys, layout = StructType().add(self.link, "long"), key_buckets(self.link)
+        self._parents = MergedTable(output, "inserted_parents", keys, lambda rows: rows.distinct(), layout)
 
     def writer(self, feed: DataFrame) -> DataStreamWriter:
         return feed.where("operation_type = 'I'").writeStream.foreachBatch(self.consume)
 
     def consume(self, inserts: DataFrame, batch_id: int) -> None:
-        arrived = keyed_entries(inserts, [self.parent]).selectExpr(f"row_id AS {self.link}").distinct()
-        self.output.append("inserted_parents", arrived, batch_id)
+        inserted = keyed_entries(inserts, [self.parent]).selectExpr(f"row_id AS {self.link}").distinct()
+        arrived = self._parents.add(inserted, batch_id)
         parent_key = parse_value(F.regexp_extract("changed_data", f"^{self.link}=([^,]*),", 1), LongType())
         children = inserts.where(f"table_name = '{self.child.name}'").withColumn(self.link, parent_key)
-        still_open = self.result()
-        suspects = still_open.union(children.where(f"{self.link} IS NOT NULL").select(*still_open.columns))
-        parents = self.output.read("inserted_parents", arrived.schema)
-        self.output.replace("open_violations", skew_join(suspects, parents, [self.link], "anti").distinct())
+        earlier = self.result()
+        suspects = children.where(f"{self.link} IS NOT NULL").select(*earlier.columns)
+        orphans = skew_join(suspects, self._parents.near(suspects), [self.link], "anti")
+        still_open = skew_join(earlier, arrived, [self.link], "anti")
+        self.output.replace("open_violations", still_open.unionByName(orphans).distinct())
 
     def result(self) -> DataFrame:
         columns = f"audit_id BIGINT, pk_value STRING, {self.link} BIGINT, change_time TIMESTAMP_NTZ"

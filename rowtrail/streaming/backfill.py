@@ -3,31 +3,62 @@
 from __future__ import annotations
 
 import math
+from itertools import batched
 
 from pyspark.sql import DataFrame
 
 from rowtrail.model import TableSpec
+from rowtrail.sources.exports import data_folders, locate, read_table
 from rowtrail.sources.files import Files
-from rowtrail.streaming.consumer import Consumer, read_feed
+from rowtrail.sources.output import OutputFolder
+from rowtrail.streaming.consumer import BATCH_BYTES, Consumer, read_feed
 
+MIN_PIECES = 3
 
-def backfill(consumer: Consumer, export: DataFrame, spec: TableSpec, n_batches: int = 3, n_runs: int = 1) -> DataFrame:
-    """Deliver ``export`` to the consumer's inbox in stored order, and return the consumer's result.
 
-    The rows arrive in about ``n_batches`` batches, spread over ``n_runs`` runs of the stream. Calling
-    this again with the same output folder resumes the backfill and delivers nothing twice.
+def backfill(consumer: Consumer, data_dir: str, spec: TableSpec, batch_bytes: int = BATCH_BYTES) -> DataFrame:
+    """Stream a table, and whatever lies in the consumer's inbox, in batches of at most ``batch_bytes``.
+
+    An export that is a folder is streamed where it lies, and files added to it later are picked up. Spark
+    cannot stream part of a file, so any other table is first copied to the inbox in `MIN_PIECES` or more files.
+    Calling this again resumes and delivers nothing twice. It raises ValueError if rows would be missed or
+    repeated because the table has changed in another way. Returns the consumer's result.
     """
-    output = consumer.output
-    files = Files(output.spark, output.root)
-    staged, inbox = f"{spec.stored_as}_backfill", f"{output.root}/{spec.stored_as}_inbox"
-    if not output.current_parts(staged):
-        output.replace(staged, export, maxRecordsPerFile=math.ceil(export.count() / n_batches))
-    folder = output.current_parts(staged)[-1]
-    waiting = [name for name in files.names(folder) if name.endswith(".parquet")]
-    files_per_batch = round(len(waiting) / n_batches)
+    output, spark = consumer.output, consumer.output.spark
+    export, source = read_table(spark, data_dir, spec), locate(data_folders(spark, data_dir), spec.stored_as)
+    is_folder = isinstance(source, str) and Files(spark, source).is_folder(source)
+    _check_unchanged(output, spec, [source] if is_folder else export.inputFiles(), may_grow=is_folder)
+
+    files, inbox = Files(spark, output.root), f"{output.root}/{spec.stored_as}_inbox"
     files.make_folder(inbox)
-    for run in range(n_runs):
-        for name in waiting[len(waiting) * run // n_runs : len(waiting) * (run + 1) // n_runs]:
+    feed = read_feed(spark, inbox, spec, batch_bytes)
+    if is_folder:
+        consumer.catch_up(feed.unionByName(read_feed(spark, source, spec, batch_bytes)))
+        return consumer.result()
+
+    staged = f"{spec.stored_as}_backfill"
+    if not output.holds(staged):
+        output.replace(staged, export, maxRecordsPerFile=math.ceil(export.count() / MIN_PIECES))
+    (folder,) = output.current_parts(staged)
+    waiting = [name for name in files.names(folder) if name.endswith(".parquet")]
+    files_per_run = int(output.pin(f"{staged}.txt", str(len(waiting) // MIN_PIECES or 1)))
+    for names in list(batched(waiting, files_per_run)) or [()]:
+        for name in names:
             files.move(f"{folder}/{name}", f"{inbox}/{name}")
-        consumer.catch_up(read_feed(output.spark, inbox, spec, files_per_batch))
+        consumer.catch_up(feed)
     return consumer.result()
+
+
+def _check_unchanged(output: OutputFolder, spec: TableSpec, paths: list[str], may_grow: bool) -> None:
+    """Compare the names, sizes and times of the table's files with those of the last run, and record them."""
+    name = f"{spec.stored_as}_files"
+    listing = output.spark.read.load(paths, "binaryFile").select("path", "length", "modificationTime")
+    if output.holds(name):
+        earlier = output.read(name, listing.schema)
+        changed = earlier.subtract(listing).first() or (not may_grow and listing.subtract(earlier).first())
+        if changed:
+            raise ValueError(
+                f"{changed.path} differs from what was streamed into {output.root}. "
+                f"Put new rows into {spec.stored_as}_inbox there, or start again in a new folder"
+            )
+    output.replace(name, listing)

@@ -18,7 +18,7 @@ from rowtrail.operators.requests import deliveries_for
 from rowtrail.operators.skew import skew_join
 from rowtrail.sources.output import OutputFolder
 from rowtrail.sources.tables import AUDIT_LOG
-from rowtrail.streaming.consumer import Consumer, MergedTable
+from rowtrail.streaming.consumer import Consumer, MergedTable, key_buckets
 
 
 class TextLog(Consumer):
@@ -54,6 +54,7 @@ class ChildCounts(Consumer):
             "child_counts",
             StructType.fromDDL(f"{link} BIGINT, members BIGINT, batch_id BIGINT"),
             merge=lambda counters: last_per_key(counters, [link], ["batch_id"]),
+            layout=key_buckets(link),
         )
 
     def writer(self, feed: DataFrame) -> DataStreamWriter:
@@ -85,6 +86,7 @@ class Replica(Consumer):
             f"{spec.stored_as}_replica",
             stamp.add("after", spec.schema),
             merge=lambda states: last_per_key(states, [spec.key], CHANGE_ORDER),
+            layout=key_buckets(spec.key),
         )
 
     def writer(self, feed: DataFrame) -> DataStreamWriter:
@@ -102,21 +104,22 @@ class Upserts(Consumer):
     """Merges partial upserts and deletes from the request feed into a copy of ``table``.
 
     A late request may belong anywhere in its key's history. So requests are kept in a journal, and
-    each batch recomputes the keys that it names and stores their new rows.
+    each batch recomputes the keys that it names from the folders that hold them, and stores their new rows.
     """
 
     def __init__(self, output: OutputFolder, table: DataFrame, spec: TableSpec):
         super().__init__(output)
         self.spec = spec
-        opening = table.selectExpr(spec.key, f"{row_struct(spec)} AS after", "-1L AS batch_id")
-        self._rows = MergedTable(
+        layout = key_buckets(spec.key)
+        self._opening = MergedTable(output, f"{spec.stored_as}_opening", spec.schema, layout=layout)
+        self._opening.add(table, label="opening")
+        self._changed = MergedTable(
             output,
-            f"{spec.stored_as}_merged",
-            opening.schema,
+            f"{spec.stored_as}_changed",
+            StructType.fromDDL(f"{spec.key} BIGINT, batch_id BIGINT").add("after", spec.schema),
             merge=lambda states: last_per_key(states, [spec.key], ["batch_id"]),
+            layout=layout,
         )
-        output.append(self._rows.name, opening, label="opening")
-        self._opening = output.read_appended(self._rows.name, "opening", opening.schema).select("after.*")
 
     def writer(self, feed: DataFrame) -> DataStreamWriter:
         keyed = deliveries_for(feed, self.spec).where(f"{self.spec.key} IS NOT NULL")
@@ -124,12 +127,19 @@ class Upserts(Consumer):
 
     def consume(self, requests: DataFrame, batch_id: int) -> None:
         key = self.spec.key
-        name = f"{self.spec.stored_as}_journal"
-        journal = MergedTable(self.output, name, requests.schema, lambda kept: since_last_delete(kept, key).distinct())
-        journal.add(requests.distinct(), batch_id)
-        histories = skew_join(journal.unmerged(), requests.select(key).distinct(), [key], "semi")
-        states = upserted_states(self._opening, histories, self.spec)
-        self._rows.add(derive(states, batch_id=f"{batch_id}L"), batch_id)
+        journal = MergedTable(
+            self.output,
+            f"{self.spec.stored_as}_journal",
+            requests.schema,
+            merge=lambda kept: since_last_delete(kept, key).distinct(),
+            layout=key_buckets(key),
+        )
+        named = journal.add(requests.distinct(), batch_id).select(key)
+        histories = skew_join(journal.near(named), named.distinct(), [key], "semi")
+        states = upserted_states(self._opening.near(named), histories, self.spec)
+        self._changed.add(derive(states, batch_id=f"{batch_id}L"), batch_id)
 
     def result(self) -> DataFrame:
-        return self._rows.read().where("after IS NOT NULL").select("after.*")
+        changed = self._changed.read()
+        untouched = self._opening.read().join(changed, self.spec.key, "anti")
+        return changed.where("after IS NOT NULL").select("after.*").unionByName(untouched)

@@ -3,20 +3,31 @@
 from __future__ import annotations
 
 from abc import ABC, abstractmethod
-from collections.abc import Callable
-from dataclasses import dataclass
+from collections.abc import Callable, Mapping
+from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from pyspark.sql.types import StructType
 
 from rowtrail.model import TableSpec
+from rowtrail.operators.frames import derive
 from rowtrail.sources.output import OutputFolder
 
+BATCH_BYTES = 8 << 30
+KEYS_PER_BUCKET = 1 << 24
+MAX_BUCKETS = 4096
 
-def read_feed(spark: SparkSession, inbox: str, spec: TableSpec, files_per_batch: int | None = None) -> DataFrame:
-    """The Parquet files that arrive in ``inbox``, as a stream with the declared schema."""
-    return spark.readStream.load(inbox, "parquet", spec.schema, maxFilesPerTrigger=files_per_batch or 2**31 - 1)
+
+def read_feed(spark: SparkSession, folder: str, spec: TableSpec, batch_bytes: int = BATCH_BYTES) -> DataFrame:
+    """The Parquet files that arrive in ``folder`` as a stream; a batch takes ``batch_bytes``, or one larger file."""
+    return spark.readStream.load(folder, "parquet", spec.schema, maxBytesPerTrigger=batch_bytes)
+
+
+def key_buckets(key: str) -> dict[str, str]:
+    """A layout for a `MergedTable` that keeps neighbouring integer keys, such as all recent ones, in few folders."""
+    return {"bucket": f"int(pmod({key} DIV {KEYS_PER_BUCKET}, {MAX_BUCKETS}))"}
 
 
 class Consumer(ABC):
@@ -48,24 +59,38 @@ class Consumer(ABC):
 class MergedTable:
     """A table that grows by one small part per batch, and whose parts are merged when it is read.
 
-    ``merge`` must give the same result however its input was merged before. A batch then costs only
-    its own size; once ``max_parts`` have piled up, the merged rows replace them.
+    ``merge`` must give the same result however its input was merged before. ``layout`` names the columns
+    by which rows lie in folders, with the SQL for each; rows that merge must agree in them. Once ``max_parts``
+    have piled up, they are folded into the folders that they touch, so no folder ever has many files.
     """
 
     output: OutputFolder
     name: str
     schema: StructType
-    merge: Callable[[DataFrame], DataFrame]
-    max_parts: int = 32
-
-    def add(self, rows: DataFrame, label: object) -> None:
-        """Add a part, unless one with this label, usually the batch id, is there already."""
-        self.output.append(self.name, rows, label)
-        if len(self.output.current_parts(self.name)) > self.max_parts:
-            self.output.replace(self.name, self.read())
-
-    def unmerged(self) -> DataFrame:
-        return self.output.read(self.name, self.schema)
+    merge: Callable[[DataFrame], DataFrame] = lambda rows: rows
+    layout: Mapping[str, str] = field(default_factory=dict)
+    max_parts: int = 16
+
+    def add(self, rows: DataFrame, label: object) -> DataFrame:
+        """Add a part, unless one with this label, usually the batch id, was added before. Returns that part's rows."""
+        placed = self._placed(rows)
+        added = self.output.append(self.name, placed, label, list(self.layout))
+        if len(self.output.loose_parts(self.name)) > self.max_parts:
+            self.output.compact(self.name, placed.schema, list(self.layout), lambda old: self._placed(self.merge(old)))
+        return added.select(*self.schema.names)
+
+    def near(self, rows: DataFrame) -> DataFrame:
+        """The stored rows, unmerged, in the folders to which ``rows`` belong. No other folder is opened."""
+        column, place = list(self.layout.items())[-1]
+        places = rows.selectExpr(f"{place} AS {column}").distinct()
+        values = [value for (value,) in places.collect()]
+        loose, folders = self.output.loose_parts(self.name), tuple(f"/{column}={value}" for value in values)
+        parts = [part for part in self.output.current_parts(self.name) if part in loose or part.endswith(folders)]
+        schema = self.schema if column in self.schema.names else StructType([*self.schema, *places.schema])
+        return self.output.scan(self.name, parts, schema).where(F.col(column).isin(values)).select(*self.schema.names)
 
     def read(self) -> DataFrame:
-        return self.merge(self.unmerged())
+        return self.merge(self.output.read(self.name, self.schema))
+
+    def _placed(self, rows: DataFrame) -> DataFrame:
+        return derive(rows, **self.layout).select(*dict.fromkeys([*self.schema.names, *self.layout]))

@@ -9,7 +9,7 @@ import random
 from datetime import datetime, timedelta
 from decimal import Decimal
 
-from rowtrail.plans.defaults import APRIL, EXPORT_TIME, MAY, REPORT_START, RESTORE_TIME
+from rowtrail.examples import APRIL, EXPORT_TIME, MAY, REPORT_START, RESTORE_TIME
 from rowtrail.sources import tables as t
 
 IDS = [-3, 0, 1, 2, 3, 4, 5, 6, 7, 8, 9, 10_000, 2**53 + 1]

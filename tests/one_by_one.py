@@ -1,6 +1,17 @@
 """Applying requests the obvious way, one at a time on dictionaries, to compare the jobs with."""
 
-from rowtrail.sources.tables import CHANGE_REQUESTS, CUSTOMERS, GROUPS, ORDER_ITEMS, ORDERS, STUDENTS
+import re
+
+from rowtrail.sources.tables import (
+    AUDIT_LOG,
+    CHANGE_REQUESTS,
+    CUSTOMERS,
+    GROUPS,
+    ORDER_ITEMS,
+    ORDERS,
+    STUDENTS,
+    STUDENTS_LOG,
+)
 
 LIMITS = {"name": 100, "full_name": 100, "product_name": 100, "comment_text": 200}
 PARENTS = {ORDERS: ("customer_id", CUSTOMERS, "no_customer"), ORDER_ITEMS: ("order_id", ORDERS, "no_order")}
@@ -21,7 +32,8 @@ class Database:
         once = {(each["requested_at"], each["request_id"]): each for each in contents[CHANGE_REQUESTS]}
         named = [(by_name.get((once[moment]["table_name"] or "").upper()), once[moment]) for moment in sorted(once)]
         self._requests = [(spec, (each["query_type"] or "").upper(), each) for spec, each in named if spec]
-        self._last_keys = {spec: max(self._mentioned_keys(spec) - {None}, default=0) for spec in specs}
+        used = {spec: self._mentioned_keys(spec) | _logged_keys(contents, spec) for spec in specs}
+        self._last_keys = {spec: max(keys - {None}, default=0) for spec, keys in used.items()}
         for spec, action, each in self._requests:
             if action in ("INSERT", "UPDATE", "DELETE"):
                 self._apply(spec, action, each)
@@ -88,6 +100,13 @@ class Database:
                 group["c_val"] += step
 
 
+def _logged_keys(contents, spec):
+    if column := {STUDENTS: "id", GROUPS: "group_id"}.get(spec):
+        return {entry[f"{side}_{column}"] for entry in contents[STUDENTS_LOG] for side in ("old", "new")}
+    texts = (entry["pk_value"] or "" for entry in contents[AUDIT_LOG] if entry["table_name"] == spec.name)
+    return {int(text) for text in texts if re.fullmatch("-?[0-9]+", text) and int(text) < 2**63}
+
+
 def _key(spec, each):
     return each[spec.request_key or spec.key]
 

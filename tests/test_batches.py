@@ -6,6 +6,7 @@ from functools import partial
 
 import pytest
 
+from rowtrail.operators.replay import Batch
 from rowtrail.plans.changes import school, shop
 from rowtrail.plans.integrity import cascades, checks, counters
 from rowtrail.session import concurrently
@@ -28,7 +29,8 @@ from tests.support import at, bag, read_rows, request
 
 
 def one_by_one(data_dir, specs):
-    return Database({spec: read_rows(data_dir, spec) for spec in (*specs, CHANGE_REQUESTS)}, specs)
+    inputs = *specs, CHANGE_REQUESTS, AUDIT_LOG, STUDENTS_LOG
+    return Database({spec: read_rows(data_dir, spec) for spec in inputs}, specs)
 
 
 def last_id(data_dir, log):
@@ -175,7 +177,7 @@ def test_cascade_leaves_earlier_orphans_and_other_counters(spark, exports, outpu
 
 
 def test_cascade_down_the_chain_makes_no_new_orphan(spark, sample_dir, output_dir):
-    deleted = cascades.cascade_delete_chain(spark, sample_dir, output_dir=output_dir)
+    deleted = cascades.cascade_delete_chain(spark, sample_dir, last_audit_id=0, output_dir=output_dir)
     after, before = (checks.check_foreign_keys(spark, folder) for folder in (f"{output_dir},{sample_dir}", sample_dir))
     assert after.select("child_table", "parent_id").subtract(before.select("child_table", "parent_id")).isEmpty()
     entries = OutputFolder(spark, output_dir).read("new_audit_entries").where("operation_type = 'D'")
@@ -221,3 +223,43 @@ def test_validated_requests_are_routed_and_pass_again(spark, awkward_dir, output
 def test_repaired_counters_need_no_repair(spark, awkward_dir, output_dir):
     assert not counters.repair_child_counts(spark, awkward_dir, output_dir=output_dir).isEmpty()
     assert counters.repair_child_counts(spark, f"{output_dir},{awkward_dir}").isEmpty()
+
+
+def test_later_passes_replay_only_the_rows_of_a_chain(spark, exports, output_dir, monkeypatch):
+    chain = [request(n, "UPDATE", "GROUPS", n, name=f"name {n - 1}") for n in range(1, 7)]
+    unrelated = [request(n, "INSERT", "GROUPS", name=f"other {n}") for n in range(10, 510)]
+    unrelated += [request(n, "INSERT", "STUDENTS", n, group_id=n) for n in range(600, 900)]
+    cascade = [request(1000, "DELETE", "GROUPS", 1), request(1001, "UPDATE", "STUDENTS", 1, name="gone")]
+    tables = {GROUPS: [(n, f"name {n}", 0) for n in range(1, 7)], STUDENTS: [(1, "member", 1)]}
+    replay, sizes = Batch.replay, {GROUPS: [], STUDENTS: []}
+
+    def counted(batch):
+        sizes[batch.spec].append(batch.requests.count())
+        return replay(batch)
+
+    monkeypatch.setattr(Batch, "replay", counted)
+    check_school(spark, exports({**tables, CHANGE_REQUESTS: chain + unrelated + cascade}), output_dir)
+    assert sizes == {GROUPS: [507, 1, 1, 1, 1, 1], STUDENTS: [301, 2]}
+
+
+def test_in_place_each_request_counts_once_and_a_batch_writes_only_its_own_entries(spark, exports, tmp_path):
+    feed = [request(n, "INSERT", "STUDENTS", name=f"new {n}") for n in (1, 2)]
+    first = exports({STUDENTS: [(1, "old")], STUDENTS_LOG: [(7, "INSERT", None, 1)], CHANGE_REQUESTS: feed[:1]})
+    grown, output = exports({CHANGE_REQUESTS: feed}), OutputFolder(spark, str(tmp_path))
+
+    def apply(folder):
+        students = school.apply_student_changes(spark, f"{tmp_path},{folder}", output_dir=output.root)
+        return sorted(row.id for row in students.collect()), output.current_parts(STUDENTS_LOG.stored_as)
+
+    students, parts = apply(first)
+    assert (students, parts) == apply(first) == ([1, 2], parts)
+    students, (*same_parts, added) = apply(grown)
+    assert (students, same_parts) == ([1, 2, 3], parts)
+    assert bag(spark.read.parquet(added).select("log_id", "new_name")) == bag([(9, "new 2")])
+
+
+def test_generated_keys_stay_above_logged_ones_and_can_start_higher(spark, exports):
+    deleted = (1, "CUSTOMERS", "40", None, "D", at(0))
+    data_dir = exports({AUDIT_LOG: [deleted], CHANGE_REQUESTS: [request(1, "INSERT", "CUSTOMERS", full_name="New")]})
+    assert shop.apply_shop_changes(spark, data_dir, first_key=5).first().row_id == 41
+    assert checks.assign_surrogate_keys(spark, data_dir, first_key=100).first().row_id == 100

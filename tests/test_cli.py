@@ -11,7 +11,8 @@ from tests.support import at, bag
 
 
 def test_options_are_typed_and_absent_ones_keep_the_job_defaults():
-    parsed = cli.build_parser().parse_args(["restore_by_offset", "in", "--offset", "1.5", "--now", "2025-01-02 03:04"])
+    options = ["--offset", "1.5", "--now", "2025-01-02 03:04", "--output-dir", "out"]
+    parsed = cli.build_parser().parse_args(["restore_by_offset", "in", *options])
     assert (parsed.offset, parsed.now) == (timedelta(seconds=1.5), datetime(2025, 1, 2, 3, 4))
     assert "at" not in parsed
 
@@ -32,7 +33,8 @@ def test_a_result_is_written(spark, exports, output_dir):
 def test_requests_come_from_a_json_file(spark, exports, tmp_path, capsys):
     changes = tmp_path / "changes.json"
     changes.write_text(json.dumps([{"query_type": "update", "id": 4, "val": 12.75}]))
-    cli.main(["keyed_table_changes", exports({LINE_ITEMS: [(4, 1.0)]}), "--changes", str(changes)])
+    options = ["--changes", str(changes), "--output-dir", str(tmp_path / "output")]
+    cli.main(["keyed_table_changes", exports({LINE_ITEMS: [(4, 1.0)]}), *options])
     assert "12.75" in capsys.readouterr().out
 
 
@@ -45,5 +47,28 @@ def test_an_extract_inherits_nothing_from_the_default_one(spark, exports, output
 def test_mistaken_folders_end_in_one_line_before_any_work(spark, tmp_path, capsys):
     for options, message in (([], "No table audit_log"), (["--result-dir", str(tmp_path)], "exists already")):
         with pytest.raises(SystemExit):
-            cli.main(["change_report", str(tmp_path), *options])
+            cli.main(["change_report", str(tmp_path), "--start", "now", *options])
         assert message in capsys.readouterr().err
+
+
+@pytest.mark.parametrize(
+    ("job", "lacking"),
+    [
+        ("rollback_tables", "--at"),
+        ("rollback_by_offset", "--offset-ms"),
+        ("restore_by_offset", "a time or an offset"),
+        ("apply_order_changes", "--last-audit-id"),
+        ("run_request_script", "--requests"),
+    ],
+)
+def test_no_job_picks_its_own_target(spark, sample_dir, tmp_path, capsys, job, lacking):
+    with pytest.raises(SystemExit):
+        cli.main([job, sample_dir, "--output-dir", str(tmp_path)])
+    assert lacking in capsys.readouterr().err.splitlines()[-1]
+    assert not list(tmp_path.iterdir())
+
+
+def test_a_job_that_writes_needs_a_folder(capsys):
+    with pytest.raises(SystemExit):
+        cli.main(["apply_shop_changes", "in"])
+    assert "required: --output-dir" in capsys.readouterr().err

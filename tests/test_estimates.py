@@ -8,7 +8,7 @@ import pytest
 
 from rowtrail.operators.edits import random_rows
 from rowtrail.plans.changes.loading import generate_rows
-from rowtrail.plans.defaults import MARCH, MAY
+from rowtrail.examples import MARCH, MAY, change_volume_forecast
 from rowtrail.plans.reports import activity, estimates
 from rowtrail.sources.tables import AUDIT_LOG, SHOP_NAMES, STUDENTS_LOG
 from tests.support import bag, read_rows, run_sql
@@ -72,7 +72,7 @@ def test_generated_values_are_uniform_and_repeatable(spark, sample_dir):
 def test_forecast_beats_the_plain_mean_on_held_out_hours(spark, medium_dir):
     counts = "SELECT table_name, date_trunc('hour', change_time), count(DISTINCT audit_id) FROM audit_log GROUP BY ALL"
     actual = {(table, hour): n for table, hour, n in run_sql(medium_dir, counts)[1]}
-    rows = activity.change_volume_forecast(spark, medium_dir).collect()
+    rows = change_volume_forecast(spark, medium_dir).collect()
     assert len(rows) == 3 * 31 * 24
 
     def plain_mean(row):
@@ -90,8 +90,8 @@ def test_forecast_beats_the_plain_mean_on_held_out_hours(spark, medium_dir):
 def test_forecast_flags_a_burst_without_learning_from_it(spark, sample_dir, exports):
     night = datetime(2025, 5, 14, 3)
     burst = [(10**9 + n, "ORDERS", str(n), None, "D", night) for n in range(60)]
-    usual = activity.change_volume_forecast(spark, sample_dir)
-    planted = activity.change_volume_forecast(spark, exports({AUDIT_LOG: read_rows(sample_dir, AUDIT_LOG) + burst}))
+    usual = change_volume_forecast(spark, sample_dir)
+    planted = change_volume_forecast(spark, exports({AUDIT_LOG: read_rows(sample_dir, AUDIT_LOG) + burst}))
     assert bag(planted.drop("actual", "unusual")) == bag(usual.drop("actual", "unusual"))
     assert bag(planted.subtract(usual).select("table_name", "hour_start", "unusual")) == bag([("ORDERS", night, True)])
 

@@ -7,6 +7,7 @@ import pytest
 
 from rowtrail.operators import graph
 from rowtrail.operators.similarity import similar_sets
+from rowtrail.sources import scratch
 from rowtrail.sources.scratch import materialize
 from tests.support import bag
 
@@ -73,7 +74,7 @@ def test_levels_and_cycles(any_spark):
             cycle = min((other for other in reach[node] if node in reach[other]), default=None)
             expected.append((name, node, None if is_stuck else level(edges, node), cycle))
     edges = as_edges(any_spark, GRAPHS)
-    assert bag(graph.levels(edges, ["name"])) == bag(row[:3] for row in expected)
+    assert bag(graph.levels_and_cycles(edges, ["name"])) == bag(expected)
     cyclic = [(name, node, cycle) for name, node, _, cycle in expected if cycle is not None]
     assert bag(graph.cycle_members(edges, ["name"])) == bag(cyclic)
 
@@ -105,6 +106,13 @@ def test_descendant_counts(any_spark):
     assert_descendants_are_counted(any_spark, GRAPHS)
 
 
+def test_ancestors_may_be_taken_in_groups_whose_passes_leave_no_files(spark, monkeypatch, tmp_path):
+    monkeypatch.setattr(graph, "ANCESTORS_AT_ONCE", 3)
+    monkeypatch.setattr(scratch, "shared_folder", lambda _: str(tmp_path))
+    assert_descendants_are_counted(spark, {"cycles": GRAPHS["bridge between cycles"]})
+    assert len(list(tmp_path.iterdir())) == len(["edges", "first counts", "second counts"])
+
+
 @pytest.mark.parametrize("threshold", [0.5, 0.8, 1.0])
 def test_similar_sets_misses_no_pair(spark, threshold):
     generator = random.Random(threshold)

@@ -254,7 +254,10 @@ RESULTS = {
     "renamed_table_candidates": [(1, "NEW", "OLD", 1.0)],
     "schema_changed_procedures": [(1, "EDITED", 3, 2)],
     "schema_changed_tables": [(1, "ALTERED", 2, 1, "A:CLOB,B:DATE", "A:DATE")],
-    "schema_column_diff": [(1, "ALTERED", "A", "type", "CLOB", "DATE"), (1, "ALTERED", "B", "only_in_dev", "DATE", None)],
+    "schema_column_diff": [
+        (1, "ALTERED", "A", "type", "CLOB", "DATE"),
+        (1, "ALTERED", "B", "only_in_dev", "DATE", None),
+    ],
     "schema_drift_summary": [(1, 1, 1, 2, 1, 0, False)],
     "schema_key_diff": [(1, "LOOP", "R", "LOOP_LOOP", "prod"), (1, "BASE", "R", "BASE_OLD", "dev")],
     "schema_missing_objects": [

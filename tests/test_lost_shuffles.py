@@ -4,8 +4,8 @@ import threading
 
 import pytest
 
+from rowtrail.examples import ready_jobs
 from rowtrail.operators.skew import HOT_KEY_SETTING
-from rowtrail.plans import all_jobs
 from rowtrail.plans.expected import expected_sql
 from tests.support import bag, run_sql
 
@@ -36,4 +36,4 @@ def unreliable_spark(spark):
 
 @pytest.mark.parametrize("name", ["log_student_changes", "row_version_history", "dependency_components"])
 def test_job_survives_lost_shuffle_output(unreliable_spark, sample_dir, name):
-    assert bag(all_jobs()[name](unreliable_spark, sample_dir)) == bag(run_sql(sample_dir, expected_sql(name))[1])
+    assert bag(ready_jobs()[name](unreliable_spark, sample_dir)) == bag(run_sql(sample_dir, expected_sql(name))[1])

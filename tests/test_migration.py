@@ -69,3 +69,53 @@ def test_script_errors_and_warnings_are_written(planned):
     assert text.startswith("-- Pair 1\n") and places == sorted(places)
     assert bag(output.read("errors")) == bag([(2, "prod", "TYPO", "unknown_schema")])
     assert bag(output.read("cycle_warnings")) == bag([(1, 2)])
+
+
+def test_alter_statements_can_run_on_a_table_with_rows(spark, exports):
+    def column(data_type, length, precision=None, scale=None, nullable="Y"):
+        return data_type, length, precision, scale, nullable
+
+    required_date = column("DATE", 7, nullable="N")
+    # Per column: what production has, what development has, the statement, and what it needs.
+    cases = {
+        "A": (None, column("NVARCHAR2", 80), 'ADD ("A" NVARCHAR2(40))', None),
+        "B": (None, column("FLOAT", 22, 126), 'ADD ("B" FLOAT(126))', None),
+        "C": (None, column("NUMBER", 22, None, 0), 'ADD ("C" NUMBER(*,0))', None),
+        "D": (None, column("TIMESTAMP(6)", 11, None, 6), 'ADD ("D" TIMESTAMP(6))', None),
+        "E": (None, required_date, 'ADD ("E" DATE)', "backfill"),
+        "F": (None, column(None, 0), None, "known_type"),
+        "G": (column("NVARCHAR2", 80), column("NVARCHAR2", 200), 'MODIFY ("G" NVARCHAR2(100))', None),
+        "H": (column("VARCHAR2", 30), column("VARCHAR2", 10), 'MODIFY ("H" VARCHAR2(10))', "fitting_values"),
+        "I": (column("NUMBER", 22, 9, 0), column("NUMBER", 22, 9, 2), 'MODIFY ("I" NUMBER(9,2))', "fitting_values"),
+        "J": (column("NUMBER", 22, 5, -2, "N"), column("NUMBER", 22), 'MODIFY ("J" NUMBER NULL)', None),
+        "K": (column("CHAR", 1), column("CLOB", 4000), 'MODIFY ("K" CLOB)', "conversion"),
+        "L": (required_date, column("DATE", 7), 'MODIFY ("L" NULL)', None),
+        "M": (column("DATE", 7), required_date, None, "backfill"),
+        "N": (column("CHAR", 1, nullable="N"), column("CHAR", 2, nullable="N"), 'MODIFY ("N" CHAR(2))', None),
+        "O": (column("RAW", 16), None, 'DROP COLUMN "O"', None),
+    }
+    columns = [
+        (owner, "T", name, 1, *given) for name, case in cases.items() for owner, given in zip(("P", "D"), case) if given
+    ]
+    objects = [(owner, name, kind) for owner in "PD" for name, kind in ((owner, "SCHEMA"), ("T", "TABLE"))]
+    data_dir = exports({CATALOG_OBJECTS: objects, CATALOG_COLUMNS: columns, SCHEMA_PAIRS: [(1, "D", "P")]})
+    statement = 'ALTER TABLE "P"."T" {};'.format
+    assert bag(scripts.ddl_alter_table(spark, data_dir).drop("pair_id", "table_name")) == bag(
+        (name, ddl and statement(ddl), needs, statement(f'MODIFY ("{name}" NOT NULL)') if needs == "backfill" else None)
+        for name, (_, _, ddl, needs) in cases.items()
+    )
+
+
+def test_routines_that_use_a_dropped_table_are_found(spark, exports):
+    texts = [
+        "select * From old join OLD using (id)",
+        'for update from\t"Mixed Case"',
+        "insert into old$2 select x_from old, old -- from old",
+        "update Old set a = 'into \"old\"'",
+        None,
+    ]
+    source = [{"line": line, "text": text} for line, text in zip([7, None, 1, 3, 2], texts)]
+    objects = [("D", "D", "SCHEMA"), ("P", "P", "SCHEMA"), ("P", "OLD", "TABLE"), ("P", "Mixed Case", "TABLE")]
+    objects += [("P", "KEPT", "TRIGGER", source)] * 2 + [("P", "DROPPED", "PROCEDURE", source), ("P", "F", "FUNCTION")]
+    broken = scripts.routines_broken_by_drops(spark, exports({CATALOG_OBJECTS: objects, SCHEMA_PAIRS: [(1, "d", "p")]}))
+    assert bag(broken) == bag([(1, "TRIGGER", "KEPT", "OLD", 2, 3), (1, "TRIGGER", "KEPT", "Mixed Case", 1, None)])

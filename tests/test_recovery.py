@@ -7,8 +7,11 @@ from pathlib import Path
 import duckdb
 import pytest
 
+from rowtrail.model import TableSpec
+from rowtrail.operators.changes import compare_snapshots
+from rowtrail.plans.changes.any_table import apply_and_log, undo_logged
 from rowtrail.plans.changes.shop import apply_shop_changes
-from rowtrail.plans.defaults import EXPORT_TIME, MAY, RESTORE_TIME
+from rowtrail.examples import EXPORT_TIME, MAY, RESTORE_TIME
 from rowtrail.plans.logs import shared, typed
 from rowtrail.plans.recovery import rollback, undo
 from rowtrail.plans.reports.counts import change_report
@@ -69,6 +72,9 @@ def test_rerun_of_an_offset_keeps_the_first_target(spark, shop_dir, output_dir):
     first = bag(rollback.rollback_by_offset(spark, shop_dir, offset_ms=2500, now=at(10), output_dir=output_dir))
     assert ("ORDER_ITEMS", at(7.5), 1, 2, 0, 1, 1) in first
     assert bag(rollback.rollback_by_offset(spark, shop_dir, offset_ms=2500, now=None, output_dir=output_dir)) == first
+    for other in ({"offset_ms": 86_400_000}, {"offset_ms": 2500, "now": at(11)}):
+        with pytest.raises(ValueError, match="new folder"):
+            rollback.rollback_by_offset(spark, shop_dir, output_dir=output_dir, **other)
 
 
 def test_rollback_reports_what_it_cannot_make_right(spark, exports, output_dir):
@@ -91,8 +97,8 @@ def test_rollback_reports_what_it_cannot_make_right(spark, exports, output_dir):
 
 
 def test_compaction_keeps_later_rollbacks_and_is_final(spark, awkward_dir, output_dir):
-    compacted = bag(shared.compact_audit_log(spark, awkward_dir, output_dir=output_dir))
-    assert bag(shared.compact_audit_log(spark, output_dir)) == compacted
+    compacted = bag(shared.compact_audit_log(spark, awkward_dir, horizon=MAY, output_dir=output_dir))
+    assert bag(shared.compact_audit_log(spark, output_dir, horizon=MAY)) == compacted
     for moment in (MAY, RESTORE_TIME):
         full, kept = (rollback.rollback_tables(spark, folder, at=moment) for folder in (awkward_dir, output_dir))
         assert bag(kept) == bag(full)
@@ -123,7 +129,7 @@ def school_dir(exports):
 
 def test_undo_reverses_a_change_made_exactly_at_its_time(spark, school_dir, output_dir):
     for _ in range(2):
-        restored = undo.undo_to_time(spark, school_dir, at=at(10), output_dir=output_dir)
+        restored = undo.undo_to_time(spark, school_dir, at=at(10), now=EXPORT_TIME, output_dir=output_dir)
     assert bag(restored) == bag([(1, "Ann", 1), (5, "Old", 2), (6, "Older", 2)])
     assert bag(read_table(spark, output_dir, GROUPS)) == bag([(1, "A", 1), (2, "B", 2)])
     log = read_table(spark, output_dir, STUDENTS_LOG)
@@ -134,19 +140,20 @@ def test_undo_reverses_a_change_made_exactly_at_its_time(spark, school_dir, outp
 
 def test_an_undo_can_be_undone(spark, awkward_dir, output_dir):
     later = EXPORT_TIME + timedelta(days=1)
-    undo.undo_to_time(spark, awkward_dir, now=later, output_dir=output_dir)
+    undo.undo_to_time(spark, awkward_dir, at=RESTORE_TIME, now=later, output_dir=output_dir)
     redone = undo.undo_to_time(spark, output_dir, at=later, output_dir=output_dir)
     assert bag(redone) == bag(read_rows(awkward_dir, STUDENTS))
     assert bag(read_table(spark, output_dir, GROUPS)) == bag(read_rows(awkward_dir, GROUPS))
 
 
 def test_the_undo_script_restores_a_live_database(spark, awkward_dir, output_dir):
-    undo.undo_script(spark, awkward_dir, output_dir=output_dir)
+    undo.undo_script(spark, awkward_dir, at=RESTORE_TIME, output_dir=output_dir)
     with duckdb.connect() as database:
         database.execute(f"CREATE TABLE students AS FROM '{awkward_dir}/students.parquet'")
         for path in Path(output_dir).rglob("part-*.txt"):
             database.execute(path.read_bytes().decode())
-        assert bag(database.sql("FROM students").fetchall()) == bag(undo.undo_to_time(spark, awkward_dir))
+        restored = database.sql("FROM students").fetchall()
+    assert bag(restored) == bag(undo.undo_to_time(spark, awkward_dir, at=RESTORE_TIME))
 
 
 def test_a_time_wins_over_an_offset(spark, school_dir):
@@ -154,8 +161,37 @@ def test_a_time_wins_over_an_offset(spark, school_dir):
     assert bag(changes.select("id", "action_type")) == bag([(5, "INSERT")])
 
 
-@pytest.mark.parametrize("options", [{"offset": None}, {"at": datetime(2025, 5, 1, tzinfo=timezone.utc)}])
+@pytest.mark.parametrize("options", [{}, {"at": datetime(2025, 5, 1, tzinfo=timezone.utc)}])
 def test_an_unclear_target_fails_before_anything_is_written(spark, school_dir, tmp_path, options):
     with pytest.raises(ValueError):
         undo.restore_by_offset(spark, school_dir, output_dir=str(tmp_path), **options)
     assert not list(tmp_path.iterdir())
+
+
+def test_an_offset_counts_from_the_real_clock_and_the_real_user_is_logged(spark, exports, output_dir):
+    began = datetime.now()
+    log = [(n, "INSERT", None, n, None, "x", None, None, began - timedelta(hours=n)) for n in (1, 3)]
+    data_dir = exports({STUDENTS_LOG: log, STUDENTS: [(1, "x"), (3, "x")]})
+    undo.restore_by_offset(spark, data_dir, offset=timedelta(hours=2), output_dir=output_dir)
+    (entry,) = read_table(spark, output_dir, STUDENTS_LOG).where("log_id > 3").collect()
+    assert (entry.old_id, entry.user_name) == (1, spark.sparkContext.sparkUser())
+    assert began <= entry.action_time <= datetime.now()
+
+
+def test_a_two_column_key_passes_through_apply_capture_and_undo(any_spark, tmp_path):
+    key, applied, undone = ["shop", "sku"], *(OutputFolder(any_spark, str(tmp_path / name)) for name in "ab")
+    stock = any_spark.sql("FROM VALUES (1, 'a', 5), (1, 'b', 6), (2, 'a', 7) AS t(shop, sku, n)")
+    wishes = [("I", 1, "a", 0), ("I", 2, "b", 8), ("U", 1, "b", 9), ("I", 3, None, 0)]
+    wishes += [("D", 2, "a", 0), ("U", 2, "a", 1)]
+    columns = "requested_at TIMESTAMP_NTZ, request_id LONG, user_name STRING, op STRING, shop INT, sku STRING, n INT"
+    requests = any_spark.createDataFrame([(at(n), n, "CLERK", *wish) for n, wish in enumerate(wishes)] * 2, columns)
+    apply_and_log(stock, requests.selectExpr("*", "true AS gives_n"), "stock", key, applied)
+    assert bag(applied.read("stock")) == bag([(1, "a", 5), (1, "b", 9), (2, "b", 8)])
+    refusals = [(0, "duplicate_key"), (3, "incomplete_key"), (5, "not_found")]
+    assert bag(applied.read("quarantine").select("request_id", "reason")) == bag(refusals)
+
+    captured = compare_snapshots(stock, applied.read("stock"), TableSpec.from_schema("stock", stock.schema, key))
+    assert bag(captured) == bag(applied.read("stock_log").select(captured.columns))
+    assert bag(undo_logged(applied, "stock", key, at(2), undone)) == bag(stock) + bag([(2, "b", 8)])
+    compensations = undone.read("stock_log").where("change_id > 3").select("change_id", "op", *key)
+    assert bag(compensations) == bag([(4, "U", 1, "b"), (5, "I", 2, "a")])

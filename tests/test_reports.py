@@ -5,7 +5,7 @@ from datetime import timedelta
 from pathlib import Path
 
 from rowtrail.operators.reports import FIRST_REPORT_START, render_html
-from rowtrail.plans.defaults import REPORT_START
+from rowtrail.examples import REPORT_START
 from rowtrail.plans.reports import counts
 from rowtrail.sources.tables import AUDIT_LOG
 from tests.support import at, bag
@@ -16,11 +16,11 @@ def test_the_page_is_written_byte_for_byte_and_ids_count_up(spark, exports, outp
     log = [(n, table, "1", None, op, REPORT_START) for n, (table, op) in enumerate(changes)]
     too_early = (9, "ORDERS", "1", None, "D", REPORT_START - timedelta(microseconds=1))
     data_dir = exports({AUDIT_LOG: [*log, *log, too_early]})
-    counts.report_html(spark, data_dir, output_dir=output_dir)
+    counts.report_html(spark, data_dir, start=REPORT_START, output_dir=output_dir)
     (page,) = Path(output_dir).glob("report.html/*/report.html")
     digest = "375c712caf393af3154e1b2351379e955562abd1dd135d13d213d48d501e593b"
     assert hashlib.sha256(page.read_bytes()).hexdigest() == digest
-    history = counts.report_html(spark, data_dir, output_dir=output_dir).drop("report_date")
+    history = counts.report_html(spark, data_dir, start=REPORT_START, output_dir=output_dir).drop("report_date")
     assert bag(history) == bag([(1, page.read_text()), (2, page.read_text())])
 
 
@@ -34,3 +34,10 @@ def test_periods_continue_across_runs_and_an_entry_on_a_boundary_counts_once(spa
         history = counts.incremental_report(spark, data_dir, run_times=[now], tables=["ORDERS"], output_dir=output_dir)
     expected = [(1, "ORDERS", FIRST_REPORT_START, at(2), 0, 2, 0), (2, "ORDERS", at(2), at(5), 0, 3, 0)]
     assert bag(history) == bag(expected)
+
+
+def test_an_open_ended_report_is_no_link_in_the_chain_of_periods(spark, exports, output_dir):
+    data_dir = exports({AUDIT_LOG: [(n, "ORDERS", "1", None, "U", at(n)) for n in range(6)]})
+    counts.report_html(spark, data_dir, start=at(1), now=at(3), tables=["ORDERS"], output_dir=output_dir)
+    history = counts.incremental_report(spark, data_dir, run_times=[at(9)], tables=["ORDERS"], output_dir=output_dir)
+    assert bag(history) == bag([(1, "ORDERS", at(1), None, 0, 5, 0), (2, "ORDERS", FIRST_REPORT_START, at(9), 0, 6, 0)])

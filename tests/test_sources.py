@@ -8,6 +8,7 @@ from pyspark.errors import PySparkException
 
 from rowtrail.sources import scratch
 from rowtrail.sources.exports import read_table
+from rowtrail.sources.files import Files
 from rowtrail.sources.output import OutputFolder
 from rowtrail.sources.tables import STUDENTS
 from tests.support import bag
@@ -26,6 +27,24 @@ def test_a_failed_write_leaves_all_old_contents_readable(spark, output_dir):
     assert bag(output.replace("children", output.read("children").where("id = 1"))) == bag([(1,)])
 
 
+def test_a_stop_while_publishing_shows_no_new_table_and_uses_up_no_label(spark, output_dir, monkeypatch):
+    def stop(*_):
+        raise OSError("stopped")
+
+    output = OutputFolder(spark, output_dir)
+    output.replace_all({"table": spark.range(1), "log": spark.range(1)})
+    with monkeypatch.context() as patch:
+        patch.setattr(Files, "move", stop)
+        with pytest.raises(OSError, match="stopped"):
+            output.replace_all({"table": spark.range(2), "log": spark.range(2)})
+        with pytest.raises(OSError, match="stopped"):
+            output.append("log", spark.range(5), "monday")
+    restarted = OutputFolder(spark, output_dir)
+    restarted.report(attempt=2)
+    restarted.append("log", spark.range(2), "monday")
+    assert [restarted.read(name).count() for name in ("table", "log")] == [1, 3]
+
+
 def test_a_label_is_appended_once_and_only_when_its_write_succeeds(spark, output_dir):
     output = OutputFolder(spark, output_dir)
     with pytest.raises(PySparkException):
@@ -61,6 +80,14 @@ def test_a_loop_keeps_only_its_last_state_in_the_configured_folder(spark, tmp_pa
     assert len(list(tmp_path.iterdir())) == 2
 
 
+def test_settled_rows_leave_a_long_loop_and_its_passes_are_merged(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(scratch, "shared_folder", lambda _: str(tmp_path))
+    start = spark.sql("FROM VALUES (0, 0), (3, 0), (19, 0) AS t(n, passes)")
+    final = scratch.settle(start, lambda rows: rows.selectExpr("n - 1 AS n", "passes + 1 AS passes"), pending="n > 0")
+    assert bag(final) == bag([(0, 0), (0, 3), (0, 19)])
+    assert len(list(tmp_path.iterdir())) == 6
+
+
 def test_a_cluster_must_name_a_shared_folder():
     def cluster(settings):
         context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)

@@ -7,16 +7,28 @@ import pytest
 from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
 
+from rowtrail import examples
 from rowtrail.model import TableSpec
-from rowtrail.operators import edits
+from rowtrail.operators import edits, fragments
+from rowtrail.operators.fragments import RequestError, select
 from rowtrail.operators.named_tables import NamedTable
-from rowtrail.operators.scripts import RequestError, run_script, select
+from rowtrail.operators.scripts import Script
 from rowtrail.plans.changes import loading, statements
 from rowtrail.plans.integrity.checks import check_foreign_keys
 from rowtrail.sources.exports import read_table
 from rowtrail.sources.output import OutputFolder
-from rowtrail.sources.tables import LINE_ITEMS, ORDERS, SHOP
-from tests.support import bag, read_rows
+from rowtrail.sources.tables import (
+    AUDIT_LOG,
+    CUSTOMERS,
+    GROUPS,
+    LINE_ITEMS,
+    ORDER_ITEMS,
+    ORDERS,
+    SHOP,
+    STUDENTS,
+    STUDENTS_LOG,
+)
+from tests.support import at, bag, read_rows
 
 STAFF = {
     "tables": "employees e, departments d",
@@ -38,6 +50,12 @@ def change(query_type, table="employees", **members):
     return {"query_type": query_type, "table": table, **members}
 
 
+def tables_after(spark, tables, requests):
+    script = Script(spark, tables)
+    script.run(requests)
+    return script.tables
+
+
 def among(condition):
     return f"emp_id IN (SELECT emp_id FROM employees WHERE {condition})"
 
@@ -56,7 +74,7 @@ def test_each_request_of_a_script_sees_the_earlier_ones(spark, company):
         change("DELETE", where_conditions="salary < 1000", subquery_conditions=among("dept_id = 20")),
         {"query_type": "SELECT", "select_columns": "dept_name, sum(salary), avg(salary)", "group_by": "1", **STAFF},
     ]
-    outcomes = run_script(spark, company, script).outcomes
+    outcomes = Script(spark, company).run(script)
     assert [outcome.n_affected for outcome in outcomes] == [0, 0, 1, 2, 1, 0]
     assert bag(outcomes[0].rows) == bag([(1,), (3,), (4,)])
     assert bag(outcomes[1].rows) == bag([(1,), (4,)])
@@ -73,17 +91,17 @@ def test_script_creates_fills_and_drops_tables(spark):
         change("INSERT", "kept", columns="id, number", values="7, 1.25"),
         change("INSERT", "kept", columns="id", values="NULL"),
     ]
-    tables = run_script(spark, {}, script).tables
+    tables = tables_after(spark, {}, script)
     assert list(tables) == ["kept"]
     assert bag(tables["kept"]) == bag([(1, "first, {record}", None), (7, None, Decimal("1.3")), (8, None, None)])
     for refused in ({"columns": "id", "values": "7"}, {"columns": "name", "values": "repeat('x', 51)"}):
         with pytest.raises(RequestError, match="Request 3"):
-            run_script(spark, {}, [script[2], script[4], change("INSERT", "kept", **refused)])
+            tables_after(spark, {}, [script[2], script[4], change("INSERT", "kept", **refused)])
 
 
 def test_assignments_see_the_old_values_and_may_hold_commas(spark, company):
     swap = change("UPDATE", set_clause="emp_id = nvl(dept_id, length('a, b = c')), dept_id = emp_id")
-    swapped = run_script(spark, company, [swap]).tables["employees"]
+    swapped = tables_after(spark, company, [swap])["employees"]
     assert bag(swapped.select("emp_id", "dept_id")) == bag([(10, 1), (20, 2), (30, 3), (10, 4), (8, 9)])
 
 
@@ -93,9 +111,9 @@ def test_an_unknown_condition_hits_nothing_and_copies_stay(spark, company):
         change("DELETE", "departments", subquery_conditions="dept_id NOT IN (SELECT dept_id + 10 FROM employees)"),
         change("DELETE", where_conditions="salary > 0"),
     ]
-    result = run_script(spark, doubled, script)
-    assert bag(result.tables["departments"]) == bag(doubled["departments"])
-    assert bag(result.tables["employees"]) == bag([(9, None, None)])
+    tables = tables_after(spark, doubled, script)
+    assert bag(tables["departments"]) == bag(doubled["departments"])
+    assert bag(tables["employees"]) == bag([(9, None, None)])
 
 
 def test_an_or_does_not_escape_its_condition(company):
@@ -104,10 +122,10 @@ def test_an_or_does_not_escape_its_condition(company):
     assert select(company, "*", "employees", None, "", " \n").count() == 5
 
 
-@pytest.mark.parametrize("fragments", [("", "employees"), ("*", "nowhere"), ("pay", "employees"), ("1 +", "employees")])
-def test_an_invalid_select_raises(company, fragments):
+@pytest.mark.parametrize("given", [("", "employees"), ("*", "nowhere"), ("pay", "employees"), ("1 +", "employees")])
+def test_an_invalid_select_raises(company, given):
     with pytest.raises(RequestError):
-        select(company, *fragments)
+        select(company, *given)
 
 
 @pytest.mark.parametrize(
@@ -117,18 +135,82 @@ def test_an_invalid_select_raises(company, fragments):
         change("DELETE", "nowhere"),
         change("UPDATE", "shop_orders", set_clause="amount = 1 / (order_id - order_id)"),
         change("UPDATE", "shop_orders", set_clause="customer_id = NULL"),
+        change("UPDATE", "shop_orders", set_clause="order_id = 1"),
     ],
 )
 def test_a_failing_script_writes_nothing(spark, sample_dir, tmp_path, bad_request):
-    script = [statements.REPRICING_SCRIPT[0], bad_request]
+    script = [examples.REPRICING_SCRIPT[0], bad_request]
     with pytest.raises(RequestError, match="Request 2"):
         statements.run_request_script(spark, sample_dir, requests=script, output_dir=str(tmp_path))
     assert not list(tmp_path.iterdir())
 
 
+def test_all_pairs_are_compared_only_on_request(company):
+    for condition in (None, "e.dept_id < d.dept_id"):
+        with pytest.raises(RequestError, match="all pairs"):
+            select(company, "*", STAFF["tables"], condition)
+    assert select(company, "*", STAFF["tables"], allow_all_pairs=True).count() == 15
+    assert select(company, "*", "employees, (SELECT max(salary) top FROM employees)", "salary < top").count() == 3
+
+
+def test_a_subquery_is_broadcast_only_if_it_is_small(company, monkeypatch):
+    monkeypatch.setattr(fragments, "MAX_BROADCAST_BYTES", 10)
+    with pytest.raises(RequestError, match="EXISTS"):
+        select(company, "*", "departments", "dept_id NOT IN (SELECT dept_id FROM employees)")
+    unstaffed = "NOT EXISTS (SELECT 1 FROM employees e WHERE e.dept_id = d.dept_id)"
+    assert select(company, "*", "departments d", unstaffed).isEmpty()
+
+
+def test_a_script_may_name_any_table_is_logged_and_counts_once_in_place(spark, exports, output_dir):
+    items = [(1, 5, "a", 2), (2, 5, "b", 3)]
+    data_dir = exports({ORDER_ITEMS: items, AUDIT_LOG: [(9, "ORDERS", "5", None, "I", at(0))]})
+    script = [change("UPDATE", "shop_order_items", set_clause="qty = qty + (SELECT max(qty) FROM shop_order_items)")]
+    for _ in range(2):
+        statements.run_request_script(spark, f"{output_dir},{data_dir}", requests=script, output_dir=output_dir)
+    assert bag(read_table(spark, output_dir, ORDER_ITEMS).select("qty")) == bag([(5,), (6,)])
+    log = read_table(spark, output_dir, AUDIT_LOG).select("audit_id", "pk_value", "changed_data")
+    images = [f"order_id=5, product_name={name}, qty={qty}, created_at=" for name, qty in (("a", 2), ("b", 3))]
+    assert bag(log) == bag([(9, "5", None), (10, "1", images[0]), (11, "2", images[1])])
+
+
+def test_bulk_statements_are_refused_one_by_one_and_old_faults_block_nothing(spark, exports, output_dir):
+    tables = {CUSTOMERS: [(1, "A"), (2, "B")], ORDERS: [(10, 1), (9, 99, None, "x" * 201)], ORDER_ITEMS: [(1, 10)]}
+    wanted = [
+        (change("DELETE", "shop_customers"), 0, "has_orders"),
+        (change("UPDATE", "shop_orders", set_clause="customer_id = 3"), 0, "no_customer"),
+        (change("UPDATE", "shop_orders", set_clause="amount = 1"), 2, None),
+        (change("UPDATE", "shop_customers", set_clause="full_name = repeat('x', 101)"), 0, "too_long"),
+        (change("UPDATE", "shop_orders", set_clause="order_id = 10"), 0, "duplicate_key"),
+        (change("UPDATE", "shop_customers", set_clause="customer_id = 3 - customer_id"), 2, None),
+        (change("INSERT", "shop_customers", columns="full_name", values="'C'"), 1, None),
+    ]
+    options = {"statements": [each[0] for each in wanted], "first_key": 50, "now": at(0), "output_dir": output_dir}
+    entries = statements.audited_bulk_changes(spark, exports(tables), **options)
+    expected = [(1, 3, "9"), (2, 3, "10"), (3, 6, "1"), (4, 6, "2"), (5, 7, "50")]
+    assert bag(entries.select("audit_id", "step", "pk_value")) == bag(expected)
+    assert bag(read_table(spark, output_dir, AUDIT_LOG)) == bag(entries.drop("step"))
+    customers = read_table(spark, output_dir, CUSTOMERS).drop("status_code")
+    assert bag(customers) == bag([(2, "A", None), (1, "B", None), (50, "C", at(0))])
+    reported = [(each["affected_rows"], each["rejected"]) for each in summary(spark, output_dir)["requests"]]
+    assert reported == [each[1:] for each in wanted]
+
+
+def test_bulk_statements_keep_names_unique_cascade_and_count(spark, exports, output_dir):
+    tables = {GROUPS: [(1, "A", 2), (2, "B", 0)], STUDENTS: [(1, "moves", 1), (2, "goes", 1)]}
+    script = [
+        change("UPDATE", "student_groups", set_clause="name = 'A'"),
+        change("UPDATE", "students", set_clause="group_id = 2", where_conditions="id = 1"),
+        change("DELETE", "student_groups", where_conditions="id = 1"),
+    ]
+    assert statements.audited_bulk_changes(spark, exports(tables), statements=script, output_dir=output_dir).isEmpty()
+    assert [bag(read_table(spark, output_dir, spec)) for spec in tables] == [bag([(2, "B", 1)]), bag([(1, "moves", 2)])]
+    log = read_table(spark, output_dir, STUDENTS_LOG).select("log_id", "action_type", "old_id")
+    assert bag(log) == bag([(1, "UPDATE", 1), (2, "DELETE", 2)])
+
+
 def test_changes_by_id_hit_every_row_with_the_id(spark, exports, output_dir):
     data_dir = exports({LINE_ITEMS: [(1, 5.0), (2, None), (3, 7.0), (3, 7.0)]})
-    table = statements.keyed_table_changes(spark, data_dir, output_dir=output_dir)
+    table = examples.keyed_table_changes(spark, data_dir, output_dir=output_dir)
     assert bag(table) == bag([(1, 150.0), (1, 150.0), (2, None), (2, 200.0), (3, 7.0), (3, 7.0)])
     reported = [(each["affected_rows"], each["found"]) for each in summary(spark, output_dir)["changes"]]
     assert reported == [(1, True), (1, True), (2, True), (0, False)]
@@ -139,7 +221,7 @@ def test_an_edit_of_an_unknown_column_raises(spark):
         edits.update(spark.range(1), {"price": F.lit(1)}, F.lit(True))
 
 
-@pytest.mark.parametrize("job", [statements.update_where, statements.delete_where])
+@pytest.mark.parametrize("job", [examples.update_where, examples.delete_where])
 def test_written_images_explain_the_written_table(spark, sample_dir, output_dir, job):
     job(spark, sample_dir, output_dir=output_dir)
     changes = OutputFolder(spark, output_dir).read("changed_rows")

@@ -6,15 +6,15 @@ import pytest
 from pyspark.errors import StreamingQueryException
 from pyspark.sql.types import StructType
 
+from rowtrail.examples import change_report, rollback_true_state
 from rowtrail.operators.frames import aggregate
 from rowtrail.plans.expected import expected_sql
-from rowtrail.plans.recovery.rollback import rollback_true_state
-from rowtrail.plans.reports.counts import change_report
 from rowtrail.plans.streams import backfills
 from rowtrail.sources.output import OutputFolder
 from rowtrail.sources.tables import AUDIT_LOG, CHANGE_REQUESTS, CUSTOMERS, ORDER_ITEMS, ORDERS, SHOP_NAMES, STUDENTS_LOG
 from rowtrail.streaming import audit, changes
-from rowtrail.streaming.consumer import MergedTable, read_feed
+from rowtrail.streaming.backfill import backfill
+from rowtrail.streaming.consumer import KEYS_PER_BUCKET, MergedTable, key_buckets, read_feed
 from tests.support import at, bag, read_rows, request, run_sql, write_rows
 
 CONSUMERS = [
@@ -124,3 +124,41 @@ def test_merged_table_stays_small_and_still_ignores_repeated_batches(spark, outp
         table.add(spark.range(2).selectExpr("id", "1L AS n"), batch_id)
         assert len(output.current_parts("sums")) <= 2
     assert bag(table.read()) == bag([(0, 5), (1, 5)])
+
+
+def test_the_files_that_a_batch_opens_do_not_grow_with_history(spark, output_dir):
+    output, schema = OutputFolder(spark, output_dir), StructType.fromDDL("audit_id BIGINT")
+    table = MergedTable(output, "seen", schema, layout=key_buckets("audit_id"), max_parts=2)
+
+    def add(batch_id, *ids):
+        entries = spark.sql(f"SELECT bigint(id) AS audit_id FROM explode(array({', '.join(map(str, ids))})) t(id)")
+        added = [row.audit_id for row in audit.add_unseen(table, entries, batch_id).collect()]
+        return added, table.near(entries).inputFiles()
+
+    add(0, 5)
+    for batch_id in range(1, 10):
+        added, opened = add(batch_id, KEYS_PER_BUCKET + batch_id)
+        assert len(added) == 1 and len(opened) <= 3
+        if batch_id == 2:
+            (old_bucket,) = (part for part in output.current_parts("seen") if part.endswith("bucket=0"))
+    assert old_bucket in output.current_parts("seen")
+    assert add(10, 5, 6, KEYS_PER_BUCKET + 1)[0] == [6]
+
+
+def test_a_folder_is_streamed_in_place_in_batches_of_a_fixed_size_as_it_grows(spark, tmp_path, output_dir):
+    reports = audit.ChangeReports(OutputFolder(spark, output_dir), ["ORDERS"])
+    for new_files in ((1, 2), (3, 4)):
+        for n in new_files:
+            write_rows(tmp_path / "audit_log.parquet" / f"{n}.parquet", AUDIT_LOG, [(n, "ORDERS", "1", "", "I", at(n))])
+        backfill(reports, str(tmp_path), AUDIT_LOG, batch_bytes=1)
+    assert bag(reports.history().select("report_id", "n_insert")) == bag((n, 1) for n in (1, 2, 3, 4))
+    assert not list(Path(output_dir, "audit_log_inbox").iterdir())
+
+
+def test_a_rewritten_export_is_refused(spark, tmp_path, output_dir):
+    entries = [(n, "INSERT", None, n, None, "x", None, None, at(n)) for n in range(12)]
+    write_rows(tmp_path / "students_log.parquet", STUDENTS_LOG, entries[:6])
+    backfills.stream_audit_log(spark, str(tmp_path), output_dir=output_dir)
+    write_rows(tmp_path / "students_log.parquet", STUDENTS_LOG, entries)
+    with pytest.raises(ValueError, match="differs from what was streamed"):
+        backfills.stream_audit_log(spark, str(tmp_path), output_dir=output_dir)
