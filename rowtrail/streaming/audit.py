@@ -13,7 +13,7 @@ from rowtrail.functions.times import floor_time
 from rowtrail.functions.values import parse_value
 from rowtrail.model import TableSpec
 from rowtrail.operators.audit import IS_ROW_CHANGE, keyed_entries, row_id
-from rowtrail.operators.frames import aggregate, derive, fill_zeros
+from rowtrail.operators.frames import aggregate, fill_zeros
 from rowtrail.operators.reports import OPERATION_COUNTS, countable_entries
 from rowtrail.operators.skew import skew_join
 from rowtrail.session import concurrently

@@ -9,7 +9,7 @@ from pyspark.sql.streaming import DataStreamWriter
 from pyspark.sql.types import StructType
 
 from rowtrail.model import TableSpec
-from rowtrail.operators.changes import CHANGE_ORDER, from_typed_log, row_struct, to_audit_log
+from rowtrail.operators.changes import CHANGE_ORDER, from_typed_log, to_audit_log
 from rowtrail.operators.counters import contributions
 from rowtrail.operators.frames import aggregate, derive, last_per_key
 from rowtrail.operators.history import latest_states
