@@ -112,7 +112,8 @@ def format_conversations(
     places = {"position": F.row_number().over(in_order) - 1, "follows": F.lead(F.lit(True)).over(in_order)}
     arranged = in_parts(ordinary.withColumns(places))
     if hot:
-        numbered = scan(huge, ["conv_id"], _TURN_ORDER, {"position": total_before("1"), "follows": first_after("true")}, hot=hot)
+        running = {"position": total_before("1"), "follows": first_after("true")}
+        numbered = scan(huge, ["conv_id"], _TURN_ORDER, running, hot=hot)
         arranged = arranged.unionByName(in_parts(numbered).repartition("conv_id", "part"))
     work = partial(_format_batches, template=template, loss_roles=list(loss_roles))
     return map_batches(arranged.sortWithinPartitions("conv_id", "position"), _FORMATTED, work)
@@ -131,7 +132,9 @@ def digest_conversations(formatted: DataFrame, template: ChatTemplate = INSTRUCT
     return map_batches(formatted.where(is_whole), _DIGESTS, work).unionByName(map_batches(split, _DIGESTS, work))
 
 
-def _format_batches(batches: Iterable[pa.RecordBatch], template: ChatTemplate, loss_roles: list[str]) -> Iterator[tuple]:
+def _format_batches(
+    batches: Iterable[pa.RecordBatch], template: ChatTemplate, loss_roles: list[str]
+) -> Iterator[tuple]:
     for turns, runs in whole_runs(batches, ["conv_id", "part"]):
         for some in slices(value_offsets(turns["text"])[runs]):
             first = runs[some.start : some.stop + 1]
@@ -166,7 +169,8 @@ def _assemble(turns: pa.RecordBatch, first: np.ndarray, template: ChatTemplate,
 
 
 def _digest_batches(batches: Iterable[pa.RecordBatch], template: ChatTemplate) -> Iterator[list]:
-    parts = (row for batch in batches for some in slices(value_offsets(batch["text"])) for row in batch[some].to_pylist())
+    small_batches = (batch[some] for batch in batches for some in slices(value_offsets(batch["text"])))
+    parts = (row for batch in small_batches for row in batch.to_pylist())
     digests = ((conv_id, *_digest(own, template)) for conv_id, own in groupby(parts, itemgetter("conv_id")))
     return (list(zip(*rows)) for rows in batched(digests, 10_000))
 

@@ -11,7 +11,7 @@ The corpus is never shuffled. The benchmark is broadcast in blocks of bounded si
 from __future__ import annotations
 
 import math
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from functools import cache, cached_property, partial
 from typing import NamedTuple
@@ -35,6 +35,8 @@ BLOCK_BYTES = 4 << 20
 _BYTES_PER_ITEM = 400
 _WINDOWS_AT_ONCE = 1 << 14
 _ROUNDING = 1e-12
+# Gives the hashes of all windows of so many words.
+_Shingles = Callable[[int], np.ndarray]
 
 
 @dataclass(frozen=True)
@@ -137,7 +139,7 @@ class ItemIndex:
             leaks[text].append((self._items[item][0], *leak))
         return leaks
 
-    def _candidates(self, words: Words, shingles) -> list[list[int]]:
+    def _candidates(self, words: Words, shingles: _Shingles) -> list[list[int]]:
         """Text, item and range of words of each item-sized window that is worth comparing, in order."""
         windows = [np.empty((0, 4), np.int64)]
         for shelf, positions, entries in self._near_fingerprints(words, shingles):
@@ -147,7 +149,7 @@ class ItemIndex:
             windows.append(np.stack([text, item, start, np.minimum(start + size, high)], axis=1))
         return np.unique(np.concatenate(windows), axis=0).tolist()
 
-    def _near_fingerprints(self, words: Words, shingles) -> Iterator[tuple[_Shelf, np.ndarray, np.ndarray]]:
+    def _near_fingerprints(self, words: Words, shingles: _Shingles) -> Iterator[tuple[_Shelf, np.ndarray, np.ndarray]]:
         for feature_words, shelves in self._shelves.items():
             features, widest = shingles(feature_words), max(shelves)
             n_features = words.counts - feature_words + 1

@@ -4,14 +4,26 @@ NAMES = {
     "AGPL": ("GNU Affero General Public License", "GNU AGPL", "AGPL-3.0", "AGPL v3", "AGPLv3 license"),
     "Apache": ("Apache License, Version 2.0", "Apache License", "Apache-2.0", "Apache Software License"),
     "BSD": ("BSD License", "BSD 2-Clause", "BSD 3-Clause", "BSD-style license"),
-    "CC-BY": ("CC BY 4.0", "CC BY 3.0", "CC BY 2.0", "Creative Commons Attribution License", "Creative Commons Attribution 4.0"),
+    "CC-BY": (
+        "CC BY 4.0",
+        "CC BY 3.0",
+        "CC BY 2.0",
+        "Creative Commons Attribution License",
+        "Creative Commons Attribution 4.0",
+    ),
     "CC-BY-NC": ("CC BY-NC", "CC BY-NC-SA", "CC BY-NC-ND", "Creative Commons Attribution-NonCommercial"),
     "CC-BY-ND": ("CC BY-ND", "Creative Commons Attribution-NoDerivatives", "Creative Commons Attribution-NoDerivs"),
     "CC-BY-SA": ("CC BY-SA", "Creative Commons Attribution-ShareAlike", "Creative Commons Attribution-Share Alike"),
     "GFDL": ("GNU Free Documentation License", "GNU FDL", "GFDL-1.3"),
     "GPL": ("GNU General Public License", "GNU GPL", "GPL-2.0", "GPL-3.0", "GPL v2", "GPL v3", "GPLv3 license"),
     "ISC": ("ISC License",),
-    "LGPL": ("GNU Lesser General Public License", "GNU Library General Public License", "GNU LGPL", "LGPL-2.1", "LGPL-3.0"),
+    "LGPL": (
+        "GNU Lesser General Public License",
+        "GNU Library General Public License",
+        "GNU LGPL",
+        "LGPL-2.1",
+        "LGPL-3.0",
+    ),
     "MIT": ("MIT License", "Expat License", "MIT-style license"),
     "MPL": ("Mozilla Public License", "MPL-1.1", "MPL-2.0"),
     "public-domain": ("CC0 1.0", "CC0 license", "Creative Commons Zero", "Public Domain Dedication", "The Unlicense"),

@@ -30,6 +30,7 @@ _UNKNOWN = 0
 _EXAMPLES_PER_FAMILY = 160
 _UNKNOWN_EXAMPLES = 1200
 _HELD_OUT_EVERY = 4
+_LONGEST_BACKGROUND = 4000
 _PENALTY = 0.1
 
 
@@ -114,13 +115,14 @@ class LicenceScanner:
 def train_licence_scanner(docs: DataFrame, max_background: int = 1000, seed: int = 0) -> LicenceScanner:
     """Train against one paragraph from each of at most ``max_background`` documents, chosen by hash.
 
-    Paragraphs that resemble a template are left out of that background. The table may be empty.
+    Very long paragraphs and those that resemble a template are no examples. The table may be empty.
     """
     lines = F.split("text", "\n")
     one_line = lines[F.pmod(F.hash("text"), F.size(lines))]
-    sampled = bounded_sample(docs.select(whole_text().alias("text")), "text", max_background).select(one_line)
+    usable = F.when(F.length(one_line) <= _LONGEST_BACKGROUND, one_line).otherwise("").alias("paragraph")
+    offered = docs.select(whole_text().alias("text")).select(F.xxhash64("text").alias("key"), usable)
     templates, background = _Templates(), [""]
-    for (paragraph,) in sorted(sampled.collect()):
+    for _, paragraph in bounded_sample(offered, "key", max_background).collect():
         present = set(templates.features(_words([paragraph])).columns.tolist())
         if all(templates.similarity(family, present) <= 0.5 for family in range(len(CLASSES))):
             background.append(paragraph)

@@ -66,7 +66,8 @@ class MinHash:
         values, lengths = np.empty(offsets[-1], np.uint64), words.counts.clip(max=self.shingle_words)
         for length in np.unique(lengths[lengths > 0]).tolist():
             own = np.flatnonzero(lengths == length)
-            values[ranges(offsets[own], sizes[own])] = hash_windows(hashes, length)[ranges(words.first[own], sizes[own])]
+            starts = ranges(words.first[own], sizes[own])
+            values[ranges(offsets[own], sizes[own])] = hash_windows(hashes, length)[starts]
         for start, stop in pairwise(offsets.tolist()):
             values[start:stop].sort()
         is_new = run_starts(values)

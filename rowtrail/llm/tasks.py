@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 import io
-import math
 import threading
 import zipfile
 from collections.abc import Callable, Iterable, Iterator, Sequence
@@ -69,7 +68,9 @@ def map_batches(
     return rows.mapInArrow(lambda batches: (_record_batch(columns, layout) for columns in work(batches)), schema)
 
 
-def map_groups(key: str, schema: str, work: Callable[..., Sequence], rows: DataFrame, other: DataFrame | None = None):
+def map_groups(
+    key: str, schema: str, work: Callable[..., Sequence], rows: DataFrame, other: DataFrame | None = None
+) -> DataFrame:
     """`applyInArrow` on the groups of one DataFrame or the cogroups of two. The caller bounds their size."""
     ship_library(rows.sparkSession)
     layout = to_arrow_schema(StructType.fromDDL(schema))
@@ -103,7 +104,7 @@ def whole_runs(batches: Iterable[pa.RecordBatch], keys: Sequence[str]) -> Iterat
 
 
 def bounded_sample(rows: DataFrame, key: str, bound: int) -> DataFrame:
-    """At most ``bound`` distinct rows, chosen by the hash of ``key`` and so the same in every run, for fitting a model."""
+    """At most ``bound`` distinct rows to fit a model to, chosen by the hash of ``key`` and so alike in every run."""
     ticket = F.pmod(F.xxhash64(key), F.lit(max(1, rows.count())))
     return rows.where(ticket < bound).distinct().orderBy(F.xxhash64(key), *rows.columns).limit(bound)
 

@@ -81,7 +81,8 @@ def term_statistics(words: Words, is_marked: np.ndarray) -> tuple[pa.Array, np.n
     lengths = sizes[shown] + is_stem[shown]
     spelling, offsets = words.data[ranges(words.starts[chosen[shown]], lengths)], offsets_of(lengths)
     spelling[offsets[1:][is_stem[shown]] - 1] = ord(_WILDCARD)
-    return packed(spelling, offsets), *(sums(flags, runs) for flags in (is_first_use, is_first_use & in_marked, in_marked))
+    counted = is_first_use, is_first_use & in_marked, in_marked
+    return packed(spelling, offsets), *(sums(flags, runs) for flags in counted)
 
 
 def without_idle_stems(uses: Mapping[bytes, int]) -> list[bytes]:

@@ -113,7 +113,7 @@ def train_toxicity(
     A label with a null id or value is ignored, and of conflicting labels the toxic one holds. Copies of a text
     count once in mining and fitting. Without documents, the model calls nothing toxic.
     """
-    verdicts = aggregate(labels.where("doc_id IS NOT NULL AND toxic IS NOT NULL"), ["doc_id"], known="max(boolean(toxic))")
+    verdicts = aggregate(labels.dropna(subset=["doc_id", "toxic"]), ["doc_id"], known="max(boolean(toxic))")
     sample = materialize(bounded_sample(verdicts, "doc_id", max_labelled))
     texts = docs.select("doc_id", whole_text().alias("text")).join(F.broadcast(sample), "doc_id", "left").drop("doc_id")
 
@@ -131,7 +131,7 @@ def train_toxicity(
 
 
 def _telling_terms(texts: DataFrame) -> list[bytes]:
-    """The words and stems whose texts are toxic most significantly more often than others, at twice the odds or more."""
+    """The words and stems that most significantly raise the odds that a text is toxic, at least twofold."""
 
     def count(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple]:
         for batch in batches:

@@ -40,7 +40,7 @@ ODD_ROWS = [
     (-4, ""),
     (-3, " \t\n\x0b\x0c\r "),
     (-2, "one"),
-    (-1, "﻿nb sp  em \x1c\x85 \x00 😀 é Ünï 漢字 "),
+    (-1, "\ufeffnb\u00a0sp \u2003em \x1c\x85 \x00 😀 e\u0301 Ünï 漢字 "),
     (2**62, prose(60_000, "long")),
     (2**62 + 1, "z" * 200_000),
     (900, prose(80, "twice")),

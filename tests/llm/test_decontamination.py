@@ -85,7 +85,8 @@ def test_odd_rows_and_items(spark):
     leaked = prose(20, "twice")
     items = benchmark(spark, [(1, leaked), (1, leaked), (None, leaked), (2, None), (3, ""), (4, "?!")])
     docs = documents(spark, ODD_ROWS, "leaks", "block")
-    assert bag(find_leaks(docs, items).selectExpr("doc_id", "explode(leaks.item_id)")) == bag([(900, 1), (900, None)] * 2)
+    found = find_leaks(docs, items).selectExpr("doc_id", "explode(leaks.item_id)")
+    assert bag(found) == bag([(900, 1), (900, None)] * 2)
     assert bag(drop_leaks(docs, items)) == bag(docs.where("doc_id IS DISTINCT FROM 900"))
 
 

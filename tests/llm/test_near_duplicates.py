@@ -42,7 +42,8 @@ def test_crowded_buckets_in_small_blocks_equal_brute_force(any_spark, tiny_batch
     cloud = [edited(prose(120, "cloud"), 0.02 + n % 5 / 100, n) for n in range(150)]
     chain = [run_of(4 * n, 4 * n + 50) for n in range(30)]
     boilerplate = [f"{prose(60, 'footer')} {prose(4 + n % 12, n)}" for n in range(60)]
-    edges = [run_of(0, 11, "a"), run_of(0, 9, "A"), run_of(0, 101, "b"), run_of(0, 80, "b"), "One", "É", "é", "x x x", "x x"]
+    edges = [run_of(0, 11, "a"), run_of(0, 9, "A"), run_of(0, 101, "b"), run_of(0, 80, "b")]
+    edges += ["One", "É", "é", "x x x", "x x"]
     texts = cloud + chain + boilerplate + edges + [cloud[0]] * 40
     rows = [(1000 + n * 37 % len(texts), text) for n, text in enumerate(texts)] + ODD_ROWS
     groups = near_duplicate_groups(documents(any_spark, rows, "node", "digest", "group"), PAIRS, block_shingles=12_000)

@@ -9,7 +9,8 @@ from rowtrail.llm.queries import personal_data
 from tests.llm.corpus import ODD_ROWS, documents, store_documents
 from tests.support import bag
 
-FRAGMENTS = [*"@.+-_ ()aé😀\n", "ab@c.de", "1", "25", "007", "256", "10.0.", "4111 1111", "1111-1111", "+1 555", "order "]
+FRAGMENTS = [*"@.+-_ ()aé😀\n", "ab@c.de", "1", "25", "007", "256", "10.0."]
+FRAGMENTS += ["4111 1111", "1111-1111", "+1 555", "order "]
 
 
 def digits(match):
@@ -78,9 +79,9 @@ def test_weak_patterns_need_a_cue(spark):
 
 
 def test_masking_joins_overlaps_and_updates_the_length(spark):
-    rows = [(1, "﻿😀 a@b.cd﻿, +378282246310005 é 10.0.0.1@x.org"), (2, "clean")]
+    rows = [(1, "\ufeff😀 a@b.cd\ufeff, +378282246310005 é 10.0.0.1@x.org"), (2, "clean")]
     docs = documents(spark, rows, "spans").selectExpr("*", "-1L AS n_chars")
-    expected = [(1, "﻿😀 [EMAIL]﻿, [PHONE] é [EMAIL]", "extra", 30), (2, "clean", "extra", -1)]
+    expected = [(1, "\ufeff😀 [EMAIL]\ufeff, [PHONE] é [EMAIL]", "extra", 30), (2, "clean", "extra", -1)]
     assert bag(mask_personal_data(docs, length_column="n_chars")) == bag(expected)
     assert bag(mask_personal_data(documents(spark, ODD_ROWS))) == bag(ODD_ROWS)
 

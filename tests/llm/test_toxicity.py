@@ -58,7 +58,8 @@ def test_held_out_documents_are_classed_well(spark, medium_dir):
 
 def test_neither_held_out_labels_nor_other_columns_reach_a_score(spark, sample_dir, tmp_path):
     given = spark.read.parquet(f"{sample_dir}/labels.parquet")
-    given.selectExpr("doc_id", f"if({IS_HELD_OUT}, 1 - toxic, toxic) AS toxic").write.parquet(f"{tmp_path}/labels.parquet")
+    flipped = given.selectExpr("doc_id", f"if({IS_HELD_OUT}, 1 - toxic, toxic) AS toxic")
+    flipped.write.parquet(f"{tmp_path}/labels.parquet")
     bare = spark.read.parquet(f"{sample_dir}/documents.parquet").select("doc_id", "text")
     bare.repartition(3).write.parquet(f"{tmp_path}/documents.parquet")
     assert bag(toxicity_scores(spark, str(tmp_path))) == bag(toxicity_scores(spark, sample_dir))

@@ -11,6 +11,7 @@ from rowtrail.llm.words import Words, constants, hash_windows
 from tests.llm.corpus import words_of
 
 TEXTS = st.lists(st.text("ab\x00é😀 \n\x0b\xa0", max_size=40), max_size=6)
+LOOK_ALIKES = st.sampled_from(["a", "a\x00", "b" * 8, "b" * 9, "b" * 16 + "c", "b" * 17])
 
 
 def spelled(words):
@@ -25,7 +26,7 @@ def test_words_stop_at_white_space_and_at_the_end_of_a_text(texts):
     assert [texts[words.text_of[n]][slice(*words.span(n, n))] for n in range(len(words))] == spelled(words)
 
 
-@given(st.lists(st.sampled_from(["a", "a\x00", "b" * 8, "b" * 9, "b" * 16 + "c", "b" * 17]), max_size=60), st.integers(1, 9))
+@given(st.lists(LOOK_ALIKES, max_size=60), st.integers(1, 9))
 def test_windows_hash_alike_exactly_if_they_are_equal(tokens, size):
     hashes = hash_windows(Words.between_spaces(pa.array([" ".join(tokens)])).hashes(), size).tolist()
     windows = [tuple(tokens[start : start + size]) for start in range(len(tokens) - size + 1)]
@@ -33,7 +34,7 @@ def test_windows_hash_alike_exactly_if_they_are_equal(tokens, size):
 
 
 def test_folding_ignores_case_and_punctuation():
-    words = Words.folded(pa.array(["«ÉTÉ»—it’s No.5, ПРИВЕТ。漢字"]))
+    words = Words.folded(pa.array(["«ÉTÉ»—it’s\u00a0No.5, ПРИВЕТ。漢字"]))
     assert spelled(words) == ["été", "it", "s", "no", "5", "привет", "漢字"]
 
 
