@@ -7,6 +7,8 @@ and they are compared in tiles of bounded size, which emit only links that join
    neighbour. That takes linear work and connects nearly all of even a huge group of near copies.
 2. In each bucket that still spans several groups, the nodes outside its main group meet all its other
    nodes, block against block. After that, every candidate pair is connected or has been ruled out.
+
+Buckets, candidates and seats all grow with the corpus, so their joins are sort-merge joins at every size.
 """
 
 from __future__ import annotations
@@ -92,7 +94,8 @@ def _connect(texts: DataFrame, sketches: DataFrame, method: MinHash, block_shing
     nodes = _candidate_sets(texts, sketches, members, method)
 
     def merged(groups: DataFrame, seats: DataFrame) -> DataFrame:
-        tiles = skew_join(seats, nodes.select("node", "bands", "signature", "shingles"), ["node"]).drop("node")
+        sets = nodes.select("node", "bands", "signature", "shingles").hint("merge")
+        tiles = skew_join(seats, sets, ["node"]).drop("node")
         arranged = tiles.repartition(shuffle_partitions(nodes.sparkSession), "tile").sortWithinPartitions("tile")
         links = map_batches(arranged, "child long, parent long", partial(_link_tiles, method=method))
         renamed = skew_join(groups, components(links, []).withColumnRenamed("node", "group"), ["group"], "left")
@@ -111,14 +114,14 @@ def _shared_buckets(sketches: DataFrame) -> DataFrame:
     members = distinct_sets.selectExpr("node", "explode(bands) AS bucket")
     ends = aggregate(members, ["bucket"], low="min(node)", high="max(node)").where("low < high")
     hot = HotKeys.of(sketches.selectExpr("explode(bands) AS bucket"), ["bucket"])
-    return materialize(skew_join(members, ends, ["bucket"], hot=hot))
+    return materialize(skew_join(members, ends.hint("merge"), ["bucket"], hot=hot))
 
 
 def _candidate_sets(texts: DataFrame, sketches: DataFrame, members: DataFrame, method: MinHash) -> DataFrame:
     """Read the texts of the candidates again, since the full sets of all documents would outweigh the corpus."""
     neighbours = aggregate(members, ["node"], low="min(low)", high="max(high)")
     wanted = materialize(sketches.select("node", "row_key").join(neighbours, "node", "semi"))
-    found = skew_join(texts.drop("doc_id"), wanted, ["row_key"], hot=HotKeys.of(sketches, ["row_key"]))
+    found = skew_join(texts.drop("doc_id"), wanted.hint("merge"), ["row_key"], hot=HotKeys.of(sketches, ["row_key"]))
     once_each = aggregate(found, ["node"], text="first(text)").join(neighbours, "node")
     schema = "weight long, bands binary, signature binary, shingles binary"
     return materialize(annotate(once_each, schema, partial(_describe, method=method)).drop("text"))
