@@ -135,19 +135,20 @@ def _deal(nodes: DataFrame, block_shingles: int) -> DataFrame:
 
 
 def _in_mixed_buckets(members: DataFrame, groups: DataFrame) -> DataFrame:
-    """The members of the buckets that span several groups. One outside the bucket's main group ``is_stray``."""
+    """The members of the buckets that span several groups. One outside the ``main`` group ``is_stray``."""
     grouped = members.select("node", "bucket").join(groups, "node")
     shares = aggregate(grouped, ["bucket", "group"], n="count(*)")
-    mixed = aggregate(shares, ["bucket"], main="max_by(group, struct(n, group))", n="count(*)").where("n > 1")
-    joined = skew_join(grouped, mixed, ["bucket"], hot=HotKeys.of(members, ["bucket"]))
-    return joined.selectExpr("node", "bucket", "group", "group != main AS is_stray")
+    buckets = aggregate(shares, ["bucket"], main="max_by(group, struct(n, group))", size="sum(n)", n_groups="count(*)")
+    joined = skew_join(grouped, buckets.where("n_groups > 1"), ["bucket"], hot=HotKeys.of(members, ["bucket"]))
+    return joined.selectExpr("node", "bucket", "size", "main", "group", "group != main AS is_stray")
 
 
 def _seats_for_strays(members: DataFrame, nodes: DataFrame, block_shingles: int) -> DataFrame:
     """Seat each node once in each tile of its own block and a block with which some bucket needs it compared."""
-    places = aggregate(members, ["node", "group"], is_stray="bool_or(is_stray)").join(nodes, "node")
-    anchored = places.selectExpr("node", "weight", "if(is_stray, xxhash64(0, low), xxhash64(1, group)) AS anchor")
-    placed = materialize(members.join(_deal(materialize(anchored), block_shingles), "node"))
+    # Nodes that play the same part around the same group share blocks, so a bucket spans few of them.
+    anchors = aggregate(members, ["node"], anchor="max_by(xxhash64(main, is_stray), struct(size, bucket))")
+    blocks = _deal(materialize(anchors.join(nodes.select("node", "weight"), "node")), block_shingles)
+    placed = materialize(members.drop("size", "main").join(blocks, "node"))
     # Strays must meet every block of their bucket, and the other members only the blocks that hold strays.
     askers = "explode(if(is_stray, array(true, false), array(true))) AS is_stray"
     partners = placed.selectExpr("bucket", "block AS partner", askers).distinct()
