@@ -4,13 +4,14 @@ from __future__ import annotations
 
 import base64
 import sys
-from collections.abc import Iterator, Mapping
-from functools import cached_property, lru_cache
+from collections.abc import Mapping
+from functools import cached_property
 
 import pyarrow as pa
-import regex
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from tokenizers import Regex
+from tokenizers.pre_tokenizers import Split
 
 from rowtrail.llm.arrays import bytes_of, lists, offsets_of, packed, sums
 from rowtrail.llm.segments import ENCODING_SLICE_BYTES, SPLIT_PATTERN, SegmentEncoder
@@ -118,10 +119,10 @@ class Vocabulary:
 
     @cached_property
     def _encoder(self) -> SegmentEncoder:
-        matches = regex.compile(self._pattern).finditer
+        # This regular expression engine knows the same version of Unicode as tiktoken's. Python's do not.
+        matches = Split(Regex(self._pattern), "removed", invert=True).pre_tokenize_str
 
-        def encode_all(segments: list[str]) -> Iterator[list[int]]:
-            merged = lru_cache(maxsize=None)(lambda piece: merge_pairs(piece.encode(), self._ranks))
-            return ([token for match in matches(segment) for token in merged(match[0])] for segment in segments)
+        def encode_one(segment: str) -> list[int]:
+            return [token for piece, _ in matches(segment) for token in merge_pairs(piece.encode(), self._ranks)]
 
-        return SegmentEncoder(encode_all, cut_at_spaces=self._pattern == SPLIT_PATTERN)
+        return SegmentEncoder(lambda segments: list(map(encode_one, segments)), self._pattern == SPLIT_PATTERN)

@@ -1,26 +1,26 @@
 """Encoding each distinct stretch of text once.
 
-The usual split pattern of byte-level tokenizers always starts a new piece at a space that is followed
-by anything but white space. Texts can therefore be cut there into segments, mostly single words, that
-encode independently. Few of a batch's segments are distinct, and fewer still are new to a worker.
+The usual split pattern of byte-level tokenizers always starts a new piece at a space before anything but
+white space, and where an ASCII letter or digit meets another kind of ASCII character. Texts can therefore
+be cut there into segments, mostly single words, that encode independently. Few of them are new to a worker.
 """
 
 from __future__ import annotations
 
-from array import array
-from collections.abc import Callable, Iterable, Sequence
+from collections.abc import Callable, Sequence
 
 import numpy as np
 import pyarrow as pa
 
-from rowtrail.llm.arrays import bytes_of, packed, unpacked
+from rowtrail.llm.arrays import bytes_of, packed, value_offsets
 
 # Contractions, then words, numbers and symbols with one leading space, then white space.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
-ENCODING_SLICE_BYTES = 4 << 20
+ENCODING_SLICE_BYTES = 2 << 20
 
-_CACHED_SEGMENTS = 500_000
-_LONGEST_CACHED = 40
+_CACHE_BYTES = 16 << 20
+_SEGMENTS_PER_CALL = 4096
+_IS_ALPHANUMERIC = np.array([bytes([byte]).isalnum() for byte in range(256)])
 # The bytes with which no white space character begins in UTF-8.
 _BEGINS_NO_SPACE = np.array([byte > 0x20 and byte not in (0xC2, 0xE1, 0xE2, 0xE3) for byte in range(256)])
 
@@ -28,32 +28,39 @@ _BEGINS_NO_SPACE = np.array([byte > 0x20 and byte not in (0xC2, 0xE1, 0xE2, 0xE3
 class SegmentEncoder:
     """Encodes texts through ``encode_all``, which turns strings into their ids, with a cache of bounded size."""
 
-    def __init__(self, encode_all: Callable[[list[str]], Iterable[Sequence[int]]], cut_at_spaces: bool):
-        self._encode_all = encode_all
-        self._cut_at_spaces = cut_at_spaces
-        self._cache: dict[str, bytes] = {}
+    def __init__(self, encode_all: Callable[[list[str]], list[Sequence[int]]], may_cut: bool):
+        self._encode_all, self._may_cut = encode_all, may_cut
+        self._segments, self._ids = pa.array([], pa.large_string()), pa.array([], pa.list_(pa.int32()))
+        self._uses = np.zeros(0, np.int64)
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts, and the offset of each text's."""
         data, bounds = bytes_of(texts)
         is_cut = np.zeros(len(data) + 1, bool)
         is_cut[bounds] = True
-        if self._cut_at_spaces:
+        if self._may_cut:
             spaces = np.flatnonzero((data == ord(" ")) & ~is_cut[1:])
             is_cut[spaces[_BEGINS_NO_SPACE[data[spaces + 1]]]] = True
+            is_alphanumeric = _IS_ALPHANUMERIC[data]
+            is_cut[1:-1] |= is_alphanumeric[:-1] & ~is_alphanumeric[1:] & (data[1:] < 0x80)
         cuts = np.flatnonzero(is_cut)
-        segments = packed(data, cuts, pa.large_string()).dictionary_encode()
-        distinct = segments.dictionary.to_numpy(zero_copy_only=False).tolist()
-        ids, offsets = unpacked(pa.array(self._look_up(distinct), pa.large_binary()).take(segments.indices), np.int32)
-        return ids, offsets[np.searchsorted(cuts, bounds)]
-
-    def _look_up(self, segments: list[str]) -> list[bytes]:
-        found = list(map(self._cache.get, segments))
-        missing = [index for index, ids in enumerate(found) if ids is None]
-        if len(self._cache) + len(missing) > _CACHED_SEGMENTS:
-            self._cache = {segment: ids for segment, ids in zip(segments, found) if ids is not None}
-        for index, ids in zip(missing, self._encode_all([segments[index] for index in missing]), strict=True):
-            found[index] = array("i", ids).tobytes()
-            if len(segments[index]) <= _LONGEST_CACHED:
-                self._cache[segments[index]] = found[index]
+        ids = self._look_up(packed(data, cuts, pa.large_string()))
+        return ids.flatten().to_numpy(), value_offsets(ids)[np.searchsorted(cuts, bounds)]
+
+    def _look_up(self, segments: pa.Array) -> pa.ListArray:
+        """Dictionary encoding numbers values as they first occur, so cached segments keep their numbers."""
+        n_cached = len(self._segments)
+        coded = pa.concat_arrays([self._segments, segments]).dictionary_encode()
+        self._segments, numbers = coded.dictionary, coded.indices[n_cached:].to_numpy()
+        new = self._segments[n_cached:]
+        calls = (new.slice(at, _SEGMENTS_PER_CALL).to_pylist() for at in range(0, len(new), _SEGMENTS_PER_CALL))
+        added = (pa.array(self._encode_all(some), self._ids.type) for some in calls)
+        self._ids = pa.concat_arrays([self._ids, *added])
+        earlier_uses, self._uses = self._uses, np.bincount(numbers, minlength=len(self._segments))
+        self._uses[:n_cached] += earlier_uses
+        found = self._ids.take(numbers)
+        while self._segments.nbytes + self._ids.nbytes > _CACHE_BYTES:
+            kept = np.argsort(-self._uses)[: len(self._uses) // 2]
+            self._segments, self._ids = self._segments.take(kept), self._ids.take(kept)
+            self._uses = self._uses[kept] // 2
         return found

@@ -13,7 +13,7 @@ import os
 import uuid
 from collections.abc import Collection, Iterable, Iterator
 from functools import cached_property, partial
-from itertools import batched, chain
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -86,7 +86,7 @@ class _Encoder:
     def __init__(self, definition: str, end_id: int):
         settings = json.loads(definition)
         splitter = settings.get("pre_tokenizer") or {}
-        self._splits_at_spaces = (
+        self._has_usual_pattern = (
             splitter.get("type") == "ByteLevel"
             and splitter.get("use_regex", True)
             and not (splitter["add_prefix_space"] or settings.get("normalizer") or settings["model"].get("dropout"))
@@ -111,11 +111,10 @@ class _Encoder:
         tokenizer.no_padding()
         tokenizer.encode_special_tokens = True
 
-        def encode_all(texts: list[str]) -> Iterator[list[int]]:
-            for some in batched(texts, 4096):
-                yield from (each.ids for each in tokenizer.encode_batch_fast(list(some), add_special_tokens=False))
+        def encode_all(texts: list[str]) -> list[list[int]]:
+            return [each.ids for each in tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
 
-        return SegmentEncoder(encode_all, self._splits_at_spaces)
+        return SegmentEncoder(encode_all, self._has_usual_pattern)
 
 
 def _write_partition(

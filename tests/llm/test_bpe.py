@@ -26,7 +26,7 @@ def sha256(text):
 
 
 @settings(deadline=None, max_examples=300)
-@given(st.lists(st.text("ast'1é漢😀.  \n\t\x1c\x85\xa0 　“", max_size=30), min_size=1, max_size=5))
+@given(st.lists(st.text("ast'1é漢😀.  \n\t\x1c\x85\xa0\u2003\u3000“", max_size=30), min_size=1, max_size=5))
 def test_ids_equal_those_of_tiktoken(texts):
     ids = VOCABULARY.encode(pa.array(texts))
     assert ids.to_pylist() == [LIBRARY.encode_ordinary(text) for text in texts]
@@ -46,7 +46,7 @@ def test_the_lowest_rank_merges_first_and_the_leftmost_among_equals():
 
 
 def test_a_full_cache_changes_nothing(monkeypatch):
-    monkeypatch.setattr(segments, "_CACHED_SEGMENTS", 50)
+    monkeypatch.setattr(segments, "_CACHE_BYTES", 1000)
     vocabulary = Vocabulary(RANKS)
     for text in (prose(60, seed) for seed in range(5)):
         assert vocabulary.encode(pa.array([text])).to_pylist() == [LIBRARY.encode_ordinary(text)]
