@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 import base64
-import sys
 from collections.abc import Mapping
 from functools import cached_property
 
@@ -13,63 +12,17 @@ from pyspark.sql import functions as F
 from tokenizers import Regex
 from tokenizers.pre_tokenizers import Split
 
-from rowtrail.llm.arrays import bytes_of, lists, offsets_of, packed, sums
+from rowtrail.llm.arrays import bytes_of, lists, offsets_of, packed, sums, value_offsets
+from rowtrail.llm.merging import Merger
 from rowtrail.llm.segments import ENCODING_SLICE_BYTES, SPLIT_PATTERN, SegmentEncoder
 from rowtrail.llm.tasks import annotate
 
-_NO_PAIR = sys.maxsize
-
 
 def parse_ranks(content: bytes) -> dict[bytes, int]:
     """The ranks in a file with one token in base 64 and its rank per line."""
     return {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, content.strip().splitlines())}
 
 
-def merge_pairs(piece: bytes, ranks: Mapping[bytes, int]) -> list[int]:
-    """The ids of one piece: keep merging the adjacent tokens of lowest rank, the leftmost among equals.
-
-    A segment tree has a leaf for each byte position. The leaf of a live token holds
-    ``rank * size + position`` of its pair with the next token, so the root names the next merge. A merge
-    changes three leaves, and a piece of n bytes takes O(n log n) steps.
-    """
-    if piece in ranks:
-        return [ranks[piece]]
-    size = len(piece)
-    following, preceding = list(range(1, size + 1)), list(range(-1, size))
-
-    def pair_at(position: int) -> int:
-        partner = following[position]
-        rank = ranks.get(piece[position : following[partner]]) if partner < size else None
-        return _NO_PAIR if rank is None else rank * size + position
-
-    def update(position: int, least: int) -> None:
-        node = size + position
-        while node and tree[node] != least:
-            tree[node] = least
-            if tree[node ^ 1] < least:
-                least = tree[node ^ 1]
-            node >>= 1
-
-    tree = [_NO_PAIR] * size + [pair_at(position) for position in range(size)]
-    for node in range(size - 1, 0, -1):
-        tree[node] = min(tree[2 * node], tree[2 * node + 1])
-    while size and tree[1] != _NO_PAIR:
-        left = tree[1] % size
-        right = following[left]
-        following[left] = following[right]
-        preceding[following[right]] = left
-        update(right, _NO_PAIR)
-        if left:
-            update(preceding[left], pair_at(preceding[left]))
-        update(left, pair_at(left))
-
-    ids, position = [], 0
-    while position < size:
-        ids.append(ranks[piece[position : following[position]]])
-        position = following[position]
-    return ids
-
-
 class BytePairCodec:
     """Encodes and decodes columns with one vocabulary, which is broadcast once. Nothing is shuffled.
 
@@ -121,8 +74,11 @@ class Vocabulary:
     def _encoder(self) -> SegmentEncoder:
         # This regular expression engine knows the same version of Unicode as tiktoken's. Python's do not.
         matches = Split(Regex(self._pattern), "removed", invert=True).pre_tokenize_str
+        merger = Merger(self._ranks)
 
-        def encode_one(segment: str) -> list[int]:
-            return [token for piece, _ in matches(segment) for token in merge_pairs(piece.encode(), self._ranks)]
+        def encode_all(segments: list[str]) -> pa.ListArray:
+            pieces = pa.array([[piece for piece, _ in matches(each)] for each in segments], pa.list_(pa.binary()))
+            ids = merger.merge(pieces.flatten())
+            return lists(ids.flatten(), value_offsets(ids)[value_offsets(pieces)])
 
-        return SegmentEncoder(lambda segments: list(map(encode_one, segments)), self._pattern == SPLIT_PATTERN)
+        return SegmentEncoder(encode_all, may_cut=self._pattern == SPLIT_PATTERN)

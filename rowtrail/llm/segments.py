@@ -7,7 +7,7 @@ be cut there into segments, mostly single words, that encode independently. Few
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable
 
 import numpy as np
 import pyarrow as pa
@@ -19,7 +19,7 @@ SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+
 ENCODING_SLICE_BYTES = 2 << 20
 
 _CACHE_BYTES = 16 << 20
-_SEGMENTS_PER_CALL = 4096
+_SEGMENTS_PER_CALL = 8192
 _IS_ALPHANUMERIC = np.array([bytes([byte]).isalnum() for byte in range(256)])
 # The bytes with which no white space character begins in UTF-8.
 _BEGINS_NO_SPACE = np.array([byte > 0x20 and byte not in (0xC2, 0xE1, 0xE2, 0xE3) for byte in range(256)])
@@ -28,7 +28,7 @@ _BEGINS_NO_SPACE = np.array([byte > 0x20 and byte not in (0xC2, 0xE1, 0xE2, 0xE3
 class SegmentEncoder:
     """Encodes texts through ``encode_all``, which turns strings into their ids, with a cache of bounded size."""
 
-    def __init__(self, encode_all: Callable[[list[str]], list[Sequence[int]]], may_cut: bool):
+    def __init__(self, encode_all: Callable[[list[str]], pa.ListArray], may_cut: bool):
         self._encode_all, self._may_cut = encode_all, may_cut
         self._segments, self._ids = pa.array([], pa.large_string()), pa.array([], pa.list_(pa.int32()))
         self._uses = np.zeros(0, np.int64)
@@ -54,8 +54,7 @@ class SegmentEncoder:
         self._segments, numbers = coded.dictionary, coded.indices[n_cached:].to_numpy()
         new = self._segments[n_cached:]
         calls = (new.slice(at, _SEGMENTS_PER_CALL).to_pylist() for at in range(0, len(new), _SEGMENTS_PER_CALL))
-        added = (pa.array(self._encode_all(some), self._ids.type) for some in calls)
-        self._ids = pa.concat_arrays([self._ids, *added])
+        self._ids = pa.concat_arrays([self._ids, *map(self._encode_all, calls)])
         earlier_uses, self._uses = self._uses, np.bincount(numbers, minlength=len(self._segments))
         self._uses[:n_cached] += earlier_uses
         found = self._ids.take(numbers)

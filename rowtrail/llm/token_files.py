@@ -111,8 +111,9 @@ class _Encoder:
         tokenizer.no_padding()
         tokenizer.encode_special_tokens = True
 
-        def encode_all(texts: list[str]) -> list[list[int]]:
-            return [each.ids for each in tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
+        def encode_all(texts: list[str]) -> pa.ListArray:
+            encodings = tokenizer.encode_batch_fast(texts, add_special_tokens=False)
+            return pa.array([each.ids for each in encodings], pa.list_(pa.int32()))
 
         return SegmentEncoder(encode_all, self._has_usual_pattern)
 

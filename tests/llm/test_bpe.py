@@ -9,7 +9,8 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from rowtrail.llm import segments
-from rowtrail.llm.bpe import BytePairCodec, Vocabulary, merge_pairs, parse_ranks
+from rowtrail.llm.bpe import BytePairCodec, Vocabulary, parse_ranks
+from rowtrail.llm.merging import Merger, merge_pairs
 from rowtrail.llm.queries import RANKS_FILE, bpe_round_trip
 from rowtrail.llm.segments import SPLIT_PATTERN
 from tests.llm.corpus import documents, prose
@@ -45,6 +46,13 @@ def test_the_lowest_rank_merges_first_and_the_leftmost_among_equals():
     assert merge_pairs(b"", BYTES) == []
 
 
+@given(st.lists(st.text("ab", min_size=2, max_size=5), unique=True), st.lists(st.text("ab", max_size=40)))
+def test_pieces_merge_together_as_they_do_alone(tokens, texts):
+    ranks = BYTES | {token.encode(): rank for rank, token in enumerate(tokens, start=256)}
+    merged = Merger(ranks).merge(pa.array(texts, pa.binary()))
+    assert merged.to_pylist() == [merge_pairs(text.encode(), ranks) for text in texts]
+
+
 def test_a_full_cache_changes_nothing(monkeypatch):
     monkeypatch.setattr(segments, "_CACHE_BYTES", 1000)
     vocabulary = Vocabulary(RANKS)
