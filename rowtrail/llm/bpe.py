@@ -45,6 +45,16 @@ class BytePairCodec:
         shared = self._vocabulary
         return annotate(rows, "decoded binary", lambda ids: [shared.value.decode(ids)], F.col("ids"))
 
+    def round_trip(self, docs: DataFrame) -> DataFrame:
+        """`encode` and then `decode`, with one Python worker per task instead of two."""
+        shared = self._vocabulary
+
+        def there_and_back(texts: pa.Array) -> tuple:
+            ids = shared.value.encode(texts)
+            return ids, shared.value.decode(ids)
+
+        return annotate(docs, "ids array<int>, decoded binary", there_and_back, None, ENCODING_SLICE_BYTES)
+
 
 class Vocabulary:
     """The work of a `BytePairCodec` within a task. Its tables and cache are built once per worker."""

@@ -56,8 +56,7 @@ def bpe_round_trip(
 ) -> DataFrame:
     """Encode each document as byte-level BPE ids, decode them again, and give the digests of both."""
     codec = BytePairCodec(spark, parse_ranks(read_vocabulary_file(spark, ranks_file, tokenizer_dir)))
-    encoded = codec.encode(read_corpus_table(spark, data_dir, "documents")).select("doc_id", "ids")
-    return codec.decode(encoded).select(
+    return codec.round_trip(read_corpus_table(spark, data_dir, "documents")).select(
         "doc_id",
         F.size("ids").cast("long").alias("n_tokens"),
         F.sha2(F.array_join(F.col("ids").cast("array<string>"), " "), 256).alias("ids_sha256"),
