@@ -41,8 +41,9 @@ def touches(changes: DataFrame, *key: str) -> DataFrame:
 
     A change of key thus becomes a removal under the old key and an arrival under the new one.
     """
-    old, new = (f"struct({', '.join(f'{side}.{column}' for column in key)})" for side in _SIDES)
-    keyed = changes.drop(*key, "op").selectExpr("*", f"inline(array({old}, nullif({new}, {old})))")
+    stays = " AND ".join(f"before.{column} = after.{column}" for column in key)
+    values = [*(f"before.{column}" for column in key), *(f"if({stays}, NULL, after.{column})" for column in key)]
+    keyed = changes.drop(*key, "op").selectExpr("*", f"stack(2, {', '.join(values)}) AS ({', '.join(key)})")
     has_key = {side: " AND ".join(f"{side}.{column} = {column}" for column in key) for side in _SIDES}
     return derive(keyed.where(is_complete(key)), **{side: f"if({has_key[side]}, {side}, NULL)" for side in _SIDES})
 
