@@ -150,8 +150,9 @@ def _seats_for_strays(members: DataFrame, nodes: DataFrame, block_shingles: int)
     blocks = _deal(materialize(anchors.join(nodes.select("node", "weight"), "node")), block_shingles)
     placed = materialize(members.drop("size", "main").join(blocks, "node"))
     # Strays must meet every block of their bucket, and the other members only the blocks that hold strays.
-    askers = "explode(if(is_stray, array(true, false), array(true))) AS is_stray"
-    partners = placed.selectExpr("bucket", "block AS partner", askers).distinct()
+    present = aggregate(placed, ["bucket", "block"], has_strays="bool_or(is_stray)")
+    askers = "explode(if(has_strays, array(true, false), array(true))) AS is_stray"
+    partners = materialize(present.selectExpr("bucket", "block AS partner", askers))
     meetings = fan_join(placed, partners, ["bucket", "is_stray"])
     tiled = derive(meetings, tile="xxhash64(least(block, partner), greatest(block, partner))")
     return materialize(aggregate(tiled, ["node", "block", "tile", "group"], is_stray="bool_or(is_stray)"))
