@@ -130,8 +130,8 @@ def _candidate_sets(texts: DataFrame, sketches: DataFrame, members: DataFrame, m
 def _deal(nodes: DataFrame, block_shingles: int) -> DataFrame:
     """Put the nodes of each ``anchor`` into as few blocks as their ``weight`` allows."""
     sizes = aggregate(nodes, ["anchor"], n_blocks=f"ceil(sum(weight) / {block_shingles})")
-    block = "xxhash64(anchor, pmod(xxhash64(anchor, node), n_blocks)) AS block"
-    return materialize(skew_join(nodes, sizes, ["anchor"]).selectExpr("node", block))
+    block = "xxhash64(anchor, pmod(xxhash64(anchor, node), nvl(n_blocks, 1))) AS block"
+    return materialize(skew_join(nodes, sizes.where("n_blocks > 1"), ["anchor"], "left").selectExpr("node", block))
 
 
 def _in_mixed_buckets(members: DataFrame, groups: DataFrame) -> DataFrame:
