@@ -1,12 +1,13 @@
 """Selects and table changes described as data, for extracts and fixes that live in configuration.
 
 A statement stores only the rows that it hits. The changed table is the old one less their keys, plus
-their new images, and it is written once, after the last statement.
+their new images, and it is rewritten only when `MAX_PENDING_STATEMENTS` have piled up on it.
 """
 
 from __future__ import annotations
 
 import re
+from collections import defaultdict
 from collections.abc import Iterable, Mapping
 from dataclasses import dataclass, field
 from datetime import datetime
@@ -26,6 +27,7 @@ from rowtrail.operators.requests import last_used_key
 from rowtrail.operators.skew import skew_join
 from rowtrail.sources.scratch import materialize, materialize_counting
 
+MAX_PENDING_STATEMENTS = 8
 _QUOTED_OR_PUNCTUATION = re.compile(r"""'(?:[^'\\]|\\.)*'|"(?:[^"\\]|\\.)*"|[(),]""")
 _SELECT_OPTIONS = ("join_conditions", "where_conditions", "subquery_conditions", "group_by", "allow_all_pairs")
 
@@ -79,7 +81,7 @@ class Script:
         self._spark, self._first_key, self._keep_relations = spark, first_key, keep_relations
         self._specs = {spec.stored_as.lower(): spec for spec in specs}
         self._now = (now or datetime.now()).replace(microsecond=0)
-        self._removed: dict[TableSpec, list[DataFrame]] = {}
+        self._removed: dict[str, list[DataFrame]] = defaultdict(list)
 
     def run(self, requests: Iterable[Mapping[str, Any]], skip_violations: bool = False) -> list[Outcome]:
         """A failing request raises `RequestError`, unless it only breaks a rule and ``skip_violations`` is set."""
@@ -117,7 +119,7 @@ class Script:
             row = row.withColumns({column: time_literal(self._now) for column in omitted})
             row = derive(row, **{each.name: "0" for each in spec.fields if each.counter and each.name not in columns})
         if spec and spec.generates_keys:
-            used = [rows.select(spec.key) for rows in (table, *self._removed.get(spec, []))]
+            used = [rows.select(spec.key) for rows in (table, *self._removed[name])]
             generated = f"{last_used_key(*used, first_key=self._first_key) + 1}L"
             row = derive(row, **{spec.key: f"nvl({spec.key}, {generated})" if spec.key in columns else generated})
         return edits.insert(table, row).changes
@@ -144,13 +146,14 @@ class Script:
             entailed = {spec: changes} | self._follow_relations(spec, changes, related)
         removed, added = (changes.where(f"{side} IS NOT NULL").select(f"{side}.*") for side in ("before", "after"))
         if spec and spec.key:
-            self._removed.setdefault(spec, []).append(removed)
             spared = self.tables[name].join(removed, spec.key_columns, "anti")
         else:
             # Without a key, the whole row stands for itself. A condition hits all copies of a row or none.
             rows, hit = (each.selectExpr("struct(*) AS whole") for each in (self.tables[name], removed.distinct()))
             spared = skew_join(rows, hit, ["whole"], "anti").select("whole.*")
-        self.tables[name] = added.unionByName(spared)
+        self._removed[name].append(removed)
+        changed = added.unionByName(spared)
+        self.tables[name] = changed if len(self._removed[name]) % MAX_PENDING_STATEMENTS else materialize(changed)
         return entailed
 
     def _follow_relations(self, spec: TableSpec, changes: DataFrame, related: Tables) -> Tables:
@@ -175,6 +178,7 @@ class Script:
         elif command == "DROP TABLE":
             del self.tables[name]
             self._specs.pop(name, None)
+            self._removed.pop(name, None)
         else:
             raise RequestError(f"Unsupported DDL command {command}")
 

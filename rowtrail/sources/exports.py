@@ -31,13 +31,13 @@ def data_folders(spark: SparkSession, data_dir: str) -> list[OutputFolder]:
 
 
 def locate(folders: Iterable[OutputFolder], name: str) -> str | OutputFolder | None:
-    """Where a table is found first: the path of its export, or the folder that published it."""
+    """Where a table is found first: the folder that published it, or the path of its export."""
     for folder in folders:
+        if folder.holds(name):
+            return folder
         export = f"{folder.root}/{name}.parquet"
         if Files(folder.spark, export).exists(export):
             return export
-        if folder.holds(name):
-            return folder
     return None
 
 

@@ -66,6 +66,8 @@ class Run:
         for spec, rows in (extended or {}).items():
             source = locate(self._folders, spec.stored_as)
             if source is self._earlier_output:
+                if source.read(spec.stored_as).columns != spec.columns:
+                    raise ValueError(f"{source.root} keeps {spec.stored_as} in another layout; write to a new folder")
                 parts[spec.stored_as] = source.current_parts(spec.stored_as)
             elif source is not None:
                 writes.append((spec.stored_as, self.read(spec)))

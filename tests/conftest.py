@@ -1,4 +1,5 @@
 import os
+import threading
 from pathlib import Path
 
 import pytest
@@ -36,6 +37,30 @@ def any_spark(spark, request):
     spark.conf.unset(HOT_KEY_SETTING)
 
 
+@pytest.fixture
+def unreliable_spark(spark):
+    """A session that splits keys early and forgets all shuffle output again and again, at growing intervals."""
+    environment = spark.sparkContext._jsc.sc().env()
+    finished = threading.Event()
+
+    def forget_shuffles():
+        pause = 0.5
+        while not finished.wait(pause):
+            environment.mapOutputTracker().removeOutputsOnExecutor(environment.executorId())
+            pause *= 1.2
+
+    settings = {HOT_KEY_SETTING: "6", "spark.sql.adaptive.coalescePartitions.enabled": "false"}
+    for name, value in settings.items():
+        spark.conf.set(name, value)
+    thread = threading.Thread(target=forget_shuffles)
+    thread.start()
+    yield spark
+    finished.set()
+    thread.join()
+    for name in settings:
+        spark.conf.unset(name)
+
+
 @pytest.fixture(scope="session")
 def sample_dir():
     return str(Path(os.environ["TEST_DATA_DIR"], "sf0.001"))

@@ -1,39 +1,12 @@
 """Jobs give the same result when shuffle output keeps vanishing, as it does with a lost executor."""
 
-import threading
-
 import pytest
 
 from rowtrail.examples import ready_jobs
-from rowtrail.operators.skew import HOT_KEY_SETTING
 from rowtrail.plans.expected import expected_sql
 from tests.support import bag, run_sql
 
 
-@pytest.fixture
-def unreliable_spark(spark):
-    """A session that splits keys early and forgets all shuffle output again and again, at growing intervals."""
-    environment = spark.sparkContext._jsc.sc().env()
-    finished = threading.Event()
-
-    def forget_shuffles():
-        pause = 0.5
-        while not finished.wait(pause):
-            environment.mapOutputTracker().removeOutputsOnExecutor(environment.executorId())
-            pause *= 1.2
-
-    settings = {HOT_KEY_SETTING: "6", "spark.sql.adaptive.coalescePartitions.enabled": "false"}
-    for name, value in settings.items():
-        spark.conf.set(name, value)
-    thread = threading.Thread(target=forget_shuffles)
-    thread.start()
-    yield spark
-    finished.set()
-    thread.join()
-    for name in settings:
-        spark.conf.unset(name)
-
-
 @pytest.mark.parametrize("name", ["log_student_changes", "row_version_history", "dependency_components"])
 def test_job_survives_lost_shuffle_output(unreliable_spark, sample_dir, name):
     assert bag(ready_jobs()[name](unreliable_spark, sample_dir)) == bag(run_sql(sample_dir, expected_sql(name))[1])

@@ -6,7 +6,7 @@ import pytest
 from pyspark.errors import StreamingQueryException
 from pyspark.sql.types import StructType
 
-from rowtrail.examples import change_report, rollback_true_state
+from rowtrail.examples import change_report, rollback_true_state, run_request_script
 from rowtrail.operators.frames import aggregate
 from rowtrail.plans.expected import expected_sql
 from rowtrail.plans.streams import backfills
@@ -96,6 +96,15 @@ def test_reports_and_recovery_open_only_the_days_they_need(spark, awkward_dir, o
     assert [bag(job(spark, landed)) for job in jobs] == expected
 
 
+def test_a_log_in_folders_by_day_is_not_extended_by_a_part_of_another_layout(spark, exports, tmp_path, output_dir):
+    landed = audit.CleanLog(OutputFolder(spark, output_dir), SHOP_NAMES)
+    entries = deliver(landed, tmp_path / "inbox", AUDIT_LOG, [(1, "ORDERS", "1", "", "I", at(0))])
+    in_place, script = f"{output_dir},{exports({ORDERS: [(1, 1)]})}", [{"query_type": "DELETE", "table": "shop_orders"}]
+    with pytest.raises(ValueError, match="another layout"):
+        run_request_script(spark, in_place, requests=script, output_dir=output_dir)
+    assert bag(landed.result()) == entries
+
+
 def test_a_late_parent_clears_its_orphans_for_good(spark, tmp_path, output_dir):
     orphans = audit.OrphanInserts(OutputFolder(spark, output_dir), ORDER_ITEMS, ORDERS)
     item, order = (1, "ORDER_ITEMS", "9", "order_id=5, qty=1", "I", at(1)), (2, "ORDERS", "5", None, "I", at(99))
