@@ -48,8 +48,9 @@ def alter_column(old: str, new: str) -> dict[str, Column]:
         """,
         "needs": f"""
             CASE WHEN {new} IS NULL THEN NULL
-                 WHEN {new}.data_type IS NULL AND ({old} IS NULL OR {old}.data_type IS NOT NULL) THEN 'known_type'
-                 WHEN {old} IS NOT NULL AND {old}.data_type IS DISTINCT FROM {new}.data_type THEN 'conversion'
+                 WHEN {old} IS NULL AND {new_type} IS NULL THEN 'known_type'
+                 WHEN {old} IS NOT NULL AND {old}.data_type IS DISTINCT FROM {new}.data_type
+                     THEN nvl2({new_type}, 'conversion', 'known_type')
                  WHEN {old_type} != {new_type} AND ({shrinks}) THEN 'fitting_values'
                  WHEN {tightens} THEN 'backfill' END
         """,
@@ -123,7 +124,7 @@ def _sized_type(column: str) -> str:
     """SQL for a type with all the sizes that it takes. The catalog counts two bytes for a national character."""
     kind, length, precision, scale = f"{column}.data_type", *(f"{column}.size.data_{part}" for part in _SIZE_PARTS)
     return f"""
-        concat({kind}, nvl(concat('(',
+        concat(nullif({kind}, ''), nvl(concat('(',
             CASE WHEN {kind} IN ('VARCHAR2', 'VARCHAR', 'CHAR', 'RAW', 'UROWID') THEN string({length})
                  WHEN {kind} IN ('NVARCHAR2', 'NCHAR') THEN string(({length} + 1) DIV 2)
                  WHEN {kind} = 'FLOAT' THEN string({precision})

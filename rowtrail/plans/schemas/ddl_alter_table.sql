@@ -2,7 +2,7 @@ WITH typed AS (
     SELECT DISTINCT *, coalesce(nullable = 'N', false) AS required,
            coalesce(data_precision - coalesce(data_scale, 0), 999) AS whole_digits,
            coalesce(data_scale, if(data_precision IS NULL, 999, 0)) AS decimals,
-           data_type || coalesce('(' || CASE
+           nullif(data_type, '') || coalesce('(' || CASE
                WHEN data_type IN ('VARCHAR2', 'VARCHAR', 'CHAR', 'RAW', 'UROWID') THEN data_length::VARCHAR
                WHEN data_type IN ('NVARCHAR2', 'NCHAR') THEN ((data_length + 1) // 2)::VARCHAR
                WHEN data_type = 'FLOAT' THEN data_precision::VARCHAR
@@ -16,7 +16,7 @@ WITH typed AS (
            CASE difference WHEN 'only_in_prod' THEN 'DROP COLUMN ' || quoted
                            WHEN 'only_in_dev' THEN 'ADD (' || quoted || ' ' || d.full_type || ')'
                            ELSE 'MODIFY (' || quoted || nullif(edits, '') || ')' END AS action,
-           CASE WHEN difference IN ('only_in_dev', 'type') AND d.data_type IS NULL THEN 'known_type'
+           CASE WHEN difference IN ('only_in_dev', 'type') AND d.full_type IS NULL THEN 'known_type'
                 WHEN difference = 'type' THEN 'conversion'
                 WHEN d.full_type != p.full_type AND (d.data_length < p.data_length OR d.whole_digits < p.whole_digits
                                                      OR d.decimals < p.decimals) THEN 'fitting_values'
