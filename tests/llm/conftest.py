@@ -1,7 +1,12 @@
 import pytest
+from hypothesis import HealthCheck, settings
 
 from tests.llm.corpus import ODD_ROWS, store_documents, stored
 
+# A first call loads libraries and builds tables, so its time says nothing about the code.
+settings.register_profile("untimed", deadline=None, suppress_health_check=[HealthCheck.too_slow])
+settings.load_profile("untimed")
+
 
 @pytest.fixture(scope="session")
 def mixed_rows(sample_dir):
