@@ -53,20 +53,21 @@ def remove_repeated_passages(
     n_bytes = docs.agg(F.sum(F.octet_length(F.col("text").cast("string")))).first()[0] or 0
     n_blocks = max(n_cores, n_bytes // block_bytes + 1)
     layout = _Layout(window_words, n_shards=max(n_cores, n_blocks // _BLOCKS_PER_SHARD))
+
+    def dealt(rows: DataFrame, number: str) -> DataFrame:
+        """Hashing a few large groups would give some tasks several and others none."""
+        return rows.repartitionById(n_tasks, number)
+
     # A row's block follows from its content, so a retried task rebuilds the very same block.
-    blocks = (
-        docs.select(F.col("doc_id").cast("long"), whole_text().alias("text"))
-        .withColumn("block", F.pmod(F.xxhash64("doc_id", "text"), F.lit(n_blocks)).cast("int"))
-        .repartition(n_tasks, "block")
-        .groupBy("block", "doc_id", "text")
-        .agg(F.count("*").alias("copies"))
-    )
-    answer = f"{_ADDRESS}, flagged binary"
+    block = F.pmod(F.xxhash64("doc_id", "text"), F.lit(n_blocks)).cast("int")
+    rows = docs.select(F.col("doc_id").cast("long"), whole_text().alias("text")).withColumn("block", block)
+    blocks = dealt(rows, "block").groupBy("block", "doc_id", "text").agg(F.count("*").alias("copies"))
+
+    answer, merge = f"{_ADDRESS}, flagged binary", partial(_merge_sketches, cells_per_window=cells_per_window)
     sketches = map_groups("block", f"{_ADDRESS}, keys binary, twice binary", layout.sketch, blocks)
-    merge = partial(_merge_sketches, cells_per_window=cells_per_window)
-    estimated = map_groups("shard", answer, merge, sketches.repartition(n_tasks, "shard"))
+    estimated = dealt(map_groups("shard", answer, merge, dealt(sketches, "shard")), "block")
     suspects = map_groups("block", f"{answer}, prints binary, twice binary", layout.suspects, blocks, estimated)
-    confirmed = map_groups("shard", answer, _group_exactly, suspects.repartition(n_tasks, "shard"))
+    confirmed = dealt(map_groups("shard", answer, _group_exactly, dealt(suspects, "shard")), "block")
     schema = "doc_id long, text string, n_words long, n_removed long, copies long"
     cut = map_groups("block", schema, layout.cut, blocks, confirmed)
     return cut.withColumn("copies", F.explode(F.sequence(F.lit(1), "copies"))).drop("copies")
