@@ -18,6 +18,7 @@ from rowtrail.sources.scratch import Intermediate, Pile, iterate
 
 # So many ancestors of each family are searched at a time.
 ANCESTORS_AT_ONCE = 4096
+_ENDS_PEELED_PER_PASS = 4
 _OPPOSITE = {"child": "parent", "parent": "child"}
 
 
@@ -160,7 +161,8 @@ def _cycle_members(edges: DataFrame, scope: Sequence[str], first_ends: Sequence[
     found, undecided, peeled_ends = Pile(), edges.where("child != parent"), first_ends
     found.add(edges.where("child = parent").selectExpr(*scope, "child AS node", "child AS cycle"))
     while True:
-        *earlier, core = (remaining for remaining, _ in _peelings(undecided, scope, peeled_ends))
+        at_once = _ENDS_PEELED_PER_PASS // len(peeled_ends)
+        *earlier, core = (remaining for remaining, _ in _peelings(undecided, scope, peeled_ends, at_once))
         for remaining in earlier:
             remaining.discard()
         if not core.totals["n"]:
@@ -177,19 +179,23 @@ def _cycle_members(edges: DataFrame, scope: Sequence[str], first_ends: Sequence[
         undecided, peeled_ends = agreeing.select(*scope, "child", "parent"), list(_OPPOSITE)
 
 
-def _peelings(edges: DataFrame, scope: Sequence[str], ends: Sequence[str]) -> Iterator[tuple[Intermediate, bool]]:
+def _peelings(
+    edges: DataFrame, scope: Sequence[str], ends: Sequence[str], at_once: int = 1
+) -> Iterator[tuple[Intermediate, bool]]:
     """The edges, and what is left each time those that no edge continues at one of their ``ends`` are dropped.
 
-    Each comes with whether it is the last, which is so once nothing more can be dropped.
+    Only every ``at_once``-th is written. Each comes with whether it is the last, as nothing more can be dropped.
     """
     remaining = Intermediate(edges, n="count(*)")
     hot = {side: HotKeys.of(remaining.rows, [*scope, side]) for side in _OPPOSITE}
     while remaining.totals["n"]:
         continued = remaining.rows
-        for end in ends:
-            onward = remaining.rows.selectExpr(*scope, f"{_OPPOSITE[end]} AS {end}")
-            onward = onward.distinct() if hot[_OPPOSITE[end]] else onward
-            continued = skew_join(continued, onward, [*scope, end], "semi", hot[end])
+        for _ in range(at_once):
+            previous, continued = continued, remaining.rows
+            for end in ends:
+                onward = previous.selectExpr(*scope, f"{_OPPOSITE[end]} AS {end}")
+                onward = onward.distinct() if hot[_OPPOSITE[end]] else onward
+                continued = skew_join(continued, onward, [*scope, end], "semi", hot[end])
         kept = Intermediate(continued, n="count(*)")
         if kept.totals == remaining.totals:
             kept.discard()

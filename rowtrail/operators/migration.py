@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable, Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -18,6 +20,7 @@ from rowtrail.sources.scratch import materialize
 _SCRIPT_ORDER = ("is_procedure", "is_unordered", "is_blocked", "level", "object_name")
 _TABLE = [*COMPARISON, "object_name"]
 _DEV_TABLE = ["dev", "object_name"]
+_IS_ROOT = "object_type = 'TABLE' AND reason != 'obsolete'"
 
 
 class Migration:
@@ -31,7 +34,7 @@ class Migration:
 
     def closure(self) -> DataFrame:
         """The missing and changed tables and, as 'dependency', all that they reach, with the ``distance``."""
-        roots = self.comparison.differences.where("object_type = 'TABLE' AND reason != 'obsolete'")
+        roots = self.comparison.differences.where(_IS_ROOT)
         starts = roots.selectExpr(*COMPARISON, "object_name AS node", "0 AS label")
         reached = graph.spread_minimum(starts, self._edges.withColumnRenamed("owner", "dev"), ["dev"], "label + 1")
         tables = reached.selectExpr(*COMPARISON, "node AS object_name", "label AS distance")
@@ -40,8 +43,7 @@ class Migration:
 
     def tables_to_create(self) -> DataFrame:
         """The `closure` with each table's ``state``, ``level``, ``cycle`` and sort keys."""
-        tables = self.closure()
-        levels = graph.levels_and_cycles(self._edges_from(tables), ["dev"]).withColumnRenamed("node", "object_name")
+        tables, levels = self._beside_closure(graph.levels_and_cycles)
         placed = derive(levels, is_unordered="level IS NULL")
         described = derive(
             skew_join(tables, placed, _DEV_TABLE, "left"),
@@ -55,8 +57,7 @@ class Migration:
 
     def cycles(self) -> DataFrame:
         """The tables to create that reach themselves, with their ``cycle`` and its ``cycle_size``."""
-        tables = self.closure()
-        members = graph.cycle_members(self._edges_from(tables), ["dev"]).withColumnRenamed("node", "object_name")
+        tables, members = self._beside_closure(graph.cycle_members)
         sized = skew_join(members, aggregate(members, ["dev", "cycle"], cycle_size="count(*)"), ["dev", "cycle"])
         return materialize(skew_join(tables, sized, _DEV_TABLE))
 
@@ -88,10 +89,16 @@ class Migration:
         statements = derive(union_all([creates, derive(drops, action="'DROP'")]), in_cycle="cycle IS NOT NULL")
         return number_within(materialize(statements), COMPARISON, ["action", *_SCRIPT_ORDER], "step")
 
-    def _edges_from(self, tables: DataFrame) -> DataFrame:
-        """The edges within a `closure`, once per development schema for all its comparisons to share."""
-        children = tables.selectExpr("dev", "object_name AS child").distinct()
-        return skew_join(self._edges.withColumnRenamed("owner", "dev"), children, children.columns, "semi")
+    def _beside_closure(self, algorithm: Callable[[DataFrame, Sequence[str]], DataFrame]) -> list[DataFrame]:
+        """The `closure`, and a graph algorithm's result for the development schemas that have one.
+
+        Both take a pass per level. Waiting for the closure would spare some edges but double the time.
+        """
+        schemas = self.comparison.differences.where(_IS_ROOT).select("dev").distinct()
+        edges = skew_join(self._edges.withColumnRenamed("owner", "dev"), schemas, ["dev"], "semi")
+        return concurrently(
+            self._spark, self.closure, lambda: algorithm(edges, ["dev"]).withColumnRenamed("node", "object_name")
+        )
 
 
 def with_positions(objects: DataFrame) -> DataFrame:

@@ -106,7 +106,13 @@ class Pile:
 
     @property
     def rows(self) -> DataFrame:
-        return reduce(DataFrame.unionByName, (piece for piece, _ in self._pieces))
+        """All rows. Pieces that are a whole table are read in one scan, so the plan is the same in every pass."""
+        whole = [own[0] for piece, own in self._pieces if own and piece is own[0].rows]
+        frames = [piece for piece, own in self._pieces if not (own and piece is own[0].rows)]
+        if whole:
+            reader = whole[0].rows.sparkSession.read.schema(whole[0].rows.schema)
+            frames.append(reader.parquet(*(table.path for table in whole)))
+        return reduce(DataFrame.unionByName, frames)
 
     def finish(self, result: DataFrame) -> DataFrame:
         """Write what was computed from the pile, and discard the pile."""
@@ -125,17 +131,17 @@ class Intermediate:
 
     def __init__(self, rows: DataFrame, replaces: Intermediate | None = None, **totals: str):
         spark = rows.sparkSession
-        self._path = fresh_path(spark, "scratch")
-        self._files = Files(spark, self._path)
+        self.path = fresh_path(spark, "scratch")
+        self._files = Files(spark, self.path)
         observation = Observation()
         if totals:
             rows = rows.observe(observation, *(F.expr(f"{total} AS {name}") for name, total in totals.items()))
-        rows.write.parquet(self._path)
-        self._files.remove_on_exit(self._path)
-        self.rows = spark.read.schema(rows.schema).parquet(self._path)
+        rows.write.parquet(self.path)
+        self._files.remove_on_exit(self.path)
+        self.rows = spark.read.schema(rows.schema).parquet(self.path)
         self.totals = observation.get if totals else {}
         if replaces:
             replaces.discard()
 
     def discard(self) -> None:
-        self._files.remove(self._path)
+        self._files.remove(self.path)
