@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rowtrail.functions import ddl
-from rowtrail.operators import graph
+from rowtrail.operators import graph_sets
 from rowtrail.operators.comparison import COMPARISON, Comparison
 from rowtrail.operators.frames import aggregate, derive, union_all
 from rowtrail.operators.sequence import number_within
@@ -35,15 +35,14 @@ class Migration:
     def closure(self) -> DataFrame:
         """The missing and changed tables and, as 'dependency', all that they reach, with the ``distance``."""
         roots = self.comparison.differences.where(_IS_ROOT)
-        starts = roots.selectExpr(*COMPARISON, "object_name AS node", "0 AS label")
-        reached = graph.spread_minimum(starts, self._edges.withColumnRenamed("owner", "dev"), ["dev"], "label + 1")
-        tables = reached.selectExpr(*COMPARISON, "node AS object_name", "label AS distance")
-        explained = tables.join(roots, _TABLE, "left")
+        starts = roots.selectExpr(*COMPARISON, "object_name AS node")
+        reached = graph_sets.distances(starts, self._edges.withColumnRenamed("owner", "dev"), ["dev"])
+        explained = reached.withColumnRenamed("node", "object_name").join(roots, _TABLE, "left")
         return materialize(derive(explained, object_type="'TABLE'", reason="nvl(reason, 'dependency')"))
 
     def tables_to_create(self) -> DataFrame:
         """The `closure` with each table's ``state``, ``level``, ``cycle`` and sort keys."""
-        tables, levels = self._beside_closure(graph.levels_and_cycles)
+        tables, levels = self._beside_closure(graph_sets.levels_and_cycles)
         placed = derive(levels, is_unordered="level IS NULL")
         described = derive(
             skew_join(tables, placed, _DEV_TABLE, "left"),
@@ -57,7 +56,7 @@ class Migration:
 
     def cycles(self) -> DataFrame:
         """The tables to create that reach themselves, with their ``cycle`` and its ``cycle_size``."""
-        tables, members = self._beside_closure(graph.cycle_members)
+        tables, members = self._beside_closure(graph_sets.cycle_members)
         sized = skew_join(members, aggregate(members, ["dev", "cycle"], cycle_size="count(*)"), ["dev", "cycle"])
         return materialize(skew_join(tables, sized, _DEV_TABLE))
 
@@ -69,7 +68,7 @@ class Migration:
         starting = fan_join(reverse, tables.selectExpr(*COMPARISON, "object_name AS child"), ["prod", "child"])
         ends = tables.selectExpr(*COMPARISON, "object_name AS parent")
         among = skew_join(materialize(starting), ends, ends.columns, "semi")
-        heights = graph.levels(among, COMPARISON).selectExpr(
+        heights = graph_sets.levels(among, COMPARISON).selectExpr(
             *COMPARISON, "'TABLE' AS object_type", "node AS object_name", "level", "level IS NULL AS is_unordered"
         )
         described = derive(
@@ -92,7 +91,7 @@ class Migration:
     def _beside_closure(self, algorithm: Callable[[DataFrame, Sequence[str]], DataFrame]) -> list[DataFrame]:
         """The `closure`, and a graph algorithm's result for the development schemas that have one.
 
-        Both take a pass per level. Waiting for the closure would spare some edges but double the time.
+        In a large schema both take a pass per level, so waiting for the closure would double the time.
         """
         schemas = self.comparison.differences.where(_IS_ROOT).select("dev").distinct()
         edges = skew_join(self._edges.withColumnRenamed("owner", "dev"), schemas, ["dev"], "semi")

@@ -5,8 +5,9 @@ from itertools import product
 
 import pytest
 
-from rowtrail.operators import graph
+from rowtrail.operators import graph, graph_sets
 from rowtrail.operators.similarity import similar_sets
+from rowtrail.operators.skew import HOT_KEY_SETTING
 from rowtrail.sources import scratch
 from rowtrail.sources.scratch import materialize
 from tests.support import bag
@@ -65,18 +66,58 @@ def assert_descendants_are_counted(spark, graphs):
     assert bag(found) == bag((*group, n_nodes) for group, n_nodes in expected.items())
 
 
-def test_levels_and_cycles(any_spark):
+def assert_levels_and_cycles(spark, solver, graphs):
     expected = []
-    for name, edges in GRAPHS.items():
+    for name, edges in graphs.items():
         reach = {node: distances(edges, node) for edge in edges for node in edge}
         for node in {child for child, _ in edges}:
             is_stuck = any(other in reach[other] for other in reach[node])
             cycle = min((other for other in reach[node] if node in reach[other]), default=None)
             expected.append((name, node, None if is_stuck else level(edges, node), cycle))
-    edges = as_edges(any_spark, GRAPHS)
-    assert bag(graph.levels_and_cycles(edges, ["name"])) == bag(expected)
+    edges = as_edges(spark, graphs)
+    assert bag(solver.levels_and_cycles(edges, ["name"])) == bag(expected)
     cyclic = [(name, node, cycle) for name, node, _, cycle in expected if cycle is not None]
-    assert bag(graph.cycle_members(edges, ["name"])) == bag(cyclic)
+    assert bag(solver.cycle_members(edges, ["name"])) == bag(cyclic)
+
+
+def assert_searches_stay_apart(spark, graphs):
+    searches = [(name, start, start) for name in (*graphs, "no edges") for start in (1, 2)]
+    expected = [
+        (name, start, *each)
+        for name, start, _ in searches
+        for each in {**distances(graphs.get(name, []), start), start: 0}.items()
+    ]
+    starts = materialize(spark.createDataFrame(searches, "name STRING, search INT, node INT"))
+    assert bag(graph_sets.distances(starts, as_edges(spark, graphs), ["name"])) == bag(expected)
+
+
+def test_levels_and_cycles(any_spark):
+    assert_levels_and_cycles(any_spark, graph, GRAPHS)
+
+
+def test_small_graphs_are_solved_without_passes(spark, monkeypatch):
+    monkeypatch.delattr(graph, "Pile")
+    graphs = {**GRAPHS, **{f"larger {seed}": random_graph(seed, 14, 6 + seed // 4) for seed in range(80)}}
+    assert_levels_and_cycles(spark, graph_sets, graphs)
+    assert_searches_stay_apart(spark, graphs)
+    chain = as_edges(spark, {"chain": path(*range(5001))})
+    assert bag(graph_sets.levels(chain, ["name"]).drop("name")) == bag((node, 5000 - node) for node in range(5000))
+
+
+def test_a_large_graph_among_small_ones_never_goes_to_one_task(spark, monkeypatch, request):
+    gathered, in_tasks = set(), graph_sets._in_tasks
+
+    def recording(edges, *arguments):
+        gathered.update(row.name for row in edges.collect())
+        return in_tasks(edges, *arguments)
+
+    monkeypatch.setattr(graph_sets, "_in_tasks", recording)
+    spark.conf.set(HOT_KEY_SETTING, "30")
+    request.addfinalizer(lambda: spark.conf.unset(HOT_KEY_SETTING))
+    graphs = {**GRAPHS, "hubs": GRAPHS["hubs"] + path(80, 81, 82, 81)}
+    assert_levels_and_cycles(spark, graph_sets, graphs)
+    assert_searches_stay_apart(spark, graphs)
+    assert graphs.keys() - gathered == {"hubs"}
 
 
 def test_breadth_first_search(any_spark):
