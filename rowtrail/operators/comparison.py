@@ -20,6 +20,8 @@ COMPARISON = ("dev", "prod")
 
 # A comparison is one row but stands for a schema's worth of work.
 _ROWS_PER_SCHEMA = 100
+_BOTH_SIDES = "stack(2, true, dev, false, prod) AS (is_dev, owner)"
+_COLUMN_DESCRIPTION = ("column_name", "data_type", "data_length", "data_precision", "data_scale", "nullable")
 
 
 def pair_sides(pairs: DataFrame) -> DataFrame:
@@ -57,14 +59,8 @@ class Comparison:
 
     def side_by_side(self, rows: DataFrame, keys: Sequence[str], like: DataFrame | None = None) -> DataFrame:
         """The keys at which two schemas' catalog ``rows`` differ, their other columns as ``in_dev`` and ``in_prod``."""
-        others = f"struct({', '.join(column for column in rows.columns if column not in ('owner', *keys))})"
-        paired = aggregate(
-            self._per_side(rows, rows if like is None else like),
-            [*COMPARISON, *keys],
-            in_dev=f"max({others}) FILTER (WHERE is_dev)",
-            in_prod=f"max({others}) FILTER (WHERE NOT is_dev)",
-        )
-        return materialize(paired.where("in_dev IS DISTINCT FROM in_prod"))
+        others = [column for column in rows.columns if column not in ("owner", *keys)]
+        return _differing(self._per_side(rows, rows if like is None else like), keys, others)
 
     def objects(self, with_structure: bool = False) -> DataFrame:
         """Each table and procedure of either schema, with the ``reason`` why it differs, or null.
@@ -117,9 +113,20 @@ class Comparison:
         )
 
     def column_differences(self) -> DataFrame:
-        """Each column that differs in a table of both schemas, with the first ``difference`` that fits."""
-        size = "struct(data_length, data_precision, data_scale) AS size"
-        columns = self.catalog.columns.selectExpr("owner", "table_name", "column_name", "data_type", size, "nullable")
+        """Each column that differs in a table of both schemas, with the first ``difference`` that fits.
+
+        Digests of whole tables are compared first, so the columns of equal tables are never shuffled. A digest is
+        a sum, which tasks pre-aggregate; a repeated catalog row merely gets its table compared column by column.
+        """
+        # Hashing skips nulls, so the flags keep a lone precision from looking like a lone scale.
+        described = ", ".join(f"{column} IS NULL, {column}" for column in _COLUMN_DESCRIPTION)
+        digest = f"sum(CAST(xxhash64({described}) AS decimal(19)))"
+        digests = aggregate(self.catalog.columns, ["owner", "table_name"], digest=digest)
+        suspects = self.in_common_tables(self.side_by_side(digests, ["table_name"], like=self.catalog.objects))
+        columns = derive(
+            self.columns_of(suspects.selectExpr(*COMPARISON, "table_name", _BOTH_SIDES)),
+            size="struct(data_length, data_precision, data_scale)",
+        )
         difference = """
             CASE WHEN in_prod IS NULL THEN 'only_in_dev'
                  WHEN in_dev IS NULL THEN 'only_in_prod'
@@ -127,8 +134,8 @@ class Comparison:
                  WHEN in_dev.size != in_prod.size THEN 'size'
                  ELSE 'nullability' END
         """
-        paired = self.side_by_side(columns, ["table_name", "column_name"])
-        return derive(self.in_common_tables(paired), difference=difference)
+        paired = _differing(columns, ["table_name", "column_name"], ["data_type", "size", "nullable"])
+        return derive(paired, difference=difference)
 
     def key_differences(self) -> DataFrame:
         """The primary, unique and foreign keys that a table of both schemas has in one of them only.
@@ -183,7 +190,7 @@ class Comparison:
 
     def _per_side(self, rows: DataFrame, like: DataFrame) -> DataFrame:
         """Hand rows to each comparison of their ``owner``; the same owners are large in the plain scan ``like``."""
-        sides = self.compared.selectExpr(*COMPARISON, "stack(2, true, dev, false, prod) AS (is_dev, owner)")
+        sides = self.compared.selectExpr(*COMPARISON, _BOTH_SIDES)
         large, often_compared = HotKeys.of(like, ["owner"]), HotKeys.of(sides, ["owner"], weight=_ROWS_PER_SCHEMA)
         return fan_join(rows, sides, ["owner"], large, often_compared)
 
@@ -193,3 +200,15 @@ class Comparison:
         digests = {f"hash_{half}": f"bit_xor(xxhash64('{half}', column_name, data_type))" for half in "ab"}
         structures = aggregate(columns.distinct(), ["owner", "object_name"], **digests)
         return derive(structures, object_type="'TABLE'", listed="false")
+
+
+def _differing(sides: DataFrame, keys: Sequence[str], values: Sequence[str]) -> DataFrame:
+    """The ``keys`` at which the ``values`` of a comparison's two sides differ, as ``in_dev`` and ``in_prod``."""
+    compared = f"struct({', '.join(values)})"
+    paired = aggregate(
+        sides,
+        [*COMPARISON, *keys],
+        in_dev=f"max({compared}) FILTER (WHERE is_dev)",
+        in_prod=f"max({compared}) FILTER (WHERE NOT is_dev)",
+    )
+    return materialize(paired.where("in_dev IS DISTINCT FROM in_prod"))

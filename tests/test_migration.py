@@ -4,7 +4,7 @@ from pathlib import Path
 
 import pytest
 
-from rowtrail.plans.schemas import scripts
+from rowtrail.plans.schemas import differences, scripts
 from rowtrail.sources.output import OutputFolder
 from rowtrail.sources.tables import CATALOG_COLUMNS, CATALOG_CONSTRAINTS, CATALOG_OBJECTS, SCHEMA_PAIRS
 from tests.support import bag, write_exports
@@ -119,3 +119,22 @@ def test_routines_that_use_a_dropped_table_are_found(spark, exports):
     objects += [("P", "KEPT", "TRIGGER", source)] * 2 + [("P", "DROPPED", "PROCEDURE", source), ("P", "F", "FUNCTION")]
     broken = scripts.routines_broken_by_drops(spark, exports({CATALOG_OBJECTS: objects, SCHEMA_PAIRS: [(1, "d", "p")]}))
     assert bag(broken) == bag([(1, "TRIGGER", "KEPT", "OLD", 2, 3), (1, "TRIGGER", "KEPT", "Mixed Case", 1, None)])
+
+
+def test_table_digests_hide_no_difference_and_repeated_rows_make_none(any_spark, exports):
+    # Each table's one column as (precision, scale), once per catalog row.
+    sizes = {
+        "SAME": {"DEV": [(5, 2)], "PROD": [(5, 2)]},
+        "REPEATED": {"DEV": [(5, 2)] * 2, "PROD": [(5, 2)]},
+        "BOTH_REPEATED": {"DEV": [(5, 2)] * 2, "PROD": [(6, 2)] * 2},
+        "SWAPPED": {"DEV": [(5, None)], "PROD": [(None, 5)]},
+        "BARE": {"DEV": [(5, 2)], "PROD": []},
+    }
+    objects, columns = [(owner, owner, "SCHEMA") for owner in ("DEV", "PROD")], []
+    for table, sides in sizes.items():
+        for owner, rows in sides.items():
+            objects.append((owner, table, "TABLE"))
+            columns += [(owner, table, "N", 1, "NUMBER", 22, *size, "Y") for size in rows]
+    data_dir = exports({CATALOG_OBJECTS: objects, CATALOG_COLUMNS: columns, SCHEMA_PAIRS: [(1, "DEV", "PROD")]})
+    found = differences.schema_column_diff(any_spark, data_dir).select("table_name", "difference")
+    assert bag(found) == bag([("BOTH_REPEATED", "size"), ("SWAPPED", "size"), ("BARE", "only_in_dev")])
