@@ -1,9 +1,8 @@
 """Finding benchmark items that have leaked into a corpus, verbatim or lightly edited.
 
-A window of an item's size slides over every document, one word at a time, and its word pairs give a
-SimHash fingerprint. Windows whose fingerprint is within a Hamming radius of an item's are candidates,
-and an exact comparison of weighted shingles decides. Sizes are rounded down to a ladder with steps of
-a quarter, so a few sizes serve all items; an item is filed by its first and last window of that size.
+A window of an item's size is a copy if it holds enough of the item's weighted shingles. An item's anchors are
+its rarest shingles, so many that the others cannot reach the threshold (prefix filtering; Chaudhuri et al., 2006).
+Every copy thus holds an anchor, and comparing the windows around anchors finds what comparing all windows would.
 
 The corpus is never shuffled. The benchmark is broadcast in blocks of bounded size, one pass per block.
 """
@@ -22,9 +21,8 @@ from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from rowtrail.llm.arrays import offsets_of, ranges
-from rowtrail.llm.simhash import BitCounts, HammingIndex
-from rowtrail.llm.tasks import annotate, whole_text
+from rowtrail.llm.arrays import HashLookup, offsets_of, ranges, run_starts
+from rowtrail.llm.tasks import annotate, slices, whole_text
 from rowtrail.llm.words import Words, hash_windows
 from rowtrail.operators.frames import unused_name
 from rowtrail.sources.scratch import Intermediate, materialize
@@ -35,6 +33,8 @@ BLOCK_BYTES = 4 << 20
 _BYTES_PER_ITEM = 400
 _WINDOWS_AT_ONCE = 1 << 14
 _ROUNDING = 1e-12
+# Upper bounds count a weight of one as so many whole units, so that running sums lose nothing.
+_UNITS = 1 << 24
 # Gives the hashes of all windows of so many words.
 _Shingles = Callable[[int], np.ndarray]
 
@@ -43,14 +43,12 @@ _Shingles = Callable[[int], np.ndarray]
 class LeakRule:
     """When a window counts as a copy of an item.
 
-    Its fingerprint is at most ``radius`` of 64 bits away, and it holds at least the share ``threshold`` of
-    the item's shingles of ``shingle_words`` words, by weight. A shingle weighs one over the number of items
-    that have it, so the shared wording of a question template counts for little.
+    It holds at least the share ``threshold`` of the item's shingles of ``shingle_words`` words, by weight. A shingle
+    weighs one over the number of items that have it, so the shared wording of a question template counts for little.
     """
 
     shingle_words: int = 5
     threshold: float = 0.8
-    radius: int = 11
 
 
 def find_leaks(
@@ -100,20 +98,22 @@ def _with_leaks(docs: DataFrame, leaks: str, benchmark: DataFrame, rule: LeakRul
     return searched
 
 
-def _window_width(n_features: int) -> int:
-    """The largest step of the ladder that fits. Widths are odd, so that no bit of a fingerprint is a tie."""
-    width = 1
-    while (wider := max(width + 2, width * 5 // 4 | 1)) <= n_features:
-        width = wider
-    return width
-
-
 class _Shelf(NamedTuple):
-    """The fingerprints of one window size, with the item of each and the word of it at which the window starts."""
+    """The shingles of one size. Number ``n`` weighs ``units[n]`` and anchors ``items[offsets[n]:offsets[n + 1]]``."""
 
-    index: HammingIndex
+    lookup: HashLookup
+    units: np.ndarray
+    offsets: np.ndarray
     items: np.ndarray
-    shifts: np.ndarray
+
+    def anchors(self, positions: np.ndarray, numbers: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        """Pair the positions of shingles with the items that they anchor, in portions ordered by item and position."""
+        sizes = self.offsets[numbers + 1] - self.offsets[numbers]
+        positions, numbers, sizes = positions[sizes > 0], numbers[sizes > 0], sizes[sizes > 0]
+        for part in slices(offsets_of(sizes), _WINDOWS_AT_ONCE):
+            items = self.items[ranges(self.offsets[numbers[part]], sizes[part])]
+            order = np.argsort(items, kind="stable")
+            yield np.repeat(positions[part], sizes[part])[order], items[order]
 
 
 class ItemIndex:
@@ -139,37 +139,34 @@ class ItemIndex:
             leaks[text].append((self._items[item][0], *leak))
         return leaks
 
-    def _candidates(self, words: Words, shingles: _Shingles) -> list[list[int]]:
-        """Text, item and range of words of each item-sized window that is worth comparing, in order."""
-        windows = [np.empty((0, 4), np.int64)]
-        for shelf, positions, entries in self._near_fingerprints(words, shingles):
-            text, item = words.text_of[positions], shelf.items[entries]
-            size, low, high = self._words.counts[item], words.first[text], words.first[text + 1]
-            start = np.maximum(low, np.minimum(positions - shelf.shifts[entries], high - size))
-            windows.append(np.stack([text, item, start, np.minimum(start + size, high)], axis=1))
-        return np.unique(np.concatenate(windows), axis=0).tolist()
-
-    def _near_fingerprints(self, words: Words, shingles: _Shingles) -> Iterator[tuple[_Shelf, np.ndarray, np.ndarray]]:
-        for feature_words, shelves in self._shelves.items():
-            features, widest = shingles(feature_words), max(shelves)
-            n_features = words.counts - feature_words + 1
-            stops = words.first[:-1] + n_features
-            for origin in range(0, len(features), _WINDOWS_AT_ONCE):
-                counts = BitCounts(features[origin : origin + _WINDOWS_AT_ONCE + widest - 1], widest)
-                for width, shelf in shelves.items():
-                    positions, entries = shelf.index.search(counts.sliding(width)[:_WINDOWS_AT_ONCE])
-                    positions += origin
-                    in_one_text = positions + width <= stops[words.text_of[positions]]
-                    yield shelf, positions[in_one_text], entries[in_one_text]
-            # A text that is shorter than a window can still hold most of an item, so it is one window itself.
-            short = np.flatnonzero((n_features > 0) & (n_features < widest))
-            offsets = offsets_of(n_features[short])
-            counts = BitCounts(features[ranges(words.first[short], n_features[short])], widest)
-            fingerprints = counts.between(offsets[:-1], offsets[1:])
-            for width, shelf in shelves.items():
-                shorter = np.flatnonzero(n_features[short] < width)
-                positions, entries = shelf.index.search(fingerprints[shorter])
-                yield shelf, words.first[short[shorter[positions]]], entries
+    def _candidates(self, words: Words, shingles: _Shingles) -> Iterator[list[int]]:
+        """Text, item and range of words of each window that may be an item's best, from left to right for each item."""
+        for size, shelf in self._shelves.items():
+            positions, numbers = shelf.lookup.find(shingles(size))
+            in_one_text = words.text_of[positions] == words.text_of[positions + size - 1]
+            positions, numbers = positions[in_one_text], numbers[in_one_text]
+            units = np.zeros(len(words), np.int64)
+            units[positions] = shelf.units[numbers]
+            running = offsets_of(units)
+            for anchors, items in shelf.anchors(positions, numbers):
+                for windows in self._windows_around(words, anchors, items, size):
+                    text, item, start, stop = windows
+                    # A window holds no more of one item than of all items together.
+                    may_suffice = running[stop - size + 1] - running[start] >= self._needed[item] * _UNITS
+                    # It can beat the window to its left only by its last shingle.
+                    may_gain = (start == words.first[text]) | (units[stop - size] > 0)
+                    yield from windows.T[may_suffice & may_gain].tolist()
+
+    def _windows_around(self, words: Words, anchors: np.ndarray, items: np.ndarray, size: int) -> Iterator[np.ndarray]:
+        """Text, item, start and stop of the item-sized windows that hold an anchor. A shorter text is one window."""
+        texts, widths = words.text_of[anchors], self._words.counts[items]
+        low, high = words.first[texts], words.first[texts + 1]
+        first, last = np.maximum(low, anchors + size - widths), np.clip(high - widths, low, anchors)
+        first = np.where(run_starts(items), first, np.maximum(first, np.roll(last, 1) + 1))
+        counts = last - first + 1
+        for part in slices(offsets_of(counts), _WINDOWS_AT_ONCE):
+            own, start = np.repeat(np.arange(part.start, part.stop), counts[part]), ranges(first[part], counts[part])
+            yield np.stack([texts[own], items[own], start, np.minimum(start + widths[own], high[own])])
 
     @cached_property
     def _words(self) -> Words:
@@ -183,21 +180,28 @@ class ItemIndex:
         ]
 
     @cached_property
-    def _shelves(self) -> dict[int, dict[int, _Shelf]]:
-        """By words per feature, which is two unless the item has only one, and then by features per window."""
-        filed: dict[tuple[int, int], list[tuple]] = {}
-        for item, hashes in enumerate(np.split(self._words.hashes(), self._words.first[1:-1])):
-            if feature_words := min(2, len(hashes)):
-                features = hash_windows(hashes, feature_words)
-                width = _window_width(len(features))
-                shifts = np.unique([0, len(features) - width])
-                fingerprints = BitCounts(features, width).between(shifts, shifts + width)
-                filed.setdefault((feature_words, width), []).append((fingerprints, np.full_like(shifts, item), shifts))
-        shelves: dict[int, dict[int, _Shelf]] = {}
-        for (feature_words, width), entries in filed.items():
-            fingerprints, items, shifts = map(np.concatenate, zip(*entries))
-            index = HammingIndex(fingerprints, self._rule.radius)
-            shelves.setdefault(feature_words, {})[width] = _Shelf(index, items, shifts)
+    def _needed(self) -> np.ndarray:
+        """For each item, a weight that every copy exceeds, even after rounding."""
+        totals = np.array([math.fsum(weights.values()) for weights in self._weights])
+        return totals * (self._rule.threshold - 2 * _ROUNDING)
+
+    @cached_property
+    def _shelves(self) -> dict[int, _Shelf]:
+        """By words per shingle, which are fewer than the rule's only for items that have fewer."""
+        filed: dict[int, list[tuple]] = {}
+        for item, (n_words, weights) in enumerate(zip(self._words.counts.tolist(), self._weights)):
+            if size := min(self._rule.shingle_words, n_words):
+                lightest_first = sorted(weights, key=weights.get)
+                units = np.array([math.ceil(weights[shingle] * _UNITS) for shingle in lightest_first])
+                is_anchor = np.cumsum(units) >= self._needed[item] * _UNITS
+                filed.setdefault(size, []).append((lightest_first, units, is_anchor, np.full(len(units), item)))
+        shelves = {}
+        for size, entries in filed.items():
+            shingles, units, is_anchor, items = map(np.concatenate, zip(*entries))
+            distinct, places, numbers = np.unique(shingles.view(np.uint64), return_index=True, return_inverse=True)
+            offsets = offsets_of(np.bincount(numbers[is_anchor], minlength=len(distinct)))
+            anchored = items[is_anchor][np.argsort(numbers[is_anchor])]
+            shelves[size] = _Shelf(HashLookup(distinct), units[places], offsets, anchored)
         return shelves
 
 

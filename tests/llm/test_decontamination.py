@@ -1,5 +1,7 @@
+import math
 import random
 import re
+from collections import Counter
 
 import numpy as np
 import pyarrow as pa
@@ -72,6 +74,49 @@ def test_nearly_all_edited_and_cut_copies_are_found():
     assert len(found) >= 0.97 * len(expected) > 400
 
 
+def barely_copied(text, edit):
+    """A made-up copy that has lost as many shingles as the threshold allows for that kind of edit."""
+    words = words_of(text)
+    spare = (len(words) - 4) // 5
+    replaced = {
+        "clause": range(10, 10 + spare - 4),
+        "end": range(len(words) - spare, len(words)),
+        "scattered": range(10, 10 + spare // 5 * 10, 10),
+    }[edit]
+    return " ".join(f"x{at}" if at in replaced else word for at, word in enumerate(words))
+
+
+@pytest.mark.parametrize("edit", ["clause", "end", "scattered"])
+def test_every_embedded_copy_at_the_threshold_is_found(edit):
+    items = [(n, prose(30 + n % 71, f"item {n}")) for n in range(284)]
+    texts = [f"{prose(50, n)} {barely_copied(text, edit)} {prose(50, -n)}" for n, text in items]
+    leaks = ItemIndex(items, {}, LeakRule()).search(pa.array(texts))
+    found = {(number, leak[0]) for number, own in enumerate(leaks) for leak in own}
+    assert len(found) == len(items)
+    assert found == set(leaks_plainly(enumerate(texts), items))
+
+
+@pytest.mark.parametrize("threshold", [0.4, 0.8, 1.0])
+def test_best_windows_equal_brute_force_when_shingles_repeat_and_are_shared(spark, threshold):
+    def triples(words, item):
+        return set(zip(*(words[step:] for step in range(min(3, len(item))))))
+
+    chance = random.Random(0)
+    items, texts = ([chance.choices("abcd", k=chance.randint(1, most)) for _ in range(40)] for most in (16, 90))
+    uses, expected = Counter(triple for item in items for triple in triples(item, item)), []
+    for item_id, item in enumerate(items):
+        wanted = triples(item, item)
+        for doc_id, text in enumerate(texts):
+            windows = [text[at : at + len(item)] for at in range(max(1, len(text) - len(item) + 1))]
+            held = [math.fsum(1 / uses[triple] for triple in wanted & triples(window, item)) for window in windows]
+            share, at = max(held) / math.fsum(1 / uses[triple] for triple in wanted), held.index(max(held))
+            if share > threshold - 1e-12:
+                expected.append((doc_id, item_id, share, 2 * at, 2 * (at + len(windows[at])) - 1))
+    rows, item_rows = (list(enumerate(map(" ".join, side))) for side in (texts, items))
+    found = find_leaks(documents(spark, rows), benchmark(spark, item_rows), LeakRule(3, threshold))
+    assert bag(found.selectExpr("doc_id", "inline(leaks)")) == bag(expected)
+
+
 @pytest.mark.parametrize("block_bytes", [10**6, 3000])
 def test_a_shared_template_alone_is_no_leak(spark, block_bytes):
     template = prose(60, "template")
