@@ -1,4 +1,4 @@
-"""Counting listed words and stems in texts.
+"""Counting words and stems in texts, either listed ones or all of them by hash.
 
 A term is a lower-case word such as ``b"idiot"``, or a stem such as ``b"idiot*"``, which stands for all
 longer words that begin with it. Stems are cut by bytes, so terms are bytes and not strings.
@@ -17,6 +17,7 @@ from rowtrail.llm.logistic import SparseRows
 from rowtrail.llm.words import Words, hash_ranges
 
 STEM_BYTES = range(3, 13)
+N_BUCKETS = 1 << 18
 _WILDCARD = b"*"
 
 
@@ -65,6 +66,39 @@ class TermTable:
         return HashLookup(np.where(is_stem, stems, whole))
 
 
+class HashedTerms:
+    """The counts of all words and stems of some texts in `N_BUCKETS` buckets. Each distinct word is cut only once."""
+
+    def __init__(self, words: Words):
+        encoded = pa.array(words.hashes()).dictionary_encode()
+        numbers, shown = encoded.indices.to_numpy(), np.empty(len(encoded.dictionary), np.intp)
+        shown[numbers] = np.arange(len(words))
+        # With the longest words first, those that have a stem of some size are the first so many.
+        order = np.argsort(-words.sizes[shown])
+        starts, sizes = words.starts[shown[order]], words.sizes[shown[order]]
+        forms = [encoded.dictionary.to_numpy()[order]]
+        for size in STEM_BYTES:
+            longer = starts[sizes > size]
+            forms.append(hash_ranges(words.data, longer, np.full(len(longer), size), seed=True))
+        self._buckets = [(hashes % N_BUCKETS).astype(np.int32) for hashes in forms]
+        self._words, self._counts = np.argsort(order).astype(np.int32)[numbers], words.counts
+
+    def by_text(self, weights: np.ndarray) -> np.ndarray:
+        """For each text, the sum of its counts times the ``weights`` of their buckets."""
+        by_word, totals = np.zeros(len(self._buckets[0])), np.zeros(len(self._counts))
+        for buckets in self._buckets:
+            by_word[: len(buckets)] += weights.take(buckets)
+        worded = np.flatnonzero(self._counts)
+        totals[worded] = np.add.reduceat(by_word.take(self._words), offsets_of(self._counts)[worded])
+        return totals
+
+    def by_bucket(self, weights: np.ndarray) -> np.ndarray:
+        """For each bucket, the sum of its counts times the ``weights`` of their texts."""
+        by_word = np.bincount(self._words, np.repeat(weights, self._counts))
+        by_form = np.concatenate([by_word[: len(buckets)] for buckets in self._buckets])
+        return np.bincount(np.concatenate(self._buckets, dtype=np.intp), by_form, N_BUCKETS)
+
+
 def term_statistics(words: Words, is_marked: np.ndarray) -> tuple[pa.Array, np.ndarray, np.ndarray, np.ndarray]:
     """Every word and stem of some texts: the texts that have it, the marked ones of them, and its uses in those."""
     forms = [

@@ -2,9 +2,10 @@
 
 1. The voters are word lists and patterns: a built-in set, and lists mined from whatever labels there are.
 2. They vote on every document, and a `LabelModel` estimates how far to trust each from the votes' counts.
-3. Its posteriors label a sample of the corpus, on which a linear classifier over words and stems is trained.
+3. Its posteriors label a sample of the corpus, on which a linear classifier is trained. Its features are all
+   words and stems, by hash, and the patterns.
 
-Only that classifier scores, and it sees nothing but the text. The corpus is never shuffled.
+Only that classifier scores, and it sees nothing but the text. Only samples of the corpus are shuffled.
 """
 
 from __future__ import annotations
@@ -12,6 +13,7 @@ from __future__ import annotations
 from collections.abc import Iterable, Iterator, Mapping, Sequence
 from dataclasses import dataclass
 from functools import cached_property, partial
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -21,9 +23,10 @@ from pyspark.sql import functions as F
 
 from rowtrail.llm.arrays import lists, owners, value_offsets
 from rowtrail.llm.label_model import LabelModel
-from rowtrail.llm.logistic import LinearModel, SparseRows
+from rowtrail.llm.logistic import SparseRows
 from rowtrail.llm.tasks import annotate, bounded_sample, map_batches, slices, whole_text
-from rowtrail.llm.terms import TermTable, term_statistics, without_idle_stems
+from rowtrail.llm.terms import HashedTerms, TermTable, term_statistics, without_idle_stems
+from rowtrail.llm.text_classifier import TextClassifier, TextFeatures
 from rowtrail.llm.toxic_language import LEXICONS, PATTERNS
 from rowtrail.llm.words import Words
 from rowtrail.operators.frames import aggregate, unused_name
@@ -55,17 +58,16 @@ class Voters:
         patterns = pc.list_flatten(evidence["patterns"]).to_numpy(zero_copy_only=False).reshape(-1, len(PATTERNS))
         return np.hstack([counts @ self._members > 0, listed > 1, listed >= enough, patterns])
 
-    def features(self, counts: SparseRows, n_words: np.ndarray) -> SparseRows:
-        """The count of each term, then that of all listed words, through which a rare one shares the others' weight.
+    def features(self, texts: pa.Array) -> TextFeatures:
+        """The count of every word and stem, a flag for each pattern, and the total of listed words and patterns.
 
-        Counts are damped by length to between a rate, which would excuse long texts, and a plain count.
+        Through the total, a rare word or pattern shares the others' weight. Counts are damped by length to between
+        a rate, which would excuse long texts, and a plain count.
         """
-        by_term, _ = self.table.with_stems(counts)
-        listed = np.flatnonzero(self._is_listed[counts.columns])
-        rows, (n_texts, n_terms) = np.append(by_term.rows, counts.rows[listed]), counts.shape
-        columns = np.append(by_term.columns, np.full(len(listed), n_terms))
-        values = np.append(by_term.values * _TERM_SCALE, counts.values[listed]) / (1 + n_words[rows] / 100) ** 0.75
-        return SparseRows(rows, columns, values, (n_texts, n_terms + 1))
+        words, patterns = Words.folded(texts), _patterns(texts)
+        listed = (self.table.count(words) @ self._is_listed[:, None])[:, 0] + patterns.sum(axis=1)
+        damping = (1 + words.counts / 100) ** -0.75
+        return TextFeatures(HashedTerms(words), damping * _TERM_SCALE, np.column_stack([listed * damping, patterns]))
 
     @cached_property
     def _members(self) -> np.ndarray:
@@ -82,7 +84,7 @@ class ToxicityModel:
 
     voters: Voters
     label_model: LabelModel
-    classifier: LinearModel
+    classifier: TextClassifier
 
     def score(self, docs: DataFrame) -> DataFrame:
         """Add ``score``, the chance that the whole text is toxic.
@@ -97,18 +99,21 @@ class ToxicityModel:
         return annotate(docs, f"{name} double", self._score).where(F.col(name) < threshold).drop(name)
 
     def _score(self, texts: pa.Array) -> list[np.ndarray]:
-        words = Words.folded(texts)
-        features = self.voters.features(self.voters.table.count(words), words.counts)
-        return [self.classifier.probabilities(features)[:, 1]]
+        return [self.classifier.probabilities(texts)]
 
 
 def train_toxicity(
-    docs: DataFrame, labels: DataFrame, max_labelled: int = 30_000, max_training: int = 100_000
+    docs: DataFrame,
+    labels: DataFrame,
+    max_labelled: int = 30_000,
+    max_training: int = 100_000,
+    max_candidates: int = N_CANDIDATE_TERMS,
 ) -> ToxicityModel:
     """Train on ``docs`` and on ``labels`` (``doc_id``, ``toxic``), which may cover few of them or none.
 
-    Lists are mined from at most ``max_labelled`` labels, and the classifier is fitted to at most ``max_training``
-    documents, both chosen by hash. The label model counts the votes on all documents.
+    Lists are mined from at most ``max_labelled`` labelled documents, and the classifier is fitted to those and at
+    most ``max_training`` more, both chosen by hash. The label model counts the votes on all documents. Mining picks
+    from the ``max_candidates`` most telling terms; the classifier weighs every word and stem regardless.
 
     A label with a null id or value is ignored, and of conflicting labels the toxic one holds. Copies of a text
     count once in mining and fitting. Without documents, the model calls nothing toxic.
@@ -118,7 +123,7 @@ def train_toxicity(
     texts = docs.select("doc_id", whole_text().alias("text")).join(F.broadcast(sample), "doc_id", "left").drop("doc_id")
 
     built_in = {name: words.encode().split() for name, words in LEXICONS.items()}
-    table = TermTable([*_telling_terms(texts), *(term for lexicon in built_in.values() for term in lexicon)])
+    table = TermTable(chain(_telling_terms(texts, max_candidates), *built_in.values()))
     observed = annotate(texts.withColumn("key", F.xxhash64("text")), _EVIDENCE, partial(_observe, table=table))
     evidence = materialize(observed.drop("text"))
 
@@ -126,11 +131,11 @@ def train_toxicity(
     mined = _mine_lexicon(labelled, table)
     voters = Voters(table, built_in | {f"mined_{n}": mined[n::N_MINED_LEXICONS] for n in range(N_MINED_LEXICONS)})
     label_model = _fit_label_model(evidence, voters)
-    training = bounded_sample(evidence, "key", max_training).toArrow()
-    return ToxicityModel(voters, label_model, _fit_classifier(training, voters, label_model))
+    training = pa.concat_tables([labelled, bounded_sample(evidence, "key", max_training).toArrow()])
+    return ToxicityModel(voters, label_model, _fit_classifier(texts, training, voters, label_model))
 
 
-def _telling_terms(texts: DataFrame) -> list[bytes]:
+def _telling_terms(texts: DataFrame, bound: int) -> list[bytes]:
     """The words and stems that most significantly raise the odds that a text is toxic, at least twofold."""
 
     def count(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple]:
@@ -144,7 +149,7 @@ def _telling_terms(texts: DataFrame) -> list[bytes]:
     partial_counts = map_batches(labelled.rows, "term binary, n long, n_toxic long, n_uses long", count)
     counts = aggregate(partial_counts, ["term"], n="sum(n)", n_toxic="sum(n_toxic)", n_uses="sum(n_uses)")
     telling = counts.where(f"n_toxic >= greatest(2, n * {2 * rate / (1 + rate)}D)")
-    best = telling.orderBy(F.expr(f"(n * {rate}D - n_toxic) / sqrt(n)"), "term").limit(N_CANDIDATE_TERMS).collect()
+    best = telling.orderBy(F.expr(f"(n * {rate}D - n_toxic) / sqrt(n)"), "term").limit(bound).collect()
     labelled.discard()
     return without_idle_stems({bytes(row.term): row.n_uses for row in best})
 
@@ -153,11 +158,15 @@ def _observe(texts: pa.Array, table: TermTable) -> tuple:
     words = Words.folded(texts)
     counts = table.count(words)
     offsets = np.searchsorted(counts.rows, np.arange(len(texts) + 1))
-    matches = [pc.match_substring_regex(texts, pattern).to_numpy(zero_copy_only=False) for pattern in PATTERNS.values()]
-    patterns = lists(np.stack(matches, axis=1).ravel(), np.arange(len(texts) + 1) * len(PATTERNS))
+    patterns = lists(_patterns(texts).ravel(), np.arange(len(texts) + 1) * len(PATTERNS))
     return words.counts, lists(counts.columns, offsets), lists(counts.values, offsets), patterns
 
 
+def _patterns(texts: pa.Array) -> np.ndarray:
+    matches = [pc.match_substring_regex(texts, pattern).to_numpy(zero_copy_only=False) for pattern in PATTERNS.values()]
+    return np.stack(matches, axis=1)
+
+
 def _mine_lexicon(labelled: pa.Table, table: TermTable) -> list[bytes]:
     """Greedily choose terms until none explains more than one further toxic text, net of the clean ones it touches.
 
@@ -193,11 +202,13 @@ def _fit_label_model(evidence: DataFrame, voters: Voters) -> LabelModel:
     return LabelModel.fit(tally["ballot"].to_numpy()[:, None] & bits > 0, tally["count"].to_numpy(), _known(tally))
 
 
-def _fit_classifier(training: pa.Table, voters: Voters, label_model: LabelModel) -> LinearModel:
-    known = _known(training)
-    posterior = np.where(np.isnan(known), label_model.posterior(voters.vote(training)), known)
-    features = voters.features(_term_counts(training, voters.table), training["n_words"].to_numpy())
-    return LinearModel.fit(features, np.stack([1 - posterior, posterior], axis=1), _PENALTY)
+def _fit_classifier(texts: DataFrame, training: pa.Table, voters: Voters, label_model: LabelModel) -> TextClassifier:
+    posterior = pa.array(label_model.posterior(voters.vote(training)))
+    chosen = texts.sparkSession.createDataFrame(training.select(["key", "known"]).append_column("posterior", posterior))
+    targets = aggregate(chosen, ["key"], target="nvl(double(max(known)), max(posterior))")
+    examples = texts.join(F.broadcast(targets), F.xxhash64("text") == F.col("key")).select("text", "target").distinct()
+    # One weight stands for the two opposite halves that the classes would have, whose squares add up to half of its.
+    return TextClassifier.fit(examples, voters.features, _PENALTY / 2)
 
 
 def _enough(n_words: np.ndarray) -> np.ndarray:

@@ -71,6 +71,32 @@ def test_unlisted_words_are_learned_and_carry_over_to_new_forms(slang_model, spa
     assert abusive > 0.9 > 0.1 > clean
 
 
+def test_words_beyond_the_mined_candidates_have_weight(spark):
+    crowd = " ".join(f"w{n:04}" for n in range(2100))
+    rows = [(n, f"{crowd} {prose(10, n)}" if n < 30 else laced(n, SLANG)) for n in range(55)]
+    rows += [(n, prose(100, n)) for n in range(55, 300)]
+    model = train_toxicity(documents(spark, rows), labels(spark, [(n, int(n < 55)) for n, _ in rows]))
+    assert not any(term.startswith(b"gro") for term in model.voters.table.terms)
+    abusive, clean = scores(model, spark, [laced(1000, SLANG), prose(100, 1000)])
+    assert abusive > 0.7 > 0.1 > clean
+
+
+def test_a_pattern_counts_in_words_that_training_never_saw(spark):
+    rows = [(n, f"{prose(100, n)} {'they deserve to die' if n % 5 == 0 else ''}") for n in range(300)]
+    rows += [(n, f"{prose(100, n)} to die they deserve") for n in range(301, 601, 5)]
+    model = train_toxicity(documents(spark, rows), labels(spark, [(n, int(n % 5 == 0)) for n, _ in rows]))
+    abusive, clean = scores(model, spark, [f"{prose(100, 1000)} kill yourself", prose(100, 1000)])
+    assert abusive > 0.7 > 0.1 > clean
+
+
+def test_fitting_in_tasks_gives_the_same_weights(spark, monkeypatch):
+    docs = documents(spark, [(n, laced(n, INSULTS) if n % 5 == 0 else prose(100, n)) for n in range(1, 40)])
+    local = train_toxicity(docs, labels(spark, []))
+    monkeypatch.setattr("rowtrail.llm.text_classifier._LOCAL_BYTES", 0)
+    monkeypatch.setattr("rowtrail.llm.text_classifier._BLOCK_BYTES", 5000)
+    assert np.array_equal(train_toxicity(docs, labels(spark, [])).classifier.weights, local.classifier.weights)
+
+
 def test_built_in_voters_suffice_without_any_label(spark):
     rows = [(n, laced(n, INSULTS) if n % 5 == 0 else prose(100, n)) for n in range(1, 300)]
     model = train_toxicity(documents(spark, rows), labels(spark, []))
