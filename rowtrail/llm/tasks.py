@@ -3,11 +3,12 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Iterable, Iterator, Sequence
+from contextlib import contextmanager
 from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
@@ -17,6 +18,7 @@ from rowtrail.operators.frames import unused_name
 from rowtrail.sources.shipping import ship_library
 
 SLICE_BYTES = 1 << 20
+_BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 
 
 def whole_text(column: str = "text") -> Column:
@@ -75,6 +77,20 @@ def map_groups(
     return rows.groupBy(key).cogroup(other.groupBy(key)).applyInArrow(lambda left, right: table(left, right), schema)
 
 
+@contextmanager
+def small_batches(spark: SparkSession, size: int = SLICE_BYTES) -> Iterator[None]:
+    """Have the actions in the block end each batch that they send to Python once it holds ``size`` bytes.
+
+    A batch is held several times outside the heap, by the executor and by its worker, which keeps that memory.
+    """
+    earlier = spark.conf.get(_BATCH_SETTING)
+    spark.conf.set(_BATCH_SETTING, size)
+    try:
+        yield
+    finally:
+        spark.conf.set(_BATCH_SETTING, earlier)
+
+
 def slices(offsets: np.ndarray, size: int = SLICE_BYTES) -> Iterator[slice]:
     """Consecutive rows whose values begin within the same stretch of ``size``. No value is cut."""
     cuts = [*np.flatnonzero(run_starts(offsets[:-1] // size)).tolist(), len(offsets) - 1]

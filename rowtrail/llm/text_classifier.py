@@ -11,12 +11,11 @@ from operator import add
 
 import numpy as np
 import pyarrow as pa
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 
 from rowtrail.llm.arrays import value_offsets
 from rowtrail.llm.logistic import minimize
-from rowtrail.llm.tasks import map_batches, slices
+from rowtrail.llm.tasks import map_batches, slices, small_batches
 from rowtrail.llm.terms import N_BUCKETS, HashedTerms
 
 _BLOCK_BYTES = 4 << 20
@@ -76,7 +75,10 @@ class TextClassifier:
 
 @contextmanager
 def _summing(examples: DataFrame, describe: Callable[[pa.Array], TextFeatures]) -> Iterator[Callable[..., np.ndarray]]:
-    """Describe the examples once, and give a function that sums ``work(features, targets, *given)`` over them."""
+    """Describe the examples once, and give a function that sums ``work(features, targets, *given)`` over them.
+
+    The blocks stay a DataFrame: an RDD would start a second Python worker for each core, beside that of the batches.
+    """
 
     def described(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple]:
         for batch in batches:
@@ -84,24 +86,35 @@ def _summing(examples: DataFrame, describe: Callable[[pa.Array], TextFeatures])
                 yield ([pickle.dumps((describe(batch["text"][part]), batch["target"][part].to_numpy()))],)
 
     context = examples.sparkSession.sparkContext
-    blocks = map_batches(examples.coalesce(context.defaultParallelism), "block binary", described).rdd
-    blocks = blocks.map(lambda row: bytes(row.block)).persist(StorageLevel.MEMORY_AND_DISK)
+    blocks = map_batches(examples.coalesce(context.defaultParallelism), "block binary", described)
 
     def in_tasks(work: Callable[..., np.ndarray], *given: np.ndarray) -> np.ndarray:
         shared = context.broadcast(given)
+
+        def summed(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple]:
+            parts = (work(*block, *shared.value) for batch in batches for block in _unpickled(batch))
+            if (first := next(parts, None)) is not None:
+                yield ([pickle.dumps(reduce(add, parts, first))],)
+
         try:
-            return blocks.map(lambda block: work(*pickle.loads(block), *shared.value)).reduce(add)
+            return reduce(add, _unpickled(map_batches(blocks, "part binary", summed).toArrow()))
         finally:
             shared.destroy()
 
-    try:
-        if blocks.map(len).sum() > _LOCAL_BYTES:
-            yield in_tasks
-        else:
-            local = list(map(pickle.loads, blocks.collect())) or [(describe(pa.array([], pa.string())), np.empty(0))]
-            yield lambda work, *given: reduce(add, (work(*block, *given) for block in local))
-    finally:
-        blocks.unpersist()
+    with small_batches(examples.sparkSession, _BLOCK_BYTES):
+        blocks.persist()
+        try:
+            if blocks.selectExpr("nvl(sum(length(block)), 0)").first()[0] > _LOCAL_BYTES:
+                yield in_tasks
+            else:
+                local = list(_unpickled(blocks.toArrow())) or [(describe(pa.array([], pa.string())), np.empty(0))]
+                yield lambda work, *given: reduce(add, (work(*block, *given) for block in local))
+        finally:
+            blocks.unpersist()
+
+
+def _unpickled(rows: pa.RecordBatch | pa.Table) -> Iterator:
+    return (pickle.loads(value.as_buffer()) for value in rows[0])
 
 
 def _fit_without_terms(rows: np.ndarray, penalty: float) -> np.ndarray:

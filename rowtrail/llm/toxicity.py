@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 from rowtrail.llm.arrays import lists, owners, value_offsets
 from rowtrail.llm.label_model import LabelModel
 from rowtrail.llm.logistic import SparseRows
-from rowtrail.llm.tasks import annotate, bounded_sample, map_batches, slices, whole_text
+from rowtrail.llm.tasks import annotate, bounded_sample, map_batches, slices, small_batches, whole_text
 from rowtrail.llm.terms import HashedTerms, TermTable, term_statistics, without_idle_stems
 from rowtrail.llm.text_classifier import TextClassifier, TextFeatures
 from rowtrail.llm.toxic_language import LEXICONS, PATTERNS
@@ -123,15 +123,16 @@ def train_toxicity(
     texts = docs.select("doc_id", whole_text().alias("text")).join(F.broadcast(sample), "doc_id", "left").drop("doc_id")
 
     built_in = {name: words.encode().split() for name, words in LEXICONS.items()}
-    table = TermTable(chain(_telling_terms(texts, max_candidates), *built_in.values()))
-    observed = annotate(texts.withColumn("key", F.xxhash64("text")), _EVIDENCE, partial(_observe, table=table))
-    evidence = materialize(observed.drop("text"))
+    with small_batches(docs.sparkSession):
+        table = TermTable(chain(_telling_terms(texts, max_candidates), *built_in.values()))
+        observed = annotate(texts.withColumn("key", F.xxhash64("text")), _EVIDENCE, partial(_observe, table=table))
+        evidence = materialize(observed.drop("text"))
 
-    labelled = bounded_sample(evidence.where("known IS NOT NULL"), "key", max_labelled).toArrow()
-    mined = _mine_lexicon(labelled, table)
+    labelled = bounded_sample(evidence.where("known IS NOT NULL"), "key", max_labelled)
+    mined = _mine_lexicon(labelled.toArrow(), table)
     voters = Voters(table, built_in | {f"mined_{n}": mined[n::N_MINED_LEXICONS] for n in range(N_MINED_LEXICONS)})
     label_model = _fit_label_model(evidence, voters)
-    training = pa.concat_tables([labelled, bounded_sample(evidence, "key", max_training).toArrow()])
+    training = labelled.unionByName(bounded_sample(evidence, "key", max_training))
     return ToxicityModel(voters, label_model, _fit_classifier(texts, training, voters, label_model))
 
 
@@ -202,10 +203,12 @@ def _fit_label_model(evidence: DataFrame, voters: Voters) -> LabelModel:
     return LabelModel.fit(tally["ballot"].to_numpy()[:, None] & bits > 0, tally["count"].to_numpy(), _known(tally))
 
 
-def _fit_classifier(texts: DataFrame, training: pa.Table, voters: Voters, label_model: LabelModel) -> TextClassifier:
-    posterior = pa.array(label_model.posterior(voters.vote(training)))
-    chosen = texts.sparkSession.createDataFrame(training.select(["key", "known"]).append_column("posterior", posterior))
-    targets = aggregate(chosen, ["key"], target="nvl(double(max(known)), max(posterior))")
+def _fit_classifier(texts: DataFrame, training: DataFrame, voters: Voters, label_model: LabelModel) -> TextClassifier:
+    def posteriors(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple]:
+        return ((batch["key"], batch["known"], label_model.posterior(voters.vote(batch))) for batch in batches)
+
+    chosen = map_batches(training, "key long, known boolean, posterior double", posteriors)
+    targets = materialize(aggregate(chosen, ["key"], target="nvl(double(max(known)), max(posterior))"))
     examples = texts.join(F.broadcast(targets), F.xxhash64("text") == F.col("key")).select("text", "target").distinct()
     # One weight stands for the two opposite halves that the classes would have, whose squares add up to half of its.
     return TextClassifier.fit(examples, voters.features, _PENALTY / 2)
