@@ -6,13 +6,13 @@ longer words that begin with it. Stems are cut by bytes, so terms are bytes and
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Iterator, Mapping
+from collections.abc import Iterable, Iterator, Mapping, Sequence
 from functools import cached_property
 
 import numpy as np
 import pyarrow as pa
 
-from rowtrail.llm.arrays import HashLookup, bytes_of, offsets_of, packed, ranges, run_starts, sums
+from rowtrail.llm.arrays import HashLookup, bytes_of, offsets_of, owners, packed, ranges, run_starts, sums
 from rowtrail.llm.logistic import SparseRows
 from rowtrail.llm.words import Words, hash_ranges
 
@@ -21,6 +21,31 @@ N_BUCKETS = 1 << 18
 _WILDCARD = b"*"
 
 
+class Vocabulary:
+    """The distinct words of some texts, so that each is cut into stems only once, however often it is used.
+
+    ``numbers`` gives every word's place in ``hashes``. With the longest words first, those that have a stem of some
+    size are the first so many.
+    """
+
+    def __init__(self, words: Words):
+        hashes, numbers = _numbered(words.hashes())
+        shown, places = np.empty(len(hashes), np.intp), np.empty(len(hashes), np.int32)
+        shown[numbers] = np.arange(len(words))
+        order = np.argsort(-words.sizes[shown])
+        places[order] = np.arange(len(order))
+        self.words, self.hashes, self.numbers = words, hashes[order], places.take(numbers)
+        self._starts, self._sizes = words.starts[shown[order]], words.sizes[shown[order]]
+        self._stems: dict[int, np.ndarray] = {}
+
+    def stems(self, size: int) -> np.ndarray:
+        """The hash of the first ``size`` bytes of each distinct word that is longer."""
+        if size not in self._stems:
+            longer = self._starts[: np.count_nonzero(self._sizes > size)]
+            self._stems[size] = hash_ranges(self.words.data, longer, np.full(len(longer), size), seed=True)
+        return self._stems[size]
+
+
 class TermTable:
     """A fixed list of terms. A word counts once, under the most specific term that fits it."""
 
@@ -28,14 +53,16 @@ class TermTable:
         self.terms = sorted(set(terms))
         self.number_of = {term: number for number, term in enumerate(self.terms)}
 
-    def count(self, words: Words) -> SparseRows:
+    def count(self, vocabulary: Vocabulary) -> SparseRows:
         """How many words of each text fall under each term, ordered by text."""
-        best = np.full(len(words), -1)
+        best, words = np.full(len(vocabulary.hashes), -1), vocabulary.words
         stem_sizes = sorted({len(term) - 1 for term in self.terms if term.endswith(_WILDCARD)})
-        for chosen, sizes, is_stem in _forms(words, stem_sizes):
-            found, terms = self._lookup.find(hash_ranges(words.data, words.starts[chosen], sizes, seed=is_stem))
-            best[chosen[found]] = terms
-        cells, counts = np.unique((words.text_of * len(self.terms) + best)[best >= 0], return_counts=True)
+        for hashes in (*map(vocabulary.stems, stem_sizes), vocabulary.hashes):
+            found, terms = self._lookup.find(hashes)
+            best[found] = terms
+        listed = np.flatnonzero((best >= 0).take(vocabulary.numbers))
+        uses = words.text_of[listed] * len(self.terms) + best[vocabulary.numbers[listed]]
+        cells, counts = np.unique(uses, return_counts=True)
         return SparseRows(*np.divmod(cells, len(self.terms)), counts, (len(words.counts), len(self.terms)))
 
     def with_stems(self, counts: SparseRows) -> tuple[SparseRows, np.ndarray]:
@@ -67,36 +94,73 @@ class TermTable:
 
 
 class HashedTerms:
-    """The counts of all words and stems of some texts in `N_BUCKETS` buckets. Each distinct word is cut only once."""
+    """The counts of all words and stems of some texts in `N_BUCKETS` buckets.
 
-    def __init__(self, words: Words):
-        encoded = pa.array(words.hashes()).dictionary_encode()
-        numbers, shown = encoded.indices.to_numpy(), np.empty(len(encoded.dictionary), np.intp)
-        shown[numbers] = np.arange(len(words))
-        # With the longest words first, those that have a stem of some size are the first so many.
-        order = np.argsort(-words.sizes[shown])
-        starts, sizes = words.starts[shown[order]], words.sizes[shown[order]]
-        forms = [encoded.dictionary.to_numpy()[order]]
-        for size in STEM_BYTES:
-            longer = starts[sizes > size]
-            forms.append(hash_ranges(words.data, longer, np.full(len(longer), size), seed=True))
-        self._buckets = [(hashes % N_BUCKETS).astype(np.int32) for hashes in forms]
-        self._words, self._counts = np.argsort(order).astype(np.int32)[numbers], words.counts
+    ``buckets`` has an array for each size of stem and a last one for whole words, all in the vocabulary's order.
+    """
+
+    def __init__(self, vocabulary: Vocabulary):
+        forms = *map(vocabulary.stems, STEM_BYTES), vocabulary.hashes
+        self.buckets = [(hashes & (N_BUCKETS - 1)).astype(np.int32) for hashes in forms]
+        self.numbers, self.n_words = vocabulary.numbers, vocabulary.words.counts
+
+    @property
+    def nbytes(self) -> int:
+        return sum(array.nbytes for array in (*self.buckets, self.numbers, self.n_words))
 
     def by_text(self, weights: np.ndarray) -> np.ndarray:
         """For each text, the sum of its counts times the ``weights`` of their buckets."""
-        by_word, totals = np.zeros(len(self._buckets[0])), np.zeros(len(self._counts))
-        for buckets in self._buckets:
+        by_word = weights.take(self.buckets[-1])
+        for buckets in self.buckets[:-1]:
             by_word[: len(buckets)] += weights.take(buckets)
-        worded = np.flatnonzero(self._counts)
-        totals[worded] = np.add.reduceat(by_word.take(self._words), offsets_of(self._counts)[worded])
-        return totals
+        return _totals(by_word.take(self.numbers), self.n_words)
+
+
+class SharedTerms:
+    """The counts of several `HashedTerms`, in a form that takes longer to make and less to keep and to weigh.
+
+    The terms form a tree: a stem hangs under the next shorter one, and a word under its longest stem. So a stem is
+    weighed once for all its words and a word once for all texts, and a text names each of its words once.
+    """
+
+    def __init__(self, parts: Sequence[HashedTerms]):
+        # Node 0 is the root. Level by level, each distinct word of each part moves down from there to its own node.
+        reached = [np.zeros(len(part.buckets[-1]), np.int64) for part in parts]
+        self._levels, self._n_nodes = [], 1
+        for level in zip(*(part.buckets for part in parts)):
+            steps = [nodes[: len(buckets)] * N_BUCKETS + buckets for nodes, buckets in zip(reached, level)]
+            distinct, numbers = _numbered(np.concatenate(steps))
+            for nodes, children in zip(reached, _split(numbers, map(len, steps))):
+                nodes[: len(children)] = self._n_nodes + children
+            parents, buckets = (column.astype(np.int32) for column in np.divmod(distinct, N_BUCKETS))
+            self._levels.append((slice(self._n_nodes, self._n_nodes + len(distinct)), parents, buckets))
+            self._n_nodes += len(distinct)
+        self._parts = [self._counted(nodes.take(part.numbers), part.n_words) for nodes, part in zip(reached, parts)]
+
+    def by_text(self, weights: np.ndarray) -> np.ndarray:
+        """For each text, the sum of its counts times the ``weights`` of their buckets."""
+        by_node = np.zeros(self._n_nodes)
+        for level, parents, buckets in self._levels:
+            np.add(by_node.take(parents), weights.take(buckets), out=by_node[level])
+        return np.concatenate([_totals(by_node.take(nodes) * uses, sizes) for nodes, uses, sizes in self._parts])
 
     def by_bucket(self, weights: np.ndarray) -> np.ndarray:
         """For each bucket, the sum of its counts times the ``weights`` of their texts."""
-        by_word = np.bincount(self._words, np.repeat(weights, self._counts))
-        by_form = np.concatenate([by_word[: len(buckets)] for buckets in self._buckets])
-        return np.bincount(np.concatenate(self._buckets, dtype=np.intp), by_form, N_BUCKETS)
+        by_node, totals = np.zeros(self._n_nodes), np.zeros(N_BUCKETS)
+        by_part = _split(weights, (len(sizes) for _, _, sizes in self._parts))
+        for (nodes, uses, sizes), own in zip(self._parts, by_part):
+            np.add.at(by_node, nodes, np.repeat(own, sizes) * uses)
+        for level, parents, buckets in reversed(self._levels):
+            np.add.at(by_node[: level.start], parents, by_node[level])
+            np.add.at(totals, buckets, by_node[level])
+        return totals
+
+    def _counted(self, nodes: np.ndarray, n_words: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Each text's distinct nodes, their uses and their number. Their order, by first use, is the text's own."""
+        cells, numbers = _numbered(owners(n_words) * self._n_nodes + nodes)
+        (texts, nodes), uses = np.divmod(cells, self._n_nodes), np.bincount(numbers)
+        narrow = np.min_scalar_type(uses.max(initial=0))
+        return nodes.astype(np.int32), uses.astype(narrow), np.bincount(texts, minlength=len(n_words))
 
 
 def term_statistics(words: Words, is_marked: np.ndarray) -> tuple[pa.Array, np.ndarray, np.ndarray, np.ndarray]:
@@ -125,6 +189,23 @@ def without_idle_stems(uses: Mapping[bytes, int]) -> list[bytes]:
     return sorted(uses.keys() - idle)
 
 
+def _numbered(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The distinct keys in the order of their first use, and the place of each key among them."""
+    encoded = pa.array(keys).dictionary_encode()
+    return encoded.dictionary.to_numpy(), encoded.indices.to_numpy()
+
+
+def _split(values: np.ndarray, sizes: Iterable[int]) -> list[np.ndarray]:
+    return np.split(values, np.cumsum(list(sizes))[:-1])
+
+
+def _totals(values: np.ndarray, sizes: np.ndarray) -> np.ndarray:
+    """The sum of each list of floats, whose rounding does not depend on the other lists; 0 for an empty one."""
+    totals, filled = np.zeros(len(sizes)), np.flatnonzero(sizes)
+    totals[filled] = np.add.reduceat(values, offsets_of(sizes)[filled])
+    return totals
+
+
 def _stems(term: bytes) -> list[bytes]:
     return [term[:size] + _WILDCARD for size in range(len(term.removesuffix(_WILDCARD)))]
 

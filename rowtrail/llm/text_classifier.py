@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import pickle
-from collections.abc import Callable, Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass
 from functools import reduce
@@ -15,22 +15,25 @@ from pyspark.sql import DataFrame
 
 from rowtrail.llm.arrays import value_offsets
 from rowtrail.llm.logistic import minimize
-from rowtrail.llm.tasks import map_batches, slices, small_batches
-from rowtrail.llm.terms import N_BUCKETS, HashedTerms
+from rowtrail.llm.tasks import SLICE_BYTES, map_batches, slices, small_batches
+from rowtrail.llm.terms import N_BUCKETS, HashedTerms, SharedTerms
 
-_BLOCK_BYTES = 4 << 20
+_BLOCK_BYTES = SLICE_BYTES
+# Blocks share their words and stems in groups of about this size, which bounds what a worker holds at a time.
+_GROUP_BYTES = 32 << 20
 # For features of up to this size, a Spark job per step would take longer than the step.
 _LOCAL_BYTES = 32 << 20
 # The bias is held only loosely, enough to keep it finite when a class has no example.
 _BIAS_PENALTY = 5e-4
 _GRAIN = 2.0**-28
+_PIECES = "piece binary, is_last boolean"
 
 
 @dataclass(frozen=True)
 class TextFeatures:
     """A row per text: its hashed ``terms`` times its entry of ``scales``, then its row of ``others``, then a one."""
 
-    terms: HashedTerms
+    terms: HashedTerms | SharedTerms
     scales: np.ndarray
     others: np.ndarray
 
@@ -39,7 +42,7 @@ class TextFeatures:
         return self.terms.by_text(weights) * self.scales + others + weights[-1]
 
     def totals(self, weights: np.ndarray, power: int = 1) -> np.ndarray:
-        """The weighted sum of the rows, with ``scales`` and ``others`` raised to ``power``."""
+        """The weighted sum of the rows, with ``scales`` and ``others`` raised to ``power``. Needs `SharedTerms`."""
         terms = self.terms.by_bucket(_summable(weights * self.scales**power))
         others = _summable(np.column_stack([weights[:, None] * self.others**power, weights]))
         return np.append(terms, others.sum(axis=0))
@@ -55,7 +58,7 @@ class TextClassifier:
     @classmethod
     def fit(cls, examples: DataFrame, describe: Callable[[pa.Array], TextFeatures], penalty: float) -> TextClassifier:
         """Minimize the cross-entropy on ``examples`` (``text``, and a chance as ``target``), with a ridge."""
-        with _summing(examples, describe) as total:
+        with _summing(examples, describe, _grouped) as total:
             others = total(lambda features, targets: [np.column_stack([features.others, targets])])
             start = np.append(np.zeros(N_BUCKETS), _fit_without_terms(np.concatenate(others), penalty))
             ridge = np.append(np.full(len(start) - 1, penalty), _BIAS_PENALTY)
@@ -74,47 +77,92 @@ class TextClassifier:
 
 
 @contextmanager
-def _summing(examples: DataFrame, describe: Callable[[pa.Array], TextFeatures]) -> Iterator[Callable[..., np.ndarray]]:
+def _summing(
+    examples: DataFrame,
+    describe: Callable[[pa.Array], TextFeatures],
+    regroup: Callable[[Iterable[tuple]], Iterator[tuple]] = iter,
+) -> Iterator[Callable[..., np.ndarray]]:
     """Describe the examples once, and give a function that sums ``work(features, targets, *given)`` over them.
 
-    The blocks stay a DataFrame: an RDD would start a second Python worker for each core, beside that of the batches.
+    ``regroup`` turns a task's blocks of features and targets into those that are kept. They stay a DataFrame: an RDD
+    would start a second Python worker for each core, beside that of the batches.
     """
 
     def described(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple]:
         for batch in batches:
             for part in slices(value_offsets(batch["text"]), _BLOCK_BYTES):
-                yield ([pickle.dumps((describe(batch["text"][part]), batch["target"][part].to_numpy()))],)
+                # A view of the targets would keep the batch's texts in memory.
+                yield describe(batch["text"][part]), batch["target"][part].to_numpy().copy()
 
     context = examples.sparkSession.sparkContext
-    blocks = map_batches(examples.coalesce(context.defaultParallelism), "block binary", described)
+    dealt = examples.coalesce(context.defaultParallelism)
+    blocks = map_batches(dealt, _PIECES, lambda batches: _pickled(regroup(described(batches))))
 
     def in_tasks(work: Callable[..., np.ndarray], *given: np.ndarray) -> np.ndarray:
         shared = context.broadcast(given)
 
         def summed(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple]:
-            parts = (work(*block, *shared.value) for batch in batches for block in _unpickled(batch))
+            parts = (work(*block, *shared.value) for block in _unpickled(batches))
             if (first := next(parts, None)) is not None:
-                yield ([pickle.dumps(reduce(add, parts, first))],)
+                yield from _pickled([reduce(add, parts, first)])
 
         try:
-            return reduce(add, _unpickled(map_batches(blocks, "part binary", summed).toArrow()))
+            return reduce(add, _unpickled(map_batches(blocks, _PIECES, summed).toArrow().to_batches()))
         finally:
             shared.destroy()
 
     with small_batches(examples.sparkSession, _BLOCK_BYTES):
         blocks.persist()
         try:
-            if blocks.selectExpr("nvl(sum(length(block)), 0)").first()[0] > _LOCAL_BYTES:
+            if blocks.selectExpr("nvl(sum(length(piece)), 0)").first()[0] > _LOCAL_BYTES:
                 yield in_tasks
             else:
-                local = list(_unpickled(blocks.toArrow())) or [(describe(pa.array([], pa.string())), np.empty(0))]
+                local = list(_unpickled(blocks.toArrow().to_batches()))
+                local = local or list(regroup([(describe(pa.array([], pa.string())), np.empty(0))]))
                 yield lambda work, *given: reduce(add, (work(*block, *given) for block in local))
         finally:
             blocks.unpersist()
 
 
-def _unpickled(rows: pa.RecordBatch | pa.Table) -> Iterator:
-    return (pickle.loads(value.as_buffer()) for value in rows[0])
+def _grouped(blocks: Iterable[tuple]) -> Iterator[tuple]:
+    """Merge consecutive blocks, since every pass of the fit weighs the words and stems of each block anew."""
+    group, size = [], 0
+    for features, targets in blocks:
+        group.append((features, targets))
+        size += features.terms.nbytes + features.others.nbytes
+        if size >= _GROUP_BYTES:
+            yield _merged(*zip(*group))
+            group, size = [], 0
+    if group:
+        yield _merged(*zip(*group))
+
+
+def _merged(parts: Sequence[TextFeatures], targets: Sequence[np.ndarray]) -> tuple[TextFeatures, np.ndarray]:
+    terms, scales, others = zip(*((part.terms, part.scales, part.others) for part in parts))
+    return TextFeatures(SharedTerms(terms), np.concatenate(scales), np.concatenate(others)), np.concatenate(targets)
+
+
+def _pickled(values: Iterable) -> Iterator[tuple]:
+    """Each value as a row for each of its arrays and a last one for the rest: large rows are slow to pass on.
+
+    The rows have to stay in their partition and in order.
+    """
+    for value in values:
+        arrays: list[pickle.PickleBuffer] = []
+        rest = pickle.dumps(value, protocol=5, buffer_callback=arrays.append)
+        yield from (([bytes(array.raw())], [False]) for array in arrays)
+        yield [rest], [True]
+
+
+def _unpickled(batches: Iterable[pa.RecordBatch]) -> Iterator:
+    arrays = []
+    for batch in batches:
+        for piece, is_last in zip(batch["piece"], batch["is_last"].to_pylist()):
+            if is_last:
+                yield pickle.loads(piece.as_buffer(), buffers=arrays)
+                arrays = []
+            else:
+                arrays.append(piece.as_buffer())
 
 
 def _fit_without_terms(rows: np.ndarray, penalty: float) -> np.ndarray:

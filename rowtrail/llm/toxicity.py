@@ -25,7 +25,7 @@ from rowtrail.llm.arrays import lists, owners, value_offsets
 from rowtrail.llm.label_model import LabelModel
 from rowtrail.llm.logistic import SparseRows
 from rowtrail.llm.tasks import annotate, bounded_sample, map_batches, slices, small_batches, whole_text
-from rowtrail.llm.terms import HashedTerms, TermTable, term_statistics, without_idle_stems
+from rowtrail.llm.terms import HashedTerms, TermTable, Vocabulary, term_statistics, without_idle_stems
 from rowtrail.llm.text_classifier import TextClassifier, TextFeatures
 from rowtrail.llm.toxic_language import LEXICONS, PATTERNS
 from rowtrail.llm.words import Words
@@ -39,6 +39,7 @@ _PENALTY = 0.1
 # Smaller features need larger weights, so the penalty weighs more on single terms than on their total.
 _TERM_SCALE = 0.3
 _EVIDENCE = "n_words int, terms array<int>, counts array<int>, patterns array<boolean>"
+_ANY_PATTERN = "|".join(f"(?:{pattern})" for pattern in PATTERNS.values())
 
 
 @dataclass(frozen=True)
@@ -64,10 +65,11 @@ class Voters:
         Through the total, a rare word or pattern shares the others' weight. Counts are damped by length to between
         a rate, which would excuse long texts, and a plain count.
         """
-        words, patterns = Words.folded(texts), _patterns(texts)
-        listed = (self.table.count(words) @ self._is_listed[:, None])[:, 0] + patterns.sum(axis=1)
-        damping = (1 + words.counts / 100) ** -0.75
-        return TextFeatures(HashedTerms(words), damping * _TERM_SCALE, np.column_stack([listed * damping, patterns]))
+        vocabulary, patterns = Vocabulary(Words.folded(texts)), _patterns(texts)
+        listed = (self.table.count(vocabulary) @ self._is_listed[:, None])[:, 0] + patterns.sum(axis=1)
+        damping = (1 + vocabulary.words.counts / 100) ** -0.75
+        others = np.column_stack([listed * damping, patterns])
+        return TextFeatures(HashedTerms(vocabulary), damping * _TERM_SCALE, others)
 
     @cached_property
     def _members(self) -> np.ndarray:
@@ -157,15 +159,19 @@ def _telling_terms(texts: DataFrame, bound: int) -> list[bytes]:
 
 def _observe(texts: pa.Array, table: TermTable) -> tuple:
     words = Words.folded(texts)
-    counts = table.count(words)
+    counts = table.count(Vocabulary(words))
     offsets = np.searchsorted(counts.rows, np.arange(len(texts) + 1))
     patterns = lists(_patterns(texts).ravel(), np.arange(len(texts) + 1) * len(PATTERNS))
     return words.counts, lists(counts.columns, offsets), lists(counts.values, offsets), patterns
 
 
 def _patterns(texts: pa.Array) -> np.ndarray:
-    matches = [pc.match_substring_regex(texts, pattern).to_numpy(zero_copy_only=False) for pattern in PATTERNS.values()]
-    return np.stack(matches, axis=1)
+    """A flag for each text and pattern. Most texts match none, which one scan for all patterns together shows."""
+    matching = pc.match_substring_regex(texts, _ANY_PATTERN).to_numpy(zero_copy_only=False)
+    suspects, flags = texts.filter(matching), np.zeros((len(texts), len(PATTERNS)), bool)
+    for number, pattern in enumerate(PATTERNS.values()):
+        flags[matching, number] = pc.match_substring_regex(suspects, pattern).to_numpy(zero_copy_only=False)
+    return flags
 
 
 def _mine_lexicon(labelled: pa.Table, table: TermTable) -> list[bytes]:

@@ -1,13 +1,18 @@
 """The abusive texts here are made up for the tests."""
 
+import pickle
 import random
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from rowtrail.llm.label_model import LabelModel
 from rowtrail.llm.queries import IS_HELD_OUT, toxicity_scores
-from rowtrail.llm.toxicity import train_toxicity
+from rowtrail.llm.text_classifier import _curvature
+from rowtrail.llm.toxic_language import PATTERNS
+from rowtrail.llm.toxicity import _patterns, train_toxicity
+from rowtrail.llm.words import hash_ranges
 from tests.llm.corpus import ODD_ROWS, documents, prose, stored, table
 from tests.support import bag
 
@@ -97,6 +102,52 @@ def test_fitting_in_tasks_gives_the_same_weights(spark, monkeypatch):
     assert np.array_equal(train_toxicity(docs, labels(spark, [])).classifier.weights, local.classifier.weights)
 
 
+def test_the_weights_do_not_depend_on_which_blocks_share_their_words(spark, monkeypatch):
+    docs = documents(spark, [(n, laced(n, INSULTS) if n % 5 == 0 else prose(100, n)) for n in range(1, 40)] + ODD_ROWS)
+    together = train_toxicity(docs, labels(spark, []))
+    monkeypatch.setattr("rowtrail.llm.text_classifier._BLOCK_BYTES", 1000)
+    monkeypatch.setattr("rowtrail.llm.text_classifier._GROUP_BYTES", 10_000)
+    assert np.array_equal(train_toxicity(docs, labels(spark, [])).classifier.weights, together.classifier.weights)
+
+
+def test_a_pass_of_the_fit_does_not_read_every_use_of_a_word(spark, monkeypatch):
+    sizes = []
+
+    def measured(features, targets, weights):
+        sizes.append(len(pickle.dumps(features)))
+        return _curvature(features, targets, weights)
+
+    monkeypatch.setattr("rowtrail.llm.text_classifier._curvature", measured)
+    texts = [f"{laced(n, INSULTS) if n % 5 == 0 else prose(100, n)} " * 50 for n in range(40)]
+    train_toxicity(documents(spark, list(enumerate(texts))), labels(spark, []))
+    assert 0 < sum(sizes) < sum(len(text.split()) for text in texts)
+
+
+def test_a_repeated_word_is_cut_into_stems_once(slang_model, monkeypatch):
+    n_stems = []
+
+    def counted(data, starts, sizes, seed):
+        n_stems.append(len(starts) * seed)
+        return hash_ranges(data, starts, sizes, seed)
+
+    monkeypatch.setattr("rowtrail.llm.terms.hash_ranges", counted)
+    slang_model.voters.features(pa.array(["incomprehensible " * 1000] * 10))
+    assert 0 < sum(n_stems) < 1000
+
+
+def test_each_pattern_flags_its_own_texts_and_keeps_its_own_rule_on_case():
+    expected = {
+        "": [],
+        "You are such an IDIOT": ["name_calling"],
+        "stop that now!!": [],
+        "STOP THAT NOW!!": ["shouting"],
+        "Shut up, or I will hurt you": ["dismissal", "threat"],
+        "oh sh*t": ["masked_profanity"],
+    }
+    flags = _patterns(pa.array(list(expected)))
+    assert [[name for name, flag in zip(PATTERNS, row) if flag] for row in flags] == list(expected.values())
+
+
 def test_built_in_voters_suffice_without_any_label(spark):
     rows = [(n, laced(n, INSULTS) if n % 5 == 0 else prose(100, n)) for n in range(1, 300)]
     model = train_toxicity(documents(spark, rows), labels(spark, []))
