schema_changed_tables: drop unchanged tables' columns before the join

Symptom: Listing the structures of the few changed tables shuffled every column row of the catalog.
Evidence: That join's input was 843,631 rows and 19.6 of the job's 75 shuffle MB written and read.
Fix: Filter the scan by the hash buckets of the changed tables before the exact join. Only bucket numbers are broadcast, at most 524,288 for a catalog of any size.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 327 -> 302 s, shuffle 0.70 -> 0.30 GB, spill 0.00 -> 0.00 GB, read 0.14 -> 0.18 GB, longest task 4 -> 5 s, peak JVM execution memory of a task 185 -> 84 MB; at 6 GB of input CPU 842 -> 656 s, shuffle 5.93 -> 2.81 GB, spill 0.00 -> 0.00 GB, read 0.83 -> 1.04 GB, longest task 11 -> 11 s, peak JVM execution memory of a task 470 -> 369 MB; with hot keys, at 1 GB of input CPU 301 -> 281 s, shuffle 0.70 -> 0.30 GB, spill 0.00 -> 0.00 GB, read 0.14 -> 0.18 GB, longest task 5 -> 3 s, peak JVM execution memory of a task 185 -> 84 MB.

@@ -9,6 +9,7 @@ from collections.abc import Sequence
 from functools import cached_property
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from rowtrail.operators.catalog import Catalog
 from rowtrail.operators.frames import aggregate, derive, union_all
@@ -20,6 +21,8 @@ COMPARISON = ("dev", "prod")
 
 # A comparison is one row but stands for a schema's worth of work.
 _ROWS_PER_SCHEMA = 100
+_TABLE = ("owner", "table_name")
+_N_TABLE_BUCKETS = 1 << 19
 _BOTH_SIDES = "stack(2, true, dev, false, prod) AS (is_dev, owner)"
 _COLUMN_DESCRIPTION = ("column_name", "data_type", "data_length", "data_precision", "data_scale", "nullable")
 
@@ -107,7 +110,7 @@ class Comparison:
         typed = "struct(column_name, concat(column_name, ':', nvl(data_type, '')) AS text)"
         lists = {f"in_{side}": f"sort_array(collect_set({typed}) FILTER (WHERE owner = {side}))" for side in COMPARISON}
         return derive(
-            materialize(aggregate(self.columns_of(sides), [*COMPARISON, "table_name"], **lists)),
+            materialize(aggregate(self.columns_of(sides, prefilter=True), [*COMPARISON, "table_name"], **lists)),
             **{f"{side}_columns": f"bigint(size(in_{side}))" for side in COMPARISON},
             **{f"{side}_structure": f"nullif(array_join(in_{side}.text, ','), '')" for side in COMPARISON},
         )
@@ -184,9 +187,22 @@ class Comparison:
         similar = materialize(similar_sets(members, COMPARISON, min_similarity))
         return similar.withColumnsRenamed({"left_name": "dev_table", "right_name": "prod_table"})
 
-    def columns_of(self, tables: DataFrame) -> DataFrame:
-        """The catalog's column rows, repeats included, for each ``owner`` and ``table_name`` listed."""
-        return fan_join(self.catalog.columns, tables, ["owner", "table_name"])
+    def columns_of(self, tables: DataFrame, prefilter: bool = False) -> DataFrame:
+        """The catalog's column rows, repeats included, for each ``owner`` and ``table_name`` listed.
+
+        ``prefilter`` reads ``tables`` once more to drop most other columns before the join shuffles them. Only the
+        numbers of the tables' hash buckets are broadcast, at most `_N_TABLE_BUCKETS` for a catalog of any size.
+        """
+        columns = self.catalog.columns
+        if prefilter:
+            bucket = F.pmod(F.xxhash64(*_TABLE), F.lit(_N_TABLE_BUCKETS))
+            wanted = tables.select(bucket.alias("wanted")).distinct()
+            columns = columns.join(F.broadcast(wanted), bucket == F.col("wanted"), "semi")
+        return fan_join(columns, tables, _TABLE, self._large_tables)
+
+    @cached_property
+    def _large_tables(self) -> HotKeys:
+        return HotKeys.of(self.catalog.columns, _TABLE)
 
     def _per_side(self, rows: DataFrame, like: DataFrame) -> DataFrame:
         """Hand rows to each comparison of their ``owner``; the same owners are large in the plain scan ``like``."""
