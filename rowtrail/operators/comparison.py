schema_drift_summary: digest each table after one shuffle

Symptom: The catalog's columns were shuffled twice, first to drop repeated rows and then to digest each table.
Evidence: Those shuffles were 25 and 17 of the job's 54 MB written and read; the first scattered a table's rows, so the second could combine few of them.
Fix: Shuffle the columns' hashes once by table, then drop repeats and digest them over one sort. Tables too large for one task keep both shuffles. The digests are the same and no broadcast is added.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 254 -> 233 s, shuffle 0.70 -> 0.30 GB, spill 0.00 -> 0.00 GB, read 0.08 -> 0.12 GB, longest task 4 -> 4 s, peak JVM execution memory of a task 185 -> 101 MB; at 6 GB of input CPU 670 -> 514 s, shuffle 4.61 -> 1.83 GB, spill 0.00 -> 0.00 GB, read 0.49 -> 0.70 GB, longest task 12 -> 9 s, peak JVM execution memory of a task 470 -> 369 MB; with hot keys, at 1 GB of input CPU 225 -> 244 s, shuffle 0.70 -> 0.30 GB, spill 0.00 -> 0.00 GB, read 0.08 -> 0.12 GB, longest task 3 -> 4 s, peak JVM execution memory of a task 185 -> 101 MB.

@@ -211,10 +211,22 @@ class Comparison:
         return fan_join(rows, sides, ["owner"], large, often_compared)
 
     def _structures(self) -> DataFrame:
-        """A 128-bit digest of each table's typed columns; it ignores order, so tasks can pre-aggregate it."""
-        columns = self.catalog.columns.selectExpr("owner", "table_name AS object_name", "column_name", "data_type")
-        digests = {f"hash_{half}": f"bit_xor(xxhash64('{half}', column_name, data_type))" for half in "ab"}
-        structures = aggregate(columns.distinct(), ["owner", "object_name"], **digests)
+        """A 128-bit digest of each table's typed columns, which ignores their order and repeated rows.
+
+        One shuffle and one sort bring a table's hashes together, both to drop repeats and to combine the rest. Only
+        tables too large for one task take a shuffle for each of these steps.
+        """
+        hashes = {f"hash_{half}": f"xxhash64('{half}', column_name, data_type)" for half in "ab"}
+        digests = {name: f"bit_xor({name})" for name in hashes}
+        small, large = self._large_tables.split(derive(self.catalog.columns, **hashes).select(*_TABLE, *hashes), _TABLE)
+        table = "PARTITION BY owner, table_name"
+        ordered = f"{table} ORDER BY hash_a, hash_b"
+        ranked = derive(small, place=f"row_number() OVER ({ordered})", first_place=f"rank() OVER ({ordered})")
+        over_table = {name: f"{digest} OVER ({table})" for name, digest in digests.items()}
+        of_small = derive(ranked.where("place = first_place"), **over_table).where("place = 1").select(*_TABLE, *hashes)
+        of_large = aggregate(large.distinct(), _TABLE, **digests)
+        # Written out, so that no task holds the sort and the comparison's hash tables at once.
+        structures = materialize(union_all([of_small, of_large])).withColumnRenamed("table_name", "object_name")
         return derive(structures, object_type="'TABLE'", listed="false")
 
 

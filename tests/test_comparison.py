@@ -1,6 +1,7 @@
 """Comparing tables shuffles few of the catalog's columns, whatever odd rows it has."""
 
 import pytest
+from pyspark.sql import DataFrameWriter
 
 from rowtrail.operators.skew import fan_join
 from rowtrail.plans.schemas import differences
@@ -61,3 +62,22 @@ def test_tables_that_share_a_bucket_are_kept_apart(spark, catalog_dir, monkeypat
     expected = bag(differences.schema_changed_tables(spark, catalog_dir))
     monkeypatch.setattr("rowtrail.operators.comparison._N_TABLE_BUCKETS", 1)
     assert bag(differences.schema_changed_tables(spark, catalog_dir)) == expected
+
+
+def test_drift_counts_repeated_rows_once_and_null_types_as_equal(any_spark, catalog_dir):
+    expected = [(1, 1, 4, 0, 0, 1, False), (3, 0, 0, 0, 0, 0, True)]
+    assert bag(differences.schema_drift_summary(any_spark, catalog_dir)) == bag(expected)
+
+
+def test_drift_shuffles_the_columns_once(spark, catalog_dir, monkeypatch):
+    frames, write = [], DataFrameWriter.parquet
+
+    def recorded(writer, *arguments, **options):
+        frames.append(writer._df)
+        write(writer, *arguments, **options)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", recorded)
+    frames.append(differences.schema_drift_summary(spark, catalog_dir))
+    plans = "\n".join(frame._jdf.queryExecution().executedPlan().toString() for frame in frames)
+    by_table = [line for line in plans.splitlines() if "Exchange hashpartitioning(owner#" in line and "_name#" in line]
+    assert len(by_table) == 1
